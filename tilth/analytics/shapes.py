@@ -1,0 +1,61 @@
+"""Numeric kernels that work on one bounded piece of a series. This code runs in Spark's tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from tilth.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_TIE_TOLERANCE = 1e-9
+
+
+def retained_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
+    """Positions to keep so that lines between them pass within ``tolerance`` of every value.
+
+    This is Douglas and Peucker's method with vertical distances: a span that misses the bound is
+    split at its farthest point, the earliest on ties. All open spans are split in one sweep.
+    """
+    kept = np.zeros(len(times), dtype=bool)
+    kept[:1] = kept[-1:] = True
+    pending = np.arange(1, len(times) - 1)
+    left, right = np.zeros_like(pending), np.full_like(pending, len(times) - 1)
+    while pending.size:
+        progress = (times[pending] - times[left]) / (times[right] - times[left])
+        miss = np.abs(values[pending] - (values[left] + (values[right] - values[left]) * progress))
+        opens_span = np.diff(left, prepend=-1) > 0
+        starts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
+        worst = np.maximum.reduceat(miss, starts)[span]
+        split = np.minimum.reduceat(np.where(miss == worst, pending, len(times)), starts)[span]
+        too_far = worst > tolerance
+        kept[split[too_far]] = True
+        left, right = np.where(pending > split, split, left), np.where(pending < split, split, right)
+        still_open = too_far & (pending != split)
+        pending, left, right = pending[still_open], left[still_open], right[still_open]
+    return np.flatnonzero(kept)
+
+
+def segment_starts(values: np.ndarray, min_shift: float, min_length: int) -> np.ndarray:
+    """Where the segments begin when a series is cut again and again at its clearest level shift.
+
+    The best cut leaves the least squared deviation from the means of its two sides, each at least
+    ``min_length`` long. It is made if those means differ by more than ``min_shift``.
+    """
+    starts, open_segments = [0], [(0, len(values))]
+    while open_segments:
+        start, end = open_segments.pop()
+        before = np.arange(min_length, end - start - min_length + 1)
+        if not before.size:
+            continue
+        after = end - start - before
+        centred = values[start:end] - values[start:end].mean()
+        sums = np.cumsum(centred)
+        mean_before, mean_after = sums[before - 1] / before, (sums[-1] - sums[before - 1]) / after
+        cost = np.maximum(centred @ centred - before * mean_before**2 - after * mean_after**2, 0)
+        best = np.argmax(cost <= cost.min() * (1 + _TIE_TOLERANCE))
+        if abs(mean_before[best] - mean_after[best]) > min_shift:
+            cut = start + int(before[best])
+            starts.append(cut)
+            open_segments += [(start, cut), (cut, end)]
+    return np.sort(starts)

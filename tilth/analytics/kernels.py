@@ -11,24 +11,26 @@ ship_with_tasks(__name__)
 _TIE_TOLERANCE = 1e-9
 
 
-def retained_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
+def retained_points(times: np.ndarray, values: np.ndarray, tolerance: float | np.ndarray) -> np.ndarray:
     """Positions to keep so that lines between them pass within ``tolerance`` of every value.
 
     This is Douglas and Peucker's method with vertical distances: a span that misses the bound is
     split at its farthest point, the earliest on ties. All open spans are split in one sweep.
     """
+    tolerance = np.broadcast_to(tolerance, values.shape)
     kept = np.zeros(len(times), dtype=bool)
     kept[:1] = kept[-1:] = True
     pending = np.arange(1, len(times) - 1)
     left, right = np.zeros_like(pending), np.full_like(pending, len(times) - 1)
     while pending.size:
         progress = (times[pending] - times[left]) / (times[right] - times[left])
-        miss = np.abs(values[pending] - (values[left] + (values[right] - values[left]) * progress))
+        on_line = values[left] + (values[right] - values[left]) * progress
+        miss = np.nan_to_num(np.abs(values[pending] - on_line) - tolerance[pending], nan=np.inf)
         opens_span = np.diff(left, prepend=-1) > 0
         starts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
         worst = np.maximum.reduceat(miss, starts)[span]
         split = np.minimum.reduceat(np.where(miss == worst, pending, len(times)), starts)[span]
-        too_far = worst > tolerance
+        too_far = worst > 0
         kept[split[too_far]] = True
         left, right = np.where(pending > split, split, left), np.where(pending < split, split, right)
         still_open = too_far & (pending != split)
@@ -36,6 +38,42 @@ def retained_points(times: np.ndarray, values: np.ndarray, tolerance: float) ->
     return np.flatnonzero(kept)
 
 
+def seam_slack(times: np.ndarray, values: np.ndarray, kept: np.ndarray, tolerance: float) -> np.ndarray:
+    """For each kept point of a block, how far a line that skips it may pass from it.
+
+    The two ends get what their own span leaves of the tolerance. Their inner neighbours get less
+    than nothing, because they must stay. All other points get NaN.
+    """
+    slack = np.full(len(kept), np.nan)
+    if kept.size:
+        miss = np.abs(values - np.interp(times - times[0], times[kept] - times[0], values[kept]))
+        slack[:2] = slack[-2:] = -np.inf
+        slack[0] = tolerance - miss[: kept[:2][-1] + 1].max()
+        slack[-1] = tolerance - miss[kept[-2:][0] :].max()
+    return slack
+
+
+def paired_moments(x: np.ndarray, others: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Moments of ``x`` with each row of ``others``, over the positions where neither is NaN.
+
+    Positions form groups that begin at ``starts``. Each result has a row per other and a column per
+    group: the count, and the mean, extremes and centred sums of products of both sides.
+    """
+    both = ~np.isnan(others + x)
+    sizes = np.diff(starts, append=len(x))
+    moments = {"n": np.add.reduceat(both, starts, axis=1, dtype=np.int64)}
+    centred = {}
+    for axis, values in (("x", x), ("y", others)):
+        mean = np.add.reduceat(np.where(both, values, 0), starts, axis=1) / np.maximum(moments["n"], 1)
+        centred[axis] = np.where(both, values - np.repeat(mean, sizes, axis=1), 0)
+        moments[axis] = mean
+        moments[f"least_{axis}"] = np.minimum.reduceat(np.where(both, values, np.inf), starts, axis=1)
+        moments[f"most_{axis}"] = np.maximum.reduceat(np.where(both, values, -np.inf), starts, axis=1)
+    for left, right in ("xx", "xy", "yy"):
+        moments[f"s{left}{right}"] = np.add.reduceat(centred[left] * centred[right], starts, axis=1)
+    return moments
+
+
 def segment_starts(values: np.ndarray, min_shift: float, min_length: int) -> np.ndarray:
     """Where the segments begin when a series is cut again and again at its clearest level shift.
 

@@ -5,40 +5,59 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tilth.analytics.shapes import retained_points, segment_starts
+from tilth.analytics.kernels import retained_points, seam_slack, segment_starts
 from tilth.operators.catalogue import ruled_sensors
 from tilth.operators.readings import INSTANT, SERIES
 from tilth.operators.timeline import BLOCK
 from tilth.operators.wide import DEVICE_HOUR, HOUR, device_instants, device_timeline
+from tilth.scratch import materialize
 from tilth.sources.tables import Telemetry
 
+_POINT = (
+    "deviceid bigint, sensordescription string, devicetimestamp timestamp_ntz, value double, slack double"
+)
+
 
 def compress_series(spark: SparkSession, data_dir: str, range_divisor: float = 100) -> DataFrame:
     """Thin each ruled series for charts and archives.
 
     Lines between the retained readings stay within the valid range divided by ``range_divisor`` of
-    every valid reading. A long series is thinned block by block, and each block keeps its ends.
+    every valid reading. A long series is thinned block by block. The ends of its blocks are then
+    thinned in turn, so that cutting a smooth series doesn't add points to it.
     """
     telemetry = Telemetry.from_parquet(spark, data_dir)
     instants = device_instants(telemetry, ruled_sensors(telemetry.fleet))
     series = [(str(s), s.description, s.span / range_divisor) for s in instants.sensors]
 
-    def thin(block: pa.Table) -> pa.Table:
+    def axes(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return points["devicetimestamp"].cast(pa.int64()).to_numpy(), points["value"].to_numpy()
+
+    def thin_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("devicetimestamp")
         thinned = []
         for column, description, tolerance in series:
             points = block.select([*INSTANT, column]).rename_columns([*INSTANT, "value"]).drop_null()
-            times = points["devicetimestamp"].cast(pa.int64()).to_numpy()
-            points = points.take(retained_points(times, points["value"].to_numpy(), tolerance))
-            label = pa.repeat(description, points.num_rows)
-            thinned.append(points.add_column(1, "sensordescription", label))
+            times, values = axes(points)
+            kept = retained_points(times, values, tolerance)
+            points = points.take(kept).add_column(1, "sensordescription", pa.repeat(description, len(kept)))
+            thinned.append(points.append_column("slack", [seam_slack(times, values, kept, tolerance)]))
         return pa.concat_tables(thinned)
 
+    def thin_seams(seams: pa.Table) -> pa.Table:
+        seams = seams.sort_by("devicetimestamp")
+        return seams.take(retained_points(*axes(seams), seams["slack"].to_numpy()))
+
+    timeline = device_timeline(telemetry)
     accepted = instants.rows.selectExpr(*INSTANT, *instants.each("{s.accepted} AS {s}"))
-    schema = "deviceid bigint, sensordescription string, devicetimestamp timestamp_ntz, value double"
-    blocks = device_timeline(telemetry).with_block(accepted).groupBy("deviceid", BLOCK)
-    return blocks.applyInArrow(thin, schema)
+    points = timeline.with_block(accepted).groupBy("deviceid", BLOCK).applyInArrow(thin_block, _POINT)
+    if timeline.cuts:
+        points = materialize(points)
+        at_seam = F.col("deviceid").isin({device for device, _ in timeline.cuts}) & ~F.isnan("slack")
+        joined = points.where(at_seam).groupBy(*SERIES).applyInArrow(thin_seams, _POINT)
+        points = points.where(~at_seam).union(joined)
+    return points.drop("slack")
 
 
 def level_shift_segments(

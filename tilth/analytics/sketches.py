@@ -15,7 +15,7 @@ _FINITE = "abs(value) < double('inf')"
 
 # A quantile's rank is off by at most one in this many readings.
 _QUANTILE_ACCURACY = 5_000
-# 2**14 registers: 8 kB per sketch and a standard error of 0.8%.
+# 2**14 registers: 16 kB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
 # A count is off by at most 3.5 in this many rejected readings.
 _TRACKED_VALUES = 4_000

@@ -2,38 +2,91 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.analytics.kernels import paired_moments
 from tilth.functions.clock import MICROS_PER_DAY, epoch_micros
 from tilth.operators.readings import SERIES
-from tilth.operators.wide import device_instants
+from tilth.operators.timeline import BLOCK, Timeline
+from tilth.operators.wide import Wide, device_instants, device_timeline
 from tilth.sources.tables import Telemetry
 
+_PAIR = ("deviceid", "sensor_a", "sensor_b")
 
-def sensor_correlations(spark: SparkSession, data_dir: str, min_instants: int = 3) -> DataFrame:
-    """Pearson correlation of each two sensors of a device, over the instants that have both.
+# What describes a set of points (x, y), besides their number `n`, and how to aggregate it.
+_MOMENTS = {
+    "x": "avg(x)",
+    "least_x": "min(x)",
+    "most_x": "max(x)",
+    "y": "avg(y)",
+    "least_y": "min(y)",
+    "most_y": "max(y)",
+    "sxx": "regr_sxx(y, x)",
+    "sxy": "regr_sxy(y, x)",
+    "syy": "regr_syy(y, x)",
+}
+
+
+def pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine the moments of a group's parts around their common mean, which loses no precision."""
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    means = [f"sum(n * {axis}) {group} / sum(n) {group} AS mean_{axis}" for axis in "xy"]
+    pooled = [
+        "sum(n) AS n",
+        *(f"min(least_{axis}) < max(most_{axis}) AS {axis}_varies" for axis in "xy"),
+        *(f"sum(s{a}{b} + n * ({a} - mean_{a}) * ({b} - mean_{b})) AS s{a}{b}" for a, b in ("xx", "xy", "yy")),
+    ]
+    return parts.selectExpr("*", *means).groupBy(*keys, "mean_x", "mean_y").agg(*map(F.expr, pooled))
 
-    It is null if either is constant there. No pairs of readings are formed: each reading is
-    aggregated against the columns of its own instant.
+
+def pair_moments(instants: Wide, timeline: Timeline) -> DataFrame:
+    """Moments of each two sensors, for every stretch of a device's instants that a task sees.
+
+    The products are taken column against column in memory, so no row is made per pair of readings.
     """
-    instants = device_instants(Telemetry.from_parquet(spark, data_dir)).valid()
-    readings = instants.readings(["deviceid", *instants.each("{s}")])
-    both = "FILTER (WHERE {s} IS NOT NULL)"
-    vary = f"min(value) {both} < max(value) {both} AND min({{s}}) < max({{s}})"
-    pearson = "try_divide(covar_pop(value, {s}), stddev_pop({s}) * stddev_pop(value) " + both + ")"
-    moments = instants.with_rows(readings).aggregate(
-        ["deviceid", F.col("sensordescription").alias("sensor_a")],
-        "count({s}) AS {s}_instants",
-        f"IF({vary}, {pearson}, NULL) AS {{s}}_correlation",
-    )
+    columns = instants.each("{s}")
+    descriptions = np.array([sensor.description for sensor in instants.sensors], dtype=object)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            devices, starts = np.unique(batch["deviceid"].to_numpy(), return_index=True)
+            cells = np.array([batch[column].to_numpy(zero_copy_only=False) for column in columns])
+            for first in range(len(columns) - 1):
+                moments = paired_moments(cells[first], cells[first + 1 :], starts)
+                other, group = np.nonzero(moments["n"])
+                keys = {
+                    "deviceid": devices[group],
+                    "sensor_a": pa.repeat(descriptions[first], len(group)),
+                    "sensor_b": pa.array(descriptions[first + 1 + other], pa.string()),
+                }
+                yield pa.record_batch(keys | {name: moments[name][other, group] for name in ("n", *_MOMENTS)})
+
+    schema = "deviceid bigint, sensor_a string, sensor_b string, n bigint, "
     return (
-        moments.unpivot(["deviceid", "sensor_a"], instants="{s}_instants", correlation="{s}_correlation")
-        .withColumnRenamed("sensordescription", "sensor_b")
-        .where(f"sensor_a < sensor_b AND instants >= {min_instants:d}")
+        timeline.with_block(instants.rows)
+        .repartition("deviceid", BLOCK)
+        .sortWithinPartitions("deviceid")
+        .mapInArrow(summarise, schema + ", ".join(f"{name} double" for name in _MOMENTS))
     )
 
 
+def sensor_correlations(spark: SparkSession, data_dir: str, min_instants: int = 3) -> DataFrame:
+    """Pearson correlation of each two sensors of a device, over the instants that have both.
+
+    It is null if either is constant there.
+    """
+    telemetry = Telemetry.from_parquet(spark, data_dir)
+    parts = pair_moments(device_instants(telemetry).valid(), device_timeline(telemetry))
+    correlation = "IF(x_varies AND y_varies, try_divide(sxy, sqrt(sxx) * sqrt(syy)), NULL) AS correlation"
+    pairs = pooled_moments(parts, _PAIR).where(F.col("n") >= min_instants)
+    return pairs.selectExpr(*_PAIR, "n AS instants", correlation)
+
+
 def sensor_drift(spark: SparkSession, data_dir: str, min_readings: int = 3) -> DataFrame:
     """A least-squares trend for every sensor of every device, to find probes that need calibrating.
 
@@ -42,37 +95,26 @@ def sensor_drift(spark: SparkSession, data_dir: str, min_readings: int = 3) -> D
     """
     instants = device_instants(Telemetry.from_parquet(spark, data_dir)).valid()
     clocked = instants.rows.withColumn("clock", epoch_micros(F.col("devicetimestamp")))
+    into_day = f"pmod(clock, {MICROS_PER_DAY})"
     days = (
-        instants.with_rows(clocked.selectExpr("*", f"pmod(clock, {MICROS_PER_DAY}) AS x"))
-        .readings(["deviceid", "clock", "x"])
-        .groupBy(*SERIES, F.expr("clock - x AS midnight"))
+        instants.with_rows(clocked)
+        .readings(["deviceid", "clock"])
+        .selectExpr("*", f"clock - {into_day} AS midnight", f"double({into_day}) AS x", "value AS y")
+        .groupBy(*SERIES, "midnight")
         .agg(
             F.expr("count(*) AS n"),
             F.expr("max(clock) AS last_clock"),
-            F.expr("avg(double(x)) AS x"),
-            F.expr("avg(value) AS y"),
-            F.expr("regr_sxx(value, x) AS sxx"),
-            F.expr("regr_sxy(value, x) AS sxy"),
-            F.expr("min(value) AS lowest"),
-            F.expr("max(value) AS highest"),
+            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _MOMENTS.items()),
         )
     )
-    series = f"OVER (PARTITION BY {', '.join(SERIES)})"
-    means = [f"sum(n * {axis}) {series} / sum(n) {series} AS mean_{axis}" for axis in "xy"]
-    covariation = "sum(sxy + n * (x - mean_x) * (y - mean_y))"
-    variation = "sum(sxx + n * (x - mean_x) * (x - mean_x))"
+    before_last = F.expr(f"midnight - max(last_clock) OVER (PARTITION BY {', '.join(SERIES)}) + x")
     return (
-        days.withColumn("x", F.expr(f"midnight - max(last_clock) {series} + x"))
-        .selectExpr("*", *means)
-        .groupBy(*SERIES, "mean_x", "mean_y")
-        .agg(
-            F.expr("sum(n) AS readings"),
-            F.expr(f"IF(min(lowest) = max(highest), 0, try_divide({covariation}, {variation})) AS slope"),
-        )
-        .where(F.col("readings") >= min_readings)
+        pooled_moments(days.withColumn("x", before_last), SERIES)
+        .where(F.col("n") >= min_readings)
+        .selectExpr("*", "IF(y_varies, try_divide(sxy, sxx), 0) AS slope")
         .selectExpr(
             *SERIES,
-            "readings",
+            "n AS readings",
             f"slope * {MICROS_PER_DAY} AS slope_per_day",
             "mean_y - slope * mean_x AS fitted_last",
         )

@@ -8,16 +8,24 @@ tables. They are written for clarity, not for size, and the tests compare the Sp
 from __future__ import annotations
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
 _PACKAGES = ("operators", "plans", "quality", "analytics", "models", "streaming")
 
 
+def has_definition(name: str) -> bool:
+    return _source(name) is not None
+
+
 def sql_definition(name: str) -> str:
-    for package in _PACKAGES:
-        source = files("tilth") / package / "sql" / f"{name}.sql"
-        if source.is_file():
-            template = Template(source.read_text(encoding="utf-8"))
-            parts = {part: f"(\n{sql_definition(part)})" for part in template.get_identifiers()}
-            return template.substitute(parts)
-    raise KeyError(name)
+    source = _source(name)
+    if source is None:
+        raise KeyError(name)
+    template = Template(source.read_text(encoding="utf-8"))
+    return template.substitute({part: f"(\n{sql_definition(part)})" for part in template.get_identifiers()})
+
+
+def _source(name: str) -> Traversable | None:
+    candidates = (files("tilth") / package / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((candidate for candidate in candidates if candidate.is_file()), None)

@@ -29,9 +29,6 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
     def read_text(self) -> str:
         """The content of a small file; empty if it is missing."""
         if not self.exists():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numbers import one_decimal
 
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -49,10 +49,16 @@ def tag_strings(text: Column) -> Column:
     ``from_json`` can return members of any type as text, but drops the quotes of strings. The tag
     keeps ``"12"`` apart from ``12`` and ``"{}"`` apart from ``{}``.
     """
-    return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+    return F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"')
+
+
+def untag_strings(tagged: Column) -> Column:
+    """Undo `tag_strings`."""
+    return F.regexp_replace(tagged, f'"s({_STRING_CONTENT})"', '"$1"')
 
 
 def untag(text: Column) -> Column:
+    """The key or string that a tagged one stands for."""
     return F.substr(text, F.lit(2))
 
 

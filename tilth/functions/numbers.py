@@ -45,3 +45,8 @@ def one_decimal(value: Column) -> Column:
     """
     rounded = F.call_function("format_number", value, F.lit("0.0"))
     return F.when(F.abs(value) < 0.05, "0.0").when(is_finite(value), rounded)
+
+
+def round_reading(value: Column) -> Column:
+    """The number that `one_decimal` writes."""
+    return one_decimal(value).cast("double")

@@ -14,7 +14,9 @@ from tilth.scratch import materialize
 from tilth.sources.tables import Telemetry
 
 # A variance is trusted only if it was summed around a point within this many deviations of the mean.
-_CENTRE_REACH = 100
+_CENTRE_REACH = 30
+# Keeps a value that lies exactly on a bound from being removed by rounding error.
+_ROUNDING_SLACK = 1e-12
 
 
 @dataclass
@@ -36,7 +38,8 @@ class _Clip:
         self.recentred = abs(drift) > _CENTRE_REACH * deviation and not self.recentred
         if self.recentred:
             return
-        floor, ceiling = self.centre - sigmas * deviation, self.centre + sigmas * deviation
+        reach = sigmas * deviation * (1 + _ROUNDING_SLACK)
+        floor, ceiling = self.centre - reach, self.centre + reach
         removes = left.lo < left.hi and (left.lo < floor or left.hi > ceiling)
         if removes:
             self.floor, self.ceiling = max(floor, left.lo), min(ceiling, left.hi)

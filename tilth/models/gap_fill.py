@@ -1,74 +1,104 @@
 """Learned estimates for missing and rejected cells, instead of copies and zeros.
 
-A cell's first guess is its bridge: the straight line between the sensor's valid readings on either
-side. A ridge regression per sensor corrects the bridge from three kinds of evidence:
+A cell's first guess is its bridge: the straight line between the sensor's trusted readings on either
+side. A reading is trusted if it is valid and no lone spike. A regression per sensor then corrects
+the bridge from three kinds of evidence:
 
 * the device's history: how far the bridge lies from the device's usual value;
-* the fleet: how this hour differs, across all devices, from the hours of those two readings;
+* the fleet: how much of the daily cycle that all devices share the straight line misses;
 * the other sensors: how far each of them lies from its own bridge at this instant.
 
-A bridge never uses the cell itself, so every measured cell is a fair training example.
+A bridge never uses the cell itself, so every trusted reading is a fair training example.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.files import Location
-from tilth.functions.clock import MICROS_PER_HOUR, epoch_micros
+from tilth.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
 from tilth.functions.numbers import sql_double
-from tilth.operators.catalogue import Sensor
+from tilth.models.regression import Weights, robust_weights
 from tilth.operators.readings import INSTANT
 from tilth.operators.timeline import Timeline, following, previous
-from tilth.operators.wide import HOUR, Wide, device_instants
+from tilth.operators.wide import Wide, device_instants, device_timeline
 from tilth.scratch import materialize, materialize_measured, new_path
 from tilth.sources.tables import Telemetry
 
-Weights = dict[Sensor, dict[str, float]]
-
-# The penalty on each weight, as a share of its input's sum of squares.
-_RIDGE = 0.1
+# A spike lies beyond both its neighbours by more than this many of the sensor's average steps.
+_SPIKE_STEPS = 4
 # At this distance from the nearest reading, the device's usual value has half its full weight.
-_HALF_TRUST_MICROS = 6 * MICROS_PER_HOUR
+_HALF_WEIGHT_MICROS = 6 * MICROS_PER_HOUR
+# The first two harmonics of the day.
+_WAVES = {
+    f"{wave}{cycles}": f"{wave}(2 * pi() * {cycles} * pmod(clock, {MICROS_PER_DAY}) / {MICROS_PER_DAY})"
+    for cycles in (1, 2)
+    for wave in ("sin", "cos")
+}
+
+
+def trusted_readings(raw: Wide, timeline: Timeline) -> Wide:
+    """The valid values, whether anything was ``{s}_reported``, and the ``{s}_trusted`` values."""
+    valid = raw.derive(reported="{s} IS NOT NULL").valid()
+    around = valid.scan(timeline, left=previous("{s}"), right=following("{s}")).derive(
+        step="abs({s} - {s}_left)",
+        excess="greatest({s} - greatest({s}_left, {s}_right), least({s}_left, {s}_right) - {s})",
+    )
+    rows, steps = materialize_measured(
+        around.rows.drop(*raw.each("{s}_left", "{s}_right")),
+        **{str(s): f"IF(count({s}) > 0, coalesce(avg({s}_step), 0), NULL)" for s in raw.sensors},
+    )
+    sensors = [s for s in raw.sensors if steps[str(s)] is not None] or raw.sensors
+    trusted = [
+        f"IF({s}_excess > {sql_double(_SPIKE_STEPS * (steps[str(s)] or 0))}, NULL, {s}) AS {s}_trusted"
+        for s in sensors
+    ]
+    return Wide(rows.selectExpr("*", *trusted), sensors)
+
+
+def with_expectations(instants: Wide) -> Wide:
+    """Add each device's ``{s}_usual`` value, and the fleet's ``{s}_level`` and daily ``{s}_cycle``."""
+    usual, levels = materialize_measured(
+        instants.aggregate(["deviceid"], "avg({s}_trusted) AS {s}_usual").rows,
+        **{str(s): f"coalesce(avg({s}_usual), 0)" for s in instants.sensors},
+    )
+    rows = (
+        instants.rows.join(usual, "deviceid")
+        .withColumn("clock", epoch_micros(F.col("devicetimestamp")))
+        .selectExpr("*", *(f"{wave} AS {name}" for name, wave in _WAVES.items()))
+    )
+    projections = ", ".join(f"coalesce(2 * covar_pop({{s}}_trusted - {{s}}_usual, {w}), 0)" for w in _WAVES)
+    fleet = []
+    for s, amplitudes in zip(instants.sensors, rows.selectExpr(*instants.each(f"array({projections})")).first()):
+        cycle = " + ".join(f"{sql_double(amplitude)} * {wave}" for amplitude, wave in zip(amplitudes, _WAVES))
+        fleet += [f"{sql_double(levels[str(s)])} AS {s}_level", f"{cycle} AS {s}_cycle"]
+    return instants.with_rows(rows.selectExpr("*", *fleet))
 
 
-def gather_evidence(raw: Wide) -> Wide:
+def gather_evidence(telemetry: Telemetry) -> Wide:
     """Per instant and sensor: the valid value, its bridge, and the evidence described above."""
-    flagged = raw.derive(reported="{s} IS NOT NULL").valid().with_hour()
-    clocked = flagged.rows.withColumn("clock", epoch_micros(F.col("devicetimestamp")))
-    instants = flagged.with_rows(clocked).settled()
-
-    usual, typical = materialize_measured(
-        instants.aggregate(["deviceid"], "avg({s}) AS {s}_usual").rows.drop("instants"),
-        **{str(sensor): f"coalesce(avg({sensor}_usual), 0)" for sensor in instants.sensors},
-    )
-    hourly = instants.with_rows(instants.hourly_means().rows.join(usual, "deviceid"))
-    swings = materialize(hourly.aggregate([HOUR], "coalesce(avg({s} - {s}_usual), 0) AS {s}_swing").rows)
-
-    neighbour = "IF({s} IS NULL, NULL, struct(clock, {s} AS value, {s}_swing AS swing))"
-    timeline = Timeline.fit(instants.rows, ["deviceid"], "clock", row_count=instants.row_count)
+    timeline = device_timeline(telemetry)
+    anchor = "IF({s}_trusted IS NULL, NULL, struct(clock, {s} AS value, {s}_cycle AS cycle))"
     evidence = (
-        instants.with_rows(instants.rows.join(usual, "deviceid").join(swings, HOUR))
-        .scan(timeline, before=previous(neighbour), after=following(neighbour))
+        with_expectations(trusted_readings(device_instants(telemetry), timeline))
+        .scan(timeline, before=previous(anchor), after=following(anchor))
         .derive(
             progress="(clock - {s}_before.clock) / ({s}_after.clock - {s}_before.clock)",
             reach="least(clock - {s}_before.clock, {s}_after.clock - clock)",
         )
-        .derive(bridge=_between("value"), fleet=f"{{s}}_swing - {_between('swing')}")
+        .derive(bridge=_between("value"), fleet=f"{{s}}_cycle - {_between('cycle')}")
         .derive(
-            history=f"({{s}}_usual - {{s}}_bridge) * {{s}}_reach / ({{s}}_reach + {_HALF_TRUST_MICROS})",
-            surprise="coalesce({s} - {s}_bridge, 0)",
+            history=f"({{s}}_usual - {{s}}_bridge) * {{s}}_reach / ({{s}}_reach + {_HALF_WEIGHT_MICROS})",
+            surprise="{s}_trusted - {s}_bridge",
+            typical="{s}_level + {s}_cycle",
         )
     )
-    kept = evidence.each("{s}", "{s}_reported", "{s}_bridge", "{s}_fleet", "{s}_history", "{s}_surprise")
-    fallbacks = [f"{sql_double(typical[str(s)])} + {s}_swing AS {s}_typical" for s in evidence.sensors]
-    return evidence.with_rows(materialize(evidence.rows.selectExpr(*INSTANT, *kept, *fallbacks)))
+    kept = ("", "_reported", "_bridge", "_fleet", "_history", "_surprise", "_typical")
+    columns = evidence.each(*("{s}" + suffix for suffix in kept))
+    return evidence.with_rows(materialize(evidence.rows.selectExpr(*INSTANT, *columns)))
 
 
 def _between(field: str) -> str:
@@ -78,44 +108,12 @@ def _between(field: str) -> str:
 
 
 def fit_weights(evidence: Wide) -> Weights:
-    """Solve one ridge regression per sensor from cross products that the tasks sum up."""
-    inputs = {
-        s: [f"{s}_history", f"{s}_fleet", *(f"{o}_surprise" for o in evidence.sensors if o != s)]
+    """For each sensor, the weights with which the evidence predicts its ``{s}_surprise``."""
+    problems = {
+        f"{s}_surprise": [f"{s}_history", f"{s}_fleet", *(f"{o}_surprise" for o in evidence.sensors if o != s)]
         for s in evidence.sensors
     }
-    designs = {str(s): [*columns, f"{s}_surprise"] for s, columns in inputs.items()}
-    size = len(evidence.sensors) + 2
-
-    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {sensor: np.zeros((size, size)) for sensor in designs}
-        for batch in batches:
-            cells = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
-            for sensor, columns in designs.items():
-                known = ~np.isnan(cells[sensor] + cells[f"{sensor}_history"])
-                design = np.array([cells[column][known] for column in columns])
-                totals[sensor] += design @ design.T
-        for sensor, total in totals.items():
-            entries = np.arange(total.size)
-            yield pa.record_batch({"sensor": [sensor] * total.size, "entry": entries, "x": total.ravel()})
-
-    sums = (
-        evidence.rows.selectExpr(*evidence.each("{s}", "{s}_history", "{s}_fleet", "{s}_surprise"))
-        .mapInArrow(cross_products, "sensor string, entry bigint, x double")
-        .groupBy("sensor", "entry")
-        .sum("x")
-    )
-    products = {sensor: np.zeros((size, size)) for sensor in designs}
-    for sensor, entry, total in sums.collect():
-        products[sensor].flat[entry] = total
-    return {s: dict(zip(columns, _ridge(products[str(s)]))) for s, columns in inputs.items()}
-
-
-def _ridge(products: np.ndarray) -> list[float]:
-    gram, moments = products[:-1, :-1], products[:-1, -1]
-    scale = np.sqrt(np.diag(gram))
-    scale[scale == 0] = 1
-    penalised = gram / np.outer(scale, scale) + _RIDGE * np.eye(len(scale))
-    return np.nan_to_num(np.linalg.solve(penalised, moments / scale) / scale).tolist()
+    return robust_weights(evidence.rows, problems)
 
 
 def fill_cells(evidence: Wide, weights: Weights) -> DataFrame:
@@ -126,8 +124,9 @@ def fill_cells(evidence: Wide, weights: Weights) -> DataFrame:
     sensor at all. Estimates stay within the sensor's valid range.
     """
     estimates = []
-    for sensor, terms in weights.items():
-        correction = " + ".join(f"{sql_double(weight)} * {name}" for name, weight in terms.items())
+    for sensor in evidence.sensors:
+        terms = weights[f"{sensor}_surprise"].items()
+        correction = " + ".join(f"{sql_double(weight)} * coalesce({name}, 0)" for name, weight in terms)
         estimate = f"coalesce({sensor}_bridge + {correction}, {sensor}_typical)"
         if sensor.ruled:
             estimate = f"least(greatest({estimate}, {sql_double(sensor.lo)}), {sql_double(sensor.hi)})"
@@ -142,9 +141,9 @@ def fill_cells(evidence: Wide, weights: Weights) -> DataFrame:
 
 def learned_gap_fill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill every missing and rejected cell with a learned estimate, and save the weights."""
-    evidence = gather_evidence(device_instants(Telemetry.from_parquet(spark, data_dir)))
+    evidence = gather_evidence(Telemetry.from_parquet(spark, data_dir))
     weights = fit_weights(evidence)
-    saved = {sensor.description: terms for sensor, terms in weights.items()}
+    saved = {sensor.description: weights[f"{sensor}_surprise"] for sensor in evidence.sensors}
     output = output or new_path(spark, "gap-fill-model")
     Location(spark, f"{output}/weights.json").write_text(json.dumps(saved, indent=2))
     return fill_cells(evidence, weights)

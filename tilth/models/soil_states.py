@@ -42,18 +42,18 @@ def cluster_hours(points: Wide, k: int) -> Wide:
     k-means only finds a local optimum. Its result is therefore compared with simply cutting the rows
     into equal groups by pH, and the better of the two is refined until the centres stand still.
     """
-    if points.row_count <= k:
-        starts = [_by_acidity(points, k)]
-    else:
-        starts = [_by_acidity(points, k), _to_nearest(points, _k_means(points, k))]
-    centres, _ = min(map(_centres_and_cost, starts), key=lambda start: start[1])
+    if not points.row_count:
+        return points.with_rows(points.rows.selectExpr("*", "0 AS cluster", "0D AS distance"))
+    centres, cost = _centres_and_cost(_by_acidity(points, k))
+    if cost > 0:
+        rival_centres, rival_cost = _centres_and_cost(_to_nearest(points, _k_means(points, k)))
+        centres = rival_centres if rival_cost < cost else centres
     for _ in range(_MAX_STEPS):
         assigned = _to_nearest(points, centres)
         earlier, (centres, _) = centres, _centres_and_cost(assigned)
         if all(math.dist(centre, earlier[name]) < _SETTLED for name, centre in centres.items()):
             own = "".join(f"WHEN {name} THEN {_distance(points, c)} " for name, c in centres.items())
-            distance = f"CASE cluster {own} WHEN NULL THEN 0D END AS distance"
-            return assigned.with_rows(assigned.rows.selectExpr("*", distance))
+            return assigned.with_rows(assigned.rows.selectExpr("*", f"CASE cluster {own} END AS distance"))
     raise ArithmeticError(f"the clusters did not settle within {_MAX_STEPS} steps")
 
 
@@ -67,7 +67,7 @@ def _by_acidity(points: Wide, k: int) -> Wide:
     series = (str(points.sensors[_ACIDITY]), "deviceid")
     order = Timeline.fit(points.rows, series, HOUR, chained=True, row_count=points.row_count)
     ranked = order.scan(points.rows, {"rank": sum_before("1")})
-    share = f"int(rank * {k:d} DIV {max(points.row_count, 1)}) AS cluster"
+    share = f"int(rank * {k:d} DIV {points.row_count:d}) AS cluster"
     return points.with_rows(ranked.selectExpr("*", share))
 
 
@@ -78,7 +78,7 @@ def _distance(points: Wide, centre: tuple[float, ...]) -> str:
 
 def _to_nearest(points: Wide, centres: Centres) -> Wide:
     choices = [f"struct({_distance(points, c)} AS gap, {name} AS name)" for name, c in centres.items()]
-    nearest = f"array_min(array({', '.join(choices)})).name" if choices else "int(NULL)"
+    nearest = f"array_min(array({', '.join(choices)})).name"
     return points.with_rows(points.rows.selectExpr("*", f"{nearest} AS cluster"))
 
 

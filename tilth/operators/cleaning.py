@@ -18,7 +18,7 @@ from tilth.config import FALLBACK_VALUE
 from tilth.functions.numbers import sql_double
 from tilth.operators.catalogue import Sensor
 from tilth.operators.timeline import Timeline, following, previous
-from tilth.operators.wide import Wide
+from tilth.operators.wide import RuledOnly, Wide
 
 NAMED_DEVICE = ("devicename", "deviceid")
 
@@ -41,12 +41,12 @@ def fill_order(instants: Wide, scope: Scope) -> Timeline:
 
 def clean(instants: Wide, scope: Scope) -> Wide:
     """Clean every cell of settled instants; see `resolve` for the columns."""
-    order = fill_order(instants, scope)
-    return resolve(instants.scan(order, next=following("{s}"), previous=previous("{s.accepted}")))
+    order, accepted = fill_order(instants, scope), RuledOnly("{s.accepted}")
+    return resolve(instants.scan(order, next=following("{s}"), previous=previous(accepted)))
 
 
 def resolve(neighbours: Wide) -> Wide:
-    """Decide each cell from its own value, ``{s}_next`` and ``{s}_previous``.
+    """Decide each cell from its own value, ``{s}_next`` and, if it is ruled, ``{s}_previous``.
 
     Gives the cleaned ``{s}``, its ``{s}_origin`` (measured, next, previous, zero or empty) and
     ``{s}_rejected``, which tells whether the cell's own reading was out of range.
@@ -74,13 +74,13 @@ def edges(instants: Wide, stretch: Sequence[str]) -> Wide:
     """Reduce each stretch of instants to what cleaning can see of it from outside.
 
     That is its last instant (``devicetimestamp`` and ``{s}``), the first raw value
-    (``{s}_first``) and the last value in range (``{s}_last_valid``).
+    (``{s}_first``) and, if it is ruled, the last one in range (``{s}_last_valid``).
     """
     return instants.aggregate(
         stretch,
         "max_by({s}, devicetimestamp) AS {s}",
         "min_by({s}, devicetimestamp) FILTER (WHERE {s} IS NOT NULL) AS {s}_first",
-        "max_by({s}, devicetimestamp) FILTER (WHERE {s.accepted} IS NOT NULL) AS {s}_last_valid",
+        RuledOnly("max_by({s}, devicetimestamp) FILTER (WHERE {s.accepted} IS NOT NULL) AS {s}_last_valid"),
         also="max(devicetimestamp) AS devicetimestamp",
     )
 
@@ -88,9 +88,9 @@ def edges(instants: Wide, stretch: Sequence[str]) -> Wide:
 def latest_cleaned(instants: Wide, scope: Scope) -> Wide:
     """Each device's last row of `clean`, found by aggregation without sorting its history."""
     devices = edges(instants, NAMED_DEVICE).settled("{s}_first")
+    last_valid = RuledOnly("{s}_last_valid")
     if Scope(scope) is Scope.DEVICE:
-        return resolve(devices.derive(next="double(NULL)", previous="{s}_last_valid"))
-    neighbours = devices.scan(
-        fill_order(devices, scope), next=following("{s}_first"), earlier=previous("{s}_last_valid")
-    )
-    return resolve(neighbours.derive(previous="coalesce({s}_last_valid, {s}_earlier)"))
+        return resolve(devices.derive(next="double(NULL)", previous=last_valid))
+    order = fill_order(devices, scope)
+    neighbours = devices.scan(order, next=following("{s}_first"), earlier=previous(last_valid))
+    return resolve(neighbours.derive(previous=RuledOnly("coalesce({s}_last_valid, {s}_earlier)")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilth.config import DOCUMENT_ROOT, HOURLY_NODE, LIVE_NODE
 from tilth.functions.clock import hour_label
 from tilth.functions.json_text import braced, json_object, quoted, readings_json
+from tilth.functions.numbers import round_reading
 from tilth.operators.cleaning import NAMED_DEVICE, Scope, clean
 from tilth.operators.wide import HOUR, Wide, named_instants
 from tilth.scratch import materialize
@@ -30,20 +31,36 @@ def document_path(root: str, name: Column, hour: Column) -> Column:
     return F.concat(F.lit(root_prefix(root)), name, leaf)
 
 
-def as_documents(hourly: Wide, live: Wide, root: str = DOCUMENT_ROOT) -> DataFrame:
-    """One row per path: ``path``, ``kind``, ``body``, ``devicename`` and the hour.
-
-    Documents are addressed by name. Where devices share one, the highest id wins the whole body.
-    """
-    claims = hourly.rows.select(*NAMED_DEVICE, HOUR, hourly.values().alias("cells")).unionByName(
-        live.rows.select(*NAMED_DEVICE, live.values().alias("cells")), allowMissingColumns=True
+def hourly_and_live(telemetry: Telemetry, scope: Scope) -> tuple[Wide, Wide]:
+    """Clean the readings once, and give each device's hourly means and its last row."""
+    cleaned = clean(named_instants(telemetry).settled(), scope)
+    hourly = cleaned.with_hour().aggregate(
+        [*NAMED_DEVICE, HOUR], "avg({s}) AS {s}", "max_by({s}, devicetimestamp) AS {s}_latest"
     )
-    winners = claims.groupBy("devicename", HOUR).agg(F.expr("max_by(cells, deviceid) AS cells"))
-    descriptions = [sensor.description for sensor in hourly.sensors]
-    return winners.select(
+    hourly = hourly.with_rows(materialize(hourly.rows))
+    return hourly, hourly.aggregate(NAMED_DEVICE, f"max_by({{s}}_latest, {HOUR}) AS {{s}}")
+
+
+def by_name(devices: Wide, *keys: str) -> Wide:
+    """One row per device name and keys. Where devices share a name, the highest id wins whole."""
+    return devices.aggregate(["devicename", *keys], "max_by({s}, deviceid) AS {s}")
+
+
+def readings_map(rows: Wide) -> Column:
+    """A row's published numbers as a map from description to rounded value."""
+    descriptions = F.lit([sensor.description for sensor in rows.sensors])
+    rounded = F.map_from_arrays(descriptions, F.transform(rows.values(), round_reading))
+    return F.map_filter(rounded, lambda _, value: value.isNotNull())
+
+
+def as_documents(hourly: Wide, live: Wide, root: str = DOCUMENT_ROOT) -> DataFrame:
+    """One row per path: ``path``, ``kind``, ``body``, ``devicename`` and the hour."""
+    claims = hourly.with_rows(hourly.rows.unionByName(live.rows, allowMissingColumns=True))
+    descriptions = [sensor.description for sensor in claims.sensors]
+    return by_name(claims, HOUR).rows.select(
         document_path(root, F.col("devicename"), F.col(HOUR)).alias("path"),
         F.expr(f"IF({HOUR} IS NULL, '{LIVE}', '{HOURLY}') AS kind"),
-        readings_json(descriptions, F.col("cells")).alias("body"),
+        readings_json(descriptions, claims.values()).alias("body"),
         "devicename",
         HOUR,
     )
@@ -52,14 +69,8 @@ def as_documents(hourly: Wide, live: Wide, root: str = DOCUMENT_ROOT) -> DataFra
 def build_documents(
     telemetry: Telemetry, scope: Scope = Scope.GLOBAL, root: str = DOCUMENT_ROOT
 ) -> DataFrame:
-    """Clean the readings once and give every device's hourly and live documents."""
-    cleaned = clean(named_instants(telemetry).settled(), scope)
-    hourly = cleaned.with_hour().aggregate(
-        [*NAMED_DEVICE, HOUR], "avg({s}) AS {s}", "max_by({s}, devicetimestamp) AS {s}_latest"
-    )
-    hourly = hourly.with_rows(materialize(hourly.rows))
-    live = hourly.aggregate(NAMED_DEVICE, f"max_by({{s}}_latest, {HOUR}) AS {{s}}")
-    return as_documents(hourly, live, root)
+    """Every device's hourly and live documents."""
+    return as_documents(*hourly_and_live(telemetry, scope), root)
 
 
 def device_trees(documents: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
 from tilth.scratch import materialize
 
@@ -32,6 +32,7 @@ MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 24
 _BLOCKS_PER_PARTITION = 4
 _SMALLEST_SERIES_BLOCK = 8_192
+_SMALLEST_CHAINED_BLOCK = 256
 _LARGEST_BLOCK = 1_000_000
 
 
@@ -109,7 +110,10 @@ class Timeline:
         cuts: list[tuple] = []
         if total >= 2 * block_rows:
             step = min(_SAMPLES_PER_BLOCK, block_rows)
-            sample = rows.select(*series, time).dropna().sample(step / block_rows, seed=0)
+            # Times travel as text, because a broken clock can lie outside Python's range of years.
+            as_text = isinstance(rows.schema[time].dataType, TimestampNTZType)
+            sample = rows.sample(step / block_rows, seed=0).dropna(subset=[*series, time])
+            sample = sample.selectExpr(*series, f"string({time})" if as_text else time)
             keys = sorted(map(tuple, sample.collect()))
             for _, run in groupby(keys, lambda key: () if chained else key[:-1]):
                 run = list(run)
@@ -189,6 +193,5 @@ def _block_rows(spark: SparkSession, total: int, chained: bool) -> int:
     if not rows:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows = min(total // (partitions * _BLOCKS_PER_PARTITION), _LARGEST_BLOCK)
-        if not chained:
-            rows = max(rows, _SMALLEST_SERIES_BLOCK)
+        rows = max(rows, _SMALLEST_CHAINED_BLOCK if chained else _SMALLEST_SERIES_BLOCK)
     return max(rows, total // MAX_BLOCKS + 1)

@@ -26,6 +26,10 @@ DEVICE_HOUR = ("deviceid", HOUR)
 _NO_SENSOR = Sensor("", (), 0.0, 0.0)
 
 
+class RuledOnly(str):
+    """A template that is left out for sensors without a range rule."""
+
+
 @dataclass(frozen=True)
 class Wide:
     """Rows with a column per sensor.
@@ -42,15 +46,19 @@ class Wide:
         return Wide(rows, self.sensors)
 
     def each(self, *templates: str) -> list[str]:
-        return [template.format(s=sensor) for template in templates for sensor in self.sensors]
+        return [sql.format(s=sensor) for sql in templates for sensor in self._for(sql)]
 
     def values(self) -> Column:
         """A row's sensor columns as one array."""
-        return F.expr(f"CAST(array({', '.join(self.each('{s}'))}) AS array<double>)")
+        return F.expr(f"array({', '.join(self.each('{s}'))})")
 
     def derive(self, **templates: str) -> Wide:
         """Add the companion column ``{s}_NAME`` for each template."""
-        added = self.each(*(f"{sql} AS {{s}}_{name}" for name, sql in templates.items()))
+        added = [
+            f"{sql.format(s=sensor)} AS {sensor}_{name}"
+            for name, sql in templates.items()
+            for sensor in self._for(sql)
+        ]
         return self.with_rows(self.rows.selectExpr("*", *added))
 
     def scan(self, timeline: Timeline, **scans: Scan) -> Wide:
@@ -58,16 +66,14 @@ class Wide:
         per_sensor = {
             f"{sensor}_{name}": replace(scan, value=scan.value.format(s=sensor))
             for name, scan in scans.items()
-            for sensor in self.sensors
+            for sensor in self._for(scan.value)
         }
         return self.with_rows(timeline.scan(self.rows, per_sensor))
 
-    def aggregate(
-        self, keys: Sequence[str | Column], *templates: str, also: str = "count(*) AS instants"
-    ) -> Wide:
-        """Group by ``keys``; evaluate the templates for each sensor, and ``also`` once."""
-        aggregates = map(F.expr, [also, *self.each(*templates)])
-        return self.with_rows(self.rows.groupBy(*keys).agg(*aggregates))
+    def aggregate(self, keys: Sequence[str | Column], *templates: str, also: str | None = None) -> Wide:
+        """Group by ``keys``; evaluate ``also`` once, and the templates for each sensor."""
+        aggregates = ([also] if also else []) + self.each(*templates)
+        return self.with_rows(self.rows.groupBy(*keys).agg(*map(F.expr, aggregates)))
 
     def valid(self) -> Wide:
         """Blank the values that are infinite or out of range."""
@@ -112,6 +118,9 @@ class Wide:
         """Unpivot the cells that have a ``value``, which defaults to the sensor's own column."""
         return self.unpivot(keys, **{"value": "{s}", **fields}).where("value IS NOT NULL")
 
+    def _for(self, template: str) -> list[Sensor]:
+        return [s for s in self.sensors if s.ruled or not isinstance(template, RuledOnly)]
+
 
 def pivot_first(measurements: DataFrame, sensors: Sequence[Sensor], with_seq: bool = False) -> Wide:
     """One row per device instant; each cell is the sensor's value with the lowest ``seq``.

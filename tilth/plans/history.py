@@ -3,8 +3,8 @@
 A new reading can back-fill hours before it and repair hours after it, at any distance. But the
 cleaned cells of an hour depend on the rest of the device's history only through two values per
 sensor: the previous valid one and the next raw one. The history therefore keeps one summary row per
-device-hour beside the readings. The summaries alone tell which hours are affected and what they
-inherit, and only the readings of those hours are read again. Fills stay within one device.
+device-hour beside the readings, with the values that the hour inherits. An hour is recomputed only
+if it gets new readings or if what it inherits changes. Fills stay within one device.
 
 The folder holds ``readings`` and ``hours``, each with one part per run, and ``commits``. Earlier
 parts are never rewritten. A run counts once its commit is written; until then the next run takes
@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -30,10 +29,10 @@ from tilth.operators.cleaning import NAMED_DEVICE, edges, resolve
 from tilth.operators.documents import as_documents
 from tilth.operators.readings import HAS_VALUE, INSTANT, on_report_clock
 from tilth.operators.timeline import Timeline, following, previous
-from tilth.operators.wide import DEVICE_HOUR, HOUR, Wide, pivot_first, timed_measurements
-from tilth.scratch import materialize, materialize_measured
+from tilth.operators.wide import DEVICE_HOUR, HOUR, RuledOnly, Wide, pivot_first, timed_measurements
+from tilth.scratch import materialize_measured, measured
 from tilth.session import split_skewed_joins
-from tilth.sinks.tables import DAY, PART, Log, with_day
+from tilth.sinks.tables import DAY, PART, Log, among, values_of, with_day
 from tilth.sources.tables import Fleet, Telemetry
 
 _READING_SCHEMA = (
@@ -41,6 +40,11 @@ _READING_SCHEMA = (
     f"value double, {DAY} date"
 )
 
+# The columns of an hour's summary.
+_EDGES = ("{s}", "{s}_first", RuledOnly("{s}_last_valid"))
+_INHERITED = ("{s}_later", RuledOnly("{s}_earlier"))
+_FLAGS = ("touched", "affected", "latest")
+
 
 def offer_stored(telemetry: Telemetry) -> DataFrame:
     """``sensordata`` in the form that `History.revise` takes."""
@@ -72,7 +76,7 @@ class Revision:
     """What a run changes: means of the affected hours, and live rows of the names it touched."""
 
     run: int
-    days: list[date]
+    days: list[str]
     hourly: Wide
     live: Wide
     claims: DataFrame
@@ -120,26 +124,34 @@ class History:
             return None
         sensors = [s for s in catalogue if s.description in last.bounds or sensor_ids & set(s.ids)]
         if _visible(_bounds(sensors), dense) != _visible(last.bounds, dense):
-            touched = pivot_first(self._readings.read(through=run), sensors).with_hour()
+            readings = self._readings.read(through=run)
         else:
-            touched = self._instants_of(_with_hour(self._readings.part(run).read()), days, run, sensors)
-        touched = touched.with_rows(materialize(touched.rows))
-
-        hours = Log(self.fleet.spark, f"{self.path}/hours", _summary_schema(sensors))
-        hours.part(run).replace(edges(touched, DEVICE_HOUR).rows)
-        summaries = hours.read(through=run).join(self._namesakes(hours.part(run).read()), "deviceid")
-        plan, seen = materialize_measured(
-            with_day(_affected_hours(Wide(summaries, sensors), run), HOUR),
-            days=f"collect_set(IF(affected, {DAY}, NULL))",
-            further_days=f"collect_set(IF(affected AND NOT touched, {DAY}, NULL))",
+            readings = self._readings_of(_with_hour(self._readings.part(run).read()), days, run)
+        instants = _counted(pivot_first(readings, sensors).with_hour())
+
+        hours = Log(self.fleet.spark, f"{self.path}/hours", _summary_schema(instants))
+        summaries = (
+            edges(instants, DEVICE_HOUR)
+            .rows.withColumn(PART, F.lit(run))
+            .unionByName(hours.read(through=last.run), allowMissingColumns=True)
+            .drop("devicename", *_FLAGS)
+            .join(self._namesakes(instants.rows), "deviceid")
+        )
+        revised, observation = measured(
+            _revised_summaries(Wide(summaries, sensors), run),
+            days=values_of(f"IF(affected, date({HOUR}), NULL)"),
+            further_days=values_of(f"IF(affected AND NOT touched, date({HOUR}), NULL)"),
         )
-        instants = touched
+        hours.part(run).replace(revised)
+        revised, seen = Wide(hours.part(run).read(), sensors), observation.get
+
         if seen["further_days"]:
-            further = plan.where("affected AND NOT touched")
-            further = self._instants_of(further, seen["further_days"], run, sensors)
-            instants = touched.with_rows(materialize(touched.rows.unionByName(further.rows)))
-        hourly, live = _hourly_means(instants, plan), _live(Wide(plan, sensors))
-        return Revision(run, seen["days"], hourly, live, summaries)
+            further = revised.rows.where("affected AND NOT touched")
+            further = pivot_first(self._readings_of(further, seen["further_days"], run), sensors)
+            instants = _counted(instants.with_rows(instants.rows.unionByName(further.with_hour().rows)))
+        live = _live(revised)
+        claims = hours.read(through=run).select(*DEVICE_HOUR).join(live.rows, "deviceid")
+        return Revision(run, seen["days"], _hourly_means(instants, revised), live, claims)
 
     def _commit_file(self, run: int) -> Location:
         return Location(self.fleet.spark, f"{self.path}/commits/{run}")
@@ -149,32 +161,34 @@ class History:
         known = whole.join(self.fleet.named_devices, "deviceid", "left_semi")
         return with_day(known, "devicetimestamp")
 
-    def _add_unseen(self, usable: DataFrame, run: int) -> tuple[list[date], set[int]]:
+    def _add_unseen(self, usable: DataFrame, run: int) -> tuple[list[str], set[int]]:
         """Store the readings that no earlier run has, and give their days and sensor ids."""
         if run:
-            usable, offered = materialize_measured(usable, days=f"collect_set({DAY})")
-            known = self._readings.read(through=run - 1).where(F.col(DAY).isin(offered["days"]))
+            usable, offered = materialize_measured(usable, days=values_of(DAY))
+            known = self._readings.read(through=run - 1).where(among(DAY, offered["days"]))
             usable = usable.join(known, "seq", "left_anti")
             if usable.isEmpty():
                 return [], set()
         part = self._readings.part(run)
         part.replace(usable)
-        days, sensor_ids = part.read().agg(F.collect_set(DAY), F.collect_set("sensorid")).first()
+        days, sensor_ids = part.read().agg(F.expr(values_of(DAY)), F.collect_set("sensorid")).first()
         return days, set(sensor_ids)
 
-    def _instants_of(
-        self, hours: DataFrame, days: Sequence[date], run: int, sensors: Sequence[Sensor]
-    ) -> Wide:
-        """All instants of the given device-hours, read from the partitions of their days alone."""
-        readings = _with_hour(self._readings.read(through=run).where(F.col(DAY).isin(days)))
-        wanted = hours.select(*DEVICE_HOUR).distinct()
-        return pivot_first(readings.join(wanted, list(DEVICE_HOUR), "left_semi"), sensors).with_hour()
+    def _readings_of(self, hours: DataFrame, days: Sequence[str], run: int) -> DataFrame:
+        """All readings of the given device-hours, from the partitions of their days alone."""
+        readings = _with_hour(self._readings.read(through=run).where(among(DAY, days)))
+        return readings.join(hours.select(*DEVICE_HOUR).distinct(), list(DEVICE_HOUR), "left_semi")
 
-    def _namesakes(self, touched_hours: DataFrame) -> DataFrame:
+    def _namesakes(self, touched: DataFrame) -> DataFrame:
         """The touched devices and all that share a name, and so documents, with one of them."""
         devices = self.fleet.named_devices
-        touched = devices.join(touched_hours, "deviceid", "left_semi")
-        return devices.join(touched.select("devicename").distinct(), "devicename", "left_semi")
+        names = devices.join(touched.select("deviceid").distinct(), "deviceid").select("devicename")
+        return devices.join(names.distinct(), "devicename", "left_semi")
+
+
+def _counted(instants: Wide) -> Wide:
+    rows, size = materialize_measured(instants.rows, row_count="count(*)")
+    return Wide(rows, instants.sensors, **size)
 
 
 def _with_hour(readings: DataFrame) -> DataFrame:
@@ -190,65 +204,65 @@ def _visible(bounds: dict[str, list[float | None]], dense: bool) -> dict[str, li
     return {name: pair for name, pair in bounds.items() if dense or pair[0] is not None}
 
 
-def _summary_schema(sensors: Sequence[Sensor]) -> str:
-    cells = [f"{s} double, {s}_first double, {s}_last_valid double" for s in sensors]
-    return ", ".join([f"deviceid bigint, {HOUR} timestamp_ntz, devicetimestamp timestamp_ntz", *cells])
+def _summary_schema(instants: Wide) -> str:
+    keys = f"deviceid bigint, devicename string, {HOUR} timestamp_ntz, devicetimestamp timestamp_ntz"
+    cells = instants.each(*_EDGES, *_INHERITED)
+    return ", ".join([keys, *(f"{flag} boolean" for flag in _FLAGS), *(f"{cell} double" for cell in cells)])
 
 
-def _affected_hours(summaries: Wide, run: int) -> DataFrame:
-    """The hours to recompute and each device's last, with the values that they inherit.
+def _revised_summaries(versions: Wide, run: int) -> DataFrame:
+    """The summaries of the ``affected`` hours and of each device's ``latest``.
 
-    An hour is affected if this run touched it, if it ends on an empty cell whose next value lies in
-    a touched hour, or if it starts without a valid value and the previous one lies, or lay, in one.
-    A device has one summary per clock hour, so these windows are short whatever it sends.
+    An hour inherits the next raw value only if it ends on an empty cell, and the previous valid one
+    only if it starts without one. A device has one summary per clock hour, so these windows are short
+    whatever it sends.
     """
-    newest = f"max({PART}) OVER (PARTITION BY deviceid, {HOUR})"
     current = (
-        summaries.rows.repartition("deviceid")
-        .selectExpr("*", f"{PART} = {newest} AS current", f"{PART} = {run:d} AS touched")
+        versions.rows.repartition("deviceid")
+        .selectExpr("*", f"{PART} = max({PART}) OVER (PARTITION BY deviceid, {HOUR}) AS current")
         .where("current")
         .selectExpr("*", f"{HOUR} = max({HOUR}) OVER (PARTITION BY deviceid) AS latest")
+        .selectExpr("*", f"{PART} = {run:d} AS touched")
     )
-    ruled = [sensor for sensor in summaries.sensors if sensor.ruled]
-    may_repair = "{s}_last_valid IS NOT NULL OR touched AND {s}_first IS NOT NULL"
-    context = summaries.with_rows(current).scan(
+    around = versions.with_rows(current).scan(
         Timeline(("deviceid",), HOUR),
-        later=following("{s}_first"),
-        earlier=previous("{s}_last_valid"),
-        later_touched=following("IF({s}_first IS NOT NULL, touched, NULL)"),
-        earlier_touched=previous(f"IF({may_repair}, touched, NULL)"),
+        after=following("{s}_first"),
+        before=previous(RuledOnly("{s}_last_valid")),
     )
-    reasons = [
-        "touched",
-        *summaries.each("{s} IS NULL AND {s}_later_touched"),
-        *(f"{s.in_range(f'{s}_first')} IS NOT TRUE AND {s}_earlier_touched" for s in ruled),
-    ]
-    return context.rows.selectExpr(
+    inherited = {f"{s}_later": f"IF({s} IS NULL, {s}_after, NULL)" for s in versions.sensors} | {
+        f"{s}_earlier": f"IF({s.in_range(f'{s}_first')}, NULL, {s}_before)"
+        for s in versions.sensors
+        if s.ruled
+    }
+    unchanged = " AND ".join(f"{stored} <=> {now}" for stored, now in inherited.items())
+    return around.rows.selectExpr(
         *NAMED_DEVICE,
         HOUR,
         "devicetimestamp",
         "touched",
         "latest",
-        f"({' OR '.join(reasons)}) IS TRUE AS affected",
-        *summaries.each("{s}", "{s}_last_valid", "{s}_earlier", "{s}_later"),
+        f"touched OR NOT ({unchanged}) AS affected",
+        *versions.each(*_EDGES),
+        *(f"{now} AS {name}" for name, now in inherited.items()),
     ).where("affected OR latest")
 
 
-def _hourly_means(instants: Wide, plan: DataFrame) -> Wide:
+def _hourly_means(instants: Wide, summaries: Wide) -> Wide:
     """Clean each hour on its own, with what it inherits standing in for the rest of the history."""
-    split_skewed_joins(plan.sparkSession)
+    split_skewed_joins(instants.rows.sparkSession)
     within_hour = instants.scan(
-        Timeline.fit(instants.rows, DEVICE_HOUR, "devicetimestamp"),
+        Timeline.fit(instants.rows, DEVICE_HOUR, "devicetimestamp", row_count=instants.row_count),
         ahead=following("{s}"),
-        behind=previous("{s.accepted}"),
+        behind=previous(RuledOnly("{s.accepted}")),
     )
-    inherited = plan.selectExpr("devicename", *DEVICE_HOUR, *instants.each("{s}_earlier", "{s}_later"))
+    inherited = summaries.rows.selectExpr("devicename", *DEVICE_HOUR, *summaries.each(*_INHERITED))
     neighbours = instants.with_rows(within_hour.rows.join(inherited, list(DEVICE_HOUR))).derive(
-        next="coalesce({s}_ahead, {s}_later)", previous="coalesce({s}_behind, {s}_earlier)"
+        next="coalesce({s}_ahead, {s}_later)", previous=RuledOnly("coalesce({s}_behind, {s}_earlier)")
     )
     return resolve(neighbours).hourly_means(NAMED_DEVICE)
 
 
-def _live(plan: Wide) -> Wide:
-    latest = plan.with_rows(plan.rows.where("latest"))
-    return resolve(latest.derive(next="{s}_later", previous="coalesce({s}_last_valid, {s}_earlier)"))
+def _live(summaries: Wide) -> Wide:
+    latest = summaries.with_rows(summaries.rows.where("latest"))
+    last_valid = RuledOnly("coalesce({s}_last_valid, {s}_earlier)")
+    return resolve(latest.derive(next="{s}_later", previous=last_valid))

@@ -14,7 +14,7 @@ from tilth.operators.wide import DEVICE_HOUR, HOUR
 from tilth.plans.history import Commit, History, offer_feed, offer_stored
 from tilth.scratch import materialize, new_path, scratch_scope
 from tilth.sinks.store import DocumentStore
-from tilth.sinks.tables import DAY, Log, Table, with_day
+from tilth.sinks.tables import DAY, Log, Table, among, with_day
 from tilth.sources.tables import Telemetry, read_table
 
 _HOURLY_KEY = (*DEVICE_HOUR, "sensordescription")
@@ -105,7 +105,7 @@ def upsert_hourly_means(history: History, offered: DataFrame, table: Table) -> N
         if revision.run == 0:
             table.replace(means.selectExpr("*", "mean_value AS old_mean", "'unchanged' AS change"))
         else:
-            stored = table.read().where(F.col(DAY).isin(revision.days))
+            stored = table.read().where(among(DAY, revision.days))
             stored = stored.selectExpr(*_HOURLY_KEY, "mean_value AS old_mean", "true AS stored")
             changes = (
                 means.join(stored, list(_HOURLY_KEY), "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilth.operators.readings import READING_KEY, SERIES
 from tilth.operators.wide import Wide, device_instants, feed_instants
 from tilth.scratch import materialize_measured, new_path, scratch_scope
-from tilth.sinks.tables import BUCKET, DAY, Table, with_bucket, with_day
+from tilth.sinks.tables import BUCKET, DAY, Table, among, values_of, with_bucket, with_day
 from tilth.sources.tables import Telemetry, read_table
 
 
@@ -31,8 +31,8 @@ def _as_load(instants: Wide, origin: str) -> DataFrame:
 @scratch_scope()
 def insert_new_readings(table: Table, instants: Wide, origin: str = "feed") -> None:
     """Add the readings whose key the table lacks, looking only at the days they fall on."""
-    offered, seen = materialize_measured(_as_load(instants, origin), days=f"collect_set({DAY})")
-    stored = table.read().where(F.col(DAY).isin(seen["days"]))
+    offered, seen = materialize_measured(_as_load(instants, origin), days=values_of(DAY))
+    stored = table.read().where(among(DAY, seen["days"]))
     table.replace_partitions(offered.join(stored, list(READING_KEY), "left_anti"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.config import ALLOWED_DEVICES, DOCUMENT_ROOT
+from tilth.files import Location
 from tilth.functions.clock import floor_hour
 from tilth.operators.cleaning import NAMED_DEVICE, Scope
 from tilth.operators.documents import build_documents, document_path, root_prefix
@@ -78,13 +79,21 @@ def planned_changes(telemetry: Telemetry, stored: DataFrame, root: str = DOCUMEN
     )
 
 
-def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope.GLOBAL
+) -> DataFrame:
     """Rebuild all documents in a folder store that starts out holding ``stored_documents``."""
+    telemetry = Telemetry.from_parquet(spark, data_dir)
     store = _restored_store(spark, data_dir, output or new_path(spark, "full-refresh"))
-    refresh_all(Telemetry.from_parquet(spark, data_dir), store)
+    refresh_all(telemetry, store, scope=scope)
     return store.read(DOCUMENT_ROOT)
 
 
+def full_refresh_device(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild all documents with fills kept within each device."""
+    return full_refresh(spark, data_dir, output, Scope.DEVICE)
+
+
 def allow_list_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -135,6 +144,10 @@ def publish_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restored_store(spark: SparkSession, data_dir: str, path: str) -> DocumentStore:
+    """The folder store at ``path``; a new one is first filled with ``stored_documents``."""
     store = DocumentStore.in_folder(spark, path)
-    store.put(read_table(spark, data_dir, "stored_documents").hint("rebalance"))
+    restored = Location(spark, f"{path}/_restored")
+    if not restored.exists():
+        store.put(read_table(spark, data_dir, "stored_documents"))
+        restored.write_text("")
     return store

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.clock import hour_label
 from tilth.operators.cleaning import NAMED_DEVICE, Scope, clean, latest_cleaned
+from tilth.operators.documents import by_name, readings_map
 from tilth.operators.wide import HOUR, named_instants
 from tilth.scratch import new_path, scratch_scope
 from tilth.sinks.tables import write_table
@@ -77,3 +78,17 @@ def live_report(
 def live_report_device(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each device's latest cleaned readings, from its own history alone."""
     return live_report(spark, data_dir, output, Scope.DEVICE)
+
+
+def nest_hourly(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL) -> DataFrame:
+    """The hourly documents as typed rows: name, hour label and a map of rounded readings."""
+    instants = named_instants(Telemetry.from_parquet(spark, data_dir)).settled()
+    hourly = by_name(clean(instants, scope).hourly_means(NAMED_DEVICE), HOUR)
+    label = hour_label(F.col(HOUR)).alias("hour_label")
+    return hourly.rows.select("devicename", label, readings_map(hourly).alias("readings"))
+
+
+def nest_live(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL) -> DataFrame:
+    """The live documents as typed rows: name and a map of rounded readings."""
+    live = by_name(latest_cleaned(named_instants(Telemetry.from_parquet(spark, data_dir)), scope))
+    return live.rows.select("devicename", readings_map(live).alias("readings"))

@@ -1,25 +1,33 @@
-"""The steps of cleaning as results of their own: pivot, order and the two fills."""
+"""The steps of cleaning as results of their own: join, pivot, order, fills and repair."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.config import SOIL_SENSORS
+from tilth.files import Location
 from tilth.functions.clock import seconds
 from tilth.functions.numbers import nan_to_null
 from tilth.operators.catalogue import Sensor
-from tilth.operators.cleaning import NAMED_DEVICE, Scope, fill_order
+from tilth.operators.cleaning import NAMED_DEVICE, Scope, fill_order, resolve
 from tilth.operators.readings import INSTANT, READING_KEY, joined_readings, usable_messages
-from tilth.operators.timeline import following, previous, sum_before
-from tilth.operators.wide import HOUR, Wide, device_instants, device_timeline, named_instants
+from tilth.operators.timeline import Scan, following, previous, sum_before
+from tilth.operators.wide import HOUR, RuledOnly, Wide, device_instants, device_timeline, named_instants
 from tilth.scratch import materialize, new_path, scratch_scope
 from tilth.sinks.tables import write_table
 from tilth.sources.tables import Telemetry
 
 
+def project_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading that has a sensor, a message and a device, with their names and its raw time."""
+    return joined_readings(Telemetry.from_parquet(spark, data_dir))
+
+
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined readings without whole-row repeats, with the number of copies of each."""
     joined = joined_readings(Telemetry.from_parquet(spark, data_dir))
@@ -36,19 +44,16 @@ def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per device instant with a column per description found in the data.
 
-    Each stored column carries its exact description as metadata. The result shows the seven soil
+    ``_columns.json`` in the table gives each description's column. The result shows the seven soil
     sensors and counts the others.
     """
     instants = named_instants(Telemetry.from_parquet(spark, data_dir)).settled().with_hour()
     keys = (*NAMED_DEVICE, "devicetimestamp", HOUR)
-    described = [
-        F.col(str(sensor)).alias(str(sensor), metadata={"comment": sensor.description})
-        for sensor in instants.sensors
-    ]
-    stored = write_table(
-        instants.rows.select(*keys, *described), output or new_path(spark, "wide"), by_day_of=HOUR
-    )
     columns = {sensor.description: str(sensor) for sensor in instants.sensors}
+    output = output or new_path(spark, "wide")
+    stored = write_table(instants.rows.selectExpr(*keys, *columns.values()), output, by_day_of=HOUR)
+    Location(spark, f"{output}/_columns.json").write_text(json.dumps(columns, indent=2))
+
     soil = [f"double({columns.pop(name, 'NULL')}) AS {Sensor(name).slug}" for name in SOIL_SENSORS]
     others = " + ".join(["0L", *(f"int({column} IS NOT NULL)" for column in columns.values())])
     return stored.selectExpr(*keys, *soil, f"{others} AS other_sensors")
@@ -69,12 +74,11 @@ def ordered_instants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backward_fill(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL) -> DataFrame:
-    """Fill every gap with the sensor's next raw value, and show which reading that was."""
-    instants = named_instants(Telemetry.from_parquet(spark, data_dir)).settled()
+def filled_cells(instants: Wide, scope: Scope, neighbour: Callable[[str], Scan]) -> DataFrame:
+    """Every cell with its own raw value or its neighbour's, and the reading that gave it."""
     own = "IF({s} IS NULL, NULL, struct({s} AS value, deviceid, devicetimestamp))"
-    filled = instants.scan(fill_order(instants, scope), next=following(own))
-    return filled.derive(source=f"coalesce({own}, {{s}}_next)").unpivot(
+    filled = instants.scan(fill_order(instants, scope), neighbour=neighbour(own))
+    return filled.derive(source=f"coalesce({own}, {{s}}_neighbour)").unpivot(
         INSTANT,
         value="{s}_source.value",
         source_deviceid="{s}_source.deviceid",
@@ -82,6 +86,23 @@ def backward_fill(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBA
     )
 
 
+def backward_fill(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL) -> DataFrame:
+    """Fill every gap with the sensor's next raw value, and show which reading that was."""
+    return filled_cells(named_instants(Telemetry.from_parquet(spark, data_dir)).settled(), scope, following)
+
+
+def forward_fill(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL) -> DataFrame:
+    """Fill every gap with the sensor's previous raw value, and show which reading that was."""
+    return filled_cells(named_instants(Telemetry.from_parquet(spark, data_dir)).settled(), scope, previous)
+
+
+def repair_range(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL) -> DataFrame:
+    """Apply the range rules without the back-fill, so that no cell holds a value from its future."""
+    instants = named_instants(Telemetry.from_parquet(spark, data_dir)).settled()
+    earlier = instants.scan(fill_order(instants, scope), previous=previous(RuledOnly("{s.accepted}")))
+    return resolve(earlier.derive(next="double(NULL)")).unpivot(INSTANT, value="{s}", origin="{s}_origin")
+
+
 def forward_fill_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known raw value of each of a device's sensors at every instant, with its age."""
     telemetry = Telemetry.from_parquet(spark, data_dir)

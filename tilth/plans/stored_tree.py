@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import shift_time
+from tilth.operators.readings import joined_readings
 from tilth.scratch import materialize, new_path, scratch_scope
 from tilth.sinks.tables import write_table
-from tilth.sources.tables import read_table
+from tilth.sources.tables import Telemetry, read_table
 from tilth.sources.tree import (
     cursor_summary,
     read_tree,
@@ -26,6 +27,18 @@ def latest_cursor(spark: SparkSession, data_dir: str, output: str | None = None)
     return cursor_summary(tree_keys(read_tree(spark, output)))
 
 
+def explode_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key of the stored tree's object nodes, with the hour it starts if it is a label."""
+    keys = tree_keys(read_table(spark, data_dir, "stored_tree"))
+    return keys.where("hour_key IS NOT NULL").drop("payload")
+
+
+def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined readings that a refresh from the stored tree's cursor would fetch."""
+    cursor = cursor_summary(tree_keys(read_table(spark, data_dir, "stored_tree"))).first()
+    return joined_readings(Telemetry.from_parquet(spark, data_dir).after(cursor.latest_start))
+
+
 @scratch_scope()
 def flatten_stored_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the tree's numbers as the table ``values``, and what was skipped as ``problems``."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import seconds
+from tilth.operators.quantiles import exact_quantiles
 from tilth.operators.readings import INSTANT, READING_KEY, classified_readings, usable_readings
 from tilth.operators.timeline import Timeline, max_before
 from tilth.sources.tables import Telemetry, read_table
@@ -58,3 +59,15 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("greatest(max(lag), 0) AS max_lag_seconds"),
         )
     )
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each device's readings take to arrive, as exact quantiles in seconds.
+
+    A negative delay means that the device's clock runs ahead, and one of years that it was reset.
+    """
+    feed = read_table(spark, data_dir, "reading_feed").dropna(subset=INSTANT)
+    delay = seconds(F.expr("receivedat - devicetimestamp")).alias("delay")
+    shares = {"min_seconds": 0, "p50_seconds": 0.5, "p99_seconds": 0.99, "max_seconds": 1}
+    delays = feed.select("seq", "deviceid", delay).distinct()
+    return exact_quantiles(delays, ["deviceid"], "delay", shares).withColumnRenamed("n", "readings")

@@ -59,11 +59,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as read back, in ``spark`` if that is given."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as read back."""
     if rows in _materialized:
         return rows
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = OwnFolder(spark, new_path(spark, "scratch"))
     scope = _scope.get()
     if scope is not None:
@@ -76,11 +76,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return stored
 
 
-def materialize_measured(
-    rows: DataFrame, spark: SparkSession | None = None, /, **measures: str
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate SQL aggregates over them in the same pass."""
+def measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """Attach SQL aggregates that are evaluated on the side when ``rows`` are next computed."""
     observation = Observation()
     aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
-    stored = materialize(rows.observe(observation, *aggregates), spark)
-    return stored, observation.get
+    return rows.observe(observation, *aggregates), observation
+
+
+def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate SQL aggregates over them in the same pass."""
+    rows, observation = measured(rows, **measures)
+    return materialize(rows), observation.get

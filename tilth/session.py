@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-
-def build_session(app_name: str = "tilth") -> SparkSession:
-    """The session of a submitted job; master, memory and parallelism come from the cluster."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config(_FORCE_SKEW_SPLIT, "true")
-        .getOrCreate()
-    )
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    _FORCE_SKEW_SPLIT: "true",
+    # Loops and streams run the same wide plans again and again; these let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every expression and the full text of every plan slows planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings; master and resources come from the cluster."""
+    options = {"spark.app.name": "tilth", **RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.config(map=options).getOrCreate()
 
 
 def split_skewed_joins(spark: SparkSession) -> None:

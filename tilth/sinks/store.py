@@ -16,14 +16,15 @@ from tilth.scratch import materialize, materialize_measured
 from tilth.sinks.transports import FolderTransport, Transport, put_with_retries
 
 _ROWS_PER_BATCH = 2_000
+_STALE = "stale"
 
 
 @dataclass(frozen=True)
 class DocumentStore:
     """Rows of ``path`` and ``body`` behind a `Transport`.
 
-    A refused put is tried ``max_attempts`` times and then fails the job. ``connections`` limits how
-    many tasks talk to the store at once; by default all may.
+    A refused put is tried ``max_attempts`` times and then fails the job. ``connections`` is the
+    number of tasks that talk to the store at once, by default one for each core of the cluster.
     """
 
     spark: SparkSession
@@ -55,7 +56,7 @@ class DocumentStore:
         return (
             self.spark.range(1, numPartitions=1)
             .mapInArrow(list_shards, "shard string")
-            .repartition(self.connections or self.spark.sparkContext.defaultParallelism, "shard")
+            .repartition(self._tasks, "shard")
             .mapInArrow(scan_shards, "path string, body string")
             .where(F.col("path").startswith(prefix))
         )
@@ -70,10 +71,8 @@ class DocumentStore:
                 attempts = [put_with_retries(transport, *pair, *retries) for pair in pairs]
                 yield batch.append_column("attempts", pa.array(attempts, pa.int64()))
 
-        documents = documents.select("path", "body")
-        if self.connections:
-            documents = documents.repartition(self.connections, "path")
-        return documents.mapInArrow(put_all, "path string, body string, attempts bigint")
+        spread = documents.select("path", "body").repartition(self._tasks, "path")
+        return spread.mapInArrow(put_all, "path string, body string, attempts bigint")
 
     def put(self, documents: DataFrame) -> None:
         """Put documents with distinct paths, in any order; a null body withdraws a document."""
@@ -94,9 +93,13 @@ class DocumentStore:
         """
         stored = self.read(root).withColumnRenamed("body", "stored_body")
         compared = documents.join(stored, "path", "full").selectExpr(
-            "path", "kind", "body", "body <=> stored_body AS current"
+            "path", "body", f"IF(body <=> stored_body, NULL, coalesce(kind, '{_STALE}')) AS phase"
         )
-        compared, seen = materialize_measured(compared, wanted="count(body)")
-        if seen["wanted"]:
-            for kind in (HOURLY, LIVE, None):
-                self.put(compared.where(~F.col("current") & F.col("kind").eqNullSafe(kind)))
+        compared, seen = materialize_measured(compared, wanted="count(body)", phases="collect_set(phase)")
+        for phase in (HOURLY, LIVE, _STALE):
+            if seen["wanted"] and phase in seen["phases"]:
+                self.put(compared.where(F.col("phase") == phase))
+
+    @property
+    def _tasks(self) -> int:
+        return self.connections or self.spark.sparkContext.defaultParallelism

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,16 @@ def with_bucket(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return rows.withColumn(BUCKET, F.expr(f"pmod(hash(deviceid), {buckets:d})"))
 
 
+def values_of(partition: str) -> str:
+    """SQL aggregate: the distinct values of a partition column, as text for `among`."""
+    return f"collect_set(string({partition}))"
+
+
+def among(partition: str, values: Sequence[str]) -> Column:
+    """A condition that prunes a table to the listed partitions."""
+    return F.expr(f"string({partition})").isin(values)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a declared schema, which any other tool can read as it is."""
@@ -63,18 +74,18 @@ class Table:
         """
         (partition,) = self.partition_by
         rows, seen = materialize_measured(
-            rows.selectExpr(*self._fields.names), partitions=f"collect_set({partition})"
+            rows.selectExpr(*self._fields.names), partitions=values_of(partition)
         )
         if not seen["partitions"]:
             return
-        touched = self.read().where(F.col(partition).isin(seen["partitions"]))
+        touched = self.read().where(among(partition, seen["partitions"]))
         staged = OwnFolder(self.spark, new_path(self.spark, "staged"))
         touched.join(rows, list(key), "left_anti").unionByName(rows).write.parquet(staged.path)
         self._pending.write_text(f"{staged.path}\n")
         self._finish_upsert()
         staged.remove()
 
-    @property
+    @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 

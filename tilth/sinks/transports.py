@@ -15,6 +15,7 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
+from tilth.config import HOURLY_NODE, LIVE_NODE
 from tilth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -123,28 +124,31 @@ class RestTransport(Transport):
         self._http = http
 
     def put(self, path: str, body: str | None) -> None:
-        if body is None:
-            self._request("DELETE", path)
-        else:
+        if body is not None:
             self._request("PUT", path, body.encode())
+        elif _is_document(path) or not self._children(path):
+            # Deleting a node takes its subtree along, and a stray value may have become a parent.
+            self._request("DELETE", path)
 
     def shards(self, prefix: str) -> Iterable[str]:
-        children = json.loads(self._request("GET", prefix.removesuffix("/"), shallow="true"))
-        return [prefix + child for child in children] if isinstance(children, dict) else []
+        return [prefix + child for child in self._children(prefix.removesuffix("/"))]
 
     def scan(self, shard: str) -> Iterator[tuple[str, str]]:
-        """Walk a subtree; a document is a node without objects inside it."""
+        """The documents below one name; a stray value outside any document counts as one."""
         nodes = [(shard, json.loads(self._request("GET", shard)))]
         while nodes:
             path, node = nodes.pop()
-            if isinstance(node, dict) and any(isinstance(child, dict) for child in node.values()):
+            if isinstance(node, dict) and not _is_document(path):
                 nodes += [(f"{path}/{key}", child) for key, child in node.items()]
             elif node is not None:
                 yield path, json.dumps(node, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
 
+    def _children(self, path: str) -> list[str]:
+        node = json.loads(self._request("GET", path, shallow="true"))
+        return list(node) if isinstance(node, dict) else []
+
     def _request(self, method: str, path: str, data: bytes | None = None, **params: str) -> bytes:
-        whole_tree = method == "GET" and not path
-        if not whole_tree and any(segment in ("", ".", "..") for segment in path.split("/")):
+        if any(segment in ("", ".", "..") for segment in path.split("/")):
             raise StoreError(f"{path!r} would address another node")
         if self._http is None:
             import requests
@@ -170,6 +174,11 @@ class RestTransport(Transport):
         raise failure
 
 
+def _is_document(path: str) -> bool:
+    *parents, leaf = path.split("/")
+    return leaf == LIVE_NODE or parents[-1:] == [HOURLY_NODE]
+
+
 class RefusingTransport(Transport):
     """Refuses the first put of one path in every ``one_in``, to rehearse delivery under load."""
 

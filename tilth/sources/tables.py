@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     stored = _stored_types(spark, path, location.modified_at())
     for column, declared in declared_types(table).items():
         found = stored.get(column, "missing")
-        if found != declared:
+        if found != declared and (found, declared) != ("timestamp", "timestamp_ntz"):
             raise SchemaMismatch(f"{table}.{column} must be {declared} but is {found}")
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tilth.config import CLOCK_SHIFT_HOURS
 from tilth.files import Location
 from tilth.functions.clock import label_start, shift_time
-from tilth.functions.json_text import object_members, tag_strings, untag
+from tilth.functions.json_text import object_members, tag_strings, untag, untag_strings
 from tilth.sources.tables import SCHEMAS
 
 
@@ -27,6 +27,21 @@ def read_tree(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["stored_tree"]).json(path)
 
 
+def read_tree_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of JSON files that each hold an object from name to node, as a store dumps them.
+
+    Each file is parsed whole by one task, so a large tree should come as many files.
+    """
+    if not Location(spark, path).exists():
+        return spark.createDataFrame([], SCHEMAS["stored_tree"])
+    nodes = F.explode(object_members(tag_strings(F.col("value"))))
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(nodes.alias("name", "node"))
+        .select(untag(F.col("name")).alias("nodename"), untag_strings(F.col("node")).alias("body"))
+    )
+
+
 def tree_keys(nodes: DataFrame) -> DataFrame:
     """One row per node and key: ``hour_key``, ``hour_start`` and the tagged ``payload``.
 

@@ -6,25 +6,29 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tilth.functions.clock import epoch_micros, floor_hour, wall_clock
-from tilth.operators.readings import IS_VALID, SERIES, first_readings, usable_feed, with_rules
+from tilth.operators.readings import IS_VALID, READING_KEY, SERIES, first_readings, usable_feed, with_rules
 from tilth.operators.wide import HOUR
 from tilth.scratch import new_path
 from tilth.sinks.tables import DAY, Log, Table, with_day
 from tilth.sources.tables import SCHEMAS, Fleet
-from tilth.streaming.jobs import StreamJob
+from tilth.streaming.jobs import BatchwiseJob, StreamJob
 from tilth.streaming.replay import replay_feed
 
 LATENESS = timedelta(hours=2)
 
+_SERIES_HOUR = f"deviceid bigint, sensordescription string, {HOUR} timestamp_ntz"
+_MEAN = "readings bigint, mean_value double"
+
 
 def off_schedule(lateness: timedelta) -> Column:
     """Whether a feed row's own time is further than ``lateness`` from its arrival, either way."""
     return (F.abs(F.expr("devicetimestamp - receivedat")) > F.lit(lateness)).eqNullSafe(True)
 
 
-class HourlyMeans(StreamJob):
+class HourlyMeans(BatchwiseJob):
     """Keeps the table ``means`` current, open hours included; off-schedule rows go to ``set_aside``.
 
     Each batch recomputes the hours it touches from their readings, so a repeat that should have won
@@ -35,12 +39,10 @@ class HourlyMeans(StreamJob):
         super().__init__(fleet.spark, folder)
         self.fleet = fleet
         self.lateness = lateness
-        series_hour = f"deviceid bigint, sensordescription string, {HOUR} timestamp_ntz"
         reading = "seq bigint, devicename string, devicetimestamp timestamp_ntz, value double"
-        mean = f"readings bigint, mean_value double, {DAY} date"
         self.set_aside = Log(self.spark, f"{folder}/set_aside", SCHEMAS["reading_feed"])
-        self.readings = Log(self.spark, f"{folder}/readings", f"{series_hour}, {reading}")
-        self.means = Table(self.spark, f"{folder}/means", f"{series_hour}, {mean}", (DAY,))
+        self.readings = Log(self.spark, f"{folder}/readings", f"{_SERIES_HOUR}, {reading}")
+        self.means = Table(self.spark, f"{folder}/means", f"{_SERIES_HOUR}, {_MEAN}, {DAY} date", (DAY,))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         late = off_schedule(self.lateness)
@@ -56,16 +58,48 @@ class HourlyMeans(StreamJob):
             return
         recent = self.readings.read(through=batch_id).where(F.col(HOUR) >= wall_clock(earliest))
         firsts = first_readings(recent.join(touched.distinct(), key, "left_semi"))
-        means = (
-            with_rules(firsts, self.fleet)
-            .where(IS_VALID)
-            .groupBy(*SERIES, floor_hour(F.col("devicetimestamp")).alias(HOUR))
-            .agg(F.expr("count(*) AS readings"), F.expr("avg(value) AS mean_value"))
+        valid = with_rules(firsts, self.fleet).withColumn("value", F.expr(f"IF({IS_VALID}, value, NULL)"))
+        self.means.upsert(with_day(_hourly_means(valid), HOUR), key)
+
+    def result(self) -> DataFrame:
+        """The means; an hour whose readings were all rejected is stored with a count of 0."""
+        return self.means.read().where("readings > 0").drop(DAY)
+
+
+class ClosedHours(StreamJob):
+    """Appends each hour's means to ``closed`` once, when no on-schedule row can change them any more.
+
+    This suits consumers that can't take revisions, and Spark drops an hour's state as it closes. One
+    device may run ahead by the whole allowance while another lags by it, so the watermark trails the
+    newest reading by twice the allowance. Rows must arrive in order of ``receivedat``.
+    """
+
+    def __init__(self, fleet: Fleet, folder: str, lateness: timedelta = LATENESS) -> None:
+        super().__init__(fleet.spark, folder)
+        self.fleet = fleet
+        self.lateness = lateness
+        self.closed = Table(self.spark, f"{folder}/closed", f"{_SERIES_HOUR}, {_MEAN}")
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        delay = 2 * self.lateness + timedelta(seconds=1)
+        firsts = (
+            with_rules(usable_feed(stream.where(~off_schedule(self.lateness)), self.fleet), self.fleet)
+            .withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("devicetimestamp"))))
+            .withWatermark("event_time", f"{delay // timedelta(seconds=1)} seconds")
+            .groupBy(F.window("event_time", "1 hour"), *READING_KEY)
+            .agg(F.expr(f"min_by(IF({IS_VALID}, value, NULL), seq) AS value"))
         )
-        self.means.upsert(with_day(means, HOUR), key)
+        means = _hourly_means(firsts, "window").where("readings > 0").drop("window")
+        return means.writeStream.format("parquet").option("path", self.closed.path)
 
     def result(self) -> DataFrame:
-        return self.means.read().drop(DAY)
+        return self.closed.read()
+
+
+def _hourly_means(readings: DataFrame, *keys: str) -> DataFrame:
+    return readings.groupBy(*keys, *SERIES, floor_hour(F.col("devicetimestamp")).alias(HOUR)).agg(
+        F.expr("count(value) AS readings"), F.expr("avg(value) AS mean_value")
+    )
 
 
 def stream_hourly_mean(
@@ -75,3 +109,12 @@ def stream_hourly_mean(
     fleet = Fleet.from_parquet(spark, data_dir)
     job = HourlyMeans(fleet, output or new_path(spark, "hourly-means"), lateness)
     return replay_feed(job, data_dir, epoch_micros(F.col("receivedat")))
+
+
+def stream_closed_hours(
+    spark: SparkSession, data_dir: str, output: str | None = None, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """The feed's hourly means that are final, each appended once as the watermark passes it."""
+    fleet = Fleet.from_parquet(spark, data_dir)
+    job = ClosedHours(fleet, output or new_path(spark, "closed-hours"), lateness)
+    return replay_feed(job, data_dir, epoch_micros(F.col("receivedat")))

@@ -12,11 +12,11 @@ from tilth.operators.readings import on_report_clock
 from tilth.scratch import materialize, new_path
 from tilth.sinks.tables import PART, Log
 from tilth.sources.tables import SCHEMAS, Fleet, read_table
-from tilth.streaming.jobs import BatchState, StreamJob, first_deliveries, read_stream
+from tilth.streaming.jobs import BatchState, BatchwiseJob, first_deliveries, read_stream
 from tilth.streaming.replay import deliveries, replay_feed
 
 
-class Ingest(StreamJob):
+class Ingest(BatchwiseJob):
     """Appends each feed row once to ``readings``, with names attached, or to ``set_aside``."""
 
     def __init__(self, fleet: Fleet, folder: str) -> None:
@@ -48,7 +48,7 @@ class Ingest(StreamJob):
         return self.readings.read().drop(PART)
 
 
-class MessageJoin(StreamJob):
+class MessageJoin(BatchwiseJob):
     """Appends each reading to ``matches`` once its message is there, however far apart they arrive.
 
     With no bound on that distance, a stream-stream join would hold every reading in its state for

@@ -1,11 +1,4 @@
-"""What all streaming jobs share.
-
-Spark's checkpoint decides which input belongs to which batch. The jobs keep their state in Parquet
-tables and handle each batch with ordinary DataFrame operations. A keyed state operator would send all
-rows of a busy device to one task; this way they are aggregated or cut into blocks first.
-
-Every job may see its last batch again after a failure, and must then end in the same state.
-"""
+"""What all streaming jobs share."""
 
 from __future__ import annotations
 
@@ -14,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tilth.scratch import scratch_scope
 from tilth.sinks.tables import Table
@@ -34,8 +27,8 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work and sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -43,18 +36,29 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job with the given trigger, such as ``processingTime="1 minute"``."""
-        return (
-            stream.writeStream.foreachBatch(scratch_scope()(self.process))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
 
+class BatchwiseJob(StreamJob):
+    """A job that handles each batch with ordinary DataFrame operations and keeps its state in tables.
+
+    A keyed state function would receive all rows of a busy device, and streaming de-duplication all
+    copies of a row, in one task. Here they are aggregated or cut into blocks first.
+    """
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. After a failure the last one comes again, and must not count twice."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(scratch_scope()(self.process))
+
+
 @dataclass(frozen=True)
 class BatchState:
     """Rows handed from each batch to the next.

@@ -13,11 +13,11 @@ from tilth.scratch import materialize, new_path
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.tables import BUCKET, Table, with_bucket
 from tilth.sources.tables import Fleet
-from tilth.streaming.jobs import BatchState, StreamJob
+from tilth.streaming.jobs import BatchState, BatchwiseJob
 from tilth.streaming.replay import replay_feed
 
 
-class LatestReadings(StreamJob):
+class LatestReadings(BatchwiseJob):
     """Upserts the devices that each batch touches into the table ``live``.
 
     The state is each series' latest valid reading and the rejected ones after it. Those are needed
@@ -64,7 +64,7 @@ class LatestReadings(StreamJob):
         return self.live.read().drop(BUCKET)
 
 
-class Refresh(StreamJob):
+class Refresh(BatchwiseJob):
     """Upserts the hourly and live documents that each batch affects, however late its rows are."""
 
     def __init__(

@@ -17,13 +17,13 @@ from tilth.operators.timeline import Timeline, following, max_before, previous
 from tilth.scratch import materialize, materialize_measured, new_path
 from tilth.sinks.tables import PART, Log
 from tilth.sources.tables import Fleet
-from tilth.streaming.jobs import BatchState, StreamJob
+from tilth.streaming.jobs import BatchState, BatchwiseJob
 from tilth.streaming.replay import replay_feed
 
 _READING = "seq bigint, deviceid bigint, sensordescription string, devicetimestamp timestamp_ntz"
 
 
-class _InOrderJob(StreamJob):
+class _InOrderJob(BatchwiseJob):
     def __init__(self, fleet: Fleet, folder: str) -> None:
         super().__init__(fleet.spark, folder)
         self.fleet = fleet

@@ -11,7 +11,7 @@ from tilth.functions.clock import epoch_micros, shift_time
 from tilth.operators.readings import INSTANT
 from tilth.scratch import new_path
 from tilth.sinks.tables import BUCKET, Log, Table, with_bucket
-from tilth.streaming.jobs import StreamJob, first_deliveries
+from tilth.streaming.jobs import BatchwiseJob, first_deliveries
 from tilth.streaming.replay import replay_feed
 
 SESSION_GAP = timedelta(minutes=45)
@@ -49,7 +49,7 @@ def merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-class DeviceSessions(StreamJob):
+class DeviceSessions(BatchwiseJob):
     """Keeps the table ``sessions``, replacing all rows of each device that a batch touches.
 
     Rows carry the batch that wrote them, so a replayed batch is not counted twice.

@@ -1,11 +1,5 @@
-WITH on_time AS (
-    SELECT * FROM ${usable_feed}
-    WHERE devicetimestamp - INTERVAL 8 HOUR
-          BETWEEN receivedat - INTERVAL 2 HOUR AND receivedat + INTERVAL 2 HOUR
-    QUALIFY seq = min(seq) OVER (PARTITION BY deviceid, devicetimestamp, sensordescription)
-)
 SELECT deviceid, sensordescription, date_trunc('hour', devicetimestamp) AS hourly_interval,
        count(*) AS readings, avg(value) AS mean_value
-FROM on_time LEFT JOIN range_rules USING (sensordescription)
+FROM ${on_schedule_feed} LEFT JOIN range_rules USING (sensordescription)
 WHERE isfinite(value) AND (lo IS NULL OR value BETWEEN lo AND hi)
 GROUP BY ALL

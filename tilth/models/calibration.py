@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.functions.numbers import sql_double
 from tilth.operators.catalogue import Sensor
-from tilth.operators.wide import DEVICE_HOUR, HOUR, Wide, device_instants
+from tilth.operators.wide import HOUR, Wide, device_instants
 from tilth.scratch import materialize, materialize_measured
 from tilth.sources.tables import Telemetry
 
-_PRECONDITIONED = "{s}_residual / ({s}_hours + 1)"
 _SUMS = {
     "devices": "count({s}_trial)",
     "mean": "avg({s}_trial)",
@@ -64,8 +63,11 @@ def fit_biases(instants: Wide, tolerance: float = 1e-3, max_steps: int = 1_000)
     deviations = means.rows.selectExpr(*means.each("coalesce(stddev_pop({s}), 0)")).first()
     allowed = [tolerance * deviation + 1e-9 for deviation in deviations]
     descents = {sensor: _Descent() for sensor in means.sensors}
-    start = ("{s}_excess AS {s}_residual", "0D AS {s}_bias", "0D AS {s}_direction", "0D AS {s}_effect")
-    state = materialize(_excess(means).selectExpr("deviceid", *means.each("{s}_hours", *start)))
+    start = ("{s}_excess AS {s}_residual", *(f"0D AS {{s}}_{name}" for name in ("bias", "direction", "effect")))
+    excess = _beside_levels(means, means).aggregate(
+        ["deviceid"], "count({s}) AS {s}_hours", "sum({s} - {s}_level) AS {s}_excess"
+    )
+    state = materialize(excess.rows.selectExpr("deviceid", *means.each("{s}_hours", *start)))
 
     for _ in range(max_steps):
         errors = state.selectExpr(*means.each("coalesce(max(abs({s}_residual)), 0)")).first()
@@ -86,22 +88,24 @@ def fit_biases(instants: Wide, tolerance: float = 1e-3, max_steps: int = 1_000)
     raise ArithmeticError(f"the biases did not settle within {max_steps} steps")
 
 
-def _excess(cells: Wide) -> DataFrame:
-    """Per device: its ``{s}_hours``, and the ``{s}_excess`` of its cells over their hours' means."""
-    levels = cells.aggregate([HOUR], "avg({s}) AS {s}_level")
-    beside = cells.with_rows(cells.rows.join(levels.rows, HOUR))
-    totals = ("count({s}) AS {s}_hours", "sum({s} - {s}_level) AS {s}_excess")
-    return beside.aggregate(["deviceid"], *totals).rows
+def _beside_levels(means: Wide, cells: Wide) -> Wide:
+    """Add ``{s}_level`` to the hourly means: the fleet's mean of ``cells`` in the same hour."""
+    levels = materialize(cells.aggregate([HOUR], "avg({s}) AS {s}_level").rows)
+    return means.with_rows(means.rows.join(levels, HOUR))
 
 
 def _probe(means: Wide, state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Add a ``{s}_trial`` direction and ``A`` times it, its ``{s}_response``; also give their sums."""
-    trials = means.with_rows(state).derive(trial=_PRECONDITIONED).rows
+    trials = means.with_rows(state).derive(trial="{s}_residual / ({s}_hours + 1)").rows
     spread = means.rows.join(trials, "deviceid").selectExpr(
-        *DEVICE_HOUR, *means.each("IF({s} IS NULL, NULL, {s}_trial) AS {s}")
+        HOUR, *means.each("IF({s} IS NULL, NULL, {s}_trial) AS {s}")
+    )
+    absorbed = _beside_levels(means, means.with_rows(spread)).aggregate(
+        ["deviceid"], "sum({s}_level) FILTER (WHERE {s} IS NOT NULL) AS {s}_absorbed"
+    )
+    probed = means.with_rows(trials.join(absorbed.rows, "deviceid")).derive(
+        response="({s}_hours + 1) * {s}_trial - {s}_absorbed"
     )
-    excess = _excess(means.with_rows(spread)).selectExpr("deviceid", *means.each("{s}_excess"))
-    probed = means.with_rows(trials.join(excess, "deviceid")).derive(response="{s}_trial + {s}_excess")
     sums = {f"{s}_{name}": sql.format(s=s) for s in means.sensors for name, sql in _SUMS.items()}
     return materialize_measured(probed.rows, **sums)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import shift_time
+from tilth.scratch import materialize
 from tilth.sources.tables import Fleet, Telemetry
 
 INSTANT = ("deviceid", "devicetimestamp")
@@ -114,7 +115,7 @@ def classified_readings(telemetry: Telemetry) -> DataFrame:
     )
     reason = F.expr("coalesce(reason, IF(seq > winner, 'repeat', 'used'))")
     return (
-        screened.join(contested, list(READING_KEY), "left")
+        screened.join(materialize(contested), list(READING_KEY), "left")
         .withColumn("reason", reason)
         .drop("winner", "copies")
     )

@@ -85,10 +85,6 @@ class Wide:
         """Keep the rows in which every sensor has a value."""
         return self.with_rows(self.rows.dropna(subset=self.each("{s}")))
 
-    def named(self, fleet: Fleet) -> Wide:
-        """Add ``devicename``; devices that are unregistered or nameless drop out."""
-        return self.with_rows(self.rows.join(fleet.named_devices, "deviceid"))
-
     def with_hour(self) -> Wide:
         return self.with_rows(self.rows.withColumn(HOUR, floor_hour(F.col("devicetimestamp"))))
 
@@ -139,9 +135,18 @@ def pivot_first(measurements: DataFrame, sensors: Sequence[Sensor], with_seq: bo
     return Wide(present.groupBy(*INSTANT).agg(*firsts), sensors)
 
 
-def timed_measurements(telemetry: Telemetry) -> DataFrame:
-    """``sensordata`` rows with the device and report-clock time of their message."""
-    messages = telemetry.devicedata.where("deviceid IS NOT NULL AND devicetimestamp IS NOT NULL")
+def known_measurements(telemetry: Telemetry) -> DataFrame:
+    """``sensordata`` rows of named devices, with their message's device and report-clock time."""
+    return _timed(telemetry, telemetry.fleet.of_named_devices(telemetry.devicedata))
+
+
+def known_feed(feed: DataFrame, fleet: Fleet) -> DataFrame:
+    """`known_measurements` for rows of the delivery feed."""
+    return fleet.of_named_devices(on_report_clock(feed.where("devicetimestamp IS NOT NULL"), fleet))
+
+
+def _timed(telemetry: Telemetry, messages: DataFrame) -> DataFrame:
+    messages = messages.where("deviceid IS NOT NULL AND devicetimestamp IS NOT NULL")
     return telemetry.sensordata.join(on_report_clock(messages, telemetry.fleet), "dataid")
 
 
@@ -150,21 +155,18 @@ def device_instants(
 ) -> Wide:
     """The raw readings of registered, named devices, for the given sensors or all."""
     sensors = load_catalogue(telemetry.fleet) if sensors is None else sensors
-    known = telemetry.devicedata.join(telemetry.fleet.named_devices, "deviceid", "left_semi")
-    return pivot_first(timed_measurements(replace(telemetry, devicedata=known)), sensors, with_seq)
+    return pivot_first(known_measurements(telemetry), sensors, with_seq)
 
 
 def named_instants(telemetry: Telemetry) -> Wide:
     """`device_instants` with ``devicename``, joined last to keep names out of the large shuffles."""
-    sensors = load_catalogue(telemetry.fleet)
-    return pivot_first(timed_measurements(telemetry), sensors).named(telemetry.fleet)
+    instants = pivot_first(_timed(telemetry, telemetry.devicedata), load_catalogue(telemetry.fleet))
+    return instants.with_rows(instants.rows.join(telemetry.fleet.named_devices, "deviceid"))
 
 
 def feed_instants(feed: DataFrame, fleet: Fleet) -> Wide:
     """`device_instants` for rows of the delivery feed."""
-    timed = on_report_clock(feed.where("devicetimestamp IS NOT NULL"), fleet)
-    known = timed.join(fleet.named_devices, "deviceid", "left_semi")
-    return pivot_first(known, load_catalogue(fleet))
+    return pivot_first(known_feed(feed, fleet), load_catalogue(fleet))
 
 
 def device_timeline(telemetry: Telemetry) -> Timeline:

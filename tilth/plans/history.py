@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.config import DOCUMENT_ROOT
@@ -27,9 +27,18 @@ from tilth.functions.clock import floor_hour
 from tilth.operators.catalogue import Sensor, carried_by, load_catalogue
 from tilth.operators.cleaning import NAMED_DEVICE, edges, resolve
 from tilth.operators.documents import as_documents
-from tilth.operators.readings import HAS_VALUE, INSTANT, on_report_clock
+from tilth.operators.joins import with_keys_of
+from tilth.operators.readings import HAS_VALUE, INSTANT
 from tilth.operators.timeline import Timeline, following, previous
-from tilth.operators.wide import DEVICE_HOUR, HOUR, RuledOnly, Wide, pivot_first, timed_measurements
+from tilth.operators.wide import (
+    DEVICE_HOUR,
+    HOUR,
+    RuledOnly,
+    Wide,
+    known_feed,
+    known_measurements,
+    pivot_first,
+)
 from tilth.scratch import materialize_measured, measured
 from tilth.session import split_skewed_joins
 from tilth.sinks.tables import DAY, PART, Log, among, values_of, with_day
@@ -46,14 +55,14 @@ _INHERITED = ("{s}_later", RuledOnly("{s}_earlier"))
 _FLAGS = ("touched", "affected", "latest")
 
 
-def offer_stored(telemetry: Telemetry) -> DataFrame:
-    """``sensordata`` in the form that `History.revise` takes."""
-    return _ranked(timed_measurements(telemetry), 0)
+def offer_stored(telemetry: Telemetry, condition: Column | str = "true") -> DataFrame:
+    """The ``sensordata`` rows that meet a condition, in the form that `History.revise` takes."""
+    return _ranked(known_measurements(telemetry).where(condition), 0)
 
 
 def offer_feed(feed: DataFrame, fleet: Fleet) -> DataFrame:
     """Feed rows in the form that `History.revise` takes; ``sensordata`` wins over them."""
-    return _ranked(on_report_clock(feed, fleet), 2**64)
+    return _ranked(known_feed(feed, fleet), 2**64).distinct()
 
 
 def _ranked(rows: DataFrame, offset: int) -> DataFrame:
@@ -116,10 +125,12 @@ class History:
         changes or a ruled description first appears, since devices without it then show the
         fallback. An output that is ``dense`` lists empty cells too, so any new description counts.
         """
+        split_skewed_joins(self.fleet.spark)
         last = self.last_commit()
         run = last.run + 1
         catalogue = load_catalogue(self.fleet)
-        days, sensor_ids = self._add_unseen(self._usable(offered, catalogue), run)
+        usable = offered.where(f"{HAS_VALUE} AND {carried_by(catalogue)}")
+        days, sensor_ids = self._add_unseen(with_day(usable, "devicetimestamp"), run)
         if not days:
             return None
         sensors = [s for s in catalogue if s.description in last.bounds or sensor_ids & set(s.ids)]
@@ -156,11 +167,6 @@ class History:
     def _commit_file(self, run: int) -> Location:
         return Location(self.fleet.spark, f"{self.path}/commits/{run}")
 
-    def _usable(self, offered: DataFrame, catalogue: Sequence[Sensor]) -> DataFrame:
-        whole = offered.where(f"{HAS_VALUE} AND {carried_by(catalogue)}").dropna(subset=INSTANT)
-        known = whole.join(self.fleet.named_devices, "deviceid", "left_semi")
-        return with_day(known, "devicetimestamp")
-
     def _add_unseen(self, usable: DataFrame, run: int) -> tuple[list[str], set[int]]:
         """Store the readings that no earlier run has, and give their days and sensor ids."""
         if run:
@@ -177,13 +183,13 @@ class History:
     def _readings_of(self, hours: DataFrame, days: Sequence[str], run: int) -> DataFrame:
         """All readings of the given device-hours, from the partitions of their days alone."""
         readings = _with_hour(self._readings.read(through=run).where(among(DAY, days)))
-        return readings.join(hours.select(*DEVICE_HOUR).distinct(), list(DEVICE_HOUR), "left_semi")
+        return with_keys_of(readings, hours, DEVICE_HOUR)
 
     def _namesakes(self, touched: DataFrame) -> DataFrame:
         """The touched devices and all that share a name, and so documents, with one of them."""
         devices = self.fleet.named_devices
-        names = devices.join(touched.select("deviceid").distinct(), "deviceid").select("devicename")
-        return devices.join(names.distinct(), "devicename", "left_semi")
+        senders = devices.join(touched.select("deviceid").distinct(), "deviceid")
+        return with_keys_of(devices, senders, ["devicename"])
 
 
 def _counted(instants: Wide) -> Wide:
@@ -249,7 +255,6 @@ def _revised_summaries(versions: Wide, run: int) -> DataFrame:
 
 def _hourly_means(instants: Wide, summaries: Wide) -> Wide:
     """Clean each hour on its own, with what it inherits standing in for the rest of the history."""
-    split_skewed_joins(instants.rows.sparkSession)
     within_hour = instants.scan(
         Timeline.fit(instants.rows, DEVICE_HOUR, "devicetimestamp", row_count=instants.row_count),
         ahead=following("{s}"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tilth.config import DOCUMENT_ROOT
 from tilth.functions.numbers import means_differ
 from tilth.operators.catalogue import load_catalogue
 from tilth.operators.wide import DEVICE_HOUR, HOUR
-from tilth.plans.history import Commit, History, offer_feed, offer_stored
+from tilth.plans.history import History, offer_feed, offer_stored
 from tilth.scratch import materialize, new_path, scratch_scope
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.tables import DAY, Log, Table, among, with_day
@@ -36,18 +34,18 @@ def refresh_incrementally(
     history = History(telemetry.fleet, state_dir)
     last = history.last_commit()
     progress = Log(store.spark, f"{state_dir}/progress", "deviceid bigint, last_dataid bigint")
-    messages = telemetry.devicedata.join(telemetry.fleet.named_devices, "deviceid", "left_semi")
     with scratch_scope():
         # Taken before the readings are read, so rows that arrive meanwhile are offered again.
-        reached = materialize(messages.groupBy("deviceid").agg(F.expr("max(dataid) AS last_dataid")))
+        newest = telemetry.devicedata.groupBy("deviceid").agg(F.expr("max(dataid) AS last_dataid"))
+        reached = materialize(telemetry.fleet.of_named_devices(newest))
         (last_seq,) = telemetry.sensordata.agg(F.max("seq")).first()
         sensor_ids = [id_ for sensor in load_catalogue(telemetry.fleet) for id_ in sensor.ids]
 
-        if last.marks.get("last_seq") is not None:
-            unread = messages.join(progress.part(last.run).read(), "deviceid", "left")
-            unread = unread.where("last_dataid IS NULL OR dataid > last_dataid")
-            telemetry = _since_commit(telemetry, last, unread, sensor_ids)
-        offered = offer_stored(telemetry)
+        if last.marks.get("last_seq") is None:
+            offered = offer_stored(telemetry)
+        else:
+            new_sensors = set(sensor_ids) - set(last.marks["sensor_ids"])
+            offered = _unread(telemetry, progress.part(last.run).read(), last.marks["last_seq"], new_sensors)
         if feed is not None:
             offered = offered.unionByName(offer_feed(feed, telemetry.fleet))
 
@@ -60,20 +58,18 @@ def refresh_incrementally(
         return True
 
 
-def _since_commit(
-    telemetry: Telemetry, last: Commit, unread_messages: DataFrame, sensor_ids: list[int]
-) -> Telemetry:
-    """Narrow ``sensordata``, by a filter that reaches the scan, to rows that may be new.
+def _unread(telemetry: Telemetry, progress: DataFrame, last_seq: int, new_sensors: set[int]) -> DataFrame:
+    """The stored readings that arrived since the last run, or whose message, device or sensor did.
 
-    Besides the rows that arrived since, these are older ones whose message, device or sensor did.
+    ``seq`` and ``dataid`` rise with arrival, so a coarse form of the filter reaches the source.
     """
-    may_be_new = F.col("seq") > last.marks["last_seq"]
-    (first_unread,) = unread_messages.agg(F.min("dataid")).first()
-    if first_unread is not None:
-        may_be_new |= F.col("dataid") >= first_unread
-    if new_sensors := set(sensor_ids) - set(last.marks["sensor_ids"]):
-        may_be_new |= F.col("sensorid").isin(new_sensors)
-    return replace(telemetry, sensordata=telemetry.sensordata.where(may_be_new))
+    unread_message = F.expr("last_dataid IS NULL OR dataid > last_dataid")
+    unread_reading = (F.col("seq") > last_seq) | F.col("sensorid").isin(new_sensors)
+    devices = materialize(telemetry.fleet.named_devices.join(progress, "deviceid", "left").drop("devicename"))
+    messages = telemetry.devicedata.join(devices, "deviceid")
+    (first_unread,) = messages.where(unread_message).agg(F.min("dataid")).first()
+    candidates = telemetry.sensordata.where(unread_reading | (F.col("dataid") >= first_unread))
+    return offer_stored(Telemetry(telemetry.fleet, messages, candidates), unread_reading | unread_message)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

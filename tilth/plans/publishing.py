@@ -20,7 +20,7 @@ from tilth.scratch import materialize, new_path, scratch_scope
 from tilth.sinks.journal import DeliveryJournal
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.transports import RefusingTransport
-from tilth.sources.tables import Telemetry, read_table
+from tilth.sources.tables import Telemetry, has_table, read_table
 from tilth.sources.tree import cursor_summary, read_tree, tree_keys, write_tree
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,8 @@ def cursor_refresh(spark: SparkSession, data_dir: str, output: str | None = None
     """Run `refresh_from_cursor` on the stored tree and documents, and mark what it wrote."""
     output = output or new_path(spark, "cursor-refresh")
     store = _restored_store(spark, data_dir, f"{output}/store")
-    write_tree(read_table(spark, data_dir, "stored_tree"), f"{output}/tree")
+    if has_table(spark, data_dir, "stored_tree"):
+        write_tree(read_table(spark, data_dir, "stored_tree"), f"{output}/tree")
     tree = read_tree(spark, f"{output}/tree")
     written = refresh_from_cursor(Telemetry.from_parquet(spark, data_dir), tree, store)
     return (

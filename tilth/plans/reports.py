@@ -2,6 +2,8 @@
 
 Each comes in two forms. The plain one lets fills run across devices in the order of their names.
 The ``_device`` one keeps every device to its own history, and is the one to prefer for new uses.
+
+Rows are spread by day while they are still wide, so the long form is written without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from tilth.operators.cleaning import NAMED_DEVICE, Scope, clean, latest_cleaned
 from tilth.operators.documents import by_name, readings_map
 from tilth.operators.wide import HOUR, named_instants
 from tilth.scratch import new_path, scratch_scope
-from tilth.sinks.tables import write_table
+from tilth.sinks.tables import DAY, spread_by_day, write_table
 from tilth.sources.tables import Telemetry
 
 _CELL_KEYS = ("deviceid", "devicename", "devicetimestamp")
@@ -23,14 +25,16 @@ _CELL_KEYS = ("deviceid", "devicename", "devicetimestamp")
 def cleaned_cells(telemetry: Telemetry, scope: Scope) -> DataFrame:
     """One row per device instant and description, with its cleaned value and that value's origin."""
     cleaned = clean(named_instants(telemetry).settled(), scope)
-    return cleaned.unpivot(_CELL_KEYS, value="{s}", origin="{s}_origin")
+    by_day = cleaned.with_rows(spread_by_day(cleaned.rows, "devicetimestamp"))
+    return by_day.unpivot((*_CELL_KEYS, DAY), value="{s}", origin="{s}_origin")
 
 
 def hourly_means(telemetry: Telemetry, scope: Scope) -> DataFrame:
     """One row per device, clock hour and description, with the mean of its cleaned cells."""
     hourly = clean(named_instants(telemetry).settled(), scope).hourly_means(NAMED_DEVICE)
-    labelled = hourly.with_rows(hourly.rows.withColumn("hour_label", hour_label(F.col(HOUR))))
-    return labelled.unpivot(("deviceid", "devicename", HOUR, "hour_label"), mean_value="{s}")
+    by_day = spread_by_day(hourly.rows, HOUR).withColumn("hour_label", hour_label(F.col(HOUR)))
+    keys = ("deviceid", "devicename", HOUR, "hour_label", DAY)
+    return hourly.with_rows(by_day).unpivot(keys, mean_value="{s}")
 
 
 def live_readings(telemetry: Telemetry, scope: Scope) -> DataFrame:
@@ -44,7 +48,7 @@ def clean_readings(
 ) -> DataFrame:
     """Store the cleaned series by day, with the origin of every value."""
     cells = cleaned_cells(Telemetry.from_parquet(spark, data_dir), scope)
-    return write_table(cells, output or new_path(spark, "cleaned"), by_day_of="devicetimestamp")
+    return write_table(cells, output or new_path(spark, "cleaned"), (DAY,)).drop(DAY)
 
 
 def clean_readings_device(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,7 +62,7 @@ def hourly_report(
 ) -> DataFrame:
     """Store the cleaned hourly mean of every sensor for every device, by day."""
     means = hourly_means(Telemetry.from_parquet(spark, data_dir), scope)
-    return write_table(means, output or new_path(spark, "hourly-report"), by_day_of=HOUR)
+    return write_table(means, output or new_path(spark, "hourly-report"), (DAY,)).drop(DAY)
 
 
 def hourly_report_device(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from tilth.operators.readings import INSTANT, READING_KEY, joined_readings, usab
 from tilth.operators.timeline import Scan, following, previous, sum_before
 from tilth.operators.wide import HOUR, RuledOnly, Wide, device_instants, device_timeline, named_instants
 from tilth.scratch import materialize, new_path, scratch_scope
-from tilth.sinks.tables import write_table
+from tilth.sinks.tables import write_by_day
 from tilth.sources.tables import Telemetry
 
 
@@ -51,7 +51,7 @@ def pivot_readings(spark: SparkSession, data_dir: str, output: str | None = None
     keys = (*NAMED_DEVICE, "devicetimestamp", HOUR)
     columns = {sensor.description: str(sensor) for sensor in instants.sensors}
     output = output or new_path(spark, "wide")
-    stored = write_table(instants.rows.selectExpr(*keys, *columns.values()), output, by_day_of=HOUR)
+    stored = write_by_day(instants.rows.selectExpr(*keys, *columns.values()), output, HOUR)
     Location(spark, f"{output}/_columns.json").write_text(json.dumps(columns, indent=2))
 
     soil = [f"double({columns.pop(name, 'NULL')}) AS {Sensor(name).slug}" for name in SOIL_SENSORS]

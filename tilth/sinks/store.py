@@ -35,7 +35,11 @@ class DocumentStore:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str) -> DocumentStore:
-        return cls(spark, FolderTransport(Location(spark, path).qualified()))
+        """The store in a shared folder. A new one gets many shards per core, and remembers how many."""
+        layout = Location(spark, f"{path}/_shard_digits")
+        if not layout.read_text():
+            layout.write_text(str(1 + len(f"{spark.sparkContext.defaultParallelism:x}")))
+        return cls(spark, FolderTransport(Location(spark, path).qualified(), int(layout.read_text())))
 
     def read(self, root: str | None = None) -> DataFrame:
         """The documents under ``root``, or all of them."""

@@ -25,6 +25,11 @@ def with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(DAY, day_of(F.col(time)))
 
 
+def spread_by_day(rows: DataFrame, time: str) -> DataFrame:
+    """`with_day`, with the rows placed for writing: a small day in one task, a large one in many."""
+    return with_day(rows, time).hint("rebalance", DAY)
+
+
 def with_bucket(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add the partition column of tables that grow with the fleet."""
     return rows.withColumn(BUCKET, F.expr(f"pmod(hash(deviceid), {buckets:d})"))
@@ -42,12 +47,16 @@ def among(partition: str, values: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema, which any other tool can read as it is."""
+    """A Parquet folder with a declared schema, which any other tool can read as it is.
+
+    Rows are rebalanced by partition before they are written, unless they come ``spread`` already.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    spread: bool = False
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
@@ -101,8 +110,7 @@ class Table:
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         rows = rows.selectExpr(*self._fields.names)
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+        if self.partition_by and not self.spread:
             rows = rows.hint("rebalance", *self.partition_by)
         return (
             rows.write.mode("overwrite")
@@ -129,13 +137,14 @@ class Log:
         return rows if through is None else rows.where(f"{PART} <= {through:d}")
 
 
-def write_table(rows: DataFrame, path: str, by_day_of: str | None = None) -> DataFrame:
-    """Replace the table at ``path``, partitioned by the day of a time column if one is named.
+def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the table at ``path`` with the rows as they are placed, and give them as read back."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    table = Table(rows.sparkSession, path, schema, partition_by, spread=True)
+    table.replace(rows)
+    return table.read()
 
-    Gives the rows as read back.
-    """
-    stored = with_day(rows, by_day_of) if by_day_of else rows
-    schema = ", ".join(f"{name} {kind}" for name, kind in stored.dtypes)
-    table = Table(rows.sparkSession, path, schema, (DAY,) if by_day_of else ())
-    table.replace(stored)
-    return table.read().selectExpr(*rows.columns)
+
+def write_by_day(rows: DataFrame, path: str, time: str) -> DataFrame:
+    """`write_table`, partitioned by the day of the column ``time``."""
+    return write_table(spread_by_day(rows, time), path, (DAY,)).selectExpr(*rows.columns)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,10 @@ def declared_types(table: str) -> dict[str, str]:
     return dict(column.split() for column in SCHEMAS[table].split(","))
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return Location(spark, f"{data_dir}/{table}.parquet").exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``data_dir/TABLE.parquet`` with its declared schema.
 
@@ -66,8 +71,8 @@ def _stored_types(spark: SparkSession, path: str, modified_at: int) -> dict[str,
 
 
 def default_range_rules(spark: SparkSession) -> DataFrame:
-    rules = [(description, lo, hi) for description, (lo, hi) in SOIL_RANGES.items()]
-    return spark.createDataFrame(rules, SCHEMAS["range_rules"])
+    rules = [{"sensordescription": name, "lo": lo, "hi": hi} for name, (lo, hi) in SOIL_RANGES.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rules), SCHEMAS["range_rules"])
 
 
 @dataclass(frozen=True)
@@ -82,7 +87,7 @@ class Fleet:
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Fleet:
         """Read the fleet; a folder without ``range_rules`` gets the default soil ranges."""
-        has_rules = Location(spark, f"{data_dir}/range_rules.parquet").exists()
+        has_rules = has_table(spark, data_dir, "range_rules")
         return cls(
             read_table(spark, data_dir, "devices"),
             read_table(spark, data_dir, "sensors"),
@@ -97,6 +102,10 @@ class Fleet:
     def named_devices(self) -> DataFrame:
         return self.devices.where("devicename IS NOT NULL")
 
+    def of_named_devices(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``deviceid`` is registered and has a name."""
+        return rows.join(self.named_devices, "deviceid", "left_semi")
+
 
 @dataclass(frozen=True)
 class Telemetry:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tilth.functions.clock import epoch_micros, floor_hour, wall_clock
+from tilth.operators.joins import with_keys_of
 from tilth.operators.readings import IS_VALID, READING_KEY, SERIES, first_readings, usable_feed, with_rules
 from tilth.operators.wide import HOUR
 from tilth.scratch import new_path
@@ -48,7 +49,7 @@ class HourlyMeans(BatchwiseJob):
         late = off_schedule(self.lateness)
         self.set_aside.part(batch_id).replace(batch.where(late))
         arrived = self.readings.part(batch_id)
-        usable = usable_feed(batch.where(~late), self.fleet)
+        usable = usable_feed(batch.where(~late).distinct(), self.fleet)
         arrived.replace(usable.withColumn(HOUR, floor_hour(F.col("devicetimestamp"))))
 
         key = [*SERIES, HOUR]
@@ -57,7 +58,7 @@ class HourlyMeans(BatchwiseJob):
         if earliest is None:
             return
         recent = self.readings.read(through=batch_id).where(F.col(HOUR) >= wall_clock(earliest))
-        firsts = first_readings(recent.join(touched.distinct(), key, "left_semi"))
+        firsts = first_readings(with_keys_of(recent, touched, key))
         valid = with_rules(firsts, self.fleet).withColumn("value", F.expr(f"IF({IS_VALID}, value, NULL)"))
         self.means.upsert(with_day(_hourly_means(valid), HOUR), key)
 

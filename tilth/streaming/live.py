@@ -35,7 +35,7 @@ class LatestReadings(BatchwiseJob):
         self.live = Table(self.spark, f"{folder}/live", f"{reading}, {BUCKET} int", (BUCKET,))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = usable_feed(batch, self.fleet)
+        arrived = usable_feed(batch.distinct(), self.fleet)
         known = first_readings(arrived.unionByName(self.state.before(batch_id)))
         known = materialize(with_rules(known, self.fleet))
         series = known.groupBy("devicename", *SERIES).agg(
@@ -54,7 +54,7 @@ class LatestReadings(BatchwiseJob):
             WHEN last_at = devicetimestamp THEN last_valid
         END"""
         touched = (
-            series.join(arrived.select("deviceid").distinct(), "deviceid", "left_semi")
+            series.join(batch.select("deviceid").distinct(), "deviceid", "left_semi")
             .withColumn("devicetimestamp", F.expr("max(last_at) OVER (PARTITION BY deviceid)"))
             .withColumn("value", F.expr(value))
         )

@@ -35,7 +35,7 @@ class _InOrderJob(BatchwiseJob):
         That is the ``last_valid`` value before it, and the times ``next_at`` and ``next_valid_at``.
         """
         carried = self.state.before(batch_id)
-        arrived = usable_feed(batch, self.fleet).select(*carried.columns).distinct()
+        arrived = usable_feed(batch.distinct(), self.fleet).select(*carried.columns)
         rows = carried.selectExpr("*", "true AS carried", f"seq - {2**64}BD AS turn").union(
             arrived.selectExpr("*", "false AS carried", "seq AS turn")
         )

@@ -149,8 +149,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 
 def _awkward_export(chance: random.Random) -> list[tuple]:
-    values = ["7", " +6.5 ", "-1e2", "1E+1", "14", "14.01", "1e999", "1e-999", ".5", "5.", "6,5", "7d", "0x1F"]
-    values += ["NaN", " nan", "inf", "", " ", None, "\t7", "7\n", "７"]
+    values = ["7", " +6.5 ", "-1e2", "1E+1", "14", "14.01", "1e999", "1e-999", ".5", "5.", "6,5"]
+    values += ["7d", "0x1F", "NaN", " nan", "inf", "", " ", None, "\t7", "7\n", "７"]
     times = ["2024-03-10 02:30:00", "2024-03-09T18:30:00.5", " 2024-02-29 23:59:59.999999 "] * 5
     times += ["2023-02-29 00:00:00", "2024-03-04 24:00:00", "2024-03-04 08:15:60", "0000-01-01 00:00:00"]
     times += ["0001-01-01 00:00:00", "2024-3-4 8:15:00", "2024-03-04", "2024-03-04 08:15:00Z", "", None]
@@ -161,10 +161,11 @@ def _awkward_export(chance: random.Random) -> list[tuple]:
 
 _LABEL = "2024-03-09T02:00:00 - 03:00:00"
 _LATER = '"2031-01-01T00:00:00 - 01:00:00"'
+_MIXED = {"a": 1, "₂": -2.5e3, "text": "12", "no": None, "yes": True, "in": {"b": 1}, "huge": 10**20 + 1}
 _AWKWARD_TREE = [
-    ("Tank 7", json.dumps({_LABEL: {"a": 1, "₂": -2.5e3, "text": "12", "no": None, "yes": True, "in": {"b": 1}}})),
-    ("Tank 10", '{"2024-03-10T02:30:00":{"a":1,"a":2,"b":1,"b":"x"},"2024-03-10T02:30:00 - x":"{\\"a\\":1}"}'),
-    ("repeats", f' {{ "{_LABEL}" : {{"a": 1}}, "{_LABEL}": {{"b": 12345678901234567890}}, "junk": 1, "junk": 2 }} '),
+    ("Tank 7", json.dumps({_LABEL: _MIXED})),
+    ("Tank 10", '{"2024-03-10T02:30:00":{"a":1,"a":2,"b":1,"b":""},"2024-03-10T02:30:00 - x":"{\\"a\\":1}"}'),
+    ("repeats", f' {{ "{_LABEL}" : {{"a": 1}}, "{_LABEL}": {{"b": 2}}, "junk": 1, "junk": 2 }} '),
     ("bad keys", '{"2024-02-30T00:00:00":{}," 2024-03-01T00:00:00":{},"2024-3-1T0:0:0":{},"":{"a":1}}'),
     ("cut off", f'{{{_LATER}:{{"a":1}}'),
     ("trailing", f'{{{_LATER}:{{"a":1}}}}]'),

@@ -9,7 +9,8 @@ from tilth.sinks.store import DocumentStore
 
 
 def test_refresh_takes_a_root_and_a_device_list(spark, two_tanks_dir, tmp_path):
-    main(["refresh", "--source", two_tanks_dir, "--store", str(tmp_path), "--root", "Farm/Tanks", "--devices", "7", "8"])
+    options = ["--root", "Farm/Tanks", "--devices", "7", "8"]
+    main(["refresh", "--source", two_tanks_dir, "--store", str(tmp_path), *options])
     documents = defined_documents("allow_list_refresh", two_tanks_dir)
     store = DocumentStore.in_folder(spark, str(tmp_path))
     assert stored(store) == {f"Farm/{path}": body for path, body in documents.items()}

@@ -70,12 +70,14 @@ def test_object_members_accepts_exactly_the_well_formed_objects(spark):
     # One made-up document, corrupted at random on purpose.
     document = r' {"a": {"b\"": -1.5e3, "c": [1, "x\\", {"d": null}]}, "é": "12", "e": true} '
     chance = random.Random(5)
-    texts = [document, '{"a":NaN}', '{"a":01}', '{"a":1,}', '{},{"end":0}]', '{"a":"' + "x\\n" * 50_000 + '"}']
+    texts = [document, '{"a":NaN}', '{"a":01}', '{"a":1,}', '{},{"end":0}]']
+    texts.append(json.dumps({"long": "x\n" * 50_000}))
     for _ in range(4_000):
         text = document
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(text))
-            text = text[:place] + chance.choice([*'{}[]",:\\ 1e.-\t\'', ""]) + text[place + chance.randint(0, 2) :]
+            inserted, removed = chance.choice([*'{}[]",:\\ 1e.-\t\'', ""]), chance.randint(0, 2)
+            text = text[:place] + inserted + text[place + removed :]
         texts.append(text)
 
     def keys_by_python(text):
@@ -86,5 +88,6 @@ def test_object_members_accepts_exactly_the_well_formed_objects(spark):
         return {f"s{key}" for key in parsed} if isinstance(parsed, dict) else None
 
     keys = evaluate(spark, lambda text: F.map_keys(object_members(tag_strings(text))), texts, "string")
-    assert dict(zip(texts, (None if k is None else set(k) for k in keys))) == {t: keys_by_python(t) for t in texts}
+    for text, found in zip(texts, keys, strict=True):
+        assert (None if found is None else set(found)) == keys_by_python(text), text
     assert evaluate(spark, lambda text: untag_strings(tag_strings(text)), [document], "string") == [document]

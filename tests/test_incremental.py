@@ -83,7 +83,8 @@ def test_old_readings_count_once_their_message_device_or_sensor_arrives(spark, s
 
 
 def test_the_feed_may_be_split_and_ordered_in_any_way(spark, store, awkward_dir, tmp_path):
-    telemetry, feed = Telemetry.from_parquet(spark, awkward_dir), read_table(spark, awkward_dir, "reading_feed")
+    telemetry = Telemetry.from_parquet(spark, awkward_dir)
+    feed = read_table(spark, awkward_dir, "reading_feed")
     share = F.expr("pmod(hash(seq), 20)")
     for increment in (share > 4, share.between(1, 6), share == 0):
         refresh_incrementally(telemetry, store, str(tmp_path / "state"), feed.where(increment))

@@ -21,7 +21,8 @@ from tilth.sources.tree import cursor_summary, read_tree_dumps, tree_keys
 def test_every_reading_is_landed_or_quarantined_with_its_reason(spark, awkward_dir, tmp_path):
     for _ in range(2):
         landed = land_readings(spark, awkward_dir, str(tmp_path))
-    used = read_table(spark, awkward_dir, "sensordata").join(landed, "seq").selectExpr("*", "'used' AS reason")
+    sensordata = read_table(spark, awkward_dir, "sensordata")
+    used = sensordata.join(landed, "seq").selectExpr("*", "'used' AS reason")
     columns = ("sensorid", "reason", "seq")
     audit = (
         spark.read.parquet(str(tmp_path / "quarantine"))
@@ -44,7 +45,8 @@ def test_a_missing_or_mistyped_column_fails_the_job(spark, tmp_path, value_colum
 
 def test_the_quarantine_keeps_the_original_text(spark, awkward_dir, tmp_path):
     statuses = validate_export(spark, awkward_dir, str(tmp_path))
-    rejected = read_table(spark, awkward_dir, "raw_export").join(statuses.where("status != 'ok'"), "lineid", "semi")
+    lines = read_table(spark, awkward_dir, "raw_export")
+    rejected = lines.join(statuses.where("status != 'ok'"), "lineid", "semi")
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("lineid", "value_text", "time_text")
     assert as_tuples(quarantine) == as_tuples(rejected.select("lineid", "value", "devicetimestamp"))
 

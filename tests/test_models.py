@@ -36,7 +36,8 @@ def data_dir(request) -> str:
 
 
 def soil_table(definition: str, data_dir: str, index: list[str], values: str) -> pd.DataFrame:
-    wide = defined(definition, data_dir).to_pandas().pivot(index=index, columns="sensordescription", values=values)
+    rows = defined(definition, data_dir).to_pandas()
+    wide = rows.pivot(index=index, columns="sensordescription", values=values)
     return wide[list(SOIL_SENSORS)].dropna().sort_index()
 
 
@@ -130,7 +131,8 @@ def test_the_forecast_keeps_up_with_the_fleet_profile(spark, data_dir, tmp_path)
     baseline = (change - hour.dt.hour.map(usual).fillna(0))[later].abs().mean()
 
     found = indexed(temperature_forecast(spark, data_dir, str(tmp_path)), DEVICE_HOUR)
-    np.testing.assert_allclose(found[["base_value", "actual"]], targets[later][["mean_value_base", "mean_value"]])
+    np.testing.assert_allclose(found.base_value, targets.mean_value_base[later])
+    np.testing.assert_allclose(found.actual, targets.mean_value[later])
     assert (found.predicted - found.actual).abs().mean(skipna=False) <= 1.1 * baseline
     assert spark.read.parquet(str(tmp_path / "profile")).count() == len(usual)
 
@@ -168,25 +170,27 @@ def test_learned_estimates_beat_copies_on_held_out_readings(spark, medium_dir):
     telemetry = Telemetry.from_parquet(spark, medium_dir)
     withheld = frame(spark, [(seq,) for seq in hidden.seq], "seq bigint")
     telemetry = replace(telemetry, sensordata=telemetry.sensordata.join(withheld, "seq", "left_anti"))
-    evidence = gap_fill.gather_evidence(telemetry)
-    filled = gap_fill.fill_cells(evidence, gap_fill.fit_weights(evidence))
+    instants = gap_fill.surroundings(telemetry)
+    filled = gap_fill.fill_cells(instants, gap_fill.fit_gap_model(instants))
 
     visible = readings.value.mask(readings.seq.isin(hidden.seq))
     hidden = hidden.assign(copied=visible.groupby([readings.deviceid, readings.sensordescription]).bfill())
     estimates = as_pandas(filled.where("state = 'missing'").select(*CELL, F.col("value").alias("learned")))
     scored = hidden.merge(estimates, on=CELL).dropna(subset=["copied", "lo"])
-    errors = scored[["learned", "copied"]].sub(scored.value, axis=0).abs().groupby(scored.sensordescription).mean()
+    misses = scored[["learned", "copied"]].sub(scored.value, axis=0).abs()
+    errors = misses.groupby(scored.sensordescription).mean()
     assert len(errors) == len(SOIL_SENSORS)
     assert (errors.learned < errors.copied).all()
 
 
 def test_gap_fill_keeps_readings_and_gives_every_other_cell_a_valid_value(harsh_spark, awkward_dir, tmp_path):
     cells = indexed(gap_fill.learned_gap_fill(harsh_spark, awkward_dir, str(tmp_path)), CELL)
-    raw, valid = (defined(name, awkward_dir).to_pandas().set_index(CELL) for name in ("first_readings", "valid_readings"))
+    raw = defined("first_readings", awkward_dir).to_pandas().set_index(CELL)
+    valid = defined("valid_readings", awkward_dir).to_pandas().set_index(CELL)
     assert len(cells) == defined("clean_readings", awkward_dir).num_rows and np.isfinite(cells.value).all()
     assert cells.query("state == 'measured'").value.to_dict() == valid.value.to_dict()
     assert set(cells.query("state == 'rejected'").index) == set(raw.index) - set(valid.index)
     for description, bounds in SOIL_RANGES.items():
         assert cells.xs(description, level="sensordescription").value.between(*bounds).all()
     assert set(cells.query("deviceid == 10 and sensordescription == 'Soil - PH'").basis) == {"fleet"}
-    assert set(SOIL_SENSORS) < json.loads((tmp_path / "weights.json").read_text()).keys()
+    assert set(SOIL_SENSORS) < set(json.loads((tmp_path / "model.json").read_text())["sensors"])

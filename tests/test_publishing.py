@@ -105,7 +105,8 @@ def test_a_journal_resumes_after_a_stop_and_after_a_lasting_refusal(spark, store
 
 def test_refused_puts_are_retried_until_every_document_is_there(spark, awkward_dir):
     rows = resume_publish(spark, awkward_dir).collect()
-    assert sorted((r.path, r.body) for r in rows) == sorted(defined_documents("full_refresh", awkward_dir).items())
+    documents = defined_documents("full_refresh", awkward_dir)
+    assert sorted((row.path, row.body) for row in rows) == sorted(documents.items())
     assert {row.attempts for row in rows} == {1, 2}
     assert all(row.kind == ("live" if row.path.endswith("/LiveData") else "hourly") for row in rows)
 
@@ -125,6 +126,7 @@ def test_exported_trees_flatten_to_the_documents(spark, awkward_dir, tmp_path):
         for tree in map(json.loads, file.read_bytes().splitlines()):
             node = f"Tanks/{tree['devicename']}"
             flattened[f"{node}/LiveData"] = tree["body"]["LiveData"]
-            flattened |= {f"{node}/HourlyData/{hour}": body for hour, body in tree["body"]["HourlyData"].items()}
+            for label, body in tree["body"]["HourlyData"].items():
+                flattened[f"{node}/HourlyData/{label}"] = body
     documents = defined_documents("full_refresh", awkward_dir)
     assert flattened == {path: json.loads(body) for path, body in documents.items()}

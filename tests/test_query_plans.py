@@ -40,7 +40,7 @@ def test_device_time_and_sensor_filters_reach_the_scans(spark, two_tanks_dir, pl
 
 
 def test_the_top_five_are_picked_before_the_shuffle(spark, awkward_dir, plan_of):
-    assert re.search(r"row_number\(\), 5, Partial", plan_of(JOBS["fleet_outlier_devices"](spark, awkward_dir)))
+    assert "row_number(), 5, Partial" in plan_of(JOBS["fleet_outlier_devices"](spark, awkward_dir))
 
 
 def test_joins_split_a_hot_device_and_a_hot_message_when_nothing_is_broadcast(spark, two_tanks_dir, plan_of):

@@ -44,7 +44,8 @@ def cut_recursively(values, min_shift, min_length, offset=0) -> list[int]:
 @given(st.lists(st.tuples(st.integers(1, 4), st.integers(-8, 8)), min_size=1, max_size=60))
 def test_kernels_equal_their_recursive_definitions(steps):
     times, values = np.cumsum([step for step, _ in steps]), np.array([float(value) for _, value in steps])
-    assert set(retained_points(times, values, 2.0)) == split_recursively(times, values, 2.0, 0, len(steps) - 1)
+    kept = retained_points(times, values, 2.0)
+    assert set(kept) == split_recursively(times, values, 2.0, 0, len(steps) - 1)
     assert list(segment_starts(values, 2.0001, 3)) == cut_recursively(values, 2.0001, 3)
 
 

@@ -33,7 +33,8 @@ def test_error_codes_include_the_frequent_values_and_no_rare_ones(spark, data_di
     rejected = readings[~readings.valid & np.isfinite(readings.value)].groupby("sensordescription").value
     counts, shares, totals = rejected.value_counts(), rejected.value_counts(normalize=True), rejected.size()
     found = sketches.approx_error_codes(spark, data_dir).collect()
-    assert set(shares[shares >= 0.02].index) <= {row[:2] for row in found} <= set(shares[shares >= 0.01].index)
+    required, allowed = (set(shares[shares >= least].index) for least in (0.02, 0.01))
+    assert required <= {row[:2] for row in found} <= allowed
     for row in found:
         assert row.rejected == totals[row.sensordescription]
         assert abs(row.occurrences - counts[row[:2]]) <= 0.01 * row.rejected
@@ -41,7 +42,7 @@ def test_error_codes_include_the_frequent_values_and_no_rare_ones(spark, data_di
 
 def test_coverage_counts_a_device_once_over_all_days(spark, data_dir):
     readings = defined("land_readings", data_dir).to_pandas()
-    periods = pd.concat([readings.assign(period=readings.local_day.astype(str)), readings.assign(period="all")])
+    periods = pd.concat(readings.assign(period=period) for period in (readings.local_day.astype(str), "all"))
     keys = ["sensordescription", "period"]
     hours = periods.drop_duplicates([*keys, "deviceid", "hourly_interval"])
     exact = hours.groupby(keys).deviceid.agg(device_count="nunique", device_hours="size")

@@ -62,7 +62,8 @@ def test_the_wide_table_has_a_column_for_every_description_found(spark, awkward_
 
 
 def test_merging_the_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
-    feed = feed_instants(read_table(spark, awkward_dir, "reading_feed"), Fleet.from_parquet(spark, awkward_dir))
+    fleet = Fleet.from_parquet(spark, awkward_dir)
+    feed = feed_instants(read_table(spark, awkward_dir, "reading_feed"), fleet)
     history = merges.readings_table(spark, str(tmp_path / "history"))
     latest = merges.last_valid_table(spark, str(tmp_path / "latest"))
     merges.merge_feed_into_history(spark, awkward_dir, history.path)

@@ -60,7 +60,8 @@ def test_a_burst_holding_a_third_of_the_rows_is_cut_evenly(spark, chained):
 
 def test_times_beyond_the_year_9999_can_be_cut(harsh_spark):
     rows = [(1, datetime(9999, 12, 31, hour, minute)) for hour in range(12, 24) for minute in range(5)]
-    shifted = frame(harsh_spark, rows, "id bigint, time timestamp_ntz").withColumn("time", shift_time(F.col("time")))
+    times = frame(harsh_spark, rows, "id bigint, time timestamp_ntz")
+    shifted = times.withColumn("time", shift_time(F.col("time")))
     timeline = Timeline.fit(shifted, ["id"], "time")
     numbered = timeline.scan(shifted, {"position": sum_before("1")}).orderBy("time").select("position")
     assert len(timeline.cuts) > 3
@@ -77,4 +78,6 @@ def test_exact_quantiles_agree_with_numpy(harsh_spark):
     rows = frame(harsh_spark, [(g, x) for g, values in groups.items() for x in values], "g bigint, x double")
     shares = {"least": 0, "p10": 0.1, "median": 0.5, "most": 1}
     found = {g: rest for g, *rest in exact_quantiles(rows, ["g"], "x", shares).collect()}
-    assert found == {g: pytest.approx([len(v), *np.quantile(v, list(shares.values()))]) for g, v in groups.items()}
+    assert found.keys() == groups.keys()
+    for group, values in groups.items():
+        assert found[group] == pytest.approx([len(values), *np.quantile(values, list(shares.values()))])

@@ -36,10 +36,11 @@ def pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine the moments of a group's parts around their common mean, which loses no precision."""
     group = f"OVER (PARTITION BY {', '.join(keys)})"
     means = [f"sum(n * {axis}) {group} / sum(n) {group} AS mean_{axis}" for axis in "xy"]
+    products = ("xx", "xy", "yy")
     pooled = [
         "sum(n) AS n",
         *(f"min(least_{axis}) < max(most_{axis}) AS {axis}_varies" for axis in "xy"),
-        *(f"sum(s{a}{b} + n * ({a} - mean_{a}) * ({b} - mean_{b})) AS s{a}{b}" for a, b in ("xx", "xy", "yy")),
+        *(f"sum(s{a}{b} + n * ({a} - mean_{a}) * ({b} - mean_{b})) AS s{a}{b}" for a, b in products),
     ]
     return parts.selectExpr("*", *means).groupBy(*keys, "mean_x", "mean_y").agg(*map(F.expr, pooled))
 

@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", _extract).add_argument("--output", required=True)
     run = command("run", _run, source)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--output", required=True, help="gets the rows as 'result', and tables or models as 'stored'")
+    run.add_argument("--output", required=True, help="gets the rows as 'result', other files as 'stored'")
     command("list", _list)
     return parser
 
@@ -103,7 +103,9 @@ def _telemetry(spark: SparkSession, source: str) -> Telemetry:
 
 
 def _fleet(spark: SparkSession, source: str) -> Fleet:
-    return Database.from_environment().fleet(spark) if source == DATABASE else Fleet.from_parquet(spark, source)
+    if source == DATABASE:
+        return Database.from_environment().fleet(spark)
+    return Fleet.from_parquet(spark, source)
 
 
 def _store(spark: SparkSession, store: str) -> DocumentStore:
@@ -115,7 +117,8 @@ def _store(spark: SparkSession, store: str) -> DocumentStore:
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild all hourly and live documents and replace the store's earlier ones."""
     spark = build_session()
-    refresh_all(_telemetry(spark, args.source), _store(spark, args.store), args.root, args.devices, args.scope)
+    telemetry = _telemetry(spark, args.source)
+    refresh_all(telemetry, _store(spark, args.store), args.root, args.devices, args.scope)
 
 
 def _cursor(args: argparse.Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +52,13 @@ def device_profiles(instants: Wide, min_instants: int) -> DataFrame:
 
 def mahalanobis_scores(instants: Wide, profiles: DataFrame) -> DataFrame:
     """The squared Mahalanobis distance of each instant from its device's profile."""
-    gaps = [f"({sensor} - mean[{i}])" for i, sensor in enumerate(instants.sensors)]
-    weighted = [
-        " + ".join(f"precision[{i * len(gaps) + j}] * {gap}" for j, gap in enumerate(gaps))
-        for i in range(len(gaps))
-    ]
-    score = " + ".join(f"{gap} * ({row})" for gap, row in zip(gaps, weighted))
-    return instants.rows.join(profiles, "deviceid").selectExpr(*INSTANT, f"greatest({score}, 0) AS score")
+    gaps = [f"({sensor} - get(mean, {i}))" for i, sensor in enumerate(instants.sensors)]
+    score = " + ".join(
+        f"{1 if i == j else 2} * get(precision, {i * len(gaps) + j}) * {gaps[i]} * {gaps[j]}"
+        for i, j in combinations_with_replacement(range(len(gaps)), 2)
+    )
+    profiled = instants.rows.join(profiles, "deviceid")
+    return profiled.selectExpr(*INSTANT, f"greatest({score}, 0) AS score")
 
 
 def soil_anomaly_scores(

@@ -63,11 +63,10 @@ def fit_biases(instants: Wide, tolerance: float = 1e-3, max_steps: int = 1_000)
     deviations = means.rows.selectExpr(*means.each("coalesce(stddev_pop({s}), 0)")).first()
     allowed = [tolerance * deviation + 1e-9 for deviation in deviations]
     descents = {sensor: _Descent() for sensor in means.sensors}
-    start = ("{s}_excess AS {s}_residual", *(f"0D AS {{s}}_{name}" for name in ("bias", "direction", "effect")))
-    excess = _beside_levels(means, means).aggregate(
-        ["deviceid"], "count({s}) AS {s}_hours", "sum({s} - {s}_level) AS {s}_excess"
+    start = _beside_levels(means, means).aggregate(
+        ["deviceid"], "count({s}) AS {s}_hours", "sum({s} - {s}_level) AS {s}_residual"
     )
-    state = materialize(excess.rows.selectExpr("deviceid", *means.each("{s}_hours", *start)))
+    state = materialize(start.derive(bias="0D", direction="0D", effect="0D").rows)
 
     for _ in range(max_steps):
         errors = state.selectExpr(*means.each("coalesce(max(abs({s}_residual)), 0)")).first()

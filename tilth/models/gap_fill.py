@@ -1,11 +1,11 @@
 """Learned estimates for missing and rejected cells, instead of copies and zeros.
 
 A cell's first guess is its bridge: the straight line between the sensor's trusted readings on either
-side. A reading is trusted if it is valid and no lone spike. A regression per sensor then corrects
-the bridge from three kinds of evidence:
+side. A reading is trusted if it is valid and not far out for its device. A regression per sensor, fitted
+on the whole fleet, then corrects the bridge from three kinds of evidence:
 
 * the device's history: how far the bridge lies from the device's usual value;
-* the fleet: how much of the daily cycle that all devices share the straight line misses;
+* the time of day: how much of the daily cycle that all devices share the straight line misses;
 * the other sensors: how far each of them lies from its own bridge at this instant.
 
 A bridge never uses the cell itself, so every trusted reading is a fair training example.
@@ -14,136 +14,153 @@ A bridge never uses the cell itself, so every trusted reading is a fair training
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.files import Location
-from tilth.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
-from tilth.functions.numbers import sql_double
-from tilth.models.regression import Weights, robust_weights
+from tilth.functions.clock import MICROS_PER_HOUR, epoch_micros
+from tilth.models.regression import robust_weights
 from tilth.operators.readings import INSTANT
-from tilth.operators.timeline import Timeline, following, previous
+from tilth.operators.timeline import following, previous
 from tilth.operators.wide import Wide, device_instants, device_timeline
-from tilth.scratch import materialize, materialize_measured, new_path
+from tilth.scratch import materialize, new_path
+from tilth.session import ship_with_tasks
 from tilth.sources.tables import Telemetry
 
-# A spike lies beyond both its neighbours by more than this many of the sensor's average steps.
-_SPIKE_STEPS = 4
-# At this distance from the nearest reading, the device's usual value has half its full weight.
-_HALF_WEIGHT_MICROS = 6 * MICROS_PER_HOUR
-# The first two harmonics of the day.
-_WAVES = {
-    f"{wave}{cycles}": f"{wave}(2 * pi() * {cycles} * pmod(clock, {MICROS_PER_DAY}) / {MICROS_PER_DAY})"
-    for cycles in (1, 2)
-    for wave in ("sin", "cos")
-}
-
-
-def trusted_readings(raw: Wide, timeline: Timeline) -> Wide:
-    """The valid values, whether anything was ``{s}_reported``, and the ``{s}_trusted`` values."""
-    valid = raw.derive(reported="{s} IS NOT NULL").valid()
-    around = valid.scan(timeline, left=previous("{s}"), right=following("{s}")).derive(
-        step="abs({s} - {s}_left)",
-        excess="greatest({s} - greatest({s}_left, {s}_right), least({s}_left, {s}_right) - {s})",
-    )
-    rows, steps = materialize_measured(
-        around.rows.drop(*raw.each("{s}_left", "{s}_right")),
-        **{str(s): f"IF(count({s}) > 0, coalesce(avg({s}_step), 0), NULL)" for s in raw.sensors},
-    )
-    sensors = [s for s in raw.sensors if steps[str(s)] is not None] or raw.sensors
-    trusted = [
-        f"IF({s}_excess > {sql_double(_SPIKE_STEPS * (steps[str(s)] or 0))}, NULL, {s}) AS {s}_trusted"
-        for s in sensors
-    ]
-    return Wide(rows.selectExpr("*", *trusted), sensors)
-
-
-def with_expectations(instants: Wide) -> Wide:
-    """Add each device's ``{s}_usual`` value, and the fleet's ``{s}_level`` and daily ``{s}_cycle``."""
-    usual, levels = materialize_measured(
-        instants.aggregate(["deviceid"], "avg({s}_trusted) AS {s}_usual").rows,
-        **{str(s): f"coalesce(avg({s}_usual), 0)" for s in instants.sensors},
-    )
-    rows = (
-        instants.rows.join(usual, "deviceid")
-        .withColumn("clock", epoch_micros(F.col("devicetimestamp")))
-        .selectExpr("*", *(f"{wave} AS {name}" for name, wave in _WAVES.items()))
-    )
-    projections = ", ".join(f"coalesce(2 * covar_pop({{s}}_trusted - {{s}}_usual, {w}), 0)" for w in _WAVES)
-    fleet = []
-    for s, amplitudes in zip(instants.sensors, rows.selectExpr(*instants.each(f"array({projections})")).first()):
-        cycle = " + ".join(f"{sql_double(amplitude)} * {wave}" for amplitude, wave in zip(amplitudes, _WAVES))
-        fleet += [f"{sql_double(levels[str(s)])} AS {s}_level", f"{cycle} AS {s}_cycle"]
-    return instants.with_rows(rows.selectExpr("*", *fleet))
-
-
-def gather_evidence(telemetry: Telemetry) -> Wide:
-    """Per instant and sensor: the valid value, its bridge, and the evidence described above."""
-    timeline = device_timeline(telemetry)
-    anchor = "IF({s}_trusted IS NULL, NULL, struct(clock, {s} AS value, {s}_cycle AS cycle))"
-    evidence = (
-        with_expectations(trusted_readings(device_instants(telemetry), timeline))
-        .scan(timeline, before=previous(anchor), after=following(anchor))
-        .derive(
-            progress="(clock - {s}_before.clock) / ({s}_after.clock - {s}_before.clock)",
-            reach="least(clock - {s}_before.clock, {s}_after.clock - clock)",
-        )
-        .derive(bridge=_between("value"), fleet=f"{{s}}_cycle - {_between('cycle')}")
-        .derive(
-            history=f"({{s}}_usual - {{s}}_bridge) * {{s}}_reach / ({{s}}_reach + {_HALF_WEIGHT_MICROS})",
-            surprise="{s}_trusted - {s}_bridge",
-            typical="{s}_level + {s}_cycle",
-        )
-    )
-    kept = ("", "_reported", "_bridge", "_fleet", "_history", "_surprise", "_typical")
-    columns = evidence.each(*("{s}" + suffix for suffix in kept))
-    return evidence.with_rows(materialize(evidence.rows.selectExpr(*INSTANT, *columns)))
+ship_with_tasks(__name__)
 
-
-def _between(field: str) -> str:
-    """Template: a field of the two neighbours, interpolated, or that of the only one."""
-    before, after = f"{{s}}_before.{field}", f"{{s}}_after.{field}"
-    return f"coalesce({before} + ({after} - {before}) * {{s}}_progress, {before}, {after})"
-
-
-def fit_weights(evidence: Wide) -> Weights:
-    """For each sensor, the weights with which the evidence predicts its ``{s}_surprise``."""
-    problems = {
-        f"{s}_surprise": [f"{s}_history", f"{s}_fleet", *(f"{o}_surprise" for o in evidence.sensors if o != s)]
-        for s in evidence.sensors
+_TRUSTED_DEVIATIONS = 3
+# At this distance from the nearest reading, the device's usual value has half its full weight.
+_HALF_WEIGHT_HOURS = 6
+# A cell's inputs are these, followed by the surprise of each sensor.
+_OWN_INPUTS = ("sin 24h", "cos 24h", "sin 12h", "cos 12h", "history")
+
+
+@dataclass(frozen=True)
+class GapModel:
+    """Per sensor: the fleet's mean level, the bounds of an estimate and one weight per input."""
+
+    sensors: list[str]
+    inputs: list[str]
+    levels: list[float]
+    bounds: list[tuple[float, float] | None]
+    weights: list[list[float]]
+
+
+def surroundings(telemetry: Telemetry) -> Wide:
+    """Per instant: the raw columns, and arrays over the sensors that describe each cell's neighbours."""
+    raw = device_instants(telemetry).settled("{s.valid}")
+    devices = raw.valid().aggregate(["deviceid"], "avg({s}) AS {s}_usual", "stddev_pop({s}) AS {s}_spread")
+    hour = epoch_micros(F.col("devicetimestamp")) / MICROS_PER_HOUR
+    instants = raw.with_rows(raw.rows.join(materialize(devices.rows), "deviceid").withColumn("hour", hour))
+
+    trusted = f"abs({{s.valid}} - {{s}}_usual) <= {_TRUSTED_DEVIATIONS} * {{s}}_spread + 1e-9"
+    anchor = f"IF({trusted}, struct(hour, {{s}} AS value), NULL)"
+    scanned = instants.scan(device_timeline(telemetry), before=previous(anchor), after=following(anchor))
+    arrays = {"trusted": f"IF({trusted}, {{s}}, NULL)", "usual": "{s}_usual"} | {
+        f"{side}_{field}": f"{{s}}_{side}.{field}"
+        for side in ("before", "after")
+        for field in ("hour", "value")
     }
-    return robust_weights(evidence.rows, problems)
+    packed = [f"array({', '.join(raw.each(cell))}) AS {name}" for name, cell in arrays.items()]
+    return raw.with_rows(materialize(scanned.rows.selectExpr(*INSTANT, *raw.each("{s}"), "hour", *packed)))
+
+
+def _daily_waves(hours: np.ndarray) -> np.ndarray:
+    angle = 2 * np.pi * (hours % 24) / 24
+    return np.array([wave(cycles * angle) for cycles in (1, 2) for wave in (np.sin, np.cos)])
+
+
+class _Evidence:
+    """A batch of `surroundings` as matrices with a row per instant and a column per sensor."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        def matrix(name: str) -> np.ndarray:
+            return batch[name].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+        def between(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+            on_line = before + (after - before) * (self.hour - since) / np.maximum(until - since, 1e-9)
+            return np.where(np.isnan(on_line), np.fmax(before, after), on_line)
+
+        self.hour = batch["hour"].to_numpy()[:, None]
+        since, until = matrix("before_hour"), matrix("after_hour")
+        self.bridge = between(matrix("before_value"), matrix("after_value"))
+        self.surprise = matrix("trusted") - self.bridge
+        reach = np.fmin(self.hour - since, until - self.hour)
+        history = (matrix("usual") - self.bridge) * reach / (reach + _HALF_WEIGHT_HOURS)
+        missed_waves = _daily_waves(self.hour) - between(_daily_waves(since), _daily_waves(until))
+        self._own = np.array([*missed_waves, history])
+        self._others = np.nan_to_num(self.surprise)
+
+    def inputs(self, sensor: int) -> np.ndarray:
+        inputs = np.hstack([self._own[:, :, sensor].T, self._others])
+        inputs[:, len(self._own) + sensor] = 0
+        return inputs
+
+    def examples(self) -> Iterator[np.ndarray]:
+        for sensor, labels in enumerate(self.surprise.T):
+            yield np.column_stack([self.inputs(sensor), labels])[~np.isnan(labels)]
+
+    def estimates(self, model: GapModel) -> Iterator[np.ndarray]:
+        """Per sensor, the corrected bridge; without a bridge, the fleet's level at that time of day."""
+        waves = _daily_waves(self.hour[:, 0]).T
+        for sensor, (level, bounds, weights) in enumerate(zip(model.levels, model.bounds, model.weights)):
+            corrected = self.bridge[:, sensor] + self.inputs(sensor) @ weights
+            typical = level + waves @ weights[: waves.shape[1]]
+            yield np.clip(np.where(np.isnan(corrected), typical, corrected), *(bounds or (-np.inf, np.inf)))
+
+
+def fit_gap_model(instants: Wide) -> GapModel:
+    """Learn from `surroundings` how each sensor's evidence predicts its distance from the bridge."""
+    descriptions = [sensor.description for sensor in instants.sensors]
+    inputs = [*_OWN_INPUTS, *descriptions]
+    summary = "struct(avg(usual[{0}]) AS level, avg(abs(trusted[{0}] - before_value[{0}])) / 2 AS noise)"
+    fleet = instants.rows.selectExpr(*map(summary.format, range(len(descriptions)))).first()
+    weights = robust_weights(
+        instants.rows.drop(*instants.each("{s}")),
+        lambda batch: _Evidence(batch).examples(),
+        len(inputs),
+        [sensor.noise or 1.0 for sensor in fleet],
+    )
+    bounds = [(sensor.lo, sensor.hi) if sensor.ruled else None for sensor in instants.sensors]
+    return GapModel(descriptions, inputs, [sensor.level or 0.0 for sensor in fleet], bounds, weights.tolist())
 
 
-def fill_cells(evidence: Wide, weights: Weights) -> DataFrame:
+def fill_cells(instants: Wide, model: GapModel) -> DataFrame:
     """One row per instant and description, with its ``value``, ``state`` and ``basis``.
 
-    ``state`` is measured, missing or rejected. ``basis`` is ``reading`` for a measured cell,
-    ``device`` for a corrected bridge, and ``fleet`` where the device has no valid reading of that
-    sensor at all. Estimates stay within the sensor's valid range.
+    ``state`` is measured, missing or rejected. ``basis`` is ``reading`` for a measured cell, ``device``
+    for a corrected bridge, and ``fleet`` where the device has no valid reading of that sensor at all.
     """
-    estimates = []
-    for sensor in evidence.sensors:
-        terms = weights[f"{sensor}_surprise"].items()
-        correction = " + ".join(f"{sql_double(weight)} * coalesce({name}, 0)" for name, weight in terms)
-        estimate = f"coalesce({sensor}_bridge + {correction}, {sensor}_typical)"
-        if sensor.ruled:
-            estimate = f"least(greatest({estimate}, {sql_double(sensor.lo)}), {sql_double(sensor.hi)})"
-        estimates.append(f"coalesce({sensor}, {estimate}) AS {sensor}_filled")
-    return evidence.with_rows(evidence.rows.selectExpr("*", *estimates)).unpivot(
+    columns = instants.each("{s}")
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence, result = _Evidence(batch), batch.select([*INSTANT, *columns])
+            for column, values, bridge in zip(columns, evidence.estimates(model), evidence.bridge.T):
+                result = result.append_column(f"{column}_estimate", values)
+                result = result.append_column(f"{column}_bridged", ~np.isnan(bridge))
+            yield result
+
+    cells = instants.each("{s} double", "{s}_estimate double, {s}_bridged boolean")
+    schema = ", ".join(["deviceid bigint, devicetimestamp timestamp_ntz", *cells])
+    return instants.with_rows(instants.rows.mapInArrow(estimate, schema)).unpivot(
         INSTANT,
-        value="{s}_filled",
-        state="IF({s} IS NOT NULL, 'measured', IF({s}_reported, 'rejected', 'missing'))",
-        basis="IF({s} IS NOT NULL, 'reading', IF({s}_bridge IS NULL, 'fleet', 'device'))",
+        value="coalesce({s.valid}, {s}_estimate)",
+        state="IF({s.valid} IS NOT NULL, 'measured', IF({s} IS NULL, 'missing', 'rejected'))",
+        basis="IF({s.valid} IS NOT NULL, 'reading', IF({s}_bridged, 'device', 'fleet'))",
     )
 
 
 def learned_gap_fill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill every missing and rejected cell with a learned estimate, and save the weights."""
-    evidence = gather_evidence(Telemetry.from_parquet(spark, data_dir))
-    weights = fit_weights(evidence)
-    saved = {sensor.description: weights[f"{sensor}_surprise"] for sensor in evidence.sensors}
-    output = output or new_path(spark, "gap-fill-model")
-    Location(spark, f"{output}/weights.json").write_text(json.dumps(saved, indent=2))
-    return fill_cells(evidence, weights)
+    """Fill every missing and rejected cell with a learned estimate, and save the model."""
+    instants = surroundings(Telemetry.from_parquet(spark, data_dir))
+    model = fit_gap_model(instants)
+    output = output or new_path(spark, "gap-model")
+    Location(spark, f"{output}/model.json").write_text(json.dumps(asdict(model)))
+    return fill_cells(instants, model)

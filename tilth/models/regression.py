@@ -6,61 +6,56 @@ regression at once, and only those sums are solved outside the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# For each label, the weight of each of its inputs.
-Weights = dict[str, dict[str, float]]
+# Turns a batch of rows into one matrix per regression: an example per row, with the label last.
+Examples = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
 # The penalty on each weight, as a share of its input's sum of squares.
 _RIDGE = 0.01
 _PASSES = 3
 
 
-def robust_weights(rows: DataFrame, problems: Mapping[str, Sequence[str]]) -> Weights:
-    """Predict each label column from its input columns, without an intercept.
+def robust_weights(rows: DataFrame, examples: Examples, inputs: int, noise: Sequence[float]) -> np.ndarray:
+    """One row of ``inputs`` weights per regression; there is no intercept.
 
-    Rows without the label are skipped, and a null input counts as zero. Each pass weighs a row down by
-    its error in the pass before, which leads towards Huber's loss: rare large jumps don't decide the fit.
+    Each pass weighs an example down by its error in the pass before, once that exceeds the regression's
+    ``noise``. This leads towards Huber's loss, so that rare large jumps don't decide the fit.
     """
-    scales = rows.selectExpr(*(f"avg(abs({label})) / 2" for label in problems)).first()
-    small_errors = {label: scale or 1.0 for label, scale in zip(problems, scales)}
-    weights = {label: dict.fromkeys(inputs, 0.0) for label, inputs in problems.items()}
+    weights = np.zeros((len(noise), inputs))
     for _ in range(_PASSES):
-        products = _cross_products(rows, weights, small_errors)
-        weights = {label: dict(zip(inputs, _solve(products[label]))) for label, inputs in problems.items()}
+        weights = np.array([_solve(products) for products in _cross_products(rows, examples, weights, noise)])
     return weights
 
 
-def _cross_products(rows: DataFrame, weights: Weights, small_errors: dict[str, float]) -> dict[str, np.ndarray]:
-    """For each label, the weighted sums of products among its inputs and, last, itself."""
+def _cross_products(
+    rows: DataFrame, examples: Examples, weights: np.ndarray, noise: Sequence[float]
+) -> np.ndarray:
+    regressions, inputs = weights.shape
+    shape = (regressions, inputs + 1, inputs + 1)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {label: np.zeros((len(terms) + 1) ** 2) for label, terms in weights.items()}
+        totals = np.zeros(shape)
         for batch in batches:
-            cells = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
-            for label, terms in weights.items():
-                labelled = ~np.isnan(cells[label])
-                design = np.nan_to_num(np.array([cells[column][labelled] for column in (*terms, label)]))
-                errors = np.abs(np.array([*terms.values(), -1.0]) @ design)
-                totals[label] += (design / np.maximum(errors, small_errors[label]) @ design.T).ravel()
-        for label, total in totals.items():
-            yield pa.record_batch({"label": [label] * total.size, "entry": np.arange(total.size), "x": total})
-
-    columns = sorted({column for label, terms in weights.items() for column in (*terms, label)})
-    partial = rows.selectExpr(*columns).mapInArrow(sum_partition, "label string, entry bigint, x double")
-    products = {label: np.zeros((len(terms) + 1, len(terms) + 1)) for label, terms in weights.items()}
-    for label, entry, total in partial.groupBy("label", "entry").sum("x").collect():
-        products[label].flat[entry] = total
+            for i, design in enumerate(examples(batch)):
+                errors = np.abs(design[:, :-1] @ weights[i] - design[:, -1])
+                totals[i] += design.T / np.maximum(errors, noise[i]) @ design
+        yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})
+
+    products = np.zeros(shape)
+    partial = rows.mapInArrow(sum_partition, "entry bigint, total double")
+    for entry, total in partial.groupBy("entry").sum("total").collect():
+        products.flat[entry] = total
     return products
 
 
-def _solve(products: np.ndarray) -> list[float]:
+def _solve(products: np.ndarray) -> np.ndarray:
     gram, moments = products[:-1, :-1], products[:-1, -1]
     scale = np.sqrt(np.diag(gram))
     scale[scale == 0] = 1
     penalised = gram / np.outer(scale, scale) + _RIDGE * np.eye(len(scale))
-    return np.nan_to_num(np.linalg.solve(penalised, moments / scale) / scale).tolist()
+    return np.nan_to_num(np.linalg.solve(penalised, moments / scale) / scale)

@@ -120,28 +120,40 @@ class Timeline:
                 cuts += run[step : len(run) - step + 1 : step]
         return cls(tuple(series), time, chained, tuple(dict.fromkeys(cuts)))
 
-    def scan(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-        """Add one column per scan."""
-        if not scans:
-            return rows
+    def scan(self, rows: DataFrame, *steps: Mapping[str, Scan]) -> DataFrame:
+        """Add one column per scan. A step may use the columns of earlier ones, and shares their shuffle."""
+        # Partitioning explicitly keeps the scanned expressions out of the shuffle.
         if not self.cuts:
-            return self._within(rows, self._scope, scans)
-        rows = materialize(rows)
-        placed = self._placed(rows)
+            rows = rows if self.chained else rows.repartition(*self.series)
+            for scans in steps:
+                rows = self._within(rows, self._scope, scans)
+            return rows
         blocks = [*self._scope, BLOCK]
-        merged = [
-            f"{scan.merge.format(name, f'{name}_inherited')} AS {name}"
-            for name, scan in scans.items()
-        ]
-        return (
-            self._within(placed.drop("_cuts"), blocks, scans)
-            .join(self._inherited(placed, scans), blocks, "left")
-            .selectExpr(*rows.columns, *merged)
-        )
+        placed = self.with_block(materialize(rows))
+        rows = placed.repartition(*blocks)
+        for scans in filter(None, steps):
+            merged = [f"{s.merge.format(name, f'{name}_inherited')} AS {name}" for name, s in scans.items()]
+            rows = placed = (
+                self._within(rows, blocks, scans)
+                .join(self._inherited(placed, scans), blocks, "left")
+                .selectExpr(*rows.columns, *merged)
+            )
+        return rows.drop(BLOCK)
 
     def with_block(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each row's block as `BLOCK`."""
-        return self._placed(rows).drop("_cuts") if self.cuts else rows.withColumn(BLOCK, F.lit(0))
+        """Add `BLOCK`, the number of cuts at or before each row.
+
+        This is a binary search, with one projection per level so that it stays in generated code.
+        """
+        key = (*self.series, self.time)
+        cut_list = ArrayType(StructType([rows.schema[column] for column in key]))
+        position, block = F.struct(*key), F.col(BLOCK)
+        rows = rows.withColumn(BLOCK, F.lit(0))
+        for level in reversed(range(len(self.cuts).bit_length())):
+            middles = [dict(zip(key, cut)) for cut in self.cuts[2**level - 1 :: 2 ** (level + 1)]]
+            middle = F.get(F.from_json(F.lit(json.dumps(middles, default=str)), cut_list), block)
+            rows = rows.withColumn(BLOCK, 2 * block + F.when(middle <= position, 1).otherwise(0))
+        return rows
 
     @property
     def _scope(self) -> tuple[str, ...]:
@@ -154,24 +166,10 @@ class Timeline:
         running = [f"{s.over(s.value, partition, order)} AS {name}" for name, s in scans.items()]
         return rows.selectExpr("*", *running)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """Add the constant array ``_cuts`` and, by binary search, how many are at or before a row."""
-        key = (*self.series, self.time)
-        as_json = json.dumps([dict(zip(key, cut)) for cut in self.cuts], default=str)
-        cuts = F.from_json(F.lit(as_json), ArrayType(StructType([rows.schema[c] for c in key])))
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        search = f"""aggregate(array({strides}), 0, (passed, stride) ->
-            IF(get(_cuts, passed + stride - 1) <= struct({", ".join(key)}), passed + stride, passed))"""
-        return rows.withColumn("_cuts", cuts).withColumn(BLOCK, F.expr(search))
-
     def _inherited(self, placed: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-        """What reaches each block from the others: at most two rows per cut."""
+        """What reaches each block from the others. When chained, this is one row per block."""
         if not self.chained:
-            beside_a_cut = [
-                " AND ".join(f"get(_cuts, {side}).{column} = {column}" for column in self.series)
-                for side in (f"{BLOCK} - 1", BLOCK)
-            ]
-            placed = placed.where(" OR ".join(beside_a_cut))
+            placed = placed.where(F.col(self.series[0]).isin({cut[0] for cut in self.cuts}))
         summaries = placed.groupBy(*self.series, BLOCK).agg(
             *(F.expr(f"{s.summary(s.value, self.time)} AS {name}") for name, s in scans.items())
         )

@@ -6,7 +6,7 @@ as the long form would. Jobs stay wide for as long as they can and unpivot at th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -61,14 +61,17 @@ class Wide:
         ]
         return self.with_rows(self.rows.selectExpr("*", *added))
 
-    def scan(self, timeline: Timeline, **scans: Scan) -> Wide:
-        """Add the companion column ``{s}_NAME`` for each scan along the timeline."""
-        per_sensor = {
+    def scans(self, **scans: Scan) -> dict[str, Scan]:
+        """The scans for the companion columns ``{s}_NAME``, as one step of `Timeline.scan`."""
+        return {
             f"{sensor}_{name}": replace(scan, value=scan.value.format(s=sensor))
             for name, scan in scans.items()
             for sensor in self._for(scan.value)
         }
-        return self.with_rows(timeline.scan(self.rows, per_sensor))
+
+    def scan(self, timeline: Timeline, *earlier_steps: Mapping[str, Scan], **scans: Scan) -> Wide:
+        """Add ``{s}_NAME`` for each scan along the timeline, after any steps that it builds on."""
+        return self.with_rows(timeline.scan(self.rows, *earlier_steps, self.scans(**scans)))
 
     def aggregate(self, keys: Sequence[str | Column], *templates: str, also: str | None = None) -> Wide:
         """Group by ``keys``; evaluate ``also`` once, and the templates for each sensor."""
@@ -158,9 +161,9 @@ def device_instants(
     return pivot_first(known_measurements(telemetry), sensors, with_seq)
 
 
-def named_instants(telemetry: Telemetry) -> Wide:
+def named_instants(telemetry: Telemetry, with_seq: bool = False) -> Wide:
     """`device_instants` with ``devicename``, joined last to keep names out of the large shuffles."""
-    instants = pivot_first(_timed(telemetry, telemetry.devicedata), load_catalogue(telemetry.fleet))
+    instants = pivot_first(_timed(telemetry, telemetry.devicedata), load_catalogue(telemetry.fleet), with_seq)
     return instants.with_rows(instants.rows.join(telemetry.fleet.named_devices, "deviceid"))
 
 

@@ -40,7 +40,7 @@ from tilth.operators.wide import (
     pivot_first,
 )
 from tilth.scratch import materialize_measured, measured
-from tilth.session import split_skewed_joins
+from tilth.session import compilable_code, split_skewed_joins
 from tilth.sinks.tables import DAY, PART, Log, among, values_of, with_day
 from tilth.sources.tables import Fleet, Telemetry
 
@@ -153,7 +153,8 @@ class History:
             days=values_of(f"IF(affected, date({HOUR}), NULL)"),
             further_days=values_of(f"IF(affected AND NOT touched, date({HOUR}), NULL)"),
         )
-        hours.part(run).replace(revised)
+        with compilable_code(self.fleet.spark):
+            hours.part(run).replace(revised)
         revised, seen = Wide(hours.part(run).read(), sensors), observation.get
 
         if seen["further_days"]:
@@ -170,14 +171,15 @@ class History:
     def _add_unseen(self, usable: DataFrame, run: int) -> tuple[list[str], set[int]]:
         """Store the readings that no earlier run has, and give their days and sensor ids."""
         if run:
-            usable, offered = materialize_measured(usable, days=values_of(DAY))
+            usable, offered = materialize_measured(usable, days=values_of(DAY), lowest="min(seq)")
             known = self._readings.read(through=run - 1).where(among(DAY, offered["days"]))
-            usable = usable.join(known, "seq", "left_anti")
+            usable = usable.join(known.where(F.col("seq") >= offered["lowest"]), "seq", "left_anti")
             if usable.isEmpty():
                 return [], set()
         part = self._readings.part(run)
         part.replace(usable)
-        days, sensor_ids = part.read().agg(F.expr(values_of(DAY)), F.collect_set("sensorid")).first()
+        kinds = part.read().select(DAY, "sensorid").distinct()
+        days, sensor_ids = kinds.selectExpr(values_of(DAY), "collect_set(sensorid)").first()
         return days, set(sensor_ids)
 
     def _readings_of(self, hours: DataFrame, days: Sequence[str], run: int) -> DataFrame:

@@ -7,10 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.readings import READING_KEY, SERIES
+from tilth.operators.readings import INSTANT, READING_KEY, SERIES
 from tilth.operators.wide import Wide, device_instants, feed_instants
 from tilth.scratch import materialize_measured, new_path, scratch_scope
-from tilth.sinks.tables import BUCKET, DAY, Table, among, values_of, with_bucket, with_day
+from tilth.sinks.tables import BUCKET, DAY, Table, among, spread_by_day, values_of, with_bucket
 from tilth.sources.tables import Telemetry, read_table
 
 
@@ -25,7 +25,8 @@ def readings_table(spark: SparkSession, path: str) -> Table:
 
 def _as_load(instants: Wide, origin: str) -> DataFrame:
     labels = {"origin": F.lit(origin), "load_id": F.lit(uuid.uuid4().hex)}
-    return with_day(instants.readings(), "devicetimestamp").withColumns(labels)
+    by_day = instants.with_rows(spread_by_day(instants.rows, "devicetimestamp"))
+    return by_day.readings([*INSTANT, DAY]).withColumns(labels)
 
 
 @scratch_scope()
@@ -42,7 +43,7 @@ def merge_feed_into_history(
     """Store the readings, then merge in the feed so that the first value for an instant stays."""
     telemetry = Telemetry.from_parquet(spark, data_dir)
     table = readings_table(spark, output or new_path(spark, "history"))
-    table.replace(_as_load(device_instants(telemetry), "history"))
+    table.replace(_as_load(device_instants(telemetry), "history"), rebalance=False)
     feed = read_table(spark, data_dir, "reading_feed")
     insert_new_readings(table, feed_instants(feed, telemetry.fleet))
     return table.read().drop(*table.partition_by)

@@ -22,11 +22,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str, longer_than_hours: int =
     ``device_instants`` counts the instants at which the device reported something else meanwhile.
     """
     telemetry = Telemetry.from_parquet(spark, data_dir)
-    instants, timeline = device_instants(telemetry), device_timeline(telemetry)
-    numbered = instants.with_rows(timeline.scan(instants.rows, {"position": sum_before("1")}))
     return (
-        numbered.scan(
-            timeline,
+        device_instants(telemetry)
+        .scan(
+            device_timeline(telemetry),
+            {"position": sum_before("1")},
             last_at=previous("IF({s} IS NULL, NULL, devicetimestamp)"),
             last_position=previous("IF({s} IS NULL, NULL, position)"),
         )
@@ -45,14 +45,10 @@ def reporting_gaps(spark: SparkSession, data_dir: str, longer_than_hours: int =
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_readings: int = 12) -> DataFrame:
     """Frozen probes: long runs of one unchanging value, which range rules can't see."""
     telemetry = Telemetry.from_parquet(spark, data_dir)
-    timeline = device_timeline(telemetry)
+    instants, timeline = device_instants(telemetry), device_timeline(telemetry)
     changed_at = "IF({s} IS NULL OR {s} = {s}_before, NULL, devicetimestamp)"
-    repeats = (
-        device_instants(telemetry)
-        .scan(timeline, before=previous("{s}"))
-        .scan(timeline, run_start=previous(changed_at))
-        .readings(value="IF({s} = {s}_before, {s}, NULL)", run_start="{s}_run_start")
-    )
+    runs = instants.scan(timeline, instants.scans(before=previous("{s}")), start=previous(changed_at))
+    repeats = runs.readings(value="IF({s} = {s}_before, {s}, NULL)", run_start="{s}_start")
     return (
         repeats.groupBy(*SERIES, "run_start")
         .agg(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -37,6 +39,20 @@ def split_skewed_joins(spark: SparkSession) -> None:
     spark.conf.set(_FORCE_SKEW_SPLIT, "true")
 
 
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, split generated methods that are too long for the JVM to compile.
+
+    Many expressions per sensor can exceed HotSpot's limit, and the stage then runs interpreted.
+    """
+    before = spark.conf.get(_METHOD_LIMIT)
+    spark.conf.set(_METHOD_LIMIT, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(_METHOD_LIMIT, before)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,16 +47,12 @@ def among(partition: str, values: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema, which any other tool can read as it is.
-
-    Rows are rebalanced by partition before they are written, unless they come ``spread`` already.
-    """
+    """A Parquet folder with a declared schema, which any other tool can read as it is."""
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
-    spread: bool = False
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
@@ -66,13 +62,13 @@ class Table:
         self._finish_upsert()
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self._fields.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all earlier content."""
-        self._writer(rows, "static").parquet(self.path)
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace all earlier content. Rows that are spread by partition already need no ``rebalance``."""
+        self._write(rows, "static", rebalance)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and no others."""
-        self._writer(rows, "dynamic").parquet(self.path)
+        self._write(rows, "dynamic", rebalance=True)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows whose key is in ``rows``, and add the rest.
@@ -108,15 +104,12 @@ class Table:
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(note[:-1]))
             self._pending.write_text("")
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> None:
         rows = rows.selectExpr(*self._fields.names)
-        if self.partition_by and not self.spread:
+        if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        return (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(*self.partition_by)
-        )
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -140,8 +133,8 @@ class Log:
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``path`` with the rows as they are placed, and give them as read back."""
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    table = Table(rows.sparkSession, path, schema, partition_by, spread=True)
-    table.replace(rows)
+    table = Table(rows.sparkSession, path, schema, partition_by)
+    table.replace(rows, rebalance=False)
     return table.read()
 
 

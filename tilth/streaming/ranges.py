@@ -41,16 +41,17 @@ class _InOrderJob(BatchwiseJob):
         )
         rows = with_rules(rows, self.fleet).selectExpr(*rows.columns, f"{IN_RANGE} AS valid")
         rows, size = materialize_measured(rows, row_count="count(*)")
-        arrival = Timeline.fit(rows, SERIES, "turn", **size)
-        accepted = arrival.scan(rows, {"newest": max_before("devicetimestamp")}).where(
-            "newest IS NULL OR devicetimestamp > newest"
+        accepted = "(newest IS NULL OR devicetimestamp > newest)"
+        scanned = Timeline.fit(rows, SERIES, "turn", **size).scan(
+            rows,
+            {"newest": max_before("devicetimestamp")},
+            {
+                "last_valid": previous(f"IF({accepted} AND valid, value, NULL)"),
+                "next_at": following(f"IF({accepted}, devicetimestamp, NULL)"),
+                "next_valid_at": following(f"IF({accepted} AND valid, devicetimestamp, NULL)"),
+            },
         )
-        surroundings = {
-            "last_valid": previous("IF(valid, value, NULL)"),
-            "next_at": following("devicetimestamp"),
-            "next_valid_at": following("IF(valid, devicetimestamp, NULL)"),
-        }
-        return materialize(arrival.scan(accepted, surroundings))
+        return materialize(scanned.where(accepted))
 
 
 class RangeRepair(_InOrderJob):

@@ -19,7 +19,7 @@ _JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCache
 def spark(tmp_path_factory) -> SparkSession:
     return build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.buffer.pageSize": "1m",

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 from types import SimpleNamespace
 from urllib.parse import unquote
 
+from pyspark import TaskContext
+
 from tilth.session import ship_with_tasks
 from tilth.sinks.transports import FolderTransport, StoreBusy
 
@@ -39,6 +42,18 @@ class WatchedFolder(FolderTransport):
         return paths
 
 
+class DyingFolder(FolderTransport):
+    """Kills the first attempt of every task after a few puts, as the loss of an executor would."""
+
+    puts = 0
+
+    def put(self, path: str, body: str | None) -> None:
+        super().put(path, body)
+        self.puts += 1
+        if self.puts == 3 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+
 class TreeService:
     """Answers requests like a hosted JSON tree, in memory; ``failures`` are served first."""
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.fakes import STORE_SECRET, STORE_URL, TreeService, WatchedFolder
+from tests.fakes import STORE_SECRET, STORE_URL, DyingFolder, TreeService, WatchedFolder
 from tests.samples import TWO_TANKS
 from tests.support import as_tuples, defined_documents, frame, stored, write_tables
 from tilth.plans.exports import device_tree_export
@@ -83,7 +83,7 @@ def test_cursor_refresh_reports_bad_keys_and_writes_nothing_old(spark, telemetry
     nodes = [("Tank A", '{"2024-01-01T16:30:00 - 17:30:00":{},"junk":{}}')]
     refresh_from_cursor(telemetry, frame(spark, nodes, SCHEMAS["stored_tree"]), store)
     assert store.transport.take_puts() == []
-    assert "skipped 1 keys" in caplog.text
+    assert "1 keys, such as 'junk'" in caplog.text
 
 
 def test_a_journal_resumes_after_a_stop_and_after_a_lasting_refusal(spark, store, tmp_path):
@@ -103,6 +103,15 @@ def test_a_journal_resumes_after_a_stop_and_after_a_lasting_refusal(spark, store
     assert as_tuples(journal.attempts()) == sorted((path, 1) for path, _, _ in rows)
 
 
+def test_tasks_that_die_halfway_are_repeated_without_doubling_anything(spark, tmp_path):
+    rows = [(f"R/HourlyData/{n}", "hourly", str(n)) for n in range(40)]
+    store = DocumentStore(spark, DyingFolder(str(tmp_path / "store")))
+    journal = DeliveryJournal(spark, str(tmp_path / "journal"))
+    assert journal.deliver(frame(spark, rows, "path string, kind string, body string"), store, hourly_waves=1)
+    assert as_tuples(store.read()) == sorted((path, body) for path, _, body in rows)
+    assert as_tuples(journal.attempts()) == sorted((path, 1) for path, _, _ in rows)
+
+
 def test_refused_puts_are_retried_until_every_document_is_there(spark, awkward_dir):
     rows = resume_publish(spark, awkward_dir).collect()
     documents = defined_documents("full_refresh", awkward_dir)

@@ -43,7 +43,7 @@ def test_an_upsert_that_dies_while_swapping_loses_nothing(spark, table, monkeypa
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt), scratch_scope():
         patch.setattr(Table, "replace_partitions", swap_halfway)
         table.upsert(frame(spark, [(1, "new", "a")], SCHEMA), ["key"])
-    assert as_tuples(table.read()) == [(1, "new", "a"), (2, "old", "a"), (3, "old", "b")]
+    assert as_tuples(table.read_for_update()) == [(1, "new", "a"), (2, "old", "a"), (3, "old", "b")]
 
 
 def test_a_report_replaces_all_earlier_days(spark, awkward_dir, two_tanks_dir, tmp_path):

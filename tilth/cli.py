@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -48,10 +48,20 @@ _TABLE_STREAMS: dict[str, Callable[[Fleet, str], StreamJob]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING)
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if missing := [name for name in _needed_variables(args) if name not in os.environ]:
+        parser.error(f"set the environment variables {', '.join(missing)}")
     args.action(args)
 
 
+def _needed_variables(args: argparse.Namespace) -> Iterator[str]:
+    if getattr(args, "source", None) == DATABASE and "DB_URL" not in os.environ:
+        yield from ("DB_HOST", "DB_NAME")
+    if getattr(args, "store", None) == REMOTE:
+        yield from ("STORE_URL", "STORE_SECRET")
+
+
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument(
@@ -88,8 +98,11 @@ def _parser() -> argparse.ArgumentParser:
     increment.add_argument("--feed", help="Parquet files of further readings")
     command("follow", _follow, source, store, inbox)
     command("stream", _stream, source, inbox).add_argument("job", choices=_TABLE_STREAMS)
-    command("extract", _extract).add_argument("--output", required=True)
-    run = command("run", _run, source)
+    extract = command("extract", _extract)
+    extract.add_argument("--output", required=True, help="the table to replace")
+    extract.set_defaults(source=DATABASE)
+    run = command("run", _run)
+    run.add_argument("--source", required=True, help="a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", required=True, help="gets the rows as 'result', other files as 'stored'")
     command("list", _list)

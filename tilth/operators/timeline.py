@@ -27,7 +27,7 @@ from tilth.scratch import materialize
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.tilth.blockRows"
 
-# MAX_BLOCKS bounds everything that is not distributed: the sample, the cut points and the summaries.
+# MAX_BLOCKS bounds everything that is not distributed: the sample, the cuts and a chain's summaries.
 MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 24
 _BLOCKS_PER_PARTITION = 4
@@ -38,7 +38,11 @@ _LARGEST_BLOCK = 1_000_000
 
 @dataclass(frozen=True)
 class Scan:
-    """A SQL ``value`` accumulated over the rows strictly before, or strictly after, each row."""
+    """A SQL ``value`` accumulated over the rows strictly before, or strictly after, each row.
+
+    ``fold`` is the aggregate, with a place for its window. ``merge`` combines the result within a block
+    with what the block inherits. If the scan is ``ordered``, its fold depends on the order of the rows.
+    """
 
     value: str
     fold: str
@@ -104,7 +108,10 @@ class Timeline:
         chained: bool = False,
         row_count: int | None = None,
     ) -> Timeline:
-        """Choose cuts from ``rows``, or from any cheaper table whose keys are spread like them."""
+        """Choose cuts from ``rows``, or from any cheaper table whose keys are spread like them.
+
+        Only a series, or a chain, that fills at least two blocks is cut.
+        """
         total = rows.count() if row_count is None else row_count
         block_rows = _block_rows(rows.sparkSession, total, chained)
         cuts: list[tuple] = []

@@ -82,7 +82,10 @@ class Commit:
 
 @dataclass(frozen=True)
 class Revision:
-    """What a run changes: means of the affected hours, and live rows of the names it touched."""
+    """What a run changes: means of the affected hours, and live rows of the names it touched.
+
+    ``days`` are those of the affected hours, and ``claims`` all device-hours under those names.
+    """
 
     run: int
     days: list[str]
@@ -133,7 +136,7 @@ class History:
         days, sensor_ids = self._add_unseen(with_day(usable, "devicetimestamp"), run)
         if not days:
             return None
-        sensors = [s for s in catalogue if s.description in last.bounds or sensor_ids & set(s.ids)]
+        sensors = [s for s in catalogue if s.description in last.bounds or set(s.ids) & set(sensor_ids)]
         if _visible(_bounds(sensors), dense) != _visible(last.bounds, dense):
             readings = self._readings.read(through=run)
         else:
@@ -141,56 +144,58 @@ class History:
         instants = _counted(pivot_first(readings, sensors).with_hour())
 
         hours = Log(self.fleet.spark, f"{self.path}/hours", _summary_schema(instants))
-        summaries = (
-            edges(instants, DEVICE_HOUR)
-            .rows.withColumn(PART, F.lit(run))
-            .unionByName(hours.read(through=last.run), allowMissingColumns=True)
-            .drop("devicename", *_FLAGS)
-            .join(self._namesakes(instants.rows), "deviceid")
-        )
+        revised, affected_days, further_days = self._summarise(instants, hours, run)
+        if further_days:
+            further = self._readings_of(revised.rows.where("affected AND NOT touched"), further_days, run)
+            both = instants.rows.unionByName(pivot_first(further, sensors).with_hour().rows)
+            instants = _counted(instants.with_rows(both))
+        live = _live(revised)
+        claims = hours.read(through=run).select(*DEVICE_HOUR).join(live.rows, "deviceid")
+        return Revision(run, affected_days, _hourly_means(instants, revised), live, claims)
+
+    def _summarise(self, touched: Wide, hours: Log, run: int) -> tuple[Wide, list[str], list[str]]:
+        """Store this run's summaries; give them, the affected days, and those that need further readings."""
+        fresh = edges(touched, DEVICE_HOUR).rows.withColumn(PART, F.lit(run))
+        stored = hours.read(through=run - 1).drop("devicename", *_FLAGS)
+        devices = self._namesakes(touched) if run else self.fleet.named_devices
+        versions = fresh.unionByName(stored, allowMissingColumns=True).join(devices, "deviceid")
         revised, observation = measured(
-            _revised_summaries(Wide(summaries, sensors), run),
+            _revised_summaries(touched.with_rows(versions), run),
             days=values_of(f"IF(affected, date({HOUR}), NULL)"),
             further_days=values_of(f"IF(affected AND NOT touched, date({HOUR}), NULL)"),
         )
         with compilable_code(self.fleet.spark):
             hours.part(run).replace(revised)
-        revised, seen = Wide(hours.part(run).read(), sensors), observation.get
-
-        if seen["further_days"]:
-            further = revised.rows.where("affected AND NOT touched")
-            further = pivot_first(self._readings_of(further, seen["further_days"], run), sensors)
-            instants = _counted(instants.with_rows(instants.rows.unionByName(further.with_hour().rows)))
-        live = _live(revised)
-        claims = hours.read(through=run).select(*DEVICE_HOUR).join(live.rows, "deviceid")
-        return Revision(run, seen["days"], _hourly_means(instants, revised), live, claims)
+        seen = observation.get
+        return touched.with_rows(hours.part(run).read()), seen["days"], seen["further_days"]
 
     def _commit_file(self, run: int) -> Location:
         return Location(self.fleet.spark, f"{self.path}/commits/{run}")
 
-    def _add_unseen(self, usable: DataFrame, run: int) -> tuple[list[str], set[int]]:
+    def _add_unseen(self, usable: DataFrame, run: int) -> tuple[list[str], list[int]]:
         """Store the readings that no earlier run has, and give their days and sensor ids."""
-        if run:
-            usable, offered = materialize_measured(usable, days=values_of(DAY), lowest="min(seq)")
-            known = self._readings.read(through=run - 1).where(among(DAY, offered["days"]))
-            usable = usable.join(known.where(F.col("seq") >= offered["lowest"]), "seq", "left_anti")
-            if usable.isEmpty():
-                return [], set()
         part = self._readings.part(run)
-        part.replace(usable)
-        kinds = part.read().select(DAY, "sensorid").distinct()
-        days, sensor_ids = kinds.selectExpr(values_of(DAY), "collect_set(sensorid)").first()
-        return days, set(sensor_ids)
+        contents = {"days": values_of(DAY), "sensor_ids": "collect_set(sensorid)"}
+        if run == 0:
+            part.replace(usable)
+            return part.read().select(DAY, "sensorid").distinct().selectExpr(*contents.values()).first()
+        usable, offered = materialize_measured(usable, days=values_of(DAY), lowest="min(seq)")
+        known = self._readings.read(through=run - 1).where(among(DAY, offered["days"]))
+        unseen = usable.join(known.where(F.col("seq") >= offered["lowest"]), "seq", "left_anti")
+        unseen, seen = materialize_measured(unseen, **contents)
+        if seen["days"]:
+            part.replace(unseen)
+        return seen["days"], seen["sensor_ids"]
 
     def _readings_of(self, hours: DataFrame, days: Sequence[str], run: int) -> DataFrame:
         """All readings of the given device-hours, from the partitions of their days alone."""
         readings = _with_hour(self._readings.read(through=run).where(among(DAY, days)))
         return with_keys_of(readings, hours, DEVICE_HOUR)
 
-    def _namesakes(self, touched: DataFrame) -> DataFrame:
+    def _namesakes(self, touched: Wide) -> DataFrame:
         """The touched devices and all that share a name, and so documents, with one of them."""
         devices = self.fleet.named_devices
-        senders = devices.join(touched.select("deviceid").distinct(), "deviceid")
+        senders = devices.join(touched.rows.select("deviceid").distinct(), "deviceid")
         return with_keys_of(devices, senders, ["devicename"])
 
 

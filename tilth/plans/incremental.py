@@ -101,7 +101,7 @@ def upsert_hourly_means(history: History, offered: DataFrame, table: Table) -> N
         if revision.run == 0:
             table.replace(means.selectExpr("*", "mean_value AS old_mean", "'unchanged' AS change"))
         else:
-            stored = table.read().where(among(DAY, revision.days))
+            stored = table.read_for_update().where(among(DAY, revision.days))
             stored = stored.selectExpr(*_HOURLY_KEY, "mean_value AS old_mean", "true AS stored")
             changes = (
                 means.join(stored, list(_HOURLY_KEY), "left")

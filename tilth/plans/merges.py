@@ -71,7 +71,7 @@ def last_valid_readings(instants: Wide) -> DataFrame:
 @scratch_scope()
 def merge_last_valid(table: Table, instants: Wide) -> None:
     """Move each series on to its latest valid reading, but never backwards."""
-    stored = table.read().selectExpr(*SERIES, "devicetimestamp AS stored_at")
+    stored = table.read_for_update().selectExpr(*SERIES, "devicetimestamp AS stored_at")
     changes = (
         last_valid_readings(instants)
         .join(stored, list(SERIES), "left")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 from dataclasses import replace
 
@@ -21,9 +20,7 @@ from tilth.sinks.journal import DeliveryJournal
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.transports import RefusingTransport
 from tilth.sources.tables import Telemetry, has_table, read_table
-from tilth.sources.tree import cursor_summary, read_tree, tree_keys, write_tree
-
-log = logging.getLogger(__name__)
+from tilth.sources.tree import find_cursor, read_tree, write_tree
 
 
 @scratch_scope()
@@ -51,10 +48,7 @@ def refresh_from_cursor(
     devices' clock, all devices share it, and fills see nothing before it. This mode exists for
     installations that expect those results; `refresh_incrementally` loses nothing.
     """
-    cursor = cursor_summary(tree_keys(tree)).first()
-    if cursor.bad_keys:
-        log.warning("skipped %d keys of the stored tree that are no hour labels", cursor.bad_keys)
-    documents = materialize(build_documents(telemetry.after(cursor.latest_start), scope, root))
+    documents = materialize(build_documents(telemetry.after(find_cursor(tree)), scope, root))
     store.upsert(documents)
     return documents
 

@@ -12,6 +12,7 @@ from tilth.sinks.tables import write_table
 from tilth.sources.tables import Telemetry, read_table
 from tilth.sources.tree import (
     cursor_summary,
+    find_cursor,
     read_tree,
     tree_keys,
     tree_problems,
@@ -35,8 +36,8 @@ def explode_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined readings that a refresh from the stored tree's cursor would fetch."""
-    cursor = cursor_summary(tree_keys(read_table(spark, data_dir, "stored_tree"))).first()
-    return joined_readings(Telemetry.from_parquet(spark, data_dir).after(cursor.latest_start))
+    cursor = find_cursor(read_table(spark, data_dir, "stored_tree"))
+    return joined_readings(Telemetry.from_parquet(spark, data_dir).after(cursor))
 
 
 @scratch_scope()

@@ -59,9 +59,13 @@ class Table:
         if not Location(self.spark, self.path).exists():
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
             return self.spark.range(0).select(*nulls)
-        self._finish_upsert()
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self._fields.names)
 
+    def read_for_update(self) -> DataFrame:
+        """`read` for the table's one writer, which first finishes an upsert that was interrupted."""
+        self._finish_upsert()
+        return self.read()
+
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace all earlier content. Rows that are spread by partition already need no ``rebalance``."""
         self._write(rows, "static", rebalance)
@@ -75,7 +79,7 @@ class Table:
 
         A key must always fall into the same partition; only those partitions are rewritten. Spark
         does not swap partitions atomically, so their new content is staged in full first and noted
-        in the table. If the job stops in the middle, the next use of the table finishes the swap.
+        in the table. If the job stops in the middle, the next run finishes the swap.
         """
         (partition,) = self.partition_by
         rows, seen = materialize_measured(
@@ -83,7 +87,7 @@ class Table:
         )
         if not seen["partitions"]:
             return
-        touched = self.read().where(among(partition, seen["partitions"]))
+        touched = self.read_for_update().where(among(partition, seen["partitions"]))
         staged = OwnFolder(self.spark, new_path(self.spark, "staged"))
         touched.join(rows, list(key), "left_anti").unionByName(rows).write.parquet(staged.path)
         self._pending.write_text(f"{staged.path}\n")

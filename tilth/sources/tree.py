@@ -6,6 +6,9 @@ Spark reads it in parallel. Bodies come from outside and may be anything; nothin
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from tilth.functions.clock import label_start, shift_time
 from tilth.functions.json_text import object_members, tag_strings, untag, untag_strings
 from tilth.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 def write_tree(nodes: DataFrame, path: str) -> None:
     nodes.select("nodename", "body").write.mode("overwrite").json(path)
@@ -87,3 +92,18 @@ def cursor_summary(keys: DataFrame, shift_hours: int = CLOCK_SHIFT_HOURS) -> Dat
         F.expr("count(hour_start) AS good_keys"),
         F.expr("count(hour_key) - count(hour_start) AS bad_keys"),
     )
+
+
+def find_cursor(nodes: DataFrame) -> datetime | None:
+    """The greatest hour start in the tree, if there is one. What had to be skipped is logged."""
+    skipped = "FILTER (WHERE hour_start IS NULL)"
+    found = tree_keys(nodes).selectExpr(
+        "max(hour_start)",
+        "count_if(hour_key IS NULL)",
+        f"count(hour_key) {skipped}",
+        f"max(hour_key) {skipped}",
+    )
+    cursor, bodies, keys, example = found.first()
+    if bodies or keys:
+        log.warning("skipped %d malformed bodies and %d keys, such as %r", bodies, keys, example)
+    return cursor

@@ -67,7 +67,7 @@ class DeviceSessions(BatchwiseJob):
         self.sessions = Table(spark, f"{folder}/sessions", session, (BUCKET,))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.sessions.read()
+        stored = self.sessions.read_for_update()
         if not stored.where(F.col("batch_id") == batch_id).isEmpty():
             return
         shifted = shift_time(F.col("devicetimestamp")).alias("devicetimestamp")

@@ -35,9 +35,10 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def harsh_spark(spark) -> SparkSession:
-    """A session that cuts every series into tiny blocks and lives in a zone with daylight saving."""
+    """A session that works in tiny blocks and batches, in a time zone with daylight saving."""
     session = spark.newSession()
     session.conf.set(BLOCK_ROWS_SETTING, "7")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.samples import PH, RULES, SENSORS, at
 from tests.support import as_pandas, as_tuples, defined, write_tables
-from tilth.analytics.kernels import retained_points, segment_starts
+from tilth.analytics.kernels import retained_points, segment_starts, thinned_points
 from tilth.analytics.segments import compress_series, level_shift_segments
 from tilth.operators.timeline import BLOCK_ROWS_SETTING
 
@@ -49,6 +49,17 @@ def test_kernels_equal_their_recursive_definitions(steps):
     assert list(segment_starts(values, 2.0001, 3)) == cut_recursively(values, 2.0001, 3)
 
 
+@pytest.mark.parametrize("noise, spikes", [(0, 0), (0.05, 0), (0.1, 0.01), (1, 0)])
+@pytest.mark.parametrize("swing", [0, 20])
+def test_thinning_in_pieces_holds_the_bound_with_few_extra_points(noise, spikes, swing):
+    chance, times = np.random.default_rng(1), np.arange(40_961)
+    values = swing * np.sin(times / 5_000) + chance.normal(0, noise, times.size)
+    values += 30 * (chance.random(times.size) < spikes)
+    kept, _ = thinned_points(times, values, np.zeros_like(times), 1.0)
+    assert np.abs(np.interp(times, times[kept], values[kept]) - values).max() <= 1 + 1e-9
+    assert len(kept) <= 1.5 * len(retained_points(times, values, 1.0))
+
+
 def assert_thinned_well(thinned, data_dir):
     kept = as_pandas(thinned).sort_values("devicetimestamp").groupby(SERIES)
     readings = defined("ruled_readings", data_dir).to_pandas().query("valid").sort_values("devicetimestamp")

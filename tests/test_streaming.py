@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -117,6 +118,16 @@ def test_a_lower_seq_wins_its_instant_even_if_it_arrives_later(spark, feed_dir,
     assert as_tuples(job.result()) == [(1, "Soil - PH", at("10:00"), 1, 7.0)]
 
 
+def test_the_live_table_follows_a_renamed_device(spark, feed_dir, tmp_path):
+    fleet = Fleet.from_parquet(spark, feed_dir)
+    renamed = replace(fleet, devices=frame(spark, [(1, "Bed")], SCHEMAS["devices"]))
+    deliveries = [(fleet, row(1, 1, PH, 6.0, "10:00")), (renamed, row(2, 1, PH, 99.0, "10:10"))]
+    for batch_id, (current, delivered) in enumerate(deliveries):
+        job = LatestReadings(current, str(tmp_path))
+        job.process(frame(spark, [delivered], SCHEMAS["reading_feed"]), batch_id)
+    assert as_tuples(job.result()) == [(1, "Bed", "Soil - PH", at("18:10"), 6.0)]
+
+
 def test_readings_wait_for_their_messages_across_restarts(spark, two_tanks_dir, tmp_path):
     readings, messages = TWO_TANKS["sensordata"], TWO_TANKS["devicedata"]
     tables = ("sensordata", "devicedata")

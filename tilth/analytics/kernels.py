@@ -1,4 +1,4 @@
-"""Numeric kernels that work on one bounded piece of a series. This code runs in Spark's tasks."""
+"""Numeric kernels that work on bounded pieces of series. This code runs in Spark's tasks."""
 
 from __future__ import annotations
 
@@ -8,24 +8,23 @@ from tilth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PIECE = 4_096
 _TIE_TOLERANCE = 1e-9
 
 
 def retained_points(times: np.ndarray, values: np.ndarray, tolerance: float | np.ndarray) -> np.ndarray:
     """Positions to keep so that lines between them pass within ``tolerance`` of every value.
 
-    This is Douglas and Peucker's method with vertical distances: a span that misses the bound is
-    split at its farthest point, the earliest on ties. All open spans are split in one sweep.
+    This is Douglas and Peucker's method with vertical distances: a span that misses the bound is split
+    at its farthest point, the earliest on ties. All open spans are split in one sweep. A point with a
+    negative tolerance is always kept.
     """
     tolerance = np.broadcast_to(tolerance, values.shape)
-    kept = np.zeros(len(times), dtype=bool)
+    kept = tolerance < 0
     kept[:1] = kept[-1:] = True
-    pending = np.arange(1, len(times) - 1)
-    left, right = np.zeros_like(pending), np.full_like(pending, len(times) - 1)
+    pending, left, right = _skipped(np.flatnonzero(kept), len(times))
     while pending.size:
-        progress = (times[pending] - times[left]) / (times[right] - times[left])
-        on_line = values[left] + (values[right] - values[left]) * progress
-        miss = np.nan_to_num(np.abs(values[pending] - on_line) - tolerance[pending], nan=np.inf)
+        miss = np.nan_to_num(_distances(times, values, pending, left, right) - tolerance[pending], nan=np.inf)
         opens_span = np.diff(left, prepend=-1) > 0
         starts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
         worst = np.maximum.reduceat(miss, starts)[span]
@@ -38,19 +37,49 @@ def retained_points(times: np.ndarray, values: np.ndarray, tolerance: float | np
     return np.flatnonzero(kept)
 
 
-def seam_slack(times: np.ndarray, values: np.ndarray, kept: np.ndarray, tolerance: float) -> np.ndarray:
-    """For each kept point of a block, how far a line that skips it may pass from it.
+def thinned_points(
+    times: np.ndarray, values: np.ndarray, series: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """`retained_points` for many series, numbered in ascending order, and each kept point's slack.
 
-    The two ends get what their own span leaves of the tolerance. Their inner neighbours get less
-    than nothing, because they must stay. All other points get NaN.
+    Splitting is quadratic on jagged data, so a long series is thinned piece by piece, and the ends of
+    the pieces are thinned in turn. The slack is the tolerance with which a caller can do the same to
+    the ends of whole series. It is negative for their inner neighbours and NaN for all other points.
     """
-    slack = np.full(len(kept), np.nan)
-    if kept.size:
-        miss = np.abs(values - np.interp(times - times[0], times[kept] - times[0], values[kept]))
-        slack[:2] = slack[-2:] = -np.inf
-        slack[0] = tolerance - miss[: kept[:2][-1] + 1].max()
-        slack[-1] = tolerance - miss[kept[-2:][0] :].max()
-    return slack
+    offsets = np.arange(len(series)) - np.searchsorted(series, series)
+    series_ends, piece_ends = (opens | np.roll(opens, -1) for opens in (offsets == 0, offsets % _PIECE == 0))
+    kept = retained_points(times, values, np.where(piece_ends, -1, tolerance))
+    seams = piece_ends[kept] & ~series_ends[kept]
+    slack = np.where(seams, tolerance - _span_errors(times, values, kept), -1)
+    kept = kept[retained_points(times[kept], values[kept], slack)]
+
+    ends = series_ends[kept]
+    inner = np.where(np.roll(ends, 1) | np.roll(ends, -1), -1, np.nan)
+    return kept, np.where(ends, tolerance - _span_errors(times, values, kept), inner)
+
+
+def _skipped(kept: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions that aren't kept, and for each the kept ones to its left and right."""
+    skipped = np.delete(np.arange(size), kept)
+    following = np.searchsorted(kept, skipped)
+    return skipped, kept[following - 1], kept[following]
+
+
+def _distances(
+    times: np.ndarray, values: np.ndarray, points: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    progress = (times[points] - times[left]) / (times[right] - times[left])
+    return np.abs(values[points] - (values[left] + (values[right] - values[left]) * progress))
+
+
+def _span_errors(times: np.ndarray, values: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """For each kept point, the greatest distance from the lines that meet in it."""
+    skipped, left, right = _skipped(kept, len(times))
+    distances = _distances(times, values, skipped, left, right)
+    errors = np.zeros(len(times))
+    for end in (left, right):
+        np.maximum.at(errors, end, distances)
+    return errors[kept]
 
 
 def paired_moments(x: np.ndarray, others: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:

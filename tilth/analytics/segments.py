@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.analytics.kernels import retained_points, seam_slack, segment_starts
+from tilth.analytics.kernels import retained_points, segment_starts, thinned_points
 from tilth.operators.catalogue import ruled_sensors
+from tilth.operators.groups import map_sorted_groups
 from tilth.operators.readings import INSTANT, SERIES
 from tilth.operators.timeline import BLOCK
 from tilth.operators.wide import DEVICE_HOUR, HOUR, device_instants, device_timeline
@@ -34,15 +35,15 @@ def compress_series(spark: SparkSession, data_dir: str, range_divisor: float = 1
     def axes(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return points["devicetimestamp"].cast(pa.int64()).to_numpy(), points["value"].to_numpy()
 
-    def thin_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("devicetimestamp")
+    def thin_blocks(blocks: pa.Table, starts: np.ndarray) -> pa.Table:
+        numbers = np.searchsorted(starts, np.arange(blocks.num_rows), side="right")
         thinned = []
         for column, description, tolerance in series:
-            points = block.select([*INSTANT, column]).rename_columns([*INSTANT, "value"]).drop_null()
-            times, values = axes(points)
-            kept = retained_points(times, values, tolerance)
+            present = blocks[column].is_valid().to_numpy()
+            points = blocks.select([*INSTANT, column]).rename_columns([*INSTANT, "value"]).filter(present)
+            kept, slack = thinned_points(*axes(points), numbers[present], tolerance)
             points = points.take(kept).add_column(1, "sensordescription", pa.repeat(description, len(kept)))
-            thinned.append(points.append_column("slack", [seam_slack(times, values, kept, tolerance)]))
+            thinned.append(points.append_column("slack", [slack]))
         return pa.concat_tables(thinned)
 
     def thin_seams(seams: pa.Table) -> pa.Table:
@@ -51,7 +52,8 @@ def compress_series(spark: SparkSession, data_dir: str, range_divisor: float = 1
 
     timeline = device_timeline(telemetry)
     accepted = instants.rows.selectExpr(*INSTANT, *instants.each("{s.accepted} AS {s}"))
-    points = timeline.with_block(accepted).groupBy("deviceid", BLOCK).applyInArrow(thin_block, _POINT)
+    blocks = timeline.with_block(accepted)
+    points = map_sorted_groups(blocks, ["deviceid", BLOCK], "devicetimestamp", thin_blocks, _POINT)
     if timeline.cuts:
         points = materialize(points)
         at_seam = F.col("deviceid").isin({device for device, _ in timeline.cuts}) & ~F.isnan("slack")
@@ -66,17 +68,21 @@ def level_shift_segments(
     """Cut each ruled series where its level shifts lastingly, as after feeding or a new probe.
 
     A shift counts if it exceeds the valid range divided by ``range_divisor`` and leaves
-    ``min_hours`` hourly means on both sides. A task holds one mean per clock hour of one series.
+    ``min_hours`` hourly means on both sides. A series is held whole, but as one mean per clock hour.
     """
     telemetry = Telemetry.from_parquet(spark, data_dir)
     instants = device_instants(telemetry, ruled_sensors(telemetry.fleet))
     min_shifts = {sensor.description: sensor.span / range_divisor for sensor in instants.sensors}
 
-    def segment(series: pa.Table) -> pa.Table:
-        series = series.sort_by(HOUR)
+    def segment(series: pa.Table, firsts: np.ndarray) -> pa.Table:
         means = series["value"].to_numpy()
-        min_shift = min_shifts[series["sensordescription"][0].as_py()]
-        starts = segment_starts(means, min_shift, min_hours)
+        descriptions = series["sensordescription"].take(firsts).to_pylist()
+        starts = np.concatenate(
+            [
+                first + segment_starts(values, min_shifts[description], min_hours)
+                for first, description, values in zip(firsts, descriptions, np.split(means, firsts[1:]))
+            ]
+        )
         lengths = np.diff(starts, append=len(means))
         return pa.table(
             {
@@ -93,4 +99,4 @@ def level_shift_segments(
         "last_hour timestamp_ntz, hours bigint, mean_value double"
     )
     hourly = instants.with_hour().aggregate(DEVICE_HOUR, "avg({s.accepted}) AS {s}")
-    return hourly.readings(DEVICE_HOUR).groupBy(*SERIES).applyInArrow(segment, schema)
+    return map_sorted_groups(hourly.readings(DEVICE_HOUR), SERIES, HOUR, segment, schema)

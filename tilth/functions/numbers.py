@@ -40,8 +40,8 @@ def parse_number(text: Column) -> Column:
 def one_decimal(value: Column) -> Column:
     """The value as text with exactly one decimal, never ``-0.0``; null unless it is finite.
 
-    Ties go to the even digit, judged on the exact binary value: 0.25 gives 0.2, 0.35 gives 0.3 and
-    0.45 gives 0.5. ``round`` and ``bround`` judge the decimal rendering instead and would differ.
+    Ties go to the even digit, going by the exact binary value: 0.25 gives 0.2, 0.35 gives 0.3 and
+    0.45 gives 0.5. ``round`` and ``bround`` go by the decimal rendering instead and would differ.
     """
     rounded = F.call_function("format_number", value, F.lit("0.0"))
     return F.when(F.abs(value) < 0.05, "0.0").when(is_finite(value), rounded)

@@ -49,7 +49,7 @@ def usable_readings(telemetry: Telemetry) -> DataFrame:
 
 def usable_messages(telemetry: Telemetry) -> DataFrame:
     """Device and report-clock time of each message that has at least one usable reading."""
-    described = telemetry.fleet.sensors.where("sensordescription IS NOT NULL")
+    described = telemetry.fleet.described_sensors
     readings = telemetry.sensordata.where(HAS_VALUE).join(described, "sensorid", "left_semi")
     messages = (
         telemetry.devicedata.where("devicetimestamp IS NOT NULL")
@@ -59,20 +59,20 @@ def usable_messages(telemetry: Telemetry) -> DataFrame:
     return on_report_clock(messages, telemetry.fleet).select("devicename", *INSTANT)
 
 
+def known_feed(feed: DataFrame, fleet: Fleet) -> DataFrame:
+    """Rows of the delivery feed that have a named device and a time, on the report clock."""
+    return fleet.of_named_devices(on_report_clock(feed.where("devicetimestamp IS NOT NULL"), fleet))
+
+
 def usable_feed(feed: DataFrame, fleet: Fleet) -> DataFrame:
-    """Rows of the delivery feed in the form of `usable_readings`."""
-    usable = (
-        feed.join(fleet.sensors, "sensorid")
-        .join(fleet.devices, "deviceid")
-        .where(f"{HAS_KEY} AND {HAS_VALUE}")
-        .select("seq", "devicename", "deviceid", "sensordescription", "value", "devicetimestamp")
-    )
-    return on_report_clock(usable, fleet)
+    """Rows of the delivery feed that lack nothing, with their descriptions; repeats are still there."""
+    described = known_feed(feed.where(HAS_VALUE), fleet).join(fleet.described_sensors, "sensorid")
+    return described.select("seq", *READING_KEY, "value")
 
 
 def first_readings(usable: DataFrame) -> DataFrame:
     """One reading per device, instant and description: the one with the lowest ``seq``."""
-    return usable.groupBy("devicename", *READING_KEY).agg(
+    return usable.groupBy(*READING_KEY).agg(
         F.expr("min(seq) AS seq"), F.expr("min_by(value, seq) AS value")
     )
 

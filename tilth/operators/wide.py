@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.clock import floor_hour
 from tilth.operators.catalogue import Sensor, carried_by, load_catalogue
-from tilth.operators.readings import HAS_VALUE, INSTANT, on_report_clock
+from tilth.operators.readings import HAS_VALUE, INSTANT, known_feed, on_report_clock
 from tilth.operators.timeline import Scan, Timeline
 from tilth.scratch import materialize_measured
 from tilth.sources.tables import Fleet, Telemetry
@@ -143,11 +143,6 @@ def known_measurements(telemetry: Telemetry) -> DataFrame:
     return _timed(telemetry, telemetry.fleet.of_named_devices(telemetry.devicedata))
 
 
-def known_feed(feed: DataFrame, fleet: Fleet) -> DataFrame:
-    """`known_measurements` for rows of the delivery feed."""
-    return fleet.of_named_devices(on_report_clock(feed.where("devicetimestamp IS NOT NULL"), fleet))
-
-
 def _timed(telemetry: Telemetry, messages: DataFrame) -> DataFrame:
     messages = messages.where("deviceid IS NOT NULL AND devicetimestamp IS NOT NULL")
     return telemetry.sensordata.join(on_report_clock(messages, telemetry.fleet), "dataid")

@@ -28,17 +28,9 @@ from tilth.operators.catalogue import Sensor, carried_by, load_catalogue
 from tilth.operators.cleaning import NAMED_DEVICE, edges, resolve
 from tilth.operators.documents import as_documents
 from tilth.operators.joins import with_keys_of
-from tilth.operators.readings import HAS_VALUE, INSTANT
+from tilth.operators.readings import HAS_VALUE, INSTANT, known_feed
 from tilth.operators.timeline import Timeline, following, previous
-from tilth.operators.wide import (
-    DEVICE_HOUR,
-    HOUR,
-    RuledOnly,
-    Wide,
-    known_feed,
-    known_measurements,
-    pivot_first,
-)
+from tilth.operators.wide import DEVICE_HOUR, HOUR, RuledOnly, Wide, known_measurements, pivot_first
 from tilth.scratch import materialize_measured, measured
 from tilth.session import compilable_code, split_skewed_joins
 from tilth.sinks.tables import DAY, PART, Log, among, values_of, with_day

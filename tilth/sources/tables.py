@@ -102,6 +102,10 @@ class Fleet:
     def named_devices(self) -> DataFrame:
         return self.devices.where("devicename IS NOT NULL")
 
+    @property
+    def described_sensors(self) -> DataFrame:
+        return self.sensors.where("sensordescription IS NOT NULL")
+
     def of_named_devices(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``deviceid`` is registered and has a name."""
         return rows.join(self.named_devices, "deviceid", "left_semi")

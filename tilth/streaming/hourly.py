@@ -40,7 +40,7 @@ class HourlyMeans(BatchwiseJob):
         super().__init__(fleet.spark, folder)
         self.fleet = fleet
         self.lateness = lateness
-        reading = "seq bigint, devicename string, devicetimestamp timestamp_ntz, value double"
+        reading = "seq bigint, devicetimestamp timestamp_ntz, value double"
         self.set_aside = Log(self.spark, f"{folder}/set_aside", SCHEMAS["reading_feed"])
         self.readings = Log(self.spark, f"{folder}/readings", f"{_SERIES_HOUR}, {reading}")
         self.means = Table(self.spark, f"{folder}/means", f"{_SERIES_HOUR}, {_MEAN}, {DAY} date", (DAY,))

@@ -13,7 +13,7 @@ from tilth.scratch import materialize, new_path
 from tilth.sinks.tables import PART, Log
 from tilth.sources.tables import SCHEMAS, Fleet, read_table
 from tilth.streaming.jobs import BatchState, BatchwiseJob, first_deliveries, read_stream
-from tilth.streaming.replay import deliveries, replay_feed
+from tilth.streaming.replay import deliveries, new_inbox, replay_feed
 
 
 class Ingest(BatchwiseJob):
@@ -97,7 +97,7 @@ def stream_join_messages(spark: SparkSession, data_dir: str, output: str | None
     """Replay readings and messages as two streams, and match them whichever arrives first."""
     job = MessageJoin(spark, output or new_path(spark, "message-join"))
     arrival = {"sensordata": "seq", "devicedata": "dataid"}
-    inboxes = {table: f"{job.folder}/inbox/{table}" for table in arrival}
+    inboxes = {table: f"{new_inbox(job)}/{table}" for table in arrival}
     parts = [deliveries(read_table(spark, data_dir, t), F.col(key)) for t, key in arrival.items()]
     for pair in zip_longest(*parts):
         for inbox, delivery in zip(inboxes.values(), pair):

@@ -27,18 +27,16 @@ class LatestReadings(BatchwiseJob):
     def __init__(self, fleet: Fleet, folder: str) -> None:
         super().__init__(fleet.spark, folder)
         self.fleet = fleet
-        reading = (
-            "deviceid bigint, devicename string, sensordescription string, "
-            "devicetimestamp timestamp_ntz, value double"
-        )
-        self.state = BatchState(self.spark, f"{folder}/state", f"seq bigint, {reading}")
-        self.live = Table(self.spark, f"{folder}/live", f"{reading}, {BUCKET} int", (BUCKET,))
+        reading = "sensordescription string, devicetimestamp timestamp_ntz, value double"
+        named = f"deviceid bigint, devicename string, {reading}, {BUCKET} int"
+        self.state = BatchState(self.spark, f"{folder}/state", f"seq bigint, deviceid bigint, {reading}")
+        self.live = Table(self.spark, f"{folder}/live", named, (BUCKET,))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = usable_feed(batch.distinct(), self.fleet)
         known = first_readings(arrived.unionByName(self.state.before(batch_id)))
         known = materialize(with_rules(known, self.fleet))
-        series = known.groupBy("devicename", *SERIES).agg(
+        series = known.groupBy(*SERIES).agg(
             F.expr("count(lo) > 0 AS ruled"),
             F.expr("max(devicetimestamp) AS last_at"),
             F.expr(f"max(devicetimestamp) FILTER (WHERE {IN_RANGE}) AS valid_at"),
@@ -55,6 +53,7 @@ class LatestReadings(BatchwiseJob):
         END"""
         touched = (
             series.join(batch.select("deviceid").distinct(), "deviceid", "left_semi")
+            .join(self.fleet.named_devices, "deviceid")
             .withColumn("devicetimestamp", F.expr("max(last_at) OVER (PARTITION BY deviceid)"))
             .withColumn("value", F.expr(value))
         )

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilth.files import Location
 from tilth.sources.tables import read_table
 from tilth.streaming.jobs import StreamJob, read_stream
 
@@ -21,12 +22,20 @@ def deliveries(log: DataFrame, position: Column, count: int = DELIVERIES) -> lis
     return [log.where(~earlier & now) for earlier, now in pairwise(reached)]
 
 
+def new_inbox(job: StreamJob) -> str:
+    """Where a replay delivers. A second replay into one folder would deliver everything twice."""
+    inbox = f"{job.folder}/inbox"
+    if Location(job.spark, inbox).exists():
+        raise FileExistsError(f"{job.folder} holds an earlier replay")
+    return inbox
+
+
 def replay_feed(job: StreamJob, data_dir: str, position: Column | None = None) -> DataFrame:
     """Deliver ``reading_feed`` part by part, in order of ``seq`` by default, and give the result.
 
     The job is stopped after each part and restarted from its checkpoint for the next.
     """
-    inbox = f"{job.folder}/inbox"
+    inbox = new_inbox(job)
     feed = read_table(job.spark, data_dir, "reading_feed")
     for delivery in deliveries(feed, F.col("seq") if position is None else position):
         delivery.write.mode("append").parquet(inbox)

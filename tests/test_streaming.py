@@ -11,8 +11,8 @@ import pytest
 from tests.samples import HUMIDITY, PH, RULES, SENSORS, TWO_TANKS, at
 from tests.support import as_tuples, assert_same_rows, defined, file_versions, frame, write_tables
 from tilth.scratch import scratch_scope
+from tilth.sinks.logs import PART
 from tilth.sinks.store import DocumentStore
-from tilth.sinks.tables import PART
 from tilth.sources.tables import SCHEMAS, Fleet
 from tilth.streaming.hourly import HourlyMeans
 from tilth.streaming.ingest import Ingest, MessageJoin

@@ -13,6 +13,7 @@ from tilth.plans import merges
 from tilth.plans.reports import hourly_report_device
 from tilth.plans.series import pivot_readings
 from tilth.scratch import materialize, scratch_scope, shared_root
+from tilth.sinks.logs import RisingLog
 from tilth.sinks.tables import BUCKET, DAY, Table
 from tilth.sources.tables import Fleet, read_table
 
@@ -46,6 +47,18 @@ def test_an_upsert_that_dies_while_swapping_loses_nothing(spark, table, monkeypa
     assert as_tuples(table.read_for_update()) == [(1, "new", "a"), (2, "old", "a"), (3, "old", "b")]
 
 
+def test_a_rising_log_is_searched_only_as_far_back_as_needed(spark, tmp_path):
+    log = RisingLog(spark, str(tmp_path), "seq bigint", position="seq")
+    for number, seqs in enumerate([[], [-2, 1], [3, 9], [], [0, 5], [10]]):
+        rows = frame(spark, [(seq,) for seq in seqs], log.schema)
+        assert log.append(number, rows) == min(seqs, default=None)
+    recent = log.since(4, through=4)
+    assert as_tuples(recent) == [(5,), (9,)]
+    assert not any("part=1" in file for file in recent.inputFiles())
+    assert log.since(-2, through=5).count() == 7
+    assert log.since(11, through=5).isEmpty()
+
+
 def test_a_report_replaces_all_earlier_days(spark, awkward_dir, two_tanks_dir, tmp_path):
     hourly_report_device(spark, awkward_dir, str(tmp_path))
     hourly_report_device(spark, two_tanks_dir, str(tmp_path))

@@ -33,7 +33,8 @@ from tilth.operators.timeline import Timeline, following, previous
 from tilth.operators.wide import DEVICE_HOUR, HOUR, RuledOnly, Wide, known_measurements, pivot_first
 from tilth.scratch import materialize_measured, measured
 from tilth.session import compilable_code, split_skewed_joins
-from tilth.sinks.tables import DAY, PART, Log, among, values_of, with_day
+from tilth.sinks.logs import PART, Log
+from tilth.sinks.tables import DAY, among, values_of, with_day
 from tilth.sources.tables import Fleet, Telemetry
 
 _READING_SCHEMA = (

@@ -11,8 +11,9 @@ from tilth.operators.catalogue import load_catalogue
 from tilth.operators.wide import DEVICE_HOUR, HOUR
 from tilth.plans.history import History, offer_feed, offer_stored
 from tilth.scratch import materialize, new_path, scratch_scope
+from tilth.sinks.logs import Log
 from tilth.sinks.store import DocumentStore
-from tilth.sinks.tables import DAY, Log, Table, among, with_day
+from tilth.sinks.tables import DAY, Table, among, spread_by_day
 from tilth.sources.tables import Telemetry, read_table
 
 _HOURLY_KEY = (*DEVICE_HOUR, "sensordescription")
@@ -91,25 +92,27 @@ def hourly_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, (DAY,))
 
 
+@scratch_scope()
 def upsert_hourly_means(history: History, offered: DataFrame, table: Table) -> None:
     """Add readings to the history and rewrite the days of the table in which a mean changes."""
-    with scratch_scope():
-        revision = history.revise(offered, dense=True)
-        if revision is None:
-            return
-        means = with_day(revision.hourly.unpivot(DEVICE_HOUR, mean_value="{s}"), HOUR)
-        if revision.run == 0:
-            table.replace(means.selectExpr("*", "mean_value AS old_mean", "'unchanged' AS change"))
-        else:
-            stored = table.read_for_update().where(among(DAY, revision.days))
-            stored = stored.selectExpr(*_HOURLY_KEY, "mean_value AS old_mean", "true AS stored")
-            changes = (
-                means.join(stored, list(_HOURLY_KEY), "left")
-                .where(f"stored IS NULL OR {means_differ('mean_value', 'old_mean')}")
-                .selectExpr("*", "IF(stored, 'updated', 'inserted') AS change")
-            )
-            table.upsert(changes, _HOURLY_KEY)
-        history.commit(revision)
+    revision = history.revise(offered, dense=True)
+    if revision is None:
+        return
+    by_day = revision.hourly.with_rows(spread_by_day(revision.hourly.rows, HOUR))
+    means = by_day.unpivot([*DEVICE_HOUR, DAY], mean_value="{s}")
+    if revision.run == 0:
+        first = means.selectExpr("*", "mean_value AS old_mean", "'unchanged' AS change")
+        table.replace(first, rebalance=False)
+    else:
+        stored = table.read_for_update().where(among(DAY, revision.days))
+        stored = stored.selectExpr(*_HOURLY_KEY, "mean_value AS old_mean", "true AS stored")
+        changes = (
+            means.join(stored, list(_HOURLY_KEY), "left")
+            .where(f"stored IS NULL OR {means_differ('mean_value', 'old_mean')}")
+            .selectExpr("*", "IF(stored, 'updated', 'inserted') AS change")
+        )
+        table.upsert(changes, _HOURLY_KEY)
+    history.commit(revision)
 
 
 def hourly_table_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

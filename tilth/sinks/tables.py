@@ -16,7 +16,6 @@ from tilth.scratch import materialize_measured, new_path
 
 DAY = "local_day"
 BUCKET = "device_bucket"
-PART = "part"
 DEFAULT_BUCKETS = 8
 
 
@@ -54,11 +53,14 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
 
+    def empty(self) -> DataFrame:
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields]
+        return self.spark.range(0).selectExpr(*nulls)
+
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
         if not Location(self.spark, self.path).exists():
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-            return self.spark.range(0).select(*nulls)
+            return self.empty()
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self._fields.names)
 
     def read_for_update(self) -> DataFrame:
@@ -116,24 +118,6 @@ class Table:
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
-@dataclass(frozen=True)
-class Log:
-    """A table that grows by numbered parts. Writing a part again replaces it, so retries are safe."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-    partition_by: tuple[str, ...] = ()
-
-    def part(self, number: int) -> Table:
-        return Table(self.spark, f"{self.path}/{PART}={number:d}", self.schema, self.partition_by)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """All rows with the number of their part, or only those of parts up to ``through``."""
-        rows = Table(self.spark, self.path, f"{self.schema}, {PART} bigint").read()
-        return rows if through is None else rows.where(f"{PART} <= {through:d}")
-
-
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``path`` with the rows as they are placed, and give them as read back."""
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

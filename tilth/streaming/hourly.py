@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tilth.functions.clock import epoch_micros, floor_hour, wall_clock
+from tilth.functions.clock import epoch_micros, floor_hour
 from tilth.operators.joins import with_keys_of
 from tilth.operators.readings import IS_VALID, READING_KEY, SERIES, first_readings, usable_feed, with_rules
 from tilth.operators.wide import HOUR
 from tilth.scratch import new_path
-from tilth.sinks.tables import DAY, Log, Table, with_day
+from tilth.sinks.logs import Log, RisingLog
+from tilth.sinks.tables import DAY, Table, with_day
 from tilth.sources.tables import SCHEMAS, Fleet
 from tilth.streaming.jobs import BatchwiseJob, StreamJob
 from tilth.streaming.replay import replay_feed
@@ -40,25 +41,23 @@ class HourlyMeans(BatchwiseJob):
         super().__init__(fleet.spark, folder)
         self.fleet = fleet
         self.lateness = lateness
-        reading = "seq bigint, devicetimestamp timestamp_ntz, value double"
+        reading = f"{_SERIES_HOUR}, clock bigint, seq bigint, devicetimestamp timestamp_ntz, value double"
         self.set_aside = Log(self.spark, f"{folder}/set_aside", SCHEMAS["reading_feed"])
-        self.readings = Log(self.spark, f"{folder}/readings", f"{_SERIES_HOUR}, {reading}")
+        self.readings = RisingLog(self.spark, f"{folder}/readings", reading, position="clock")
         self.means = Table(self.spark, f"{folder}/means", f"{_SERIES_HOUR}, {_MEAN}, {DAY} date", (DAY,))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         late = off_schedule(self.lateness)
         self.set_aside.part(batch_id).replace(batch.where(late))
-        arrived = self.readings.part(batch_id)
         usable = usable_feed(batch.where(~late).distinct(), self.fleet)
-        arrived.replace(usable.withColumn(HOUR, floor_hour(F.col("devicetimestamp"))))
-
-        key = [*SERIES, HOUR]
-        touched = arrived.read().select(*key)
-        (earliest,) = touched.agg(F.min(HOUR)).first()
+        usable = usable.withColumn(HOUR, floor_hour(F.col("devicetimestamp")))
+        earliest = self.readings.append(batch_id, usable.withColumn("clock", epoch_micros(F.col(HOUR))))
         if earliest is None:
             return
-        recent = self.readings.read(through=batch_id).where(F.col(HOUR) >= wall_clock(earliest))
-        firsts = first_readings(with_keys_of(recent, touched, key))
+
+        key = [*SERIES, HOUR]
+        recent = self.readings.since(earliest, through=batch_id)
+        firsts = first_readings(with_keys_of(recent, self.readings.part(batch_id).read(), key))
         valid = with_rules(firsts, self.fleet).withColumn("value", F.expr(f"IF({IS_VALID}, value, NULL)"))
         self.means.upsert(with_day(_hourly_means(valid), HOUR), key)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilth.functions.numbers import nan_to_null
 from tilth.operators.readings import on_report_clock
 from tilth.scratch import materialize, new_path
-from tilth.sinks.tables import PART, Log
+from tilth.sinks.logs import PART, Log, RisingLog
 from tilth.sources.tables import SCHEMAS, Fleet, read_table
 from tilth.streaming.jobs import BatchState, BatchwiseJob, first_deliveries, read_stream
 from tilth.streaming.replay import deliveries, new_inbox, replay_feed
@@ -26,23 +26,21 @@ class Ingest(BatchwiseJob):
             "seq bigint, deviceid bigint, devicename string, sensordescription string, "
             "value double, devicetimestamp timestamp_ntz, receivedat timestamp_ntz"
         )
-        self.readings = Log(self.spark, f"{folder}/readings", landed)
-        self.set_aside = Log(
-            self.spark, f"{folder}/set_aside", f"{SCHEMAS['reading_feed']}, reason string"
-        )
+        unknown = f"{SCHEMAS['reading_feed']}, reason string"
+        self.readings = RisingLog(self.spark, f"{folder}/readings", landed, position="seq")
+        self.set_aside = RisingLog(self.spark, f"{folder}/set_aside", unknown, position="seq")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        landed, set_aside = (log.read(batch_id - 1) for log in (self.readings, self.set_aside))
         reason = "CASE WHEN has_sensor IS NULL THEN 'no_sensor' WHEN has_device IS NULL THEN 'no_device' END"
         screened = materialize(
-            first_deliveries(batch, landed.select("seq").union(set_aside.select("seq")))
+            first_deliveries(batch, batch_id, self.readings, self.set_aside)
             .join(self.fleet.sensors.selectExpr("*", "true AS has_sensor"), "sensorid", "left")
             .join(self.fleet.devices.selectExpr("*", "true AS has_device"), "deviceid", "left")
             .withColumn("reason", F.expr(reason))
         )
         known = screened.where("reason IS NULL").withColumn("value", nan_to_null(F.col("value")))
-        self.readings.part(batch_id).replace(on_report_clock(known, self.fleet))
-        self.set_aside.part(batch_id).replace(screened.where("reason IS NOT NULL"))
+        self.readings.append(batch_id, on_report_clock(known, self.fleet))
+        self.set_aside.append(batch_id, screened.where("reason IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self.readings.read().drop(PART)
@@ -62,7 +60,7 @@ class MessageJoin(BatchwiseJob):
             "devicetimestamp timestamp_ntz"
         )
         self.matches = Log(spark, f"{folder}/matches", matched)
-        self.messages = Log(spark, f"{folder}/messages", SCHEMAS["devicedata"])
+        self.messages = RisingLog(spark, f"{folder}/messages", SCHEMAS["devicedata"], position="dataid")
         self.waiting = BatchState(spark, f"{folder}/waiting", SCHEMAS["sensordata"])
 
     @staticmethod
@@ -71,17 +69,16 @@ class MessageJoin(BatchwiseJob):
         return readings.unionByName(messages, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.messages.part(batch_id).replace(batch.where("seq IS NULL"))
+        self.messages.append(batch_id, batch.where("seq IS NULL"))
         waiting = self.waiting.before(batch_id)
         arrived = batch.dropna(subset=["seq", "dataid"]).select(*waiting.columns)
-        lowest, highest = arrived.agg(F.min("dataid"), F.max("dataid")).first()
-        candidates = self.messages.read(through=batch_id).where(
-            (F.col(PART) == batch_id) | F.col("dataid").between(lowest, highest)
-        )
-        joined = materialize(arrived.union(waiting).join(candidates, "dataid", "left"))
-        matched = joined.where(f"{PART} IS NOT NULL").withColumn("value", nan_to_null(F.col("value")))
-        self.matches.part(batch_id).replace(matched)
-        self.waiting.after(batch_id).replace(joined.where(f"{PART} IS NULL"))
+        # Waiting readings have met the earlier messages already.
+        (lowest,) = arrived.agg(F.min("dataid")).first()
+        messages = self.messages.part(batch_id).read().union(self.messages.since(lowest, batch_id - 1))
+        joined = arrived.union(waiting).join(messages.selectExpr("*", "true AS found"), "dataid", "left")
+        joined = materialize(joined.withColumn("value", nan_to_null(F.col("value"))))
+        self.matches.part(batch_id).replace(joined.where("found"))
+        self.waiting.after(batch_id).replace(joined.where("found IS NULL"))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop(PART)

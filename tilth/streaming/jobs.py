@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tilth.scratch import scratch_scope
+from tilth.sinks.logs import RisingLog
 from tilth.sinks.tables import Table
 from tilth.sources.tables import SCHEMAS
 
@@ -78,10 +79,10 @@ class BatchState:
         return Table(self.spark, f"{self.path}/slot-{batch_id % 2}", self.schema)
 
 
-def first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The batch's rows once each, without those whose ``seq`` is in ``seen``.
-
-    Only the batch's own range of ``seq`` is looked up, so Parquet skips the older files.
-    """
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    return batch.distinct().join(seen.where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+def first_deliveries(batch: DataFrame, batch_id: int, *logs: RisingLog) -> DataFrame:
+    """The batch's rows once each, without those whose ``seq`` an earlier batch put into a log."""
+    (lowest,) = batch.agg(F.min("seq")).first()
+    rows = batch.dropDuplicates(["seq"])
+    for log in logs:
+        rows = rows.join(log.since(lowest, through=batch_id - 1), "seq", "left_anti")
+    return rows

@@ -15,7 +15,7 @@ from tilth.functions.numbers import sql_double
 from tilth.operators.readings import IN_RANGE, SERIES, usable_feed, with_rules
 from tilth.operators.timeline import Timeline, following, max_before, previous
 from tilth.scratch import materialize, materialize_measured, new_path
-from tilth.sinks.tables import PART, Log
+from tilth.sinks.logs import PART, Log
 from tilth.sources.tables import Fleet
 from tilth.streaming.jobs import BatchState, BatchwiseJob
 from tilth.streaming.replay import replay_feed

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tilth.functions.clock import epoch_micros, shift_time
 from tilth.operators.readings import INSTANT
 from tilth.scratch import new_path
-from tilth.sinks.tables import BUCKET, Log, Table, with_bucket
+from tilth.sinks.logs import RisingLog
+from tilth.sinks.tables import BUCKET, Table, with_bucket
 from tilth.streaming.jobs import BatchwiseJob, first_deliveries
 from tilth.streaming.replay import replay_feed
 
@@ -63,7 +64,7 @@ class DeviceSessions(BatchwiseJob):
             f"readings bigint, batch_id bigint, {BUCKET} int"
         )
         counted = "seq bigint, deviceid bigint, devicetimestamp timestamp_ntz"
-        self.counted = Log(spark, f"{folder}/counted", counted)
+        self.counted = RisingLog(spark, f"{folder}/counted", counted, position="seq")
         self.sessions = Table(spark, f"{folder}/sessions", session, (BUCKET,))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,10 +73,9 @@ class DeviceSessions(BatchwiseJob):
             return
         shifted = shift_time(F.col("devicetimestamp")).alias("devicetimestamp")
         timed = batch.dropna(subset=INSTANT).select("seq", "deviceid", shifted)
-        fresh = self.counted.part(batch_id)
-        fresh.replace(first_deliveries(timed, self.counted.read(through=batch_id - 1)))
+        self.counted.append(batch_id, first_deliveries(timed, batch_id, self.counted))
 
-        added = bursts(fresh.read(), self.gap)
+        added = bursts(self.counted.part(batch_id).read(), self.gap)
         earlier = stored.join(added, "deviceid", "left_semi").select(*added.columns)
         merged = merge_spans(added.union(earlier), self.gap)
         self.sessions.upsert(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -61,11 +61,19 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back."""
-    if rows in _materialized:
-        return rows
+    return rows if rows in _materialized else _store(rows, _scope.get())
+
+
+def materialize_only(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize the result of ``step``, and remove whatever the step materialized on its way."""
+    outer = _scope.get()
+    with scratch_scope():
+        return _store(step(*arguments), outer)
+
+
+def _store(rows: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, new_path(spark, "scratch"))
-    scope = _scope.get()
     if scope is not None:
         scope.append(folder)
     rows.write.parquet(folder.path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -40,17 +40,27 @@ def split_skewed_joins(spark: SparkSession) -> None:
 
 
 @contextmanager
-def compilable_code(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, split generated methods that are too long for the JVM to compile.
 
     Many expressions per sensor can exceed HotSpot's limit, and the stage then runs interpreted.
     """
-    before = spark.conf.get(_METHOD_LIMIT)
-    spark.conf.set(_METHOD_LIMIT, "8000")
-    try:
-        yield
-    finally:
-        spark.conf.set(_METHOD_LIMIT, before)
+    return settings(spark, {_METHOD_LIMIT: "8000"})
 
 
 def ship_with_tasks(module_name: str) -> None:

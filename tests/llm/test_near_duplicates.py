@@ -83,5 +83,5 @@ def test_the_query_matches_its_sql(spark, medium_dir):
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (150, 100), (999, 999)]
-    found = connected_components(frame(spark, links, "one bigint, other bigint"))
+    found = connected_components(frame(spark, links, "one bigint, other bigint"), tasks=2)
     assert as_tuples(found) == [*((node, 0) for node in range(40)), *((node, 100) for node in range(100, 151))]

@@ -8,25 +8,39 @@ from pyspark.sql import functions as F
 from tilth.scratch import materialize, materialize_measured
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tasks: int) -> DataFrame:
     """``node`` and ``component``, the least node that it reaches, for the nodes of two-column ``links``.
 
     The links are rewired until they form stars, in a number of rounds that is logarithmic even for a
     chain. Neighbours are aggregated and joined, never gathered, so a node may have any number of them.
-    ``links`` is read twice and should be stored. Links from a node to itself are ignored.
+    ``links`` is read twice and should be stored. Links from a node to itself are ignored. Each step is
+    written by at most so many ``tasks``.
     """
     edges = links.toDF("node", "other").where("node != other")
     while True:
         both_ways = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
         reach, shape = materialize_measured(
-            both_ways.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("greatest")),
-            unsettled="count_if(least < node AND least != greatest)",
+            both_ways.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("most")).coalesce(tasks),
+            unsettled="count_if(least < node AND least != most)",
         )
         lowest = reach.selectExpr("node", "least(node, least) AS component")
         if not shape["unsettled"]:
             return lowest
         larger = both_ways.where("other > node").join(lowest, "node")
-        downward = materialize(larger.selectExpr("other AS node", "component AS other").distinct())
-        parents = materialize(downward.groupBy("node").agg(F.min("other").alias("parent")))
-        smaller = downward.join(parents, "node")
+        downward = materialize(larger.selectExpr("other AS node", "component AS other").distinct().coalesce(tasks))
+        parents = materialize(downward.groupBy("node").agg(F.min("other").alias("parent")).coalesce(tasks))
+        smaller = downward.join(parents, "node").coalesce(tasks)
         edges = materialize(smaller.selectExpr("if(other = parent, node, other) AS node", "parent AS other"))
+
+
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``; a node without links is its own."""
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def merge_components(components: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """``components`` after adding ``links`` between their labels, which is a much smaller graph."""
+    merged = connected_components(links, tasks)
+    relabelled = with_component(components.toDF("member", "node").where("member != node"), merged)
+    roots = components.where("node = component").join(merged, "node", "left_anti")
+    return materialize(merged.union(roots).union(relabelled.select("member", "component")).coalesce(tasks))

@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tilth.llm.components import connected_components
+from tilth.llm.components import connected_components, merge_components, with_component
 from tilth.llm.corpus import map_batches, read_table, texts, unused_name
 from tilth.llm.sketch import band_keys, hashed_shingles, shingles
-from tilth.operators.joins import with_keys_of
 from tilth.scratch import materialize, materialize_measured
 
 # Spark picks a bucket's first rows before the shuffle as long as they are at most 1,000.
 _FIRST_PIVOTS, _MOST_PIVOTS = 8, 512
+_SHINGLES_PER_TASK = 100_000_000
+_DIVIDED = "min(component) != max(component) AS divided"
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ class Similarity:
     bands: int = 32
     band_size: int = 4
 
-    def reached(self, common: Column | int, different: Column | int) -> Column | bool:
-        return 100 * common >= self.percent * (common + different)
+    def reached(self, common: Column | int, union: Column | int) -> Column | bool:
+        return 100 * common >= self.percent * union
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -52,15 +53,20 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     any of their texts, and each of them is reported. An empty table gives an empty result.
     """
     corpus = texts(documents).withColumn("text", F.col("text").cast("binary"))
-    sketches = materialize(_sketches(corpus, similarity))
-    linkable = sketches.where("doc_id IS NOT NULL AND size > 0")
-    nodes = materialize(
-        linkable.groupBy("digest", "size").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    )
-    copies = linkable.join(nodes, "digest").where("doc_id != node").select("doc_id", "node")
-    components = connected_components(materialize(copies).union(_link(nodes, corpus, similarity)))
+    sketches, size = materialize_measured(_sketches(corpus, similarity), shingles="coalesce(sum(size), 0)")
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    linker = _Linker(similarity, max(cores, size["shingles"] // _SHINGLES_PER_TASK))
+
+    linkable = F.expr("doc_id IS NOT NULL AND size > 0")
+    sets = sketches.where(linkable).groupBy("digest", "size")
+    nodes = linker.keep(sets.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    placed = sketches.join(nodes, ["digest", "size"], "left")
+    placed = linker.keep(placed.select("doc_id", "size", F.when(linkable, F.col("node")).alias("node")))
+    reused = placed.groupBy("doc_id").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    same_id = placed.join(linker.keep(reused.where("first != last")), "doc_id").select("node", "first")
+
     component = F.coalesce("component", "doc_id")
-    return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
+    return with_component(placed, linker.components(nodes, corpus, same_id)).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -97,103 +103,123 @@ def _sketches(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(corpus, sketch, "doc_id long, size long, digest binary, bands array<long>")
 
 
-def _link(nodes: DataFrame, corpus: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``component``, for the nodes that are similar to another."""
-    members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.min_by("node", "size").alias("pivot"), F.min("size").alias("least")
-    )
-    shared = members.join(materialize(pivots.where("members > 1")), "bucket")
-    others = materialize(shared.where("node != pivot"))
-    wanted = others.select(F.explode(F.array("node", "pivot")).alias("node"))
-    contents = materialize(with_keys_of(corpus.withColumnRenamed("doc_id", "node"), wanted, ["node"]))
-    fitting = others.where(similarity.reached(F.col("least"), F.col("size") - F.col("least")))
-    components = connected_components(_confirm(fitting, contents, similarity)[0])
-    unsettled = _divided_buckets(others.where("members > 2").select("bucket", "node"), components)
-    if unsettled is None:
+@dataclass(frozen=True)
+class _Linker:
+    """Finds the links between nodes. Its many tables are narrow, and are written by ``tasks`` tasks."""
+
+    similarity: Similarity
+    tasks: int
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(self.tasks))
+
+    def keep_any(self, rows: DataFrame) -> DataFrame | None:
+        """`keep`, or None if there are no rows."""
+        rows, found = materialize_measured(rows.coalesce(self.tasks), rows="count(*)")
+        return rows if found["rows"] else None
+
+    def components(self, nodes: DataFrame, corpus: DataFrame, given: DataFrame) -> DataFrame:
+        """``node`` and ``component``, for the nodes that are similar to another or have a ``given`` link."""
+        members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+        pivots = members.groupBy("bucket").agg(
+            F.count("*").alias("members"), F.min_by("node", "size").alias("pivot"), F.min("size").alias("least")
+        )
+        others = self.keep(members.join(self.keep(pivots.where("members > 1")), "bucket").where("node != pivot"))
+        wanted = self.keep(others.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
+        contents = self.keep(corpus.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi"))
+
+        fitting = others.where(self.similarity.reached(F.col("least"), F.col("size")))
+        links = self.keep(self._confirmed(fitting.withColumn("link", F.array("node", "pivot")), contents))
+        components = connected_components(links.union(given), self.tasks)
+        crowded = others.where("members > 2").selectExpr("bucket", "node", "size", "0L AS skipped")
+        if (unsettled := self._open_buckets(crowded, components)) is None:
+            return components
+        contents = self.keep(contents.join(unsettled.select("node", "component").distinct(), "node"))
+        return self._link_exactly(contents, components)
+
+    def _link_exactly(self, contents: DataFrame, components: DataFrame) -> DataFrame:
+        """Merge every two components between whose ``contents`` there is a link.
+
+        If a prefix shingle is the first that two sets share, nothing that they skipped is common. Each
+        round compares a bucket's members with a few pivots, as far as that bound allows, and the pivots
+        then leave. The first are those that skipped least, which link most readily. Later ones come from
+        outside the bucket's leading component, so that it closes as soon as those outsiders are through.
+        """
+        postings, count = self._prefixes(contents), _FIRST_PIVOTS
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
+        follows = "turn > lead.turn"
+        common = F.expr("least(size - skipped, lead.size - lead.skipped)")
+        possible = self.similarity.reached(common, F.expr("size + lead.size") - common)
+        while (members := self._open_buckets(postings, components)) is not None:
+            waits = (F.col("leading") & F.lit(count > _FIRST_PIVOTS)).alias("waits")
+            members = members.withColumn("turn", F.struct(waits, "skipped", "node"))
+            ranked = members.withColumn("place", place).where(F.col("place") <= count)
+            pivots = self.keep(ranked.select("bucket", F.struct("*").alias("lead")))
+            pairs = members.join(pivots, "bucket").where(F.expr(f"{follows} AND component != lead.component") & possible)
+            pairs = pairs.selectExpr("node", "lead.node AS pivot", "array(component, lead.component) AS link")
+            if (links := self.keep_any(self._confirmed(pairs, contents))) is not None:
+                components = merge_components(components, links, self.tasks)
+            later = members.join(pivots.where(F.col("lead.place") == count), "bucket").where(follows)
+            postings, count = later.select(*postings.columns), min(8 * count, _MOST_PIVOTS)
         return components
-    contents = materialize(contents.join(unsettled.select("node", "component").distinct(), "node"))
-    return _link_exactly(contents, components, similarity)
-
 
-def _link_exactly(contents: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Merge every two components between whose ``contents`` there is a link.
-
-    If a prefix shingle is the first that two sets share, all that they skipped differs and at most
-    the rest is common. Each round compares a bucket's members with the few that skipped least, as
-    far as that bound allows. Those few then leave, and so does whatever the bound now rules out.
-    """
-    postings, count = materialize(_prefixes(contents, similarity)), _FIRST_PIVOTS
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("skipped", "node"))
-    while (members := _divided_buckets(postings, components)) is not None:
-        ranked = members.withColumn("place", place).where(F.col("place") <= count)
-        pivots = materialize(ranked.select("bucket", F.struct("*").alias("lead")))
-        different = F.col("skipped") + F.col("lead.skipped")
-        follows = F.expr("(skipped, node) > (lead.skipped, lead.node)") & similarity.reached(F.col("rest"), different)
-        apart = (F.col("component") != F.col("lead.component")) & similarity.reached(F.col("lead.rest"), different)
-        pairs = members.join(pivots, "bucket").where(follows & apart).withColumn("pivot", F.col("lead.node"))
-        links, found = _confirm(pairs, contents, similarity)
-        if found:
-            components = connected_components(components.union(links))
-        later = members.join(pivots.where(F.col("lead.place") == count), "bucket").where(follows)
-        postings, count = later.select(*postings.columns), min(8 * count, _MOST_PIVOTS)
-    return components
-
-
-def _prefixes(contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles, as ``bucket``, that could be the first a node shares with a similar one.
-
-    Shingles are ordered from rare to common, so passages that many documents share come last. Those
-    found in one component only can link nothing new, and are skipped at the start.
-    """
-
-    def hash_sets(nodes: list[int], components: list[int], texts: list[bytes]) -> tuple[list, ...]:
-        sets = [hashed_shingles(text, similarity.width).view(np.int64) for text in texts]
-        return nodes, components, [len(elements) for elements in sets], sets
-
-    schema = "node long, component long, size long, elements array<long>"
-    sets = materialize(map_batches(contents.select("node", "component", "text"), hash_sets, schema))
-    elements = sets.select("node", "component", "size", F.explode("elements").alias("bucket"))
-    spread = elements.groupBy("bucket").agg(F.count("*").alias("uses"), _divided())
-    from_the_end = Window.partitionBy("node", "size").orderBy(F.desc("uses"), F.desc("bucket"))
-    return (
-        elements.join(materialize(spread.where("divided")), "bucket")
-        .withColumn("rest", F.row_number().over(from_the_end).cast("long"))
-        .selectExpr("bucket", "node", "rest", "size - rest AS skipped")
-        .where(similarity.reached(F.col("rest"), F.col("skipped")))
-    )
-
-
-def _divided() -> Column:
-    return (F.min("component") != F.max("component")).alias("divided")
-
-
-def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame | None:
-    """The members, with their component, of buckets that span several; None if there are none."""
-    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = materialize(labelled)
-    buckets, found = materialize_measured(labelled.groupBy("bucket").agg(_divided()).where("divided"), n="count(*)")
-    return labelled.join(buckets, "bucket", "left_semi") if found["n"] else None
-
-
-def _confirm(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """The pairs (node, pivot) whose full shingle sets are similar enough, and their number."""
-
-    def compare(nodes: list[int], pivots: list[int], own: list[bytes], leading: list[bytes]) -> tuple[list, ...]:
-        shingled = lru_cache(maxsize=4)(partial(shingles, width=similarity.width))
-        linked = []
-        for first, second in zip(map(shingled, own), map(shingled, leading)):
-            common = len(first & second)
-            linked.append(common > 0 and similarity.reached(common, len(first) + len(second) - 2 * common))
-        return nodes, pivots, linked
-
-    both = (
-        pairs.select("node", "pivot")
-        .distinct()
-        .join(contents.select("node", "text"), "node")
-        .join(contents.selectExpr("node AS pivot", "text AS leading"), "pivot")
-        .select("node", "pivot", "text", "leading")
-    )
-    compared = map_batches(both, compare, "node long, pivot long, linked boolean")
-    links, found = materialize_measured(compared.where("linked").drop("linked"), n="count(*)")
-    return links, found["n"]
+    def _prefixes(self, contents: DataFrame) -> DataFrame:
+        """The shingles, as ``bucket``, that could be the first a node shares with a similar one.
+
+        Shingles are ordered from rare to common, so passages that many documents share come last. Those
+        found in one component only can link nothing new, and count as ``skipped`` from the start.
+        """
+        width = self.similarity.width
+
+        def hash_sets(nodes: list[int], components: list[int], texts: list[bytes]) -> tuple[list, ...]:
+            sets = [hashed_shingles(text, width).view(np.int64) for text in texts]
+            return nodes, components, [len(elements) for elements in sets], sets
+
+        schema = "node long, component long, size long, elements array<long>"
+        sets = self.keep(map_batches(contents.select("node", "component", "text"), hash_sets, schema))
+        elements = sets.select("node", "component", "size", F.explode("elements").alias("bucket"))
+        spread = elements.groupBy("bucket").agg(F.count("*").alias("uses"), F.expr(_DIVIDED))
+        from_the_end = Window.partitionBy("node", "size").orderBy(F.desc("uses"), F.desc("bucket"))
+        return (
+            elements.join(self.keep(spread.where("divided")), "bucket")
+            .withColumn("rest", F.row_number().over(from_the_end))
+            .where(self.similarity.reached(F.col("rest").cast("long"), F.col("size")))
+            .selectExpr("bucket", "node", "size", "size - rest AS skipped")
+        )
+
+    def _open_buckets(self, members: DataFrame, components: DataFrame) -> DataFrame | None:
+        """The members of buckets that span several components; None if there are no such buckets.
+
+        A member is left out if not even the bucket's least size and least skip would let it link. The
+        component with the least id, which a large one is likely to hold, is marked as ``leading``.
+        """
+        members = self.keep(with_component(members, components))
+        best = [F.min(name).alias(f"least_{name}") for name in ("size", "skipped", "component")]
+        if (buckets := self.keep_any(members.groupBy("bucket").agg(F.expr(_DIVIDED), *best).where("divided"))) is None:
+            return None
+        least_union = F.expr("greatest(size + least_skipped, least_size + skipped)")
+        hopeful = self.similarity.reached(F.expr("size - skipped"), least_union)
+        leading = F.expr("component = least_component AS leading")
+        return members.join(buckets, "bucket").where(hopeful).select(*members.columns, leading)
+
+    def _confirmed(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
+        """Both ends of the ``link`` of each pair (node, pivot) whose full shingle sets are similar enough."""
+        similarity = self.similarity
+
+        def compare(links: list[list[int]], own: list[bytes], leading: list[bytes]) -> tuple[list, list]:
+            shingled = lru_cache(maxsize=4)(partial(shingles, width=similarity.width))
+            linked = []
+            for first, second in zip(map(shingled, own), map(shingled, leading)):
+                common = len(first & second)
+                linked.append(common > 0 and similarity.reached(common, len(first) + len(second) - common))
+            return links, linked
+
+        both = (
+            pairs.select("node", "pivot", "link")
+            .distinct()
+            .join(contents.select("node", "text"), "node")
+            .join(contents.selectExpr("node AS pivot", "text AS leading"), "pivot")
+            .select("link", "text", "leading")
+        )
+        compared = map_batches(both.coalesce(self.tasks), compare, "link array<long>, linked boolean")
+        return compared.where("linked").selectExpr("link[0] AS one", "link[1] AS other")

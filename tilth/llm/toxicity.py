@@ -22,11 +22,11 @@ from tilth.scratch import materialize, materialize_measured, scratch_scope
 
 THRESHOLD = 0.5
 
-_SHORTEST_GRAM, _LONGEST_GRAM = 3, 6
+_SHORTEST_GRAM, _LONGEST_GRAM = 3, 7
 _HASH_BITS = 22
-# The likelihood-ratio statistic that an n-gram unrelated to the label exceeds once in a thousand.
-_SIGNIFICANT = 10.83
-_SMOOTHING = 2.0
+# The likelihood-ratio statistic that an n-gram unrelated to the label exceeds once in ten thousand.
+_SIGNIFICANT = 15.14
+_SMOOTHING = 10.0
 _TYPICAL_LENGTH = 1000
 # The intercept's input is large so that the penalty hardly holds it back.
 _INTERCEPT_INPUT = 10.0
@@ -89,12 +89,14 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_grams: int = 4_096,
     penalty: float = 1.0,
+    toxic_weight: float = 2.0,
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` (doc_id, toxic) marks.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id, and the model keeps the
     ``max_grams`` n-grams most clearly tied to the label. These two bound what is broadcast and what
-    is collected for the regression; the n-grams are counted on the executors.
+    is collected for the regression; the n-grams are counted on the executors. Toxic examples are rare,
+    so each counts ``toxic_weight`` times.
 
     Null ids and null labels are ignored. An id counts once, with its least text, and is toxic if any
     of its labels says so. One empty, clean example is always added, so that a model without labels
@@ -115,7 +117,7 @@ def fit_toxicity(
         examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
         grams, ratios = _log_count_ratios(examples, max_grams)
         encoded = _encode(examples, grams).toArrow().sort_by("doc_id")
-    return _regress(encoded, grams, ratios, penalty)
+    return _regress(encoded, grams, ratios, penalty, toxic_weight)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -191,17 +193,20 @@ def _encode(examples: DataFrame, grams: np.ndarray) -> DataFrame:
     return examples.select("doc_id", "toxic", F.length("text").alias("length"), present.alias("present"))
 
 
-def _regress(encoded: pa.Table, grams: np.ndarray, ratios: np.ndarray, penalty: float) -> ToxicityModel:
+def _regress(
+    encoded: pa.Table, grams: np.ndarray, ratios: np.ndarray, penalty: float, toxic_weight: float
+) -> ToxicityModel:
     present = encoded["present"].combine_chunks()
     rows, columns = present.value_parent_indices().to_numpy(), present.flatten().to_numpy().astype(np.intp)
     toxic = np.append(encoded["toxic"].to_numpy(), False)
     baseline = _baseline_inputs(np.append(encoded["length"].to_numpy(), 0))
+    importance = np.where(toxic, toxic_weight, 1)
     split = len(grams)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         odds = np.bincount(rows, (weights[:split] * ratios)[columns], len(toxic)) + baseline @ weights[split:]
-        errors = sigmoid(odds) - toxic
-        value = (np.logaddexp(0, odds) - toxic * odds).sum() + penalty / 2 * weights @ weights
+        errors = importance * (sigmoid(odds) - toxic)
+        value = importance @ (np.logaddexp(0, odds) - toxic * odds) + penalty / 2 * weights @ weights
         gradient = np.append(np.bincount(columns, errors[rows], split) * ratios, errors @ baseline)
         return value, gradient + penalty * weights
 

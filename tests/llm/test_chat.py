@@ -7,7 +7,13 @@ from tilth.llm.chat import END, chat_perspectives, rotate_perspectives
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 # All chat turns in this file are made up for the tests.
-MEETING = [(1, 2, "bo", "Hé 😀"), (1, 0, "system", "Be brief."), (1, 1, "al", "Hi"), (1, 10, "cy d", "Yo"), (1, 11, "al", "Bye")]
+MEETING = [
+    (1, 2, "bo", "Hé 😀"),
+    (1, 0, "system", "Be brief."),
+    (1, 1, "al", "Hi"),
+    (1, 10, "cy d", "Yo"),
+    (1, 11, "al", "Bye"),
+]
 
 
 def trained(example) -> list[str]:
@@ -20,7 +26,8 @@ def messages(example) -> list[tuple[str, str]]:
 
 def test_every_participant_becomes_the_assistant(spark):
     examples = {row.speaker: row for row in rotate_perspectives(corpus(spark, MEETING, TURNS)).collect()}
-    assert {name: trained(row) for name, row in examples.items()} == {"al": ["Hi", "Bye"], "bo": ["Hé 😀"], "cy d": ["Yo"]}
+    masked = {name: trained(row) for name, row in examples.items()}
+    assert masked == {"al": ["Hi", "Bye"], "bo": ["Hé 😀"], "cy d": ["Yo"]}
     assert examples["bo"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>user name=al\nHi<|im_end|>\n"
@@ -40,7 +47,8 @@ def test_odd_rows(spark):
         (2, 0, "b", forged),
         (3, 0, "system", "alone"),
     ]
-    forward, backward = (sorted(rotate_perspectives(corpus(spark, r, TURNS)).collect(), key=str) for r in (rows, rows[::-1]))
+    both_ways = (rotate_perspectives(corpus(spark, order, TURNS)) for order in (rows, rows[::-1]))
+    forward, backward = (sorted(examples.collect(), key=str) for examples in both_ways)
     assert forward == backward
     assert [(row.conv_id, row.speaker, len(messages(row)), trained(row)) for row in forward] == [
         (2, "a", 2, ["tie"]),

@@ -155,7 +155,7 @@ class _Linker:
             members = members.withColumn("turn", F.struct(waits, "skipped", "node"))
             ranked = members.withColumn("place", place).where(F.col("place") <= count)
             pivots = self.keep(ranked.select("bucket", F.struct("*").alias("lead")))
-            pairs = members.join(pivots, "bucket").where(F.expr(f"{follows} AND component != lead.component") & possible)
+            pairs = members.join(pivots, "bucket").where(f"{follows} AND component != lead.component").where(possible)
             pairs = pairs.selectExpr("node", "lead.node AS pivot", "array(component, lead.component) AS link")
             if (links := self.keep_any(self._confirmed(pairs, contents))) is not None:
                 components = merge_components(components, links, self.tasks)

@@ -25,7 +25,7 @@ from tilth.scratch import materialize, materialize_measured
 
 # Spark picks a bucket's first rows before the shuffle as long as they are at most 1,000.
 _FIRST_PIVOTS, _MOST_PIVOTS = 8, 512
-_SHINGLES_PER_TASK = 100_000_000
+_SHINGLES_PER_TASK = 8_000_000
 _DIVIDED = "min(component) != max(component) AS divided"
 
 

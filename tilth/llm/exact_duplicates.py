@@ -30,6 +30,8 @@ _DISK_BACKED_STATE = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every partition reserves megabytes of disk for its manifest, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.llm.corpus import SPACES, document_key, read_table, text_or_empty, unused_name
+from tilth.operators.timeline import Timeline, sum_before
 from tilth.scratch import materialize
 
 _LEAST_QUALITY = 0.01
@@ -38,12 +39,15 @@ class Recipe:
     max_epochs: int = 3
     seed: int = 0
 
-    def weight(self) -> Column:
+    def weighted(self, sources: DataFrame) -> DataFrame:
+        """Add ``weight`` to one row per ``source``; there may be any number of them."""
         if isinstance(self.weights, Mapping):
             matches = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in self.weights.items()]
-            return F.coalesce(*matches, F.lit(0.0))
-        turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.lit([float(weight) for weight in self.weights])[turn % len(self.weights)]
+            return sources.withColumn("weight", F.coalesce(*matches, F.lit(0.0)))
+        sortable = sources.selectExpr("*", "coalesce('a' || source, 'b') AS name")
+        ranked = Timeline.fit(sortable, [], "name", chained=True).scan(sortable, {"turn": sum_before("1")})
+        weight = F.lit([float(weight) for weight in self.weights])[(F.col("turn") % len(self.weights)).cast("int")]
+        return materialize(ranked.select(*sources.columns, weight.alias("weight")))
 
     def key(self, quality: Column) -> Column:
         """The same for a document in every run. A null, NaN or tiny quality counts as the least one."""
@@ -104,25 +108,19 @@ def _measure(documents: DataFrame, recipe: Recipe, quality: Column) -> DataFrame
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Share the words by weight, up to each source's ceiling. The windows see one row per source.
-
-    Sources reach their ceilings in order of ceiling per weight. Giving the first few their ceilings
-    leaves some number of words per weight for the others, and the greatest such number is the answer.
-    """
-    order = Window.orderBy(F.try_divide("ceiling", "weight").asc_nulls_last(), "source")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def left_of(total: Column, spent: str) -> Column:
-        return F.sum(total).over(everything) - F.coalesce(F.sum(spent).over(before), F.lit(0))
-
-    words, weight = left_of(recipe.share * F.col("source_size"), "ceiling"), left_of(F.col("weight"), "weight")
-    return (
-        sources.withColumns({"weight": recipe.weight(), "ceiling": recipe.max_epochs * F.col("source_size")})
-        .withColumn("rate", F.when(F.col("weight") > 0, F.try_divide(words, weight)).otherwise(0.0))
-        .withColumn("target", F.least(F.col("ceiling"), F.col("weight") * F.max("rate").over(everything)))
-        .selectExpr("source", "source_size", "target", "int(target / greatest(source_size, 1)) AS epochs")
-    )
+    """Share the words by weight, and share again what exceeds a source's ceiling, until nothing does."""
+    sources = recipe.weighted(materialize(sources))
+    weight, ceiling = F.col("weight"), recipe.max_epochs * F.col("source_size")
+    rate = 0.0
+    while True:
+        full = rate * weight >= ceiling
+        left = recipe.share * F.sum("source_size") - F.sum(F.when(full, ceiling).otherwise(0))
+        (raised,) = sources.agg(F.try_divide(left, F.sum(F.when(~full, weight)))).first()
+        if raised is None or raised <= rate:
+            break
+        rate = raised
+    targets = sources.select("source", "source_size", F.least(ceiling, rate * weight).alias("target"))
+    return targets.selectExpr("*", "int(target / greatest(source_size, 1)) AS epochs")
 
 
 def _plan(measures: DataFrame, recipe: Recipe) -> DataFrame:

@@ -20,7 +20,7 @@ STORE_SECRET = "made-up-secret-0000"
 
 
 class WatchedFolder(FolderTransport):
-    """Notes every put in a file beside the store, and always refuses paths that contain ``refuse``."""
+    """Notes every put and scan in files beside the store, and always refuses paths that contain ``refuse``."""
 
     def __init__(self, location: str, refuse: str | None = None) -> None:
         super().__init__(location)
@@ -33,6 +33,11 @@ class WatchedFolder(FolderTransport):
         with open(f"{self.location}.puts", "a") as notes:
             notes.write(json.dumps(path) + "\n")
 
+    def scan(self, shard: str):
+        with open(f"{self.location}.scans", "a") as notes:
+            notes.write(f"{shard}\n")
+        return super().scan(shard)
+
     def take_puts(self) -> list[str]:
         """The paths put since the last call, in order."""
         with open(f"{self.location}.puts", "a+") as notes:
@@ -60,6 +65,7 @@ class TreeService:
     def __init__(self, tree: dict | None = None, failures: list[int | None] | None = None) -> None:
         self.tree = tree or {}
         self.failures = failures or []
+        self.answers: list = []
 
     def request(self, method, url, params, data, **_):
         if self.failures:
@@ -78,4 +84,11 @@ class TreeService:
             node[leaf] = json.loads(data)
         elif method == "DELETE":
             node.pop(leaf, None)
-        return SimpleNamespace(status_code=200, content=json.dumps(node.get(leaf)).encode())
+        answer = node.get(leaf)
+        if isinstance(answer, dict) and "shallow" in params:
+            answer = dict.fromkeys(answer, True)
+        elif isinstance(answer, dict) and "orderBy" in params:
+            first, last = json.loads(params["startAt"]), json.loads(params["endAt"])
+            answer = {key: child for key, child in answer.items() if first <= key <= last}
+        self.answers.append(answer)
+        return SimpleNamespace(status_code=200, content=json.dumps(answer).encode())

@@ -65,6 +65,9 @@ _AWKWARD_DEVICES = [
     (13, None),
     (14, "never sends"),
 ]
+# Names are swapped, taken over, left, lost and gained; one device goes and one that sent all along comes.
+_NEXT_DEVICES = [(7, "../../etc"), (8, "Tank 10"), (9, "Tank 10/annex"), (10, "Tank 7"), (-3, None), (13, "Tank 7")]
+_NEXT_DEVICES += [(12, ""), (99, "newly registered")]
 _AWKWARD_SENSORS = [
     *enumerate(SOIL_RANGES, start=1),
     (8, "Soil - Moisture"),
@@ -132,6 +135,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "devices": _AWKWARD_DEVICES,
         "sensors": _AWKWARD_SENSORS,
         "range_rules": rules,
+        "devices_next": _NEXT_DEVICES,
+        "range_rules_next": [("Soil - pH", 0.0, 50.0), ("Soil - PH", 4.0, 8.0), *rules[2:]],
         "devicedata": devicedata,
         "sensordata": sensordata,
         "reading_feed": chance.sample(feed, len(feed)),

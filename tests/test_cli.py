@@ -2,10 +2,15 @@ from __future__ import annotations
 
 import shutil
 
-from tests.support import assert_same_rows, defined, defined_documents, stored
+import pytest
+
+from tests.samples import at
+from tests.support import as_tuples, assert_same_rows, defined, defined_documents, stored
 from tilth.cli import main
 from tilth.jobs import JOBS
+from tilth.plans.landing import BadTimestamp
 from tilth.sinks.store import DocumentStore
+from tilth.streaming import hourly
 
 
 def test_refresh_takes_a_root_and_a_device_list(spark, two_tanks_dir, tmp_path):
@@ -21,6 +26,60 @@ def test_run_stores_the_rows_of_a_job(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), defined("late_messages", awkward_dir))
 
 
+def test_run_passes_since_devices_and_options_to_the_job(spark, two_tanks_dir, tmp_path):
+    chosen = ["--since", "2024-01-01T16:00", "--devices", "8", "11", "--options", "shift_hours=1", "fallback=-1"]
+    main(["run", "live_report", "--source", two_tanks_dir, "--output", str(tmp_path), *chosen])
+    assert as_tuples(spark.read.parquet(str(tmp_path / "result"))) == [
+        (8, "Tank B", at("17:30"), "Air - Humidity", 50.0),
+        (8, "Tank B", at("17:30"), "Soil - PH", -1.0),
+    ]
+
+
+def test_run_parses_options_by_their_type_and_refuses_others(spark, awkward_dir, tmp_path, monkeypatch):
+    where = ["--source", awkward_dir, "--output", str(tmp_path), "--options"]
+    with pytest.raises(BadTimestamp):
+        main(["run", "validate_export", *where, "strict=true"])
+    with pytest.raises(SystemExit, match="can't take strict"):
+        main(["run", "late_messages", *where, "strict=true"])
+    monkeypatch.setattr(hourly, "replay_feed", lambda job, *_: spark.range(job.lateness.seconds))
+    main(["run", "stream_hourly_mean", *where, "lateness=3min"])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 180
+
+
+def test_cursor_and_catch_up_read_the_labels_from_the_store(spark, two_tanks_dir, tmp_path, caplog):
+    store = DocumentStore.in_folder(spark, str(tmp_path / "store"))
+    earlier = {"Tanks/Tank B/HourlyData/2024-01-01T16:00:00 - 17:00:00": "{}", "Tanks/Tank B/HourlyData/junk": "{}"}
+    for path, body in earlier.items():
+        store.transport.put(path, body)
+    common = ["--source", two_tanks_dir, "--store", str(tmp_path / "store"), "--shift-hours", "0", "--rules", "default"]
+    main(["catch-up", *common, "--devices", "8", "--output", str(tmp_path)])
+    hours = spark.read.parquet(str(tmp_path / "hourly")).select("deviceid", "since", "report_time").distinct()
+    assert as_tuples(hours) == [(8, at("16:00"), at("16:00"))]
+    assert stored(store) == earlier and "1 keys, such as 'junk'" in caplog.text
+
+    main(["cursor", *common, "--decimals", "2", "--fallback", "7"])
+    body = '{"Air - Humidity":50.00,"Soil - PH":7.00}'
+    assert stored(store) == earlier | {min(earlier): body, "Tanks/Tank B/LiveData": body}
+
+
+def test_cursor_reports_a_dump_that_is_cut_off(spark, two_tanks_dir, tmp_path, caplog):
+    (dumps := tmp_path / "dumps").mkdir()
+    (dumps / "whole.json").write_text('{"Tank A":{"2031-01-01T00:00:00 - 01:00:00":{}}}')
+    # The dump is corrupted on purpose.
+    (dumps / "cut.json").write_text('{"Tank B":{"2032-01-01T00:00:00 - 01:00:00":{')
+    main(["cursor", "--source", two_tanks_dir, "--store", str(tmp_path / "store"), "--tree", str(dumps)])
+    assert "1 malformed bodies and 0 keys, such as 'cut.json'" in caplog.text
+
+
+def test_stream_defers_the_files_beyond_its_batch_size(spark, awkward_dir, tmp_path):
+    inbox, state = str(tmp_path / "inbox"), tmp_path / "state"
+    spark.read.parquet(f"{awkward_dir}/reading_feed.parquet").repartition(2).write.parquet(inbox)
+    main(["stream", "ingest", "--source", awkward_dir, "--inbox", inbox, "--state", str(state), "--batch-bytes", "1"])
+    landed = spark.read.parquet(str(state / "readings"))
+    assert landed.select("part").distinct().count() == 2
+    assert_same_rows(landed.drop("part"), defined("stream_ingest", awkward_dir))
+
+
 def test_stream_catches_up_with_an_inbox(spark, awkward_dir, tmp_path):
     inbox, state = tmp_path / "inbox", tmp_path / "state"
     inbox.mkdir()

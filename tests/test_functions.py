@@ -3,14 +3,16 @@ from __future__ import annotations
 import json
 import math
 import random
+import sys
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame
 from tilth.functions import clock
-from tilth.functions.json_text import object_members, readings_json, tag_strings, untag_strings
-from tilth.functions.numbers import one_decimal, parse_number
+from tilth.functions.json_text import object_members, payload_json, readings_json, tag_strings, untag_strings
+from tilth.functions.numbers import fixed_point, parse_number
 
 
 def evaluate(spark, function, inputs, kind):
@@ -21,9 +23,35 @@ def evaluate(spark, function, inputs, kind):
 def test_one_decimal_rounds_the_exact_binary_value(spark):
     ties = [n / 20 for n in range(-4_000, 4_000)]
     values = [*ties, *(math.nextafter(tie, way) for tie in ties for way in (-math.inf, math.inf))]
-    values += [-0.0, 5e-324, 1234567.25, 1e15 + 0.25, 2.0**53, 1e22]
+    values += [-0.0, 5e-324, 1234567.25, 1e15 + 0.25, 2.0**53, 1e22, 2.0**63, -1e23, sys.float_info.max]
     expected = [f"{value:.1f}".replace("-0.0", "0.0") for value in values]
-    assert evaluate(spark, one_decimal, values, "double") == expected
+    assert evaluate(spark, fixed_point, values, "double") == expected
+
+
+@pytest.mark.parametrize("decimals", [0, 2, 3, 6])
+def test_other_precisions_equal_python_at_every_magnitude(spark, decimals):
+    chance = random.Random(decimals)
+    values = [chance.uniform(-1, 1) * 10 ** chance.randint(-8, 25) for _ in range(2_000)]
+    values += [0.5, 2.5, -0.125, -0.5 / 10**decimals, 1.5 / 10**decimals]
+    texts = evaluate(spark, lambda value: fixed_point(value, decimals), values, "double")
+    assert texts == [f"{value:z.{decimals}f}" for value in values]
+
+
+def test_a_nested_payload_equals_the_body_written_by_hand(spark):
+    payload = spark.sql(
+        r"""SELECT named_struct(
+            'z.text', 'a "é"\\\n', 'id', 9007199254740993L, 'on', true, 'nothing', NULL, 'day', DATE '2024-03-10',
+            'times', array(TIMESTAMP_NTZ '2024-03-10 02:30:00', TIMESTAMP_NTZ '2024-03-10 02:30:00.5', NULL),
+            'by', map(
+                'é', array(named_struct('v', 0.35D)), 'B', array(NULL, named_struct('v', double('nan'))), 'a', NULL),
+            'exact', 2.449BD, 'none', array()) AS payload"""
+    )
+    (body,) = payload.select(payload_json(F.col("payload"), payload.schema[0].dataType)).first()
+    assert body == (
+        r'{"z.text":"a \"é\"\\\n","id":9007199254740993,"on":true,"nothing":null,"day":"2024-03-10",'
+        '"times":["2024-03-10T02:30:00","2024-03-10T02:30:00.500000",null],'
+        '"by":{"B":[null,{"v":null}],"a":null,"é":[{"v":0.3}]},"exact":2.4,"none":[]}'
+    )
 
 
 def test_readings_json_leaves_out_what_json_cannot_hold(spark):

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tests.samples import HUMIDITY, PH, RULES, SENSORS, TEMPERATURE, at
 from tests.support import assert_same_rows, defined, defined_documents, file_versions, stored, write_tables
 from tilth.plans.history import History, offer_feed, offer_stored
 from tilth.plans.incremental import hourly_table, refresh_incrementally, upsert_hourly_means
+from tilth.sinks.state import StateTable
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.tables import DAY
 from tilth.sources.tables import Telemetry, read_table
@@ -82,6 +85,49 @@ def test_old_readings_count_once_their_message_device_or_sensor_arrives(spark, s
     assert json.loads(stored(store)["Tanks/C/LiveData"]) == {"Soil - PH": 4.0, "Soil - Temperature": 0.0}
 
 
+def test_documents_follow_renamed_added_and_removed_devices(spark, store, tmp_path):
+    senders = range(1, 8)
+    tables = TABLES | {
+        "devicedata": [(10 * id_ + n, id_, at(f"0{id_ + n}:00", 1 + n)) for id_ in senders for n in range(2)],
+        "sensordata": [
+            *((10 * device + n, 10 * device + n, PH, float(device)) for device in senders for n in range(2)),
+            (99, 50, TEMPERATURE, 20.0),
+        ],
+    }
+    fleets = [
+        {1: "A", 2: "B", 3: "Shared", 4: "Shared", 5: "Warm", 7: "Steady"},
+        {1: "B", 2: "A", 3: "Shared", 4: None, 5: "Warm", 6: "New", 7: "Steady"},
+        {1: "B", 2: "A", 3: "Shared", 6: "New", 7: "Steady"},
+    ]
+    for number, names in enumerate(fleets):
+        data_dir = write_tables(tmp_path / str(number), **tables | {"devices": [*names.items()]})
+        assert refresh_incrementally(Telemetry.from_parquet(spark, data_dir), store, str(tmp_path / "state"))
+        assert stored(store) == defined_documents("full_refresh_device", data_dir)
+        assert any("Steady" in path for path in store.transport.take_puts()) == (number != 1)
+
+
+def test_an_increment_reads_no_more_rows_when_the_history_is_ten_times_as_long(spark, store, tmp_path, monkeypatch):
+    end, scan, rows_read = datetime(2024, 3, 10), StateTable._scan, []
+    late = [(1, 1, PH, 8.0, end - timedelta(hours=50), end), (2, 1, PH, 8.0, datetime(2000, 1, 1), end)]
+    for days in (6, 60):
+        hours = range(24 * days)
+        tables = TABLES | {
+            "devicedata": [(hour, 1, end - timedelta(hours=hour, minutes=30)) for hour in hours],
+            "sensordata": [(hour, hour, PH, 6.0) for hour in hours],
+            "reading_feed": [*late, (3, 1, PH, 7.0, end, end)],
+        }
+        data_dir, state = write_tables(tmp_path / f"tables-{days}", **tables), str(tmp_path / f"state-{days}")
+        telemetry, scanned = Telemetry.from_parquet(spark, data_dir), []
+        refresh_incrementally(telemetry, store, state)
+        with monkeypatch.context() as patch:
+            patch.setattr(StateTable, "_scan", lambda *arguments: scanned.append(scan(*arguments)) or scanned[-1])
+            refresh_incrementally(telemetry, store, state, read_table(spark, data_dir, "reading_feed"))
+        files = [file.removeprefix("file:") for rows in scanned for file in rows.inputFiles()]
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert stored(store) == defined_documents("incremental_refresh", data_dir)
+    assert rows_read[1] <= 1.1 * rows_read[0]
+
+
 def test_the_feed_may_be_split_and_ordered_in_any_way(spark, store, awkward_dir, tmp_path):
     telemetry = Telemetry.from_parquet(spark, awkward_dir)
     feed = read_table(spark, awkward_dir, "reading_feed")

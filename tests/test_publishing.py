@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from tests.fakes import STORE_SECRET, STORE_URL, DyingFolder, TreeService, WatchedFolder
-from tests.samples import TWO_TANKS
+from tests.samples import RULES, TWO_TANKS
 from tests.support import as_tuples, defined_documents, frame, stored, write_tables
+from tilth.operators.documents import build_documents
 from tilth.plans.exports import device_tree_export
 from tilth.plans.publishing import refresh_all, refresh_from_cursor, resume_publish
+from tilth.scratch import materialize
 from tilth.sinks.journal import DeliveryJournal
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.transports import RestTransport
@@ -55,6 +57,32 @@ def test_a_stopped_refresh_removes_nothing_and_a_rerun_finishes_it(telemetry, st
     assert store.transport.take_puts() == []
 
 
+def test_a_manifest_spares_reading_the_store_until_something_else_writes(spark, telemetry, store, tmp_path):
+    store, scans = replace(store, manifests=str(tmp_path / "manifests")), tmp_path / "store.scans"
+    documents = materialize(build_documents(telemetry))
+    store.replace("Tanks", documents)
+    published = stored(store)
+    store.transport.take_puts()
+    scans.write_text("")
+    store.replace("Tanks", documents)
+    assert (store.transport.take_puts(), scans.read_text()) == ([], "")
+
+    store.put(frame(spark, [("Tanks/Tank A/LiveData", None)], SCHEMAS["stored_documents"]))
+    store.replace("Tanks", documents)
+    assert stored(store) == published
+    store.transport.put("Tanks/by hand", "1")
+    store.replace("Tanks", documents, rescan=True)
+    assert stored(store) == published
+
+
+def test_missing_rules_fail_unless_the_defaults_are_asked_for(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **TWO_TANKS)
+    Path(data_dir, "range_rules.parquet").unlink()
+    with pytest.raises(FileNotFoundError, match="range_rules"):
+        Telemetry.from_parquet(spark, data_dir)
+    assert as_tuples(Telemetry.from_parquet(spark, data_dir, default_rules=True).fleet.range_rules) == sorted(RULES)
+
+
 def test_empty_or_unreadable_input_leaves_the_store_alone(spark, store, empty_dir, tmp_path):
     refresh_all(Telemetry.from_parquet(spark, empty_dir), store)
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.samples import at
+from tests.samples import RULES, SENSORS, at
+from tests.support import frame
+from tilth.files import OwnFolder
 from tilth.jobs import JOBS
 from tilth.operators.catalogue import named_sensors
 from tilth.operators.wide import device_instants
-from tilth.sources.tables import Fleet, Telemetry
+from tilth.scratch import new_path
+from tilth.sources.tables import SCHEMAS, Fleet, Telemetry, read_table
+from tilth.streaming.live import LatestReadings
 
 
 @pytest.fixture
@@ -43,22 +48,97 @@ def test_the_top_five_are_picked_before_the_shuffle(spark, awkward_dir, plan_of)
     assert "row_number(), 5, Partial" in plan_of(JOBS["fleet_outlier_devices"](spark, awkward_dir))
 
 
-def test_joins_split_a_hot_device_and_a_hot_message_when_nothing_is_broadcast(spark, two_tanks_dir, plan_of):
+@pytest.fixture(scope="module")
+def plain_spark(spark):
+    """A session that broadcasts nothing, and splits a hot key only where that costs no further shuffle."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "200k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    ids, hot = session.range(200_000, numPartitions=8), "IF(id % 3 = 0, 7, id)"
-    small = Fleet.from_parquet(session, two_tanks_dir)
-    sent_at = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS devicetimestamp"
-    telemetry = Telemetry(
-        Fleet(ids.selectExpr("id AS deviceid", "'Tank' AS devicename"), small.sensors, small.range_rules),
-        ids.selectExpr("id AS dataid", f"{hot} AS deviceid", sent_at),
-        ids.selectExpr("id AS seq", f"{hot} AS dataid", "1L AS sensorid", "sin(id) AS value"),
-    )
-    instants = device_instants(telemetry).rows
+    return session
+
+
+@pytest.fixture(scope="module")
+def hot_dir(spark, tmp_path_factory) -> str:
+    """Tables in which device 7 sends a third of the messages, and message 7 holds a quarter of the readings."""
+    folder = tmp_path_factory.mktemp("hot")
+    ids, device = spark.range(120_000, numPartitions=4), "IF(id % 3 = 0, 7, id % 500) AS deviceid"
+    sent_at = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 0.1 SECOND"
+    reading = "id AS seq", "1L AS sensorid", "sin(id) AS value"
+    tables = {
+        "sensors": frame(spark, SENSORS[:1], SCHEMAS["sensors"]),
+        "range_rules": frame(spark, RULES[:1], SCHEMAS["range_rules"]),
+        "stored_documents": frame(spark, [], SCHEMAS["stored_documents"]),
+        "devices": spark.range(500).selectExpr("id AS deviceid", "string(id) AS devicename"),
+        "devicedata": ids.selectExpr("id AS dataid", device, f"{sent_at} AS devicetimestamp"),
+        "sensordata": ids.selectExpr(*reading, "IF(id % 4 = 0, 7, id) AS dataid"),
+        "reading_feed": ids.selectExpr(*reading, device, f"{sent_at} AS devicetimestamp", f"{sent_at} AS receivedat"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_joins_split_a_hot_device_and_a_hot_message_when_nothing_is_broadcast(plain_spark, hot_dir, plan_of):
+    instants = device_instants(Telemetry.from_parquet(plain_spark, hot_dir)).rows
     instants.toArrow()
     plan = plan_of(instants)
     assert "Broadcast" not in plan
     assert set(re.findall(r"SortMergeJoin\(skew=true\) (\w+)", plan)) == {"Inner", "LeftSemi"}
+
+
+def unsplit_joins(rows) -> list[str]:
+    """Compute ``rows``, and give the joins that read a very uneven shuffle without splitting it."""
+    rows.toArrow()
+
+    def walk(node, join: str | None):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan(), None)
+        elif name.endswith("QueryStage"):
+            # What a single task wrote was small enough for one task, and cannot be split.
+            spread = join and node.shuffle().numMappers() > 1
+            sizes = list(node.mapStats().get().bytesByPartitionId()) if spread else [0]
+            if max(sizes) > max(50_000, sum(sizes) / 6) and "skew=true" not in join:
+                yield join
+            yield from walk(node.plan(), None)
+        else:
+            for number in range(node.children().size()):
+                yield from walk(node.children().apply(number), node.simpleString(9) if "Join" in name else join)
+
+    return list(walk(rows._jdf.queryExecution().executedPlan(), None))
+
+
+def latest_readings(spark, data_dir):
+    job = LatestReadings(Fleet.from_parquet(spark, data_dir), new_path(spark, "latest"))
+    job.process(read_table(spark, data_dir, "reading_feed"), 0)
+    return job.result()
+
+
+def test_a_plain_join_before_an_aggregation_stays_whole_and_a_splittable_one_does_not(plain_spark, hot_dir):
+    telemetry = Telemetry.from_parquet(plain_spark, hot_dir)
+    messages, fleet = telemetry.devicedata, telemetry.fleet
+    joins = messages.join(fleet.devices, "deviceid"), fleet.with_names(messages)
+    newest = [rows.groupBy("deviceid").agg(F.max("devicetimestamp")) for rows in joins]
+    assert [len(unsplit_joins(rows)) for rows in newest] == [1, 0]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        *map(JOBS.get, ["live_report", "live_report_device", "nest_live", "ordered_instants", "publish_plan"]),
+        latest_readings,
+    ],
+)
+def test_the_hot_device_is_split_or_reduced_before_every_join(plain_spark, hot_dir, monkeypatch, job):
+    computed = []
+    kind = type(plain_spark.range(0))
+    with monkeypatch.context() as patch:
+        patch.setattr(kind, "write", property(lambda rows, write=kind.write.fget: computed.append(rows) or write(rows)))
+        patch.setattr(OwnFolder, "remove", OwnFolder.remove_at_exit)
+        computed.append(job(plain_spark, hot_dir))
+    assert [join for rows in computed for join in unsplit_joins(rows)] == []
+    assert plain_spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"

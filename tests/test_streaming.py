@@ -5,7 +5,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import HUMIDITY, PH, RULES, SENSORS, TWO_TANKS, at
@@ -14,7 +16,7 @@ from tilth.scratch import scratch_scope
 from tilth.sinks.logs import PART
 from tilth.sinks.store import DocumentStore
 from tilth.sources.tables import SCHEMAS, Fleet
-from tilth.streaming.hourly import HourlyMeans
+from tilth.streaming.hourly import ClosedHours, HourlyMeans
 from tilth.streaming.ingest import Ingest, MessageJoin
 from tilth.streaming.jobs import BatchwiseJob, read_stream
 from tilth.streaming.live import LatestReadings, Refresh
@@ -107,6 +109,47 @@ def test_unknown_and_off_schedule_rows_are_set_aside(finished):
     unknown = finished["stream_ingest"].set_aside.read().select("seq", "reason")
     assert as_tuples(unknown) == [(7, "no_device"), (13, "no_sensor")]
     assert as_tuples(finished["stream_hourly_mean"].set_aside.read().select("seq")) == [(10,)]
+    for job in ("repair_range", "range_alerts", "hourly_mean", "latest"):
+        set_aside = finished[f"stream_{job}"].unknown.read().select("seq", "reason")
+        assert as_tuples(set_aside.distinct()) == as_tuples(unknown)
+
+
+def test_a_batch_of_one_device_saves_only_what_it_changes(finished):
+    saved = {
+        "latest": ("live", 1),
+        "repair_range": ("state", 1),
+        "range_alerts": ("state", 1),
+        "hourly_mean": ("means", 1),
+        "device_sessions": ("sessions", 1),
+        "ingest": ("delivered", 2),
+    }
+    for job, (table, rows) in saved.items():
+        assert pq.read_table(f"{finished[f'stream_{job}'].folder}/{table}/0-4").num_rows == rows, job
+    assert as_tuples(finished["stream_latest"].rejected.changes(4).select("seq")) == [(14,)]
+
+
+def test_a_device_that_is_registered_mid_stream_is_followed(spark, tmp_path):
+    tables = {"sensors": SENSORS, "range_rules": RULES, "devices": [(1, "Tank")]}
+    data_dir = write_tables(tmp_path / "tables", **tables)
+    fleet = partial(Fleet.from_parquet, spark, data_dir)
+    latest = LatestReadings(fleet, str(tmp_path / "latest"))
+    refresh = Refresh(fleet, str(tmp_path / "refresh"), DocumentStore.in_folder(spark, str(tmp_path / "store")))
+    batches = [[row(1, 1, PH, 6.0, "09:00"), row(2, 2, PH, 5.0, "09:00")], [row(3, 2, PH, 7.0, "10:00")]]
+    for batch_id, rows in enumerate(batches):
+        for job in (latest, refresh):
+            job.process(frame(spark, rows, SCHEMAS["reading_feed"]), batch_id)
+        tables |= {"devices": [(1, "Tank"), (2, "New")], "reading_feed": sum(batches, [])}
+        write_tables(tmp_path / "tables", **tables)
+    assert_same_rows(latest.result(), defined("stream_latest", data_dir))
+    assert_same_rows(refresh.result(), defined("stream_refresh", data_dir))
+    assert as_tuples(latest.unknown.read().select("seq")) == [(2,)]
+
+
+def test_closed_hours_set_aside_what_they_leave_out(spark, feed_dir, tmp_path):
+    job = ClosedHours(Fleet.from_parquet(spark, feed_dir), str(tmp_path))
+    job.catch_up(read_stream(spark, f"{feed_dir}/reading_feed*"))
+    left_out = job.set_aside.read().select("seq", "reason").distinct()
+    assert as_tuples(left_out) == [(7, "no_device"), (10, "off_schedule"), (13, "no_sensor")]
 
 
 def test_a_lower_seq_wins_its_instant_even_if_it_arrives_later(spark, feed_dir, tmp_path):

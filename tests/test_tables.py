@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, defined, file_versions, frame
 from tilth.files import OwnFolder
@@ -13,8 +14,8 @@ from tilth.plans import merges
 from tilth.plans.reports import hourly_report_device
 from tilth.plans.series import pivot_readings
 from tilth.scratch import materialize, scratch_scope, shared_root
-from tilth.sinks.logs import RisingLog
-from tilth.sinks.tables import BUCKET, DAY, Table
+from tilth.sinks.state import GONE, StateTable
+from tilth.sinks.tables import DAY, Table
 from tilth.sources.tables import Fleet, read_table
 
 SCHEMA = "key bigint, value string, zone string"
@@ -47,16 +48,31 @@ def test_an_upsert_that_dies_while_swapping_loses_nothing(spark, table, monkeypa
     assert as_tuples(table.read_for_update()) == [(1, "new", "a"), (2, "old", "a"), (3, "old", "b")]
 
 
-def test_a_rising_log_is_searched_only_as_far_back_as_needed(spark, tmp_path):
-    log = RisingLog(spark, str(tmp_path), "seq bigint", position="seq")
-    for number, seqs in enumerate([[], [-2, 1], [3, 9], [], [0, 5], [10]]):
-        rows = frame(spark, [(seq,) for seq in seqs], log.schema)
-        assert log.append(number, rows) == min(seqs, default=None)
-    recent = log.since(4, through=4)
-    assert as_tuples(recent) == [(5,), (9,)]
-    assert not any("part=1" in file for file in recent.inputFiles())
-    assert log.since(-2, through=5).count() == 7
-    assert log.since(11, through=5).isEmpty()
+def test_state_is_searched_only_in_the_parts_that_can_hold_the_keys(spark, tmp_path):
+    state = StateTable(spark, str(tmp_path), "seq bigint", "seq")
+    for number, seqs in enumerate([[], [-2, 1], [3, 9], [], [0, 5], [10], [11, 12]]):
+        state.save(number, frame(spark, [(seq,) for seq in seqs], state.schema))
+    found = state.near(7, frame(spark, [(-2,), (12,), (99,)], state.schema))
+    assert as_tuples(found.select("seq")) == [(-2,), (12,)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"0-1", "0-6"}
+    assert (state.before(6).count(), state.read().count()) == (7, 9)
+    assert state.near(6, frame(spark, [(11,)], state.schema)).isEmpty()
+
+
+def test_merged_state_equals_applying_every_batch_once(spark, tmp_path):
+    state, expected = StateTable(spark, str(tmp_path), "key bigint, value bigint", "key", ("key",)), {}
+    for batch in range(66):
+        changes = [] if batch % 7 else [(batch % 5, batch), (100 + batch, batch), (batch % 3 + 5 * (batch % 2), None)]
+        changes = [*dict(changes).items()]
+        rows = frame(spark, changes, state.schema).withColumn(GONE, F.isnull("value")) if changes else None
+        for _ in range(2 if batch in (7, 63) else 1):
+            state.save(batch, rows, complete=batch == 28)
+        expected = ({} if batch == 28 else expected) | dict(changes)
+        if batch in (22, 29, 62, 65):
+            assert as_tuples(state.read()) == sorted(row for row in expected.items() if row[1] is not None)
+    assert {Path(file).parent.name for file in state.read().inputFiles()} == {"2-0"}
+    with pytest.raises(LookupError):
+        state.before(3)
 
 
 def test_a_report_replaces_all_earlier_days(spark, awkward_dir, two_tanks_dir, tmp_path):
@@ -86,7 +102,7 @@ def test_merging_the_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
     merges.insert_new_readings(history, feed)
     merges.merge_last_valid(latest, feed)
     assert set(tmp_path.rglob("*.parquet")) == before
-    assert_same_rows(latest.read().drop(BUCKET), defined("live_table_merge", awkward_dir))
+    assert_same_rows(latest.read(), defined("live_table_merge", awkward_dir))
 
 
 def test_a_scope_removes_only_what_was_materialized_inside_it(spark):

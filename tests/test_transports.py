@@ -7,6 +7,8 @@ import pytest
 from tests.fakes import STORE_SECRET, STORE_URL, TreeService
 from tilth.sinks.transports import FolderTransport, RestTransport, StoreBusy, StoreError, put_with_retries
 
+LABELS = [f"2024-01-{day:02}T{h:02}:00:00 - {(h + 1) % 24:02}:00:00" for day in range(1, 31) for h in range(24)]
+
 
 def contents(transport, prefix=""):
     return {path: body for shard in transport.shards(prefix) for path, body in transport.scan(shard)}
@@ -31,6 +33,26 @@ def test_a_put_replaces_and_a_null_body_withdraws(tmp_path):
     for path, body in [("a", "1"), ("b", "2"), ("a", "3"), ("b", None), ("c", None)]:
         transport.put(path, body)
     assert contents(transport) == {"a": "3"}
+    assert "".join(file.read_text() for file in tmp_path.rglob("*.json")) == '{"path": "a", "body": "3"}\n'
+
+
+def test_a_day_of_hours_is_one_file_and_other_roots_are_not_listed(tmp_path):
+    transport = FolderTransport(str(tmp_path))
+    hours = {f"Tanks/A/HourlyData/{label}": "{}" for label in LABELS[:24]}
+    with transport.bundle(min(hours)):
+        for path, body in hours.items():
+            transport.put(path, body)
+    transport.put("TanksArchive/x", "1")
+    assert len(list(tmp_path.rglob("*.json"))) == 2
+    assert contents(transport, "Tanks/") == hours
+
+
+def test_a_long_history_is_listed_without_bodies_and_read_in_pages():
+    service = TreeService({"Tanks": {"A": {"HourlyData": dict.fromkeys([*LABELS, "junk"], {"a": 1.5})}}})
+    paths = {f"Tanks/A/HourlyData/{key}" for key in [*LABELS, "junk"]}
+    assert set(rest(service).paths("Tanks/A")) == paths and "1.5" not in str(service.answers)
+    assert contents(rest(service), "Tanks/") == dict.fromkeys(paths, '{"a":1.5}')
+    assert max(str(answer).count("1.5") for answer in service.answers) < len(LABELS)
 
 
 def test_rest_paths_are_escaped_and_documents_read_back_whole():

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import day_of
+from tilth.operators.joins import splittable_join
 from tilth.operators.quantiles import exact_quantiles
 from tilth.operators.readings import SERIES
 from tilth.operators.wide import Wide, device_instants
 from tilth.scratch import materialize
-from tilth.session import split_skewed_joins
 from tilth.sinks.tables import DAY
 from tilth.sources.tables import Telemetry
 
@@ -59,7 +59,6 @@ def fleet_outlier_devices(
     spark: SparkSession, data_dir: str, places: int = 5, min_devices: int = 3
 ) -> DataFrame:
     """Per sensor and day, the devices whose mean lies farthest from the fleet's exact median."""
-    split_skewed_joins(spark)
     group = ["sensordescription", DAY]
     totals = daily_totals(device_instants(Telemetry.from_parquet(spark, data_dir)))
     means = materialize(totals.selectExpr(*group, "deviceid", "total / readings AS daily_mean"))
@@ -69,7 +68,7 @@ def fleet_outlier_devices(
     # Spark applies the rank filter in every task before the shuffle, so no group is gathered whole.
     place = F.row_number().over(Window.partitionBy(*group).orderBy(distance.desc(), "deviceid"))
     return (
-        means.join(medians, group)
+        splittable_join(means, medians, group)
         .select(*group, place.alias("place"), "deviceid", "daily_mean", "fleet_median")
         .where(F.col("place") <= places)
     )

@@ -7,13 +7,20 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from datetime import date, datetime, timedelta
+from functools import partial
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
+import pandas as pd
 from pyspark.sql import SparkSession
 
-from tilth.config import DOCUMENT_ROOT
+from tilth.config import CLOCK_SHIFT_HOURS, DECIMALS, DOCUMENT_ROOT, FALLBACK_VALUE
 from tilth.jobs import JOBS
 from tilth.operators.cleaning import Scope
 from tilth.operators.documents import build_documents
+from tilth.plans.catch_up import catch_up
 from tilth.plans.incremental import refresh_incrementally
 from tilth.plans.landing import extract_readings
 from tilth.plans.publishing import refresh_all, refresh_from_cursor
@@ -27,7 +34,7 @@ from tilth.sources.tables import SCHEMAS, Fleet, Telemetry
 from tilth.sources.tree import read_tree_dumps
 from tilth.streaming.hourly import ClosedHours, HourlyMeans
 from tilth.streaming.ingest import Ingest
-from tilth.streaming.jobs import StreamJob, read_stream
+from tilth.streaming.jobs import BATCH_BYTES, FleetSource, StreamJob, current, read_stream
 from tilth.streaming.live import LatestReadings, Refresh
 from tilth.streaming.ranges import RangeAlerts, RangeRepair
 from tilth.streaming.sessions import DeviceSessions
@@ -35,14 +42,14 @@ from tilth.streaming.sessions import DeviceSessions
 DATABASE = "database"
 REMOTE = "remote"
 
-_TABLE_STREAMS: dict[str, Callable[[Fleet, str], StreamJob]] = {
+_TABLE_STREAMS: dict[str, Callable[[FleetSource, str], StreamJob]] = {
     "ingest": Ingest,
     "repair": RangeRepair,
     "alerts": RangeAlerts,
     "hourly": HourlyMeans,
     "closed-hours": ClosedHours,
     "latest": LatestReadings,
-    "sessions": lambda fleet, folder: DeviceSessions(fleet.spark, folder),
+    "sessions": lambda fleet, folder: DeviceSessions(build_session(), folder, shift_hours=current(fleet).shift_hours),
 }
 
 
@@ -52,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if missing := [name for name in _needed_variables(args) if name not in os.environ]:
         parser.error(f"set the environment variables {', '.join(missing)}")
-    args.action(args)
+    args.handler(args)
 
 
 def _needed_variables(args: argparse.Namespace) -> Iterator[str]:
@@ -67,11 +74,18 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument(
         "--source", required=True, help=f"a folder of Parquet tables, or '{DATABASE}' (see DB_* variables)"
     )
+    source.add_argument(
+        "--rules", choices=["table", "default"], default="table", help="a folder's range_rules, or the soil ranges"
+    )
+    source.add_argument("--shift-hours", type=int, default=CLOCK_SHIFT_HOURS, help="how far reports run ahead")
+    source.add_argument("--fallback", type=float, default=FALLBACK_VALUE, help="stands in where no reading was valid")
+    source.add_argument("--decimals", type=int, default=DECIMALS, help="the precision of published numbers")
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument(
         "--store", required=True, help=f"a shared folder, or '{REMOTE}' (see STORE_URL and STORE_SECRET)"
     )
     store.add_argument("--root", default=DOCUMENT_ROOT, help="where the documents go in the store")
+    store.add_argument("--manifests", help="a shared folder for a remote store's manifests; give it every time")
     rebuild = argparse.ArgumentParser(add_help=False)
     rebuild.add_argument("--devices", type=int, nargs="+", help="device ids; all by default")
     rebuild.add_argument("--scope", type=Scope, choices=list(Scope), default=Scope.GLOBAL)
@@ -79,18 +93,24 @@ def _parser() -> argparse.ArgumentParser:
     inbox.add_argument("--inbox", required=True, help="the folder where Parquet files of the feed arrive")
     inbox.add_argument("--state", required=True, help="the folder for checkpoint, state and tables")
     inbox.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    inbox.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="further files wait for the next batch")
 
     parser = argparse.ArgumentParser(prog="tilth", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
+    def command(name: str, handler: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=handler.__doc__, description=handler.__doc__)
+        added.set_defaults(handler=handler)
         return added
 
-    command("refresh", _refresh, source, store, rebuild)
+    refresh = command("refresh", _refresh, source, store, rebuild)
+    refresh.add_argument(
+        "--compare", choices=["manifest", "store"], default="manifest", help="'store' also finds changes made by others"
+    )
     cursor = command("cursor", _cursor, source, store, rebuild)
-    cursor.add_argument("--tree", required=True, help="JSON dumps of the tree that holds the cursor")
+    cursor.add_argument("--tree", help="JSON dumps of the tree that holds the cursor; by default the store is listed")
+    catching_up = command("catch-up", _catch_up, source, store, rebuild)
+    catching_up.add_argument("--output", required=True, help="gets the tables 'hourly' and 'live'")
     deliver = command("deliver", _deliver, source, store, rebuild)
     deliver.add_argument("--journal", required=True, help="the folder for this publication's receipts")
     increment = command("increment", _increment, source, store)
@@ -105,73 +125,89 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help="a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", required=True, help="gets the rows as 'result', other files as 'stored'")
+    run.add_argument("--since", help="only messages after this time on the devices' clock")
+    run.add_argument("--devices", nargs="+", help="device ids; all by default")
+    run.add_argument("--options", nargs="+", default=[], metavar="NAME=VALUE", help="such as strict=true lateness=3h")
     command("list", _list)
     return parser
 
 
-def _telemetry(spark: SparkSession, source: str) -> Telemetry:
-    if source == DATABASE:
-        return Database.from_environment().telemetry(spark)
-    return Telemetry.from_parquet(spark, source)
+def _conventions(args: argparse.Namespace) -> dict[str, float]:
+    return {"shift_hours": args.shift_hours, "fallback": args.fallback, "decimals": args.decimals}
+
 
+def _telemetry(spark: SparkSession, args: argparse.Namespace) -> Telemetry:
+    if args.source != DATABASE:
+        return Telemetry.from_parquet(spark, args.source, default_rules=args.rules == "default", **_conventions(args))
+    telemetry = Database.from_environment().telemetry(spark)
+    return replace(telemetry, fleet=replace(telemetry.fleet, **_conventions(args)))
 
-def _fleet(spark: SparkSession, source: str) -> Fleet:
-    if source == DATABASE:
-        return Database.from_environment().fleet(spark)
-    return Fleet.from_parquet(spark, source)
 
+def _fleet(spark: SparkSession, args: argparse.Namespace) -> Fleet:
+    if args.source != DATABASE:
+        return Fleet.from_parquet(spark, args.source, args.rules == "default", **_conventions(args))
+    return replace(Database.from_environment().fleet(spark), **_conventions(args))
 
-def _store(spark: SparkSession, store: str) -> DocumentStore:
-    if store == REMOTE:
-        return DocumentStore(spark, RestTransport(os.environ["STORE_URL"], os.environ["STORE_SECRET"]))
-    return DocumentStore.in_folder(spark, store)
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> DocumentStore:
+    if args.store != REMOTE:
+        return DocumentStore.in_folder(spark, args.store)
+    transport = RestTransport(os.environ["STORE_URL"], os.environ["STORE_SECRET"])
+    return DocumentStore(spark, transport, manifests=args.manifests)
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild all hourly and live documents and replace the store's earlier ones."""
     spark = build_session()
-    telemetry = _telemetry(spark, args.source)
-    refresh_all(telemetry, _store(spark, args.store), args.root, args.devices, args.scope)
+    telemetry = _telemetry(spark, args)
+    refresh_all(telemetry, _store(spark, args), args.root, args.devices, args.scope, args.compare == "store")
 
 
 def _cursor(args: argparse.Namespace) -> None:
     """Upsert the documents of the messages after one cursor that all devices share."""
     spark = build_session()
-    telemetry = _telemetry(spark, args.source).only_devices(args.devices)
-    tree = read_tree_dumps(spark, args.tree)
-    refresh_from_cursor(telemetry, tree, _store(spark, args.store), args.root, args.scope)
+    telemetry = _telemetry(spark, args).only_devices(args.devices)
+    tree = read_tree_dumps(spark, args.tree) if args.tree else None
+    refresh_from_cursor(telemetry, tree, _store(spark, args), args.root, args.scope)
+
+
+def _catch_up(args: argparse.Namespace) -> None:
+    """Compute both reports from each device's last published hour on."""
+    spark = build_session()
+    telemetry = _telemetry(spark, args).only_devices(args.devices)
+    catch_up(telemetry, _store(spark, args), args.output, args.root, args.scope)
 
 
 def _deliver(args: argparse.Namespace) -> None:
     """Put all documents into an unreliable store; run it again to finish after a failure."""
     spark = build_session()
-    telemetry = _telemetry(spark, args.source).only_devices(args.devices)
+    telemetry = _telemetry(spark, args).only_devices(args.devices)
     documents = build_documents(telemetry, args.scope, args.root)
-    DeliveryJournal(spark, args.journal).deliver(documents, _store(spark, args.store))
+    DeliveryJournal(spark, args.journal).deliver(documents, _store(spark, args))
 
 
 def _increment(args: argparse.Namespace) -> None:
     """Upsert the documents that new and late readings change."""
     spark = build_session()
     feed = spark.read.schema(SCHEMAS["reading_feed"]).parquet(args.feed) if args.feed else None
-    store = _store(spark, args.store)
-    refresh_incrementally(_telemetry(spark, args.source), store, args.state, feed, args.root)
+    store = _store(spark, args)
+    refresh_incrementally(_telemetry(spark, args), store, args.state, feed, args.root)
 
 
 def _follow(args: argparse.Namespace) -> None:
     """Keep the documents current from a stream of the feed."""
     spark = build_session()
-    _consume(Refresh(_fleet(spark, args.source), args.state, _store(spark, args.store), args.root), args)
+    _consume(Refresh(partial(_fleet, spark, args), args.state, _store(spark, args), args.root), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from a stream of the feed."""
-    _consume(_TABLE_STREAMS[args.job](_fleet(build_session(), args.source), args.state), args)
+    _consume(_TABLE_STREAMS[args.job](partial(_fleet, build_session(), args), args.state), args)
 
 
 def _consume(job: StreamJob, args: argparse.Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(read_stream(job.spark, args.inbox), **trigger).awaitTermination()
+    job.run(read_stream(job.spark, args.inbox, batch_bytes=args.batch_bytes), **trigger)
 
 
 def _extract(args: argparse.Namespace) -> None:
@@ -181,12 +217,30 @@ def _extract(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a report, analysis or model on a folder of Parquet tables."""
-    job, spark = JOBS[args.job], build_session()
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, args.source, output=f"{args.output}/stored")
-    else:
-        result = job(spark, args.source)
-    write_table(result, f"{args.output}/result")
+    job = JOBS[args.job]
+    kinds = get_type_hints(job)
+    given = {"since": args.since, "devices": args.devices and ",".join(args.devices)}
+    given |= (option.partition("=")[::2] for option in args.options)
+    options = {"output": f"{args.output}/stored"} if "output" in kinds else {}
+    for name, text in given.items():
+        try:
+            options |= {} if text is None else {name: _parse_option(text, kinds[name])}
+        except (KeyError, ValueError):
+            raise SystemExit(f"{args.job} can't take {name}={text}") from None
+    write_table(job(build_session(), args.source, **options), f"{args.output}/result")
+
+
+def _parse_option(text: str, kind: Any) -> Any:
+    """``text`` as the type that a job declares; the items of a list are parted by commas."""
+    if get_origin(kind) is UnionType:
+        return _parse_option(text, get_args(kind)[0])
+    if get_origin(kind):
+        return [_parse_option(item, get_args(kind)[0]) for item in text.split(",")]
+    if kind is bool:
+        return {"true": True, "false": False}[text.lower()]
+    if kind is timedelta:
+        return pd.Timedelta(text).to_pytimedelta()
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -11,6 +11,9 @@ LIVE_NODE = "LiveData"
 # The devices that an allow-list refresh publishes unless it is given others.
 ALLOWED_DEVICES = (7, 8, 9, 10)
 
+# Published numbers are rounded to this many decimals.
+DECIMALS = 1
+
 # What a rejected reading becomes when no valid one came before it.
 FALLBACK_VALUE = 0.0
 

@@ -7,8 +7,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tilth.functions.numbers import one_decimal
+from tilth.config import DECIMALS
+from tilth.functions.clock import iso_timestamp
+from tilth.functions.numbers import fixed_point
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -34,13 +37,49 @@ def json_object(members: Mapping[str, Column]) -> Column:
     return braced(F.array(*texts))
 
 
-def readings_json(names: Sequence[str], values: Column) -> Column:
-    """A compact JSON object from names to an array of numbers, each with one decimal.
+def readings_json(names: Sequence[str], values: Column, decimals: int = DECIMALS) -> Column:
+    """A compact JSON object from names to an array of numbers, each with so many decimals.
 
     Null and non-finite numbers, which JSON can't express, are left out.
     """
     prefixes = F.lit([_member_prefix(name) for name in names]).cast("array<string>")
-    return braced(F.zip_with(prefixes, values, lambda key, value: F.concat(key, one_decimal(value))))
+    return braced(F.zip_with(prefixes, values, lambda key, value: F.concat(key, fixed_point(value, decimals))))
+
+
+def payload_json(payload: Column, kind: T.DataType, decimals: int = DECIMALS) -> Column:
+    """Compact JSON text for a payload of any shape and depth, as one expression built from its type.
+
+    Floating-point and decimal numbers are rounded, times become ISO text, and integers, text and truth
+    values pass through. Struct fields keep their order, and map keys are sorted by code point. Nulls
+    and non-finite numbers become ``null``.
+    """
+
+    def nested(part: Column, part_kind: T.DataType) -> Column:
+        return payload_json(part, part_kind, decimals)
+
+    def string(text: Column) -> Column:
+        return F.regexp_extract(F.to_json(F.array(text)), r"(?s)\A\[(.*)\]\z", 1)
+
+    match kind:
+        case T.StructType():
+            members = {field.name: nested(payload[field.name], field.dataType) for field in kind}
+            text = F.when(payload.isNotNull(), json_object(members))
+        case T.MapType():
+            texts = F.transform_values(payload, lambda _, value: nested(value, kind.valueType))
+            entries = F.sort_array(F.map_entries(texts).cast("array<struct<key: string, value: string>>"))
+            text = braced(F.transform(entries, lambda e: F.concat(string(e["key"]), F.lit(":"), e["value"])))
+        case T.ArrayType():
+            elements = F.transform(payload, lambda element: nested(element, kind.elementType))
+            text = F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
+        case T.FractionalType():
+            text = fixed_point(payload.cast("double"), decimals)
+        case T.IntegralType() | T.BooleanType() | T.NullType():
+            text = payload.cast("string")
+        case T.TimestampNTZType() | T.TimestampType() | T.DateType():
+            text = quoted(iso_timestamp(payload))
+        case _:
+            text = string(payload)
+    return F.coalesce(text, F.lit("null"))
 
 
 def tag_strings(text: Column) -> Column:

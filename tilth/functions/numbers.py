@@ -7,8 +7,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tilth.config import DECIMALS
+
 MEAN_TOLERANCE = 1e-9
 
+_MOST_DECIMALS = 6
 _DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
@@ -37,16 +40,27 @@ def parse_number(text: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def one_decimal(value: Column) -> Column:
-    """The value as text with exactly one decimal, never ``-0.0``; null unless it is finite.
+def fixed_point(value: Column, decimals: int = DECIMALS) -> Column:
+    """A double as text with exactly so many decimals, never ``-0.0``; null unless it is finite.
 
     Ties go to the even digit, going by the exact binary value: 0.25 gives 0.2, 0.35 gives 0.3 and
     0.45 gives 0.5. ``round`` and ``bround`` go by the decimal rendering instead and would differ.
+    ``format_number`` is right too, except at the tie next to zero and beyond about 15 digits.
     """
-    rounded = F.call_function("format_number", value, F.lit("0.0"))
-    return F.when(F.abs(value) < 0.05, "0.0").when(is_finite(value), rounded)
-
-
-def round_reading(value: Column) -> Column:
-    """The number that `one_decimal` writes."""
-    return one_decimal(value).cast("double")
+    if not 0 <= decimals <= _MOST_DECIMALS:
+        raise ValueError(f"decimals must be from 0 to {_MOST_DECIMALS}")
+    half = 0.5 / 10**decimals
+    zero, above, below = (f"{number:z.{decimals}f}" for number in (0.0, half, -half))
+    size, exact = F.abs(value), F.reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), value)
+    return (
+        F.when(size < half, zero)
+        .when(size == half, F.when(value > 0, above).otherwise(below))
+        .when(size < 10.0 ** (15 - decimals), F.call_function("format_number", value, F.lit(zero)))
+        .when(size < 2.0**53, F.bround(exact.cast("decimal(38,22)"), decimals).cast("string"))
+        .when(is_finite(value), F.concat(exact, F.lit(zero[1:])))
+    )
+
+
+def round_reading(value: Column, decimals: int = DECIMALS) -> Column:
+    """The number that `fixed_point` writes."""
+    return fixed_point(value, decimals).cast("double")

@@ -12,8 +12,19 @@ from pyspark.sql import DataFrame
 
 from tilth.analytics import hourly_series, segments, sketches, summaries, trends
 from tilth.models import anomalies, calibration, clipping, conductivity, gap_fill, soil_states, temperature
-from tilth.plans import exports, incremental, landing, merges, publishing, reports, series, stored_tree
-from tilth.quality import faults, fill_audits, source_audits
+from tilth.plans import (
+    catch_up,
+    exports,
+    incremental,
+    landing,
+    merges,
+    publishing,
+    reports,
+    retention,
+    series,
+    stored_tree,
+)
+from tilth.quality import clocks, faults, fill_audits, source_audits
 from tilth.streaming import hourly, ingest, live, ranges, sessions
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -21,7 +32,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         exports.instant_documents,
         exports.device_tree_export,
+        exports.device_status_documents,
         incremental.incremental_refresh,
+        incremental.rename_refresh,
+        catch_up.catch_up_reports,
+        retention.age_out_history,
         incremental.hourly_table_upsert,
         landing.land_readings,
         landing.validate_export,
@@ -54,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         series.forward_fill,
         series.repair_range,
         series.forward_fill_device,
+        clocks.repair_clocks,
         faults.reporting_gaps,
         faults.stuck_sensor_runs,
         faults.out_of_range_episodes,

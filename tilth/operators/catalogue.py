@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import functions as F
+
+from tilth.config import FALLBACK_VALUE
 from tilth.functions.numbers import sql_double
 from tilth.sources.tables import Fleet
 
 # Spark's own default limit for the columns of a pivot.
-MAX_CATALOGUE_ROWS = 10_000
+MAX_DESCRIPTIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,7 @@ class Sensor:
     ids: tuple[int, ...] = ()
     lo: float | None = None
     hi: float | None = None
+    fallback: float = FALLBACK_VALUE
 
     def __str__(self) -> str:
         """A column name that is stable and differs even where only case or punctuation does."""
@@ -74,21 +77,13 @@ def load_catalogue(fleet: Fleet) -> list[Sensor]:
         fleet.sensors.unionByName(fleet.range_rules, allowMissingColumns=True)
         .where("sensordescription IS NOT NULL")
         .coalesce(1)
-        .take(MAX_CATALOGUE_ROWS + 1)
+        .groupBy("sensordescription")
+        .agg(F.collect_set("sensorid"), F.max("lo"), F.max("hi"))
+        .take(MAX_DESCRIPTIONS + 1)
     )
-    if len(entries) > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"more than {MAX_CATALOGUE_ROWS} sensors and rules can't become columns")
-    ids = defaultdict(list)
-    bounds = {}
-    for entry in entries:
-        if entry.sensorid is None:
-            bounds[entry.sensordescription] = (entry.lo, entry.hi)
-        else:
-            ids[entry.sensordescription].append(entry.sensorid)
-    return [
-        Sensor(description, tuple(sorted(ids[description])), *bounds.get(description, ()))
-        for description in sorted(ids.keys() | bounds.keys())
-    ]
+    if len(entries) > MAX_DESCRIPTIONS:
+        raise ValueError(f"more than {MAX_DESCRIPTIONS} descriptions can't become columns")
+    return [Sensor(name, tuple(sorted(ids)), lo, hi, fleet.fallback) for name, ids, lo, hi in sorted(entries)]
 
 
 def ruled_sensors(fleet: Fleet) -> list[Sensor]:

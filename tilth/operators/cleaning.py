@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import StrEnum
 
-from tilth.config import FALLBACK_VALUE
 from tilth.functions.numbers import sql_double
 from tilth.operators.catalogue import Sensor
 from tilth.operators.timeline import Timeline, following, previous
-from tilth.operators.wide import RuledOnly, Wide
+from tilth.operators.wide import RuledOnly, Wide, all_instants
+from tilth.sources.tables import Telemetry
 
 NAMED_DEVICE = ("devicename", "deviceid")
 
@@ -58,7 +58,7 @@ def resolve(neighbours: Wide) -> Wide:
 def _resolved(sensor: Sensor) -> list[str]:
     filled = f"coalesce({sensor}, {sensor}_next)"
     if sensor.ruled:
-        repair = f"coalesce({sensor}_previous, {sql_double(FALLBACK_VALUE)})"
+        repair = f"coalesce({sensor}_previous, {sql_double(sensor.fallback)})"
         repair_origin = f"IF({sensor}_previous IS NULL, 'zero', 'previous')"
     else:
         repair, repair_origin = "NULL", "'empty'"
@@ -85,9 +85,10 @@ def edges(instants: Wide, stretch: Sequence[str]) -> Wide:
     )
 
 
-def latest_cleaned(instants: Wide, scope: Scope) -> Wide:
+def latest_cleaned(telemetry: Telemetry, scope: Scope) -> Wide:
     """Each device's last row of `clean`, found by aggregation without sorting its history."""
-    devices = edges(instants, NAMED_DEVICE).settled("{s}_first")
+    senders = edges(all_instants(telemetry), ["deviceid"])
+    devices = senders.with_rows(telemetry.fleet.with_names(senders.rows)).settled("{s}_first")
     last_valid = RuledOnly("{s}_last_valid")
     if Scope(scope) is Scope.DEVICE:
         return resolve(devices.derive(next="double(NULL)", previous=last_valid))

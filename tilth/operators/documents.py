@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.config import DOCUMENT_ROOT, HOURLY_NODE, LIVE_NODE
+from tilth.config import DECIMALS, DOCUMENT_ROOT, HOURLY_NODE, LIVE_NODE
 from tilth.functions.clock import hour_label
 from tilth.functions.json_text import braced, json_object, quoted, readings_json
 from tilth.functions.numbers import round_reading
@@ -16,6 +16,7 @@ from tilth.sources.tables import Telemetry
 
 HOURLY = "hourly"
 LIVE = "live"
+STALE = "stale"
 
 
 def root_prefix(root: str) -> str:
@@ -34,11 +35,12 @@ def document_path(root: str, name: Column, hour: Column) -> Column:
 def hourly_and_live(telemetry: Telemetry, scope: Scope) -> tuple[Wide, Wide]:
     """Clean the readings once, and give each device's hourly means and its last row."""
     cleaned = clean(named_instants(telemetry).settled(), scope)
+    last_instant = "max(devicetimestamp) AS devicetimestamp"
     hourly = cleaned.with_hour().aggregate(
-        [*NAMED_DEVICE, HOUR], "avg({s}) AS {s}", "max_by({s}, devicetimestamp) AS {s}_latest"
+        [*NAMED_DEVICE, HOUR], "avg({s}) AS {s}", "max_by({s}, devicetimestamp) AS {s}_latest", also=last_instant
     )
     hourly = hourly.with_rows(materialize(hourly.rows))
-    return hourly, hourly.aggregate(NAMED_DEVICE, f"max_by({{s}}_latest, {HOUR}) AS {{s}}")
+    return hourly, hourly.aggregate(NAMED_DEVICE, f"max_by({{s}}_latest, {HOUR}) AS {{s}}", also=last_instant)
 
 
 def by_name(devices: Wide, *keys: str) -> Wide:
@@ -46,21 +48,20 @@ def by_name(devices: Wide, *keys: str) -> Wide:
     return devices.aggregate(["devicename", *keys], "max_by({s}, deviceid) AS {s}")
 
 
-def readings_map(rows: Wide) -> Column:
+def readings_map(rows: Wide, decimals: int = DECIMALS) -> Column:
     """A row's published numbers as a map from description to rounded value."""
     descriptions = F.lit([sensor.description for sensor in rows.sensors])
-    rounded = F.map_from_arrays(descriptions, F.transform(rows.values(), round_reading))
+    rounded = F.map_from_arrays(descriptions, F.transform(rows.values(), lambda value: round_reading(value, decimals)))
     return F.map_filter(rounded, lambda _, value: value.isNotNull())
 
 
-def as_documents(hourly: Wide, live: Wide, root: str = DOCUMENT_ROOT) -> DataFrame:
-    """One row per path: ``path``, ``kind``, ``body``, ``devicename`` and the hour."""
-    claims = hourly.with_rows(hourly.rows.unionByName(live.rows, allowMissingColumns=True))
+def as_documents(claims: Wide, root: str = DOCUMENT_ROOT, decimals: int = DECIMALS) -> DataFrame:
+    """One row per path: ``path``, ``kind``, ``body``, ``devicename`` and the hour, which live rows lack."""
     descriptions = [sensor.description for sensor in claims.sensors]
     return by_name(claims, HOUR).rows.select(
         document_path(root, F.col("devicename"), F.col(HOUR)).alias("path"),
         F.expr(f"IF({HOUR} IS NULL, '{LIVE}', '{HOURLY}') AS kind"),
-        readings_json(descriptions, claims.values()).alias("body"),
+        readings_json(descriptions, claims.values(), decimals).alias("body"),
         "devicename",
         HOUR,
     )
@@ -70,7 +71,9 @@ def build_documents(
     telemetry: Telemetry, scope: Scope = Scope.GLOBAL, root: str = DOCUMENT_ROOT
 ) -> DataFrame:
     """Every device's hourly and live documents."""
-    return as_documents(*hourly_and_live(telemetry, scope), root)
+    hourly, live = hourly_and_live(telemetry, scope)
+    claims = hourly.with_rows(hourly.rows.unionByName(live.rows, allowMissingColumns=True))
+    return as_documents(claims, root, telemetry.fleet.decimals)
 
 
 def device_trees(documents: DataFrame) -> DataFrame:

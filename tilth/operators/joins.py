@@ -11,10 +11,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tilth.scratch import materialize
 
 
+def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join on ``keys`` whose hot key Spark splits whatever follows.
+
+    By default Spark keeps a hot key whole if the next step groups by it, to save a shuffle. Comparing
+    an image of the first key hides from the planner that the rows are grouped already.
+    """
+    twins = {key: f"_other_{key}" for key in keys}
+    first, *rest = twins.items()
+    image = "~{}" if isinstance(other.schema[keys[0]].dataType, IntegralType) else "binary(string({}))"
+    condition = " AND ".join(" = ".join(pair) for pair in [map(image.format, first), *rest])
+    return rows.join(other.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+
+
 def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``."""
-    return rows.join(materialize(wanted.select(*keys).distinct()), list(keys), "left_semi")
+    return splittable_join(rows, materialize(wanted.select(*keys).distinct()), keys, "left_semi")

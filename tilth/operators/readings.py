@@ -48,15 +48,12 @@ def usable_readings(telemetry: Telemetry) -> DataFrame:
 
 
 def usable_messages(telemetry: Telemetry) -> DataFrame:
-    """Device and report-clock time of each message that has at least one usable reading."""
+    """Sender, named or not, and report-clock time of each message that has a usable reading."""
     described = telemetry.fleet.described_sensors
     readings = telemetry.sensordata.where(HAS_VALUE).join(described, "sensorid", "left_semi")
-    messages = (
-        telemetry.devicedata.where("devicetimestamp IS NOT NULL")
-        .join(readings.select("dataid").distinct(), "dataid", "left_semi")
-        .join(telemetry.fleet.named_devices, "deviceid")
-    )
-    return on_report_clock(messages, telemetry.fleet).select("devicename", *INSTANT)
+    timed = telemetry.devicedata.dropna(subset=INSTANT)
+    messages = timed.join(readings.select("dataid").distinct(), "dataid", "left_semi")
+    return on_report_clock(messages, telemetry.fleet).select(*INSTANT)
 
 
 def known_feed(feed: DataFrame, fleet: Fleet) -> DataFrame:

@@ -113,13 +113,13 @@ class Timeline:
         Only a series, or a chain, that fills at least two blocks is cut.
         """
         total = rows.count() if row_count is None else row_count
-        block_rows = _block_rows(rows.sparkSession, total, chained)
+        size = block_rows(rows.sparkSession, total, chained)
         cuts: list[tuple] = []
-        if total >= 2 * block_rows:
-            step = min(_SAMPLES_PER_BLOCK, block_rows)
+        if total >= 2 * size:
+            step = min(_SAMPLES_PER_BLOCK, size)
             # Times travel as text, because a broken clock can lie outside Python's range of years.
             as_text = isinstance(rows.schema[time].dataType, TimestampNTZType)
-            sample = rows.sample(step / block_rows, seed=0).dropna(subset=[*series, time])
+            sample = rows.sample(step / size, seed=0).dropna(subset=[*series, time])
             sample = sample.selectExpr(*series, f"string({time})" if as_text else time)
             keys = sorted(map(tuple, sample.collect()))
             for _, run in groupby(keys, lambda key: () if chained else key[:-1]):
@@ -192,7 +192,7 @@ class Timeline:
         return summaries.selectExpr(*self._scope, BLOCK, *inherited)
 
 
-def _block_rows(spark: SparkSession, total: int, chained: bool) -> int:
+def block_rows(spark: SparkSession, total: int, chained: bool) -> int:
     """Rows per block: a few blocks for each shuffle partition, unless the setting says otherwise."""
     rows = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
     if not rows:

@@ -156,10 +156,15 @@ def device_instants(
     return pivot_first(known_measurements(telemetry), sensors, with_seq)
 
 
+def all_instants(telemetry: Telemetry, with_seq: bool = False) -> Wide:
+    """`device_instants` of every sender, for jobs that join the devices only after reducing them."""
+    return pivot_first(_timed(telemetry, telemetry.devicedata), load_catalogue(telemetry.fleet), with_seq)
+
+
 def named_instants(telemetry: Telemetry, with_seq: bool = False) -> Wide:
     """`device_instants` with ``devicename``, joined last to keep names out of the large shuffles."""
-    instants = pivot_first(_timed(telemetry, telemetry.devicedata), load_catalogue(telemetry.fleet), with_seq)
-    return instants.with_rows(instants.rows.join(telemetry.fleet.named_devices, "deviceid"))
+    instants = all_instants(telemetry, with_seq)
+    return instants.with_rows(telemetry.fleet.with_names(instants.rows))
 
 
 def feed_instants(feed: DataFrame, fleet: Fleet) -> Wide:

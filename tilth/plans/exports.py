@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.config import DECIMALS
 from tilth.functions.clock import iso_timestamp
-from tilth.functions.json_text import json_object, quoted, readings_json
+from tilth.functions.json_text import json_object, payload_json, quoted, readings_json
 from tilth.operators.documents import build_documents, device_trees
-from tilth.operators.wide import Wide, device_instants
+from tilth.operators.wide import Wide, all_instants, device_instants
 from tilth.scratch import new_path, scratch_scope
 from tilth.sinks.json_lines import write_json_lines
 from tilth.sources.tables import Telemetry
@@ -28,6 +29,40 @@ def instant_documents(spark: SparkSession, data_dir: str, output: str | None = N
     return write_json_lines(documents, output or new_path(spark, "instants"))
 
 
+def device_statuses(telemetry: Telemetry) -> DataFrame:
+    """Per device, a nested ``status``: when it was last seen, how each sensor does, and which are silent."""
+    senders = all_instants(telemetry).aggregate(
+        ["deviceid"],
+        "count({s}) AS {s}_readings",
+        "count({s}) - count({s.valid}) AS {s}_rejected",
+        "max(devicetimestamp) FILTER (WHERE {s.valid} IS NOT NULL) AS {s}_at",
+        "max_by({s}, devicetimestamp) FILTER (WHERE {s.valid} IS NOT NULL) AS {s}",
+        also="max(devicetimestamp) AS last_seen",
+    )
+    last_valid = "IF({s} IS NULL, NULL, struct({s}_at AS time, {s} AS value)) AS last_valid"
+    states = senders.each(f"struct({last_valid}, {{s}}_readings AS readings, {{s}}_rejected AS rejected)")
+    descriptions = F.lit([sensor.description for sensor in senders.sensors])
+    sensors = F.map_from_arrays(descriptions, F.expr(f"array({', '.join(states)})"))
+    ruled = F.lit([sensor.description for sensor in senders.sensors if sensor.ruled]).cast("array<string>")
+    status = F.struct(
+        F.expr("struct(deviceid AS id, devicename AS name) AS device"),
+        "last_seen",
+        "sensors",
+        F.array_except(ruled, F.map_keys("sensors")).alias("silent"),
+    )
+    reporting = senders.rows.withColumn("sensors", F.map_filter(sensors, lambda _, state: state["readings"] > 0))
+    return telemetry.fleet.with_names(reporting).select("deviceid", status.alias("status"))
+
+
+def device_status_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, decimals: int = DECIMALS
+) -> DataFrame:
+    """Export one nested status document per device, with its times, counts and last valid readings."""
+    statuses = device_statuses(Telemetry.from_parquet(spark, data_dir))
+    body = payload_json(F.col("status"), statuses.schema["status"].dataType, decimals)
+    return write_json_lines(statuses.select("deviceid", body.alias("body")), output or new_path(spark, "statuses"))
+
+
 @scratch_scope()
 def device_tree_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each device name's hourly and live documents as one nested tree for bulk import."""

@@ -1,14 +1,14 @@
-"""A growing history of readings that knows which hours new readings change.
+"""A growing history of readings that knows which hours new readings, names and rules change.
 
 A new reading can back-fill hours before it and repair hours after it, at any distance. But the
 cleaned cells of an hour depend on the rest of the device's history only through two values per
 sensor: the previous valid one and the next raw one. The history therefore keeps one summary row per
 device-hour beside the readings, with the values that the hour inherits. An hour is recomputed only
-if it gets new readings or if what it inherits changes. Fills stay within one device.
+if it gets new readings or if what it inherits changes, and a calendar (`tilth.plans.calendars`)
+tells which days of summaries have to be read to find that out. Fills stay within one device.
 
-The folder holds ``readings`` and ``hours``, each with one part per run, and ``commits``. Earlier
-parts are never rewritten. A run counts once its commit is written; until then the next run takes
-its number and overwrites its parts.
+Readings of unknown devices and sensors are kept too, so they count as soon as those are registered.
+A run counts once its commit is written; until then the next run takes its number and its place.
 """
 
 from __future__ import annotations
@@ -18,29 +18,37 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.config import DOCUMENT_ROOT
 from tilth.files import Location
 from tilth.functions.clock import floor_hour
-from tilth.operators.catalogue import Sensor, carried_by, load_catalogue
+from tilth.operators.catalogue import Sensor, load_catalogue
 from tilth.operators.cleaning import NAMED_DEVICE, edges, resolve
-from tilth.operators.documents import as_documents
-from tilth.operators.joins import with_keys_of
-from tilth.operators.readings import HAS_VALUE, INSTANT, known_feed
+from tilth.operators.documents import STALE, as_documents, document_path
+from tilth.operators.joins import splittable_join, with_keys_of
+from tilth.operators.readings import HAS_VALUE, INSTANT, on_report_clock
 from tilth.operators.timeline import Timeline, following, previous
-from tilth.operators.wide import DEVICE_HOUR, HOUR, RuledOnly, Wide, known_measurements, pivot_first
-from tilth.scratch import materialize_measured, measured
-from tilth.session import compilable_code, split_skewed_joins
-from tilth.sinks.logs import PART, Log
-from tilth.sinks.tables import DAY, among, values_of, with_day
-from tilth.sources.tables import Fleet, Telemetry
+from tilth.operators.wide import DEVICE_HOUR, HOUR, RuledOnly, Wide, pivot_first
+from tilth.plans.calendars import calendar_table, days_in_reach, revised_calendar
+from tilth.scratch import materialize_measured
+from tilth.session import compilable_code
+from tilth.sinks.state import BATCH, GONE, StateTable
+from tilth.sinks.tables import DAY, values_of, with_day
+from tilth.sources.tables import SCHEMAS, Fleet, Telemetry
 
 _READING_SCHEMA = (
-    "seq decimal(21,0), deviceid bigint, devicetimestamp timestamp_ntz, sensorid bigint, "
-    f"value double, {DAY} date"
+    "seq decimal(21,0), dataid bigint, deviceid bigint, devicetimestamp timestamp_ntz, "
+    "sensorid bigint, value double"
 )
+_ARRIVALS = {
+    "readings": "count(*)",
+    "arrival_days": values_of("date(devicetimestamp)"),
+    "sensor_ids": "collect_set(sensorid)",
+    "last_seq": "bigint(max(IF(dataid IS NULL, NULL, seq)))",
+    "last_dataid": "max(dataid)",
+}
 
 # The columns of an hour's summary.
 _EDGES = ("{s}", "{s}_first", RuledOnly("{s}_last_valid"))
@@ -48,49 +56,73 @@ _INHERITED = ("{s}_later", RuledOnly("{s}_earlier"))
 _FLAGS = ("touched", "affected", "latest")
 
 
-def offer_stored(telemetry: Telemetry, condition: Column | str = "true") -> DataFrame:
-    """The ``sensordata`` rows that meet a condition, in the form that `History.revise` takes."""
-    return _ranked(known_measurements(telemetry).where(condition), 0)
+def offer_stored(telemetry: Telemetry) -> DataFrame:
+    """The ``sensordata`` rows that have a message, in the form that `History.revise` takes."""
+    return _ranked(telemetry.sensordata.join(telemetry.devicedata, "dataid"), telemetry.fleet, 0)
 
 
 def offer_feed(feed: DataFrame, fleet: Fleet) -> DataFrame:
     """Feed rows in the form that `History.revise` takes; ``sensordata`` wins over them."""
-    return _ranked(known_feed(feed, fleet), 2**64).distinct()
+    return _ranked(feed.selectExpr("*", "bigint(NULL) AS dataid"), fleet, 2**64).distinct()
 
 
-def _ranked(rows: DataFrame, offset: int) -> DataFrame:
+def _ranked(rows: DataFrame, fleet: Fleet, offset: int) -> DataFrame:
     """Give each source its own range of ``seq``, so that one number orders all readings."""
     rank = f"CAST({offset}BD + seq AS decimal(21,0)) AS seq"
-    return rows.selectExpr(rank, *INSTANT, "sensorid", "value")
+    usable = rows.dropna(subset=[*INSTANT, "sensorid"]).where(HAS_VALUE)
+    return on_report_clock(usable, fleet).selectExpr(rank, "dataid", *INSTANT, "sensorid", "value")
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished run: the bounds of every description seen so far, and its caller's own marks."""
+    """A finished run.
+
+    ``meanings`` says how each sensor id seen so far was treated, and ``shown`` lists the descriptions
+    that named devices have reported. The marks are the greatest ones among the stored readings.
+    """
 
     run: int = -1
-    bounds: dict[str, list[float | None]] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
+    meanings: dict[str, list | None] = field(default_factory=dict)
+    shown: list[str] = field(default_factory=list)
+    last_seq: int | None = None
+    last_dataid: int | None = None
 
 
 @dataclass(frozen=True)
 class Revision:
-    """What a run changes: means of the affected hours, and live rows of the names it touched.
+    """What a run changes: the means of the affected hours, which lie on ``days``, and live rows.
 
-    ``days`` are those of the affected hours, and ``claims`` all device-hours under those names.
+    ``claims`` are the named device-hours of those days, and ``former`` those whose documents may have
+    to go. In both, a null hour stands for the live document.
     """
 
-    run: int
+    commit: Commit
     days: list[str]
     hourly: Wide
     live: Wide
     claims: DataFrame
+    former: DataFrame | None
+    decimals: int
 
     def documents(self, root: str = DOCUMENT_ROOT) -> DataFrame:
-        """The documents to put, without hours that a namesake with a higher id also has."""
-        owners = self.claims.groupBy("devicename", HOUR).agg(F.expr("max(deviceid) AS deviceid"))
-        visible = self.hourly.rows.join(owners, list(DEVICE_HOUR), "left_semi")
-        return as_documents(self.hourly.with_rows(visible), self.live, root)
+        """The documents to put, unless a namesake with a higher id hides them, and those to withdraw."""
+        owners = self.claims.groupBy("devicename", HOUR).agg(F.max("deviceid")).toDF("name", "hour", "owner")
+        rows = self.hourly.rows.unionByName(self.live.rows, allowMissingColumns=True)
+        visible = rows.join(owners, F.expr(f"deviceid = owner AND {HOUR} <=> hour"), "left_semi")
+        documents = as_documents(self.hourly.with_rows(visible), root, self.decimals)
+        if self.former is None:
+            return documents
+        paths = self.former.select(document_path(root, F.col("devicename"), F.col(HOUR)).alias("path"))
+        return documents.join(paths.distinct(), "path", "full").fillna({"kind": STALE})
+
+
+@dataclass(frozen=True)
+class _Recomputation:
+    """The instants of the affected hours, the summaries that the run saved, and the affected days."""
+
+    instants: Wide
+    summaries: Wide
+    days: list[str]
 
 
 class History:
@@ -99,97 +131,166 @@ class History:
     def __init__(self, fleet: Fleet, path: str) -> None:
         self.fleet = fleet
         self.path = path
-        self._readings = Log(fleet.spark, f"{path}/readings", _READING_SCHEMA, (DAY,))
+        self._readings = StateTable(fleet.spark, f"{path}/readings", _READING_SCHEMA, "seq", time="devicetimestamp")
+        self._names = StateTable(fleet.spark, f"{path}/names", SCHEMAS["devices"], "deviceid", ("deviceid",))
+        self._calendar = calendar_table(fleet.spark, f"{path}/calendar")
 
     def last_commit(self) -> Commit:
-        names = Location(self.fleet.spark, f"{self.path}/commits").children()
-        for run in sorted((int(name) for name in names if name.isdigit()), reverse=True):
-            text = self._commit_file(run).read_text()
-            if text.endswith("\n"):
-                return Commit(**json.loads(text))
-        return Commit()
-
-    def commit(self, revision: Revision, **marks: Any) -> None:
+        texts = [self._commit_file(parity).read_text() for parity in (0, 1)]
+        commits = [Commit(**json.loads(text)) for text in texts if text.endswith("\n")]
+        return max(commits, key=lambda commit: commit.run, default=Commit())
+
+    def commit(self, revision: Revision) -> None:
         """Record that the revision has reached its destination."""
-        commit = Commit(revision.run, _bounds(revision.hourly.sensors), marks)
-        self._commit_file(revision.run).write_text(json.dumps(asdict(commit)) + "\n")
+        self._commit_file(revision.commit.run).write_text(json.dumps(asdict(revision.commit)) + "\n")
 
     def revise(self, offered: DataFrame, dense: bool = False) -> Revision | None:
-        """Add the offered readings that aren't known yet; None if there are none.
+        """Add the offered readings that aren't known yet, and follow the fleet; None if nothing changes.
 
-        Readings may come in any order and any number of times. All hours are affected when a rule
-        changes or a ruled description first appears, since devices without it then show the
-        fallback. An output that is ``dense`` lists empty cells too, so any new description counts.
+        Readings may come in any order and any number of times. A changed name affects the device and
+        those that it hid. All hours are affected when a rule changes, or a ruled description appears
+        or vanishes, since devices without it show the fallback. An output that is ``dense`` lists
+        empty cells too, so there any description counts.
         """
-        split_skewed_joins(self.fleet.spark)
         last = self.last_commit()
         run = last.run + 1
-        catalogue = load_catalogue(self.fleet)
-        usable = offered.where(f"{HAS_VALUE} AND {carried_by(catalogue)}")
-        days, sensor_ids = self._add_unseen(with_day(usable, "devicetimestamp"), run)
-        if not days:
+        arrived, seen = self._unseen(offered, run)
+        renamed = self._renamed(run) if run else None
+        sensors, meanings = self._sensors({*seen["sensor_ids"], *map(int, last.meanings)})
+        redefined = any(meanings[sensor_id] != meaning for sensor_id, meaning in last.meanings.items())
+        if not (seen["readings"] or redefined or renamed is not None):
             return None
-        sensors = [s for s in catalogue if s.description in last.bounds or set(s.ids) & set(sensor_ids)]
-        if _visible(_bounds(sensors), dense) != _visible(last.bounds, dense):
-            readings = self._readings.read(through=run)
-        else:
-            readings = self._readings_of(_with_hour(self._readings.part(run).read()), days, run)
-        instants = _counted(pivot_first(readings, sensors).with_hour())
-
-        hours = Log(self.fleet.spark, f"{self.path}/hours", _summary_schema(instants))
-        revised, affected_days, further_days = self._summarise(instants, hours, run)
-        if further_days:
-            further = self._readings_of(revised.rows.where("affected AND NOT touched"), further_days, run)
-            both = instants.rows.unionByName(pivot_first(further, sensors).with_hour().rows)
-            instants = _counted(instants.with_rows(both))
-        live = _live(revised)
-        claims = hours.read(through=run).select(*DEVICE_HOUR).join(live.rows, "deviceid")
-        return Revision(run, affected_days, _hourly_means(instants, revised), live, claims)
-
-    def _summarise(self, touched: Wide, hours: Log, run: int) -> tuple[Wide, list[str], list[str]]:
-        """Store this run's summaries; give them, the affected days, and those that need further readings."""
-        fresh = edges(touched, DEVICE_HOUR).rows.withColumn(PART, F.lit(run))
-        stored = hours.read(through=run - 1).drop("devicename", *_FLAGS)
-        devices = self._namesakes(touched) if run else self.fleet.named_devices
-        versions = fresh.unionByName(stored, allowMissingColumns=True).join(devices, "deviceid")
-        revised, observation = measured(
-            _revised_summaries(touched.with_rows(versions), run),
-            days=values_of(f"IF(affected, date({HOUR}), NULL)"),
-            further_days=values_of(f"IF(affected AND NOT touched, date({HOUR}), NULL)"),
-        )
-        with compilable_code(self.fleet.spark):
-            hours.part(run).replace(revised)
-        seen = observation.get
-        return touched.with_rows(hours.part(run).read()), seen["days"], seen["further_days"]
+        if run:
+            self._readings.save(run, arrived)
+        self._names.save(run, renamed if run else self.fleet.named_devices)
+
+        whole = redefined or not run
+        work = self._redo_all(run, sensors) if whole else self._redo(run, sensors, arrived, seen, renamed)
+        shown = [sensor for sensor in sensors if sensor.description in last.shown]
+        if whole or renamed is not None or shown != sensors:
+            before, shown = shown, self._reported_by_named_devices(run, sensors)
+            if not whole and any(dense or sensor.ruled for sensor in {*before} ^ {*shown}):
+                work = self._redo_all(run, sensors)
+
+        marks = {name: _greatest(seen[name], getattr(last, name)) for name in ("last_seq", "last_dataid")}
+        commit = Commit(run, meanings, [sensor.description for sensor in shown], **marks)
+        hours = self._hours(work.instants)
+        named = work.summaries.with_rows(self.fleet.with_names(work.summaries.rows.where("affected")))
+        hourly, live = (Wide(w.rows, shown or w.sensors) for w in (_hourly_means(work.instants, named), _live(named)))
+        claims = self.fleet.with_names(self._device_hours(hours, run + 1, work.days))
+        former = None
+        if redefined:
+            former = self._device_hours(hours, run).join(self._names.before(run), "deviceid")
+        elif renamed is not None:
+            old_names = renamed.selectExpr("deviceid", "former AS devicename").dropna()
+            former = self._device_hours(hours, run, work.days).join(old_names, "deviceid")
+        return Revision(commit, work.days, hourly, live, claims, former, self.fleet.decimals)
 
     def _commit_file(self, run: int) -> Location:
-        return Location(self.fleet.spark, f"{self.path}/commits/{run}")
-
-    def _add_unseen(self, usable: DataFrame, run: int) -> tuple[list[str], list[int]]:
-        """Store the readings that no earlier run has, and give their days and sensor ids."""
-        part = self._readings.part(run)
-        contents = {"days": values_of(DAY), "sensor_ids": "collect_set(sensorid)"}
-        if run == 0:
-            part.replace(usable)
-            return part.read().select(DAY, "sensorid").distinct().selectExpr(*contents.values()).first()
-        usable, offered = materialize_measured(usable, days=values_of(DAY), lowest="min(seq)")
-        known = self._readings.read(through=run - 1).where(among(DAY, offered["days"]))
-        unseen = usable.join(known.where(F.col("seq") >= offered["lowest"]), "seq", "left_anti")
-        unseen, seen = materialize_measured(unseen, **contents)
-        if seen["days"]:
-            part.replace(unseen)
-        return seen["days"], seen["sensor_ids"]
-
-    def _readings_of(self, hours: DataFrame, days: Sequence[str], run: int) -> DataFrame:
-        """All readings of the given device-hours, from the partitions of their days alone."""
-        readings = _with_hour(self._readings.read(through=run).where(among(DAY, days)))
-        return with_keys_of(readings, hours, DEVICE_HOUR)
-
-    def _namesakes(self, touched: Wide) -> DataFrame:
-        """The touched devices and all that share a name, and so documents, with one of them."""
-        devices = self.fleet.named_devices
-        senders = devices.join(touched.rows.select("deviceid").distinct(), "deviceid")
-        return with_keys_of(devices, senders, ["devicename"])
+        """Runs write two files in turn, so a torn write leaves the commit before it."""
+        return Location(self.fleet.spark, f"{self.path}/commit-{run % 2}")
+
+    def _hours(self, instants: Wide) -> StateTable:
+        keys = f"deviceid bigint, {HOUR} timestamp_ntz, devicetimestamp timestamp_ntz"
+        cells = (f"{cell} double" for cell in instants.each(*_EDGES, *_INHERITED))
+        schema = ", ".join([keys, *(f"{flag} boolean" for flag in _FLAGS), *cells])
+        return StateTable(self.fleet.spark, f"{self.path}/hours", schema, "deviceid", DEVICE_HOUR, HOUR)
+
+    def _unseen(self, offered: DataFrame, run: int) -> tuple[DataFrame, dict[str, Any]]:
+        """The readings that no earlier run has, and `_ARRIVALS` of them. The first run saves them at once."""
+        if not run:
+            seen = self._readings.save(run, offered, **_ARRIVALS)
+            return self._readings.changes(run), seen
+        ranges = self._readings.ranges(run)
+        offered, seen = materialize_measured(offered, **_ARRIVALS, **ranges)
+        if all(seen[name] is None for name in ranges):
+            return offered, seen
+        known = self._readings.within(run, seen, seen["arrival_days"])
+        return materialize_measured(offered.join(known, "seq", "left_anti"), **_ARRIVALS)
+
+    def _renamed(self, run: int) -> DataFrame | None:
+        """The devices whose name is not the ``former`` one that they were published under, if there are any."""
+        published = self._names.before(run).withColumnRenamed("devicename", "former")
+        changed = self.fleet.named_devices.join(published, "deviceid", "full").where("NOT devicename <=> former")
+        changed, found = materialize_measured(changed.withColumn(GONE, F.isnull("devicename")), devices="count(*)")
+        return changed if found["devices"] else None
+
+    def _sensors(self, sensor_ids: set[int]) -> tuple[list[Sensor], dict[str, list | None]]:
+        """The catalogue's sensors with any of these ids, and all that decides how each id is published."""
+        sensors = [sensor for sensor in load_catalogue(self.fleet) if sensor_ids & {*sensor.ids}]
+        known = {i: [s.description, s.lo, s.hi, s.fallback, self.fleet.decimals] for s in sensors for i in s.ids}
+        return sensors, {str(sensor_id): known.get(sensor_id) for sensor_id in sensor_ids}
+
+    def _reported_by_named_devices(self, run: int, sensors: Sequence[Sensor]) -> list[Sensor]:
+        series = self.fleet.of_named_devices(self._calendar.versions(run + 1))
+        (reported,) = series.agg(F.collect_set("sensordescription")).first()
+        return [sensor for sensor in sensors if sensor.description in reported]
+
+    def _device_hours(self, hours: StateTable, run: int, days: Sequence[str] | None = None) -> DataFrame:
+        """The device-hours that the run finds on those days, and a null hour for each device with any."""
+        devices = self._calendar.versions(run).selectExpr("deviceid", "NULL")
+        return hours.versions(run, days).select(*DEVICE_HOUR).union(devices)
+
+    def _redo_all(self, run: int, sensors: Sequence[Sensor]) -> _Recomputation:
+        instants = _counted(pivot_first(self._readings.before(run + 1), sensors).with_hour())
+        fresh = edges(instants, DEVICE_HOUR).derive(later="double(NULL)", earlier=RuledOnly("double(NULL)")).rows
+        flags = {"touched": True, "stretch": 0, "final": True, "rebuilt": True}
+        hours = fresh.withColumns({name: F.lit(value) for name, value in flags.items()})
+        return self._summarise(run, instants, hours, None)[0]
+
+    def _redo(
+        self, run: int, sensors: Sequence[Sensor], arrived: DataFrame, seen: dict[str, Any], renamed: DataFrame | None
+    ) -> _Recomputation:
+        instants = _counted(self._instants_of(_with_hour(arrived), seen["arrival_days"], run, sensors))
+        devices, rebuilt = instants.rows.select("deviceid"), None
+        if renamed is not None:
+            vacated = renamed.selectExpr("former AS devicename")
+            uncovered = self.fleet.named_devices.join(vacated, "devicename", "left_semi")
+            rebuilt = renamed.select("deviceid").union(uncovered.select("deviceid"))
+            devices = devices.union(rebuilt)
+        calendar = self._calendar.lookup(run, devices, ["deviceid"])
+        described = splittable_join(arrived, self.fleet.described_sensors, ["sensorid"])
+        reach, reached = materialize_measured(days_in_reach(calendar, described, rebuilt), days=values_of(DAY))
+
+        fresh = edges(instants, DEVICE_HOUR).rows.withColumn(BATCH, F.lit(run))
+        stored = self._hours(instants).versions(run, reached["days"]).drop(*_FLAGS, GONE)
+        versions = with_day(fresh.unionByName(stored, allowMissingColumns=True), HOUR)
+        hours = (
+            versions.join(reach, ["deviceid", DAY])
+            .repartition("deviceid", "stretch")
+            .selectExpr("*", f"max({BATCH}) OVER (PARTITION BY deviceid, stretch, {HOUR}) AS newest")
+            .where(f"{BATCH} = newest")
+            .withColumn("touched", F.col(BATCH) == run)
+        )
+        work, further_days = self._summarise(run, instants, hours, calendar)
+        if not further_days:
+            return work
+        further = self._instants_of(work.summaries.rows.where("affected AND NOT touched"), further_days, run, sensors)
+        return _Recomputation(_counted(further.with_rows(instants.rows.union(further.rows))), work.summaries, work.days)
+
+    def _summarise(
+        self, run: int, instants: Wide, hours: DataFrame, calendar: DataFrame | None
+    ) -> tuple[_Recomputation, list[str]]:
+        """Save summaries and calendar, whole if there is no earlier one; also give the days that lack instants."""
+        table, complete = self._hours(instants), calendar is None
+        affected = f"affected AND {BATCH} = {run:d}"
+        with compilable_code(self.fleet.spark):
+            seen = table.save(
+                run,
+                _revised_summaries(instants.with_rows(hours)),
+                complete,
+                affected_days=values_of(f"IF({affected}, date({HOUR}), NULL)"),
+                further_days=values_of(f"IF({affected} AND NOT touched, date({HOUR}), NULL)"),
+            )
+        summaries = instants.with_rows(table.changes(run))
+        touched = summaries.with_rows(summaries.rows.where("touched"))
+        self._calendar.save(run, revised_calendar(touched, calendar), complete)
+        return _Recomputation(instants, summaries, seen["affected_days"]), seen["further_days"]
+
+    def _instants_of(self, hours: DataFrame, days: Sequence[str], run: int, sensors: Sequence[Sensor]) -> Wide:
+        """All instants of the given device-hours, from the partitions of their days alone."""
+        readings = _with_hour(self._readings.before(run + 1, days))
+        return pivot_first(with_keys_of(readings, hours, DEVICE_HOUR), sensors).with_hour()
 
 
 def _counted(instants: Wide) -> Wide:
@@ -201,56 +302,47 @@ def _with_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn(HOUR, floor_hour(F.col("devicetimestamp")))
 
 
-def _bounds(sensors: Sequence[Sensor]) -> dict[str, list[float | None]]:
-    return {sensor.description: [sensor.lo, sensor.hi] for sensor in sensors}
-
-
-def _visible(bounds: dict[str, list[float | None]], dense: bool) -> dict[str, list[float | None]]:
-    """The descriptions that show in the output of devices which never reported them."""
-    return {name: pair for name, pair in bounds.items() if dense or pair[0] is not None}
+def _greatest(*marks: int | None) -> int | None:
+    return max((mark for mark in marks if mark is not None), default=None)
 
 
-def _summary_schema(instants: Wide) -> str:
-    keys = f"deviceid bigint, devicename string, {HOUR} timestamp_ntz, devicetimestamp timestamp_ntz"
-    cells = instants.each(*_EDGES, *_INHERITED)
-    return ", ".join([keys, *(f"{flag} boolean" for flag in _FLAGS), *(f"{cell} double" for cell in cells)])
+def _revised_summaries(hours: Wide) -> DataFrame:
+    """The summaries that change, and whether each one's means are ``affected``.
 
-
-def _revised_summaries(versions: Wide, run: int) -> DataFrame:
-    """The summaries of the ``affected`` hours and of each device's ``latest``.
-
-    An hour inherits the next raw value only if it ends on an empty cell, and the previous valid one
-    only if it starts without one. A device has one summary per clock hour, so these windows are short
-    whatever it sends.
+    The first and last hour of a stretch keep what they inherit from outside it, and pass that on.
+    The next raw value shows only in an hour that ends on an empty cell, and the previous valid one
+    only in an hour that starts without one. A device has one summary per clock hour, so these windows
+    are short whatever it sends.
     """
-    current = (
-        versions.rows.repartition("deviceid")
-        .selectExpr("*", f"{PART} = max({PART}) OVER (PARTITION BY deviceid, {HOUR}) AS current")
-        .where("current")
-        .selectExpr("*", f"{HOUR} = max({HOUR}) OVER (PARTITION BY deviceid) AS latest")
-        .selectExpr("*", f"{PART} = {run:d} AS touched")
+    stretch = "OVER (PARTITION BY deviceid, stretch)"
+    ends = hours.rows.repartition("deviceid", "stretch").selectExpr(
+        "*", f"{HOUR} = min({HOUR}) {stretch} AS opens", f"{HOUR} = max({HOUR}) {stretch} AS closes"
     )
-    around = versions.with_rows(current).scan(
-        Timeline(("deviceid",), HOUR),
-        after=following("{s}_first"),
-        before=previous(RuledOnly("{s}_last_valid")),
+    scans = hours.scans(
+        after=following("coalesce({s}_first, IF(closes, {s}_later, NULL))"),
+        before=previous(RuledOnly("coalesce({s}_last_valid, IF(opens, {s}_earlier, NULL))")),
     )
-    inherited = {f"{s}_later": f"IF({s} IS NULL, {s}_after, NULL)" for s in versions.sensors} | {
-        f"{s}_earlier": f"IF({s.in_range(f'{s}_first')}, NULL, {s}_before)"
-        for s in versions.sensors
+    passed_on = [f"{scan.over(scan.value, ('deviceid', 'stretch'), [HOUR])} AS {name}" for name, scan in scans.items()]
+    inherited = [(f"{s}_later", f"IF(closes, {s}_later, {s}_after)", f"{s} IS NULL") for s in hours.sensors] + [
+        (f"{s}_earlier", f"IF(opens, {s}_earlier, {s}_before)", f"{s.in_range(f'{s}_first')} IS NOT TRUE")
+        for s in hours.sensors
         if s.ruled
-    }
-    unchanged = " AND ".join(f"{stored} <=> {now}" for stored, now in inherited.items())
-    return around.rows.selectExpr(
-        *NAMED_DEVICE,
-        HOUR,
-        "devicetimestamp",
-        "touched",
-        "latest",
-        f"touched OR NOT ({unchanged}) AS affected",
-        *versions.each(*_EDGES),
-        *(f"{now} AS {name}" for name, now in inherited.items()),
-    ).where("affected OR latest")
+    ]
+    changed = " OR ".join(f"NOT {stored} <=> {now}" for stored, now, _ in inherited)
+    showing = " OR ".join(f"({shows}) AND NOT {stored} <=> {now}" for stored, now, shows in inherited)
+    return (
+        ends.selectExpr("*", *passed_on)
+        .where(f"touched OR rebuilt OR {changed}")
+        .selectExpr(
+            *DEVICE_HOUR,
+            "devicetimestamp",
+            "touched",
+            "closes AND final AS latest",
+            f"touched OR rebuilt OR {showing} AS affected",
+            *hours.each(*_EDGES),
+            *(f"{now} AS {stored}" for stored, now, _ in inherited),
+        )
+    )
 
 
 def _hourly_means(instants: Wide, summaries: Wide) -> Wide:
@@ -261,7 +353,7 @@ def _hourly_means(instants: Wide, summaries: Wide) -> Wide:
         behind=previous(RuledOnly("{s.accepted}")),
     )
     inherited = summaries.rows.selectExpr("devicename", *DEVICE_HOUR, *summaries.each(*_INHERITED))
-    neighbours = instants.with_rows(within_hour.rows.join(inherited, list(DEVICE_HOUR))).derive(
+    neighbours = instants.with_rows(splittable_join(within_hour.rows, inherited, DEVICE_HOUR)).derive(
         next="coalesce({s}_ahead, {s}_later)", previous=RuledOnly("coalesce({s}_behind, {s}_earlier)")
     )
     return resolve(neighbours).hourly_means(NAMED_DEVICE)

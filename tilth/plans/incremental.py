@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.config import DOCUMENT_ROOT
 from tilth.functions.numbers import means_differ
-from tilth.operators.catalogue import load_catalogue
 from tilth.operators.wide import DEVICE_HOUR, HOUR
-from tilth.plans.history import History, offer_feed, offer_stored
-from tilth.scratch import materialize, new_path, scratch_scope
-from tilth.sinks.logs import Log
+from tilth.plans.history import Commit, History, offer_feed, offer_stored
+from tilth.scratch import materialize, materialize_measured, new_path, scratch_scope
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.tables import DAY, Table, among, spread_by_day
 from tilth.sources.tables import Telemetry, read_table
@@ -19,6 +19,7 @@ from tilth.sources.tables import Telemetry, read_table
 _HOURLY_KEY = (*DEVICE_HOUR, "sensordescription")
 
 
+@scratch_scope()
 def refresh_incrementally(
     telemetry: Telemetry,
     store: DocumentStore,
@@ -29,48 +30,35 @@ def refresh_incrementally(
     """Publish what has changed since the last run, and tell whether anything had.
 
     With an empty ``state_dir`` everything is processed. The store ends up as after a full refresh
-    with fills kept within each device. Progress is saved after the documents are written, and puts
-    are idempotent, so a run may stop at any point.
+    with fills kept within each device, also when devices or rules have changed. Progress is saved
+    after the documents are written, and puts are idempotent, so a run may stop at any point.
     """
     history = History(telemetry.fleet, state_dir)
-    last = history.last_commit()
-    progress = Log(store.spark, f"{state_dir}/progress", "deviceid bigint, last_dataid bigint")
-    with scratch_scope():
-        # Taken before the readings are read, so rows that arrive meanwhile are offered again.
-        newest = telemetry.devicedata.groupBy("deviceid").agg(F.expr("max(dataid) AS last_dataid"))
-        reached = materialize(telemetry.fleet.of_named_devices(newest))
-        (last_seq,) = telemetry.sensordata.agg(F.max("seq")).first()
-        sensor_ids = [id_ for sensor in load_catalogue(telemetry.fleet) for id_ in sensor.ids]
-
-        if last.marks.get("last_seq") is None:
-            offered = offer_stored(telemetry)
-        else:
-            new_sensors = set(sensor_ids) - set(last.marks["sensor_ids"])
-            offered = _unread(telemetry, progress.part(last.run).read(), last.marks["last_seq"], new_sensors)
-        if feed is not None:
-            offered = offered.unionByName(offer_feed(feed, telemetry.fleet))
-
-        revision = history.revise(offered)
-        if revision is None:
-            return False
+    offered = offer_stored(_unread(telemetry, history.last_commit()))
+    if feed is not None:
+        offered = offered.unionByName(offer_feed(feed, telemetry.fleet))
+    if revision := history.revise(offered):
         store.upsert(revision.documents(root))
-        progress.part(revision.run).replace(reached)
-        history.commit(revision, last_seq=last_seq, sensor_ids=sensor_ids)
-        return True
+        history.commit(revision)
+    return revision is not None
 
 
-def _unread(telemetry: Telemetry, progress: DataFrame, last_seq: int, new_sensors: set[int]) -> DataFrame:
-    """The stored readings that arrived since the last run, or whose message, device or sensor did.
+def _unread(telemetry: Telemetry, last: Commit) -> Telemetry:
+    """The readings that arrived since the last run, or whose message did, and their messages.
 
-    ``seq`` and ``dataid`` rise with arrival, so a coarse form of the filter reaches the source.
+    ``seq`` and ``dataid`` rise with arrival, so both filters reach the source, which is read once.
     """
-    unread_message = F.expr("last_dataid IS NULL OR dataid > last_dataid")
-    unread_reading = (F.col("seq") > last_seq) | F.col("sensorid").isin(new_sensors)
-    devices = materialize(telemetry.fleet.named_devices.join(progress, "deviceid", "left").drop("devicename"))
-    messages = telemetry.devicedata.join(devices, "deviceid")
-    (first_unread,) = messages.where(unread_message).agg(F.min("dataid")).first()
-    candidates = telemetry.sensordata.where(unread_reading | (F.col("dataid") >= first_unread))
-    return offer_stored(Telemetry(telemetry.fleet, messages, candidates), unread_reading | unread_message)
+    if last.last_seq is None:
+        return telemetry
+    new_message = F.col("dataid") > last.last_dataid
+    known_message = f"IF(dataid <= {last.last_dataid:d}, dataid, NULL)"
+    readings, late = materialize_measured(
+        telemetry.sensordata.where((F.col("seq") > last.last_seq) | new_message),
+        first=f"min({known_message})",
+        last=f"max({known_message})",
+    )
+    wanted = new_message | F.col("dataid").between(F.lit(late["first"]), F.lit(late["last"]))
+    return Telemetry(telemetry.fleet, telemetry.devicedata.where(wanted), readings)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,6 +71,20 @@ def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None =
     return store.read()
 
 
+def rename_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish, then run again with the feed and the next devices and rules; give each path's two bodies."""
+    output = output or new_path(spark, "rename-refresh")
+    telemetry = Telemetry.from_parquet(spark, data_dir)
+    store = DocumentStore.in_folder(spark, f"{output}/store")
+    refresh_incrementally(telemetry, store, f"{output}/state")
+    earlier = materialize(store.read().withColumnRenamed("body", "old_body"))
+
+    tables = {table: read_table(spark, data_dir, f"{table}_next") for table in ("devices", "range_rules")}
+    changed = replace(telemetry, fleet=replace(telemetry.fleet, **tables))
+    refresh_incrementally(changed, store, f"{output}/state", read_table(spark, data_dir, "reading_feed"))
+    return earlier.join(store.read(), "path", "full")
+
+
 def hourly_table(spark: SparkSession, path: str) -> Table:
     """Cleaned hourly means, each with its last ``change`` and the mean it had before that."""
     schema = (
@@ -100,7 +102,7 @@ def upsert_hourly_means(history: History, offered: DataFrame, table: Table) -> N
         return
     by_day = revision.hourly.with_rows(spread_by_day(revision.hourly.rows, HOUR))
     means = by_day.unpivot([*DEVICE_HOUR, DAY], mean_value="{s}")
-    if revision.run == 0:
+    if revision.commit.run == 0:
         first = means.selectExpr("*", "mean_value AS old_mean", "'unchanged' AS change")
         table.replace(first, rebalance=False)
     else:

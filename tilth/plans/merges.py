@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tilth.operators.readings import INSTANT, READING_KEY, SERIES
 from tilth.operators.wide import Wide, device_instants, feed_instants
-from tilth.scratch import materialize_measured, new_path, scratch_scope
-from tilth.sinks.tables import BUCKET, DAY, Table, among, spread_by_day, values_of, with_bucket
+from tilth.scratch import materialize, materialize_measured, new_path, scratch_scope
+from tilth.sinks.state import StateTable
+from tilth.sinks.tables import DAY, Table, among, spread_by_day, values_of
 from tilth.sources.tables import Telemetry, read_table
 
 
@@ -49,13 +50,10 @@ def merge_feed_into_history(
     return table.read().drop(*table.partition_by)
 
 
-def last_valid_table(spark: SparkSession, path: str) -> Table:
+def last_valid_table(spark: SparkSession, path: str) -> StateTable:
     """Each series' last valid reading, with the ``change`` that put it there."""
-    schema = (
-        "deviceid bigint, sensordescription string, devicetimestamp timestamp_ntz, value double, "
-        f"change string, {BUCKET} int"
-    )
-    return Table(spark, path, schema, (BUCKET,))
+    schema = "deviceid bigint, sensordescription string, devicetimestamp timestamp_ntz, value double, change string"
+    return StateTable(spark, path, schema, "deviceid", SERIES)
 
 
 def last_valid_readings(instants: Wide) -> DataFrame:
@@ -65,20 +63,22 @@ def last_valid_readings(instants: Wide) -> DataFrame:
         "max_by({s}, devicetimestamp) FILTER (WHERE {s} IS NOT NULL) AS {s}",
         "max(devicetimestamp) FILTER (WHERE {s} IS NOT NULL) AS {s}_at",
     )
-    return with_bucket(latest.readings(["deviceid"], devicetimestamp="{s}_at"))
+    return latest.readings(["deviceid"], devicetimestamp="{s}_at")
 
 
 @scratch_scope()
-def merge_last_valid(table: Table, instants: Wide) -> None:
-    """Move each series on to its latest valid reading, but never backwards."""
-    stored = table.read_for_update().selectExpr(*SERIES, "devicetimestamp AS stored_at")
-    changes = (
-        last_valid_readings(instants)
-        .join(stored, list(SERIES), "left")
+def merge_last_valid(table: StateTable, instants: Wide) -> None:
+    """Move each series on to its latest valid reading, but never backwards. Only changed rows are written."""
+    merge, offered = table.batches(), materialize(last_valid_readings(instants))
+    stored = table.lookup(merge, offered, SERIES).selectExpr(*SERIES, "devicetimestamp AS stored_at")
+    changes, found = materialize_measured(
+        offered.join(stored, list(SERIES), "left")
         .where("stored_at IS NULL OR devicetimestamp > stored_at")
-        .selectExpr("*", "IF(stored_at IS NULL, 'inserted', 'updated') AS change")
+        .selectExpr("*", "IF(stored_at IS NULL, 'inserted', 'updated') AS change"),
+        rows="count(*)",
     )
-    table.upsert(changes, SERIES)
+    if found["rows"]:
+        table.save(merge, changes)
 
 
 def live_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def live_table_merge(spark: SparkSession, data_dir: str, output: str | None = No
     telemetry = Telemetry.from_parquet(spark, data_dir)
     table = last_valid_table(spark, output or new_path(spark, "last-valid"))
     stored = last_valid_readings(device_instants(telemetry))
-    table.replace(stored.withColumn("change", F.lit("unchanged")))
+    table.save(table.batches(), stored.withColumn("change", F.lit("unchanged")), complete=True)
     feed = read_table(spark, data_dir, "reading_feed")
     merge_last_valid(table, feed_instants(feed, telemetry.fleet))
-    return table.read().drop(BUCKET)
+    return table.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tilth.config import ALLOWED_DEVICES, DOCUMENT_ROOT
 from tilth.files import Location
 from tilth.functions.clock import floor_hour
-from tilth.operators.cleaning import NAMED_DEVICE, Scope
+from tilth.operators.cleaning import Scope
 from tilth.operators.documents import build_documents, document_path, root_prefix
 from tilth.operators.readings import usable_messages
 from tilth.operators.wide import HOUR
@@ -20,7 +20,7 @@ from tilth.sinks.journal import DeliveryJournal
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.transports import RefusingTransport
 from tilth.sources.tables import Telemetry, has_table, read_table
-from tilth.sources.tree import find_cursor, read_tree, write_tree
+from tilth.sources.tree import find_cursor, read_tree, stored_keys, tree_keys, write_tree
 
 
 @scratch_scope()
@@ -30,37 +30,37 @@ def refresh_all(
     root: str = DOCUMENT_ROOT,
     devices: Iterable[int] | None = None,
     scope: Scope = Scope.GLOBAL,
+    rescan: bool = False,
 ) -> None:
     """Rebuild the documents of all devices, or the listed ones, and replace everything under root."""
-    store.replace(root, build_documents(telemetry.only_devices(devices), scope, root))
+    store.replace(root, build_documents(telemetry.only_devices(devices), scope, root), rescan)
 
 
 def refresh_from_cursor(
     telemetry: Telemetry,
-    tree: DataFrame,
+    tree: DataFrame | None,
     store: DocumentStore,
     root: str = DOCUMENT_ROOT,
     scope: Scope = Scope.GLOBAL,
 ) -> DataFrame:
     """Upsert the documents of messages after the tree's latest hour label, and give them.
 
-    Without a label, all messages count. The label is on the report clock but is compared with the
-    devices' clock, all devices share it, and fills see nothing before it. This mode exists for
-    installations that expect those results; `refresh_incrementally` loses nothing.
+    Without a ``tree``, the labels are listed from the store itself, and without a label all messages
+    count. The label is on the report clock but is compared with the devices' clock, all devices share
+    it, and fills see nothing before it. This mode exists for installations that expect those results;
+    `refresh_incrementally` loses nothing.
     """
-    documents = materialize(build_documents(telemetry.after(find_cursor(tree)), scope, root))
+    keys = stored_keys(store.paths(root), root) if tree is None else tree_keys(tree)
+    documents = materialize(build_documents(telemetry.after(find_cursor(keys)), scope, root))
     store.upsert(documents)
     return documents
 
 
 def planned_changes(telemetry: Telemetry, stored: DataFrame, root: str = DOCUMENT_ROOT) -> DataFrame:
     """The paths that `refresh_all` would add, replace and delete, found without cleaning anything."""
-    hour = floor_hour(F.col("devicetimestamp")).alias(HOUR)
+    hour_or_live = F.explode(F.array(floor_hour(F.col("devicetimestamp")), F.lit(None))).alias(HOUR)
     claimed = (
-        usable_messages(telemetry)
-        .select(*NAMED_DEVICE, hour)
-        .selectExpr(*NAMED_DEVICE, f"explode(array({HOUR}, NULL)) AS {HOUR}")
-        .distinct()
+        telemetry.fleet.with_names(usable_messages(telemetry).select("deviceid", hour_or_live).distinct())
         .groupBy(document_path(root, F.col("devicename"), F.col(HOUR)).alias("path"))
         .agg(F.expr("max(deviceid) AS deviceid"), F.expr("count(*) AS claims"))
     )
@@ -78,7 +78,7 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild all documents in a folder store that starts out holding ``stored_documents``."""
     telemetry = Telemetry.from_parquet(spark, data_dir)
-    store = _restored_store(spark, data_dir, output or new_path(spark, "full-refresh"))
+    store = restored_store(spark, data_dir, output or new_path(spark, "full-refresh"))
     refresh_all(telemetry, store, scope=scope)
     return store.read(DOCUMENT_ROOT)
 
@@ -103,7 +103,7 @@ def allow_list_refresh(
 def cursor_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run `refresh_from_cursor` on the stored tree and documents, and mark what it wrote."""
     output = output or new_path(spark, "cursor-refresh")
-    store = _restored_store(spark, data_dir, f"{output}/store")
+    store = restored_store(spark, data_dir, f"{output}/store")
     if has_table(spark, data_dir, "stored_tree"):
         write_tree(read_table(spark, data_dir, "stored_tree"), f"{output}/tree")
     tree = read_tree(spark, f"{output}/tree")
@@ -138,7 +138,7 @@ def publish_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned_changes(Telemetry.from_parquet(spark, data_dir), stored)
 
 
-def _restored_store(spark: SparkSession, data_dir: str, path: str) -> DocumentStore:
+def restored_store(spark: SparkSession, data_dir: str, path: str) -> DocumentStore:
     """The folder store at ``path``; a new one is first filled with ``stored_documents``."""
     store = DocumentStore.in_folder(spark, path)
     restored = Location(spark, f"{path}/_restored")

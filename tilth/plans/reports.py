@@ -2,15 +2,20 @@
 
 Each comes in two forms. The plain one lets fills run across devices in the order of their names.
 The ``_device`` one keeps every device to its own history, and is the one to prefer for new uses.
+``since``, on the devices' own clock, and ``devices`` choose the messages before anything is filled.
 
 Rows are spread by day while they are still wide, so the long form is written without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.config import CLOCK_SHIFT_HOURS, FALLBACK_VALUE
 from tilth.functions.clock import hour_label
 from tilth.operators.cleaning import NAMED_DEVICE, Scope, clean, latest_cleaned
 from tilth.operators.documents import by_name, readings_map
@@ -39,7 +44,7 @@ def hourly_means(telemetry: Telemetry, scope: Scope) -> DataFrame:
 
 def live_readings(telemetry: Telemetry, scope: Scope) -> DataFrame:
     """One row per device and description, with its cleaned value at the device's last instant."""
-    return latest_cleaned(named_instants(telemetry), scope).unpivot(_CELL_KEYS, value="{s}")
+    return latest_cleaned(telemetry, scope).unpivot(_CELL_KEYS, value="{s}")
 
 
 @scratch_scope()
@@ -58,30 +63,62 @@ def clean_readings_device(spark: SparkSession, data_dir: str, output: str | None
 
 @scratch_scope()
 def hourly_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope.GLOBAL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: Scope = Scope.GLOBAL,
+    since: datetime | None = None,
+    devices: Iterable[int] | None = None,
+    shift_hours: int = CLOCK_SHIFT_HOURS,
+    fallback: float = FALLBACK_VALUE,
 ) -> DataFrame:
     """Store the cleaned hourly mean of every sensor for every device, by day."""
-    means = hourly_means(Telemetry.from_parquet(spark, data_dir), scope)
+    telemetry = Telemetry.from_parquet(spark, data_dir, shift_hours=shift_hours, fallback=fallback)
+    means = hourly_means(telemetry.only_devices(devices).after(since), scope)
     return write_table(means, output or new_path(spark, "hourly-report"), (DAY,)).drop(DAY)
 
 
-def hourly_report_device(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hourly_report_device(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: datetime | None = None,
+    devices: Iterable[int] | None = None,
+    shift_hours: int = CLOCK_SHIFT_HOURS,
+    fallback: float = FALLBACK_VALUE,
+) -> DataFrame:
     """Store hourly means in which no device borrows values from another."""
-    return hourly_report(spark, data_dir, output, Scope.DEVICE)
+    return hourly_report(spark, data_dir, output, Scope.DEVICE, since, devices, shift_hours, fallback)
 
 
 @scratch_scope()
 def live_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope.GLOBAL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: Scope = Scope.GLOBAL,
+    since: datetime | None = None,
+    devices: Iterable[int] | None = None,
+    shift_hours: int = CLOCK_SHIFT_HOURS,
+    fallback: float = FALLBACK_VALUE,
 ) -> DataFrame:
     """Store each device's latest cleaned readings."""
-    live = live_readings(Telemetry.from_parquet(spark, data_dir), scope)
+    telemetry = Telemetry.from_parquet(spark, data_dir, shift_hours=shift_hours, fallback=fallback)
+    live = live_readings(telemetry.only_devices(devices).after(since), scope)
     return write_table(live, output or new_path(spark, "live-report"))
 
 
-def live_report_device(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_report_device(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: datetime | None = None,
+    devices: Iterable[int] | None = None,
+    shift_hours: int = CLOCK_SHIFT_HOURS,
+    fallback: float = FALLBACK_VALUE,
+) -> DataFrame:
     """Store each device's latest cleaned readings, from its own history alone."""
-    return live_report(spark, data_dir, output, Scope.DEVICE)
+    return live_report(spark, data_dir, output, Scope.DEVICE, since, devices, shift_hours, fallback)
 
 
 def nest_hourly(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL) -> DataFrame:
@@ -94,5 +131,5 @@ def nest_hourly(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL)
 
 def nest_live(spark: SparkSession, data_dir: str, scope: Scope = Scope.GLOBAL) -> DataFrame:
     """The live documents as typed rows: name and a map of rounded readings."""
-    live = by_name(latest_cleaned(named_instants(Telemetry.from_parquet(spark, data_dir)), scope))
+    live = by_name(latest_cleaned(Telemetry.from_parquet(spark, data_dir), scope))
     return live.rows.select("devicename", readings_map(live).alias("readings"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from tilth.functions.clock import seconds
 from tilth.functions.numbers import nan_to_null
 from tilth.operators.catalogue import Sensor
 from tilth.operators.cleaning import NAMED_DEVICE, Scope, fill_order, resolve
+from tilth.operators.joins import splittable_join
 from tilth.operators.readings import INSTANT, READING_KEY, joined_readings, usable_messages
-from tilth.operators.timeline import Scan, following, previous, sum_before
+from tilth.operators.timeline import Scan, Timeline, following, previous, sum_before
 from tilth.operators.wide import HOUR, RuledOnly, Wide, device_instants, device_timeline, named_instants
 from tilth.scratch import materialize, new_path, scratch_scope
 from tilth.sinks.tables import write_by_day
@@ -61,16 +61,20 @@ def pivot_readings(spark: SparkSession, data_dir: str, output: str | None = None
 
 def ordered_instants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the device instants in the order that the fills follow, overall and per device."""
-    instants = materialize(usable_messages(Telemetry.from_parquet(spark, data_dir)).distinct())
-    overall = fill_order(Wide(instants, []), Scope.GLOBAL)
-    numbered = overall.scan(instants, {"position": sum_before("1")})
-    numbered = replace(overall, chained=False).scan(numbered, {"device_position": sum_before("1")})
+    telemetry = Telemetry.from_parquet(spark, data_dir)
+    instants = materialize(telemetry.fleet.with_names(usable_messages(telemetry).distinct()))
+    devices = materialize(instants.groupBy(*NAMED_DEVICE).count())
+    by_name = Timeline.fit(devices, ["devicename"], "deviceid", chained=True)
+    offsets = materialize(by_name.scan(devices, {"offset": sum_before("count")}).select("deviceid", "offset"))
+    numbered = fill_order(Wide(instants, []), Scope.DEVICE).scan(
+        splittable_join(instants, offsets, ["deviceid"]), {"earlier": sum_before("1")}
+    )
     return numbered.selectExpr(
         "deviceid",
         "devicename",
         "devicetimestamp",
-        "position + 1 AS position",
-        "device_position + 1 AS device_position",
+        "offset + earlier + 1 AS position",
+        "earlier + 1 AS device_position",
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.config import CLOCK_SHIFT_HOURS
 from tilth.functions.clock import shift_time
 from tilth.operators.readings import joined_readings
 from tilth.scratch import materialize, new_path, scratch_scope
@@ -21,11 +22,13 @@ from tilth.sources.tree import (
 )
 
 
-def latest_cursor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def latest_cursor(
+    spark: SparkSession, data_dir: str, output: str | None = None, shift_hours: int = CLOCK_SHIFT_HOURS
+) -> DataFrame:
     """Export the stored tree as JSON files and find the greatest readable hour label in them."""
     output = output or new_path(spark, "tree")
     write_tree(read_table(spark, data_dir, "stored_tree"), output)
-    return cursor_summary(tree_keys(read_tree(spark, output)))
+    return cursor_summary(tree_keys(read_tree(spark, output)), shift_hours)
 
 
 def explode_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def explode_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined readings that a refresh from the stored tree's cursor would fetch."""
-    cursor = find_cursor(read_table(spark, data_dir, "stored_tree"))
+    cursor = find_cursor(tree_keys(read_table(spark, data_dir, "stored_tree")))
     return joined_readings(Telemetry.from_parquet(spark, data_dir).after(cursor))
 
 
@@ -49,7 +52,7 @@ def flatten_stored_tree(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(tree_values(keys), f"{output}/values")
 
 
-def backlog(tree: DataFrame, devices: DataFrame, devicedata: DataFrame) -> DataFrame:
+def backlog(tree: DataFrame, devices: DataFrame, devicedata: DataFrame, shift_hours: int) -> DataFrame:
     """Per device: its last published hour, the messages since, and those a shared cursor skips."""
     nodes = tree_keys(tree).groupBy(F.col("nodename").alias("devicename"))
     nodes = materialize(nodes.agg(F.expr("max(hour_start) AS latest_start")))
@@ -57,7 +60,7 @@ def backlog(tree: DataFrame, devices: DataFrame, devicedata: DataFrame) -> DataF
     shared_cursor = nodes.agg(F.max("latest_start")).scalar()
 
     time, start = F.col("devicetimestamp"), F.col("latest_start")
-    pending = time.isNotNull() & (start.isNull() | (shift_time(time) >= start))
+    pending = time.isNotNull() & (start.isNull() | (shift_time(time, shift_hours) >= start))
     # Spark can split a hot device in an inner join, but not on the right of a left join. The union
     # brings back the devices without messages.
     return (
@@ -69,7 +72,7 @@ def backlog(tree: DataFrame, devices: DataFrame, devicedata: DataFrame) -> DataF
     )
 
 
-def device_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_backlog(spark: SparkSession, data_dir: str, shift_hours: int = CLOCK_SHIFT_HOURS) -> DataFrame:
     """How far publishing got for each device, and how many of its messages wait."""
     tables = ("stored_tree", "devices", "devicedata")
-    return backlog(*(read_table(spark, data_dir, table) for table in tables))
+    return backlog(*(read_table(spark, data_dir, table) for table in tables), shift_hours)

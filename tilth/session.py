@@ -9,12 +9,11 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    _FORCE_SKEW_SPLIT: "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops and streams run the same wide plans again and again; these let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -30,15 +29,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map=options).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key even when that costs a further shuffle.
-
-    By default Spark keeps a skewed join whole if the next step groups by the join key. Jobs with
-    that shape call this, so that one busy device never ends up in one task.
-    """
-    spark.conf.set(_FORCE_SKEW_SPLIT, "true")
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, and leave the session as it was."""

@@ -1,16 +1,11 @@
-"""Tables that grow by numbered parts, one for each batch or run."""
+"""Output tables that grow by numbered parts, one for each batch."""
 
 from __future__ import annotations
 
-import json
-import math
-from dataclasses import dataclass, field
-from itertools import takewhile
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.files import Location
-from tilth.scratch import measured
 from tilth.sinks.tables import Table
 
 PART = "part"
@@ -18,52 +13,18 @@ PART = "part"
 
 @dataclass(frozen=True)
 class Log:
-    """Writing a part again replaces it, so a repeated batch is appended only once."""
+    """Writing a part again replaces it, so a repeated batch is appended only once.
+
+    Jobs only append to their logs. What they have to look up again is in a `StateTable`.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: tuple[str, ...] = ()
 
     def part(self, number: int) -> Table:
-        return Table(self.spark, f"{self.path}/{PART}={number:d}", self.schema, self.partition_by)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """All rows with the number of their part, or only those of parts up to ``through``."""
-        rows = Table(self.spark, self.path, f"{self.schema}, {PART} bigint").read()
-        return rows if through is None else rows.where(f"{PART} <= {through:d}")
-
-
-@dataclass(frozen=True)
-class RisingLog(Log):
-    """A log that is searched by a whole number, the SQL ``position``, that mostly rises with time.
-
-    Each part notes the greatest position so far. A search goes back only until those marks fall below
-    what it looks for, so its cost doesn't grow with the age of the log.
-    """
-
-    position: str = field(kw_only=True)
-
-    def append(self, number: int, rows: DataFrame) -> int | None:
-        """Write the part after ``number - 1``, and give its lowest position."""
-        rows, observation = measured(rows, lowest=f"min({self.position})", highest=f"max({self.position})")
-        self.part(number).replace(rows)
-        span, mark = observation.get, self._high_water(number - 1)
-        if span["highest"] is not None:
-            mark = max(mark, span["highest"])
-        self._marker(number).write_text(json.dumps(mark))
-        return span["lowest"]
-
-    def since(self, lowest: int | None, through: int) -> DataFrame:
-        """The rows from position ``lowest`` on, in parts up to ``through``; none without a position."""
-        if lowest is None:
-            return self.part(through).empty()
-        numbers = takewhile(lambda number: self._high_water(number) >= lowest, range(through, -1, -1))
-        rows = self.spark.read.schema(self.schema).parquet(*(self.part(number).path for number in numbers))
-        return rows.where(f"{self.position} >= {lowest:d}L")
-
-    def _marker(self, number: int) -> Location:
-        return Location(self.spark, f"{self.part(number).path}/_high_water")
+        return Table(self.spark, f"{self.path}/{PART}={number:d}", self.schema)
 
-    def _high_water(self, number: int) -> float:
-        return -math.inf if number < 0 else json.loads(self._marker(number).read_text())
+    def read(self) -> DataFrame:
+        """All rows, with the number of their part."""
+        return Table(self.spark, self.path, f"{self.schema}, {PART} bigint").read()

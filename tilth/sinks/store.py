@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.files import Location
-from tilth.operators.documents import HOURLY, LIVE, root_prefix
-from tilth.scratch import materialize, materialize_measured
-from tilth.sinks.transports import FolderTransport, Transport, put_with_retries
+from tilth.operators.documents import HOURLY, LIVE, STALE, root_prefix
+from tilth.scratch import materialize_measured
+from tilth.sinks.tables import Table
+from tilth.sinks.transports import TIME_OF_DAY, FolderTransport, Transport, put_with_retries
 
 _ROWS_PER_BATCH = 2_000
-_STALE = "stale"
+# Live documents never run ahead of hourly ones, and nothing is withdrawn before its successor exists.
+_ORDER_OF_PUTS = (HOURLY, LIVE, STALE)
 
 
 @dataclass(frozen=True)
@@ -24,7 +29,9 @@ class DocumentStore:
     """Rows of ``path`` and ``body`` behind a `Transport`.
 
     A refused put is tried ``max_attempts`` times and then fails the job. ``connections`` is the
-    number of tasks that talk to the store at once, by default one for each core of the cluster.
+    number of tasks that talk to the store at once, by default one for each core of the cluster, and
+    each keeps ``in_flight`` puts going. If ``manifests`` names a shared folder, `replace` notes there
+    what it left under each root.
     """
 
     spark: SparkSession
@@ -32,6 +39,8 @@ class DocumentStore:
     max_attempts: int = 6
     backoff_seconds: float = 0.25
     connections: int | None = None
+    in_flight: int = 4
+    manifests: str | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str) -> DocumentStore:
@@ -39,43 +48,37 @@ class DocumentStore:
         layout = Location(spark, f"{path}/_shard_digits")
         if not layout.read_text():
             layout.write_text(str(1 + len(f"{spark.sparkContext.defaultParallelism:x}")))
-        return cls(spark, FolderTransport(Location(spark, path).qualified(), int(layout.read_text())))
+        transport = FolderTransport(Location(spark, f"{path}/documents").qualified(), int(layout.read_text()))
+        return cls(spark, transport, manifests=f"{path}/manifests")
 
     def read(self, root: str | None = None) -> DataFrame:
         """The documents under ``root``, or all of them."""
-        transport = self.transport
-        prefix = "" if root is None else root_prefix(root)
-
-        def list_shards(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shards in batched(transport.shards(prefix), _ROWS_PER_BATCH):
-                yield pa.record_batch({"shard": shards})
+        return self._scan(root, self.transport.scan, ["path", "body"])
 
-        def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = (shard for batch in batches for shard in batch["shard"].to_pylist())
-            documents = (document for shard in shards for document in transport.scan(shard))
-            for chunk in batched(documents, _ROWS_PER_BATCH):
-                paths, bodies = zip(*chunk)
-                yield pa.record_batch({"path": paths, "body": bodies})
-
-        return (
-            self.spark.range(1, numPartitions=1)
-            .mapInArrow(list_shards, "shard string")
-            .repartition(self._tasks, "shard")
-            .mapInArrow(scan_shards, "path string, body string")
-            .where(F.col("path").startswith(prefix))
-        )
+    def paths(self, root: str | None = None) -> DataFrame:
+        """The paths alone, which a remote store lists without sending the documents."""
+        transport = self.transport
+        return self._scan(root, lambda shard: zip(transport.paths(shard)), ["path"])
 
     def receipts(self, documents: DataFrame) -> DataFrame:
         """Rows of ``path``, ``body`` and ``attempts``; computing a row puts its document."""
-        transport, retries = self.transport, (self.max_attempts, self.backoff_seconds)
+        transport, retries, in_flight = self.transport, (self.max_attempts, self.backoff_seconds), self.in_flight
+        self._trust([])
 
-        def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                pairs = zip(batch["path"].to_pylist(), batch["body"].to_pylist())
-                attempts = [put_with_retries(transport, *pair, *retries) for pair in pairs]
-                yield batch.append_column("attempts", pa.array(attempts, pa.int64()))
+        def put_bundle(rows: list[tuple[str, str, str | None]]) -> list[int]:
+            with transport.bundle(rows[0][1]):
+                return [put_with_retries(transport, path, body, *retries) for _, path, body in rows]
 
-        spread = documents.select("path", "body").repartition(self._tasks, "path")
+        def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(in_flight) as pool:
+                for batch in batches:
+                    rows = zip(*(column.to_pylist() for column in batch.columns))
+                    bundles = [list(members) for _, members in groupby(rows, itemgetter(0))]
+                    attempts = pa.array(chain.from_iterable(pool.map(put_bundle, bundles)), pa.int64())
+                    yield batch.drop_columns("bundle").append_column("attempts", attempts)
+
+        bundled = documents.select(F.regexp_replace("path", TIME_OF_DAY, "").alias("bundle"), "path", "body")
+        spread = bundled.repartition(self._tasks, "bundle").sortWithinPartitions("bundle")
         return spread.mapInArrow(put_all, "path string, body string, attempts bigint")
 
     def put(self, documents: DataFrame) -> None:
@@ -83,27 +86,77 @@ class DocumentStore:
         self.receipts(documents).write.format("noop").mode("append").save()
 
     def upsert(self, documents: DataFrame) -> None:
-        """Put the hourly documents and then the live ones, which so never run ahead of them."""
-        documents = materialize(documents)
-        for kind in (HOURLY, LIVE):
-            self.put(documents.where(F.col("kind") == kind))
+        """Put the documents ``kind`` by kind: the hourly ones, the live ones, and last the withdrawals."""
+        documents, seen = materialize_measured(documents.select("path", "kind", "body"), kinds="collect_set(kind)")
+        self._put_in_order(documents, seen["kinds"])
 
-    def replace(self, root: str, documents: DataFrame) -> None:
+    def replace(self, root: str, documents: DataFrame, rescan: bool = False) -> None:
         """Make ``documents`` all there is under ``root``.
 
         Everything is computed before the first put, and stale documents go last, so readers never
         see an emptied store. Documents that are already right are skipped, so a rerun carries on
         where a stopped run ended. Without any documents the store is left as it is.
+
+        What is there comes from the root's manifest, as long as nothing was put since it was written.
+        Otherwise the store is read; ``rescan`` asks for that, after someone else has changed it.
         """
-        stored = self.read(root).withColumnRenamed("body", "stored_body")
+        prefix, trusted = root_prefix(root), self._trusted()
+        manifest = Table(self.spark, f"{self.manifests}/{root.encode().hex()}", "path string, digest bigint")
+        known = root in trusted and not rescan
+        stored = manifest.read() if known else _digests(self.read(root))
+        unchanged = "body IS NOT NULL AND xxhash64(body) = digest"
         compared = documents.join(stored, "path", "full").selectExpr(
-            "path", "body", f"IF(body <=> stored_body, NULL, coalesce(kind, '{_STALE}')) AS phase"
+            "path", "body", f"IF({unchanged}, NULL, coalesce(kind, '{STALE}')) AS kind"
         )
-        compared, seen = materialize_measured(compared, wanted="count(body)", phases="collect_set(phase)")
-        for phase in (HOURLY, LIVE, _STALE):
-            if seen["wanted"] and phase in seen["phases"]:
-                self.put(compared.where(F.col("phase") == phase))
+        compared, seen = materialize_measured(compared, wanted="count(body)", kinds="collect_set(kind)")
+        if not seen["wanted"] or (known and not seen["kinds"]):
+            return
+        self._trust([])
+        self._put_in_order(compared, seen["kinds"])
+        if self.manifests:
+            manifest.replace(_digests(compared.where("body IS NOT NULL")))
+            apart = (other for other in trusted if not (prefix.startswith(f"{other}/") or other.startswith(prefix)))
+            self._trust([root, *apart])
 
     @property
     def _tasks(self) -> int:
         return self.connections or self.spark.sparkContext.defaultParallelism
+
+    def _put_in_order(self, documents: DataFrame, kinds: list[str]) -> None:
+        for kind in _ORDER_OF_PUTS:
+            if kind in kinds:
+                self.put(documents.where(F.col("kind") == kind))
+
+    def _trusted(self) -> list[str]:
+        """The roots whose manifests are up to date."""
+        text = Location(self.spark, f"{self.manifests}/_trusted").read_text() if self.manifests else ""
+        return json.loads(text) if text.endswith("\n") else []
+
+    def _trust(self, roots: list[str]) -> None:
+        if roots != self._trusted():
+            Location(self.spark, f"{self.manifests}/_trusted").write_text(json.dumps(roots) + "\n")
+
+    def _scan(self, root: str | None, scan: Callable[[str], Iterable[tuple]], columns: list[str]) -> DataFrame:
+        transport = self.transport
+        prefix = "" if root is None else root_prefix(root)
+
+        def list_shards(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shards in batched(transport.shards(prefix), _ROWS_PER_BATCH):
+                yield pa.record_batch({"shard": shards})
+
+        def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = (shard for batch in batches for shard in batch["shard"].to_pylist())
+            for chunk in batched(chain.from_iterable(map(scan, shards)), _ROWS_PER_BATCH):
+                yield pa.record_batch(dict(zip(columns, zip(*chunk))))
+
+        return (
+            self.spark.range(1, numPartitions=1)
+            .mapInArrow(list_shards, "shard string")
+            .repartition(self._tasks, "shard")
+            .mapInArrow(scan_shards, ", ".join(f"{column} string" for column in columns))
+            .where(F.col("path").startswith(prefix))
+        )
+
+
+def _digests(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("path", "xxhash64(body) AS digest")

@@ -15,8 +15,6 @@ from tilth.functions.clock import day_of
 from tilth.scratch import materialize_measured, new_path
 
 DAY = "local_day"
-BUCKET = "device_bucket"
-DEFAULT_BUCKETS = 8
 
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
@@ -29,11 +27,6 @@ def spread_by_day(rows: DataFrame, time: str) -> DataFrame:
     return with_day(rows, time).hint("rebalance", DAY)
 
 
-def with_bucket(rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add the partition column of tables that grow with the fleet."""
-    return rows.withColumn(BUCKET, F.expr(f"pmod(hash(deviceid), {buckets:d})"))
-
-
 def values_of(partition: str) -> str:
     """SQL aggregate: the distinct values of a partition column, as text for `among`."""
     return f"collect_set(string({partition}))"
@@ -57,6 +50,10 @@ class Table:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields]
         return self.spark.range(0).selectExpr(*nulls)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order."""
+        return rows.selectExpr(*self._fields.names)
+
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
         if not Location(self.spark, self.path).exists():
@@ -79,19 +76,22 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows whose key is in ``rows``, and add the rest.
 
-        A key must always fall into the same partition; only those partitions are rewritten. Spark
-        does not swap partitions atomically, so their new content is staged in full first and noted
-        in the table. If the job stops in the middle, the next run finishes the swap.
+        A key must always fall into the same partition; only those partitions are rewritten.
         """
         (partition,) = self.partition_by
-        rows, seen = materialize_measured(
-            rows.selectExpr(*self._fields.names), partitions=values_of(partition)
-        )
-        if not seen["partitions"]:
-            return
-        touched = self.read_for_update().where(among(partition, seen["partitions"]))
+        rows, seen = materialize_measured(self.conform(rows), partitions=values_of(partition))
+        if seen["partitions"]:
+            touched = self.read_for_update().where(among(partition, seen["partitions"]))
+            self.swap_partitions(touched.join(rows, list(key), "left_anti").unionByName(rows))
+
+    def swap_partitions(self, rows: DataFrame) -> None:
+        """`replace_partitions` for rows that are computed from the partitions they replace.
+
+        Spark does not swap partitions atomically, so their new content is staged in full first and
+        noted in the table. If the job stops in the middle, the next run finishes the swap.
+        """
         staged = OwnFolder(self.spark, new_path(self.spark, "staged"))
-        touched.join(rows, list(key), "left_anti").unionByName(rows).write.parquet(staged.path)
+        rows.write.parquet(staged.path)
         self._pending.write_text(f"{staged.path}\n")
         self._finish_upsert()
         staged.remove()
@@ -111,7 +111,7 @@ class Table:
             self._pending.write_text("")
 
     def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> None:
-        rows = rows.selectExpr(*self._fields.names)
+        rows = self.conform(rows)
         if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

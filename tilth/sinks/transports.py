@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import time
 import uuid
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import cached_property
+from itertools import batched
 from typing import Any
 from urllib.parse import quote
 
@@ -20,6 +23,9 @@ from tilth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Paths that differ only in this ending, as the hours of one device and day do, form a bundle.
+TIME_OF_DAY = r"T[0-9:]{8} - [0-9:]{8}(?![\s\S])"
+
 
 class StoreError(RuntimeError):
     """The store can't do what was asked. Messages never contain its address or secret."""
@@ -44,6 +50,16 @@ class Transport(ABC):
     def scan(self, shard: str) -> Iterator[tuple[str, str]]:
         """Path and body of every document in one shard."""
 
+    def paths(self, shard: str) -> Iterator[str]:
+        return (path for path, _ in self.scan(shard))
+
+    def bundle(self, path: str) -> AbstractContextManager[None]:
+        """A block of puts into the bundle of ``path``, which may be held back until it ends.
+
+        Bundles are put from several threads, but each from only one.
+        """
+        return nullcontext()
+
 
 def put_with_retries(
     transport: Transport, path: str, body: str | None, max_attempts: int, backoff_seconds: float
@@ -60,15 +76,17 @@ def put_with_retries(
 
 
 class FolderTransport(Transport):
-    """A store in a shared folder or bucket, with one JSON file ``{"path", "body"}`` per document.
+    """A store in a shared folder or bucket, with one line of JSON ``{"path", "body"}`` per document.
 
-    A file is named by the hash of its path, so no name, however long or full of ``../``, can choose
-    where it is written. A withdrawn document stays as a file with a null body.
+    Each bundle is a file, so a day of hourly documents costs one write, and each top-level node has a
+    folder of its own. Both are named by hashes, so no name, however long or full of ``../``, can choose
+    where it is written. A withdrawn document's line is gone; a file without lines is never opened.
     """
 
     def __init__(self, location: str, shard_digits: int = 2) -> None:
         self.location = location
         self.shard_digits = shard_digits
+        self._held: dict[str, dict[str, str | None]] = {}
 
     @cached_property
     def _mount(self) -> tuple[fs.FileSystem, str]:
@@ -80,32 +98,69 @@ class FolderTransport(Transport):
         return fs.FileSystem.from_uri(self.location.replace("s3a://", "s3://", 1))
 
     def put(self, path: str, body: str | None) -> None:
-        system, base = self._mount
-        name = hashlib.sha256(path.encode()).hexdigest()
-        shard = f"{base}/{name[: self.shard_digits]}"
-        draft = f"{shard}/.{uuid.uuid4().hex}"
+        name = re.sub(TIME_OF_DAY, "", path)
+        if name in self._held:
+            self._held[name][path] = body
+        else:
+            self._revise(name, {path: body})
+
+    @contextmanager
+    def bundle(self, path: str) -> Iterator[None]:
+        name = re.sub(TIME_OF_DAY, "", path)
+        changes = self._held[name] = {}
+        try:
+            yield
+            self._revise(name, changes)
+        finally:
+            del self._held[name]
+
+    def shards(self, prefix: str) -> Iterable[str]:
+        nodes = [self._node(prefix)] if "/" in prefix else self._folders(self._mount[1])
+        return [shard for node in nodes for shard in self._folders(node)]
+
+    def scan(self, shard: str) -> Iterator[tuple[str, str]]:
+        for entry in self._mount[0].get_file_info(fs.FileSelector(shard)):
+            if entry.path.endswith(".json") and entry.size:
+                yield from self._read(entry.path).items()
+
+    def _node(self, path: str) -> str:
+        return f"{self._mount[1]}/{_digest(path.partition('/')[0])[:16]}"
+
+    def _folders(self, parent: str) -> list[str]:
+        entries = self._mount[0].get_file_info(fs.FileSelector(parent, allow_not_found=True))
+        return [entry.path for entry in entries if entry.type == fs.FileType.Directory]
+
+    def _read(self, file: str) -> dict[str, str]:
+        try:
+            with self._mount[0].open_input_file(file) as stream:
+                return {line["path"]: line["body"] for line in map(json.loads, stream.read().splitlines())}
+        except FileNotFoundError:
+            return {}
+
+    def _revise(self, name: str, changes: dict[str, str | None]) -> None:
+        system, digest = self._mount[0], _digest(name)
+        shard = f"{self._node(name)}/{digest[: self.shard_digits]}"
+        file = f"{shard}/{digest}.json"
+        stored = self._read(file)
+        documents = {path: body for path, body in sorted((stored | changes).items()) if body is not None}
+        if documents == stored:
+            return
+        # An object in a bucket appears whole or not at all; elsewhere it takes a rename to make it so.
+        draft = file if system.type_name in ("s3", "gcs") else f"{shard}/.{uuid.uuid4().hex}"
         try:
             stream = system.open_output_stream(draft, compression=None)
         except FileNotFoundError:
             system.create_dir(shard)
             stream = system.open_output_stream(draft, compression=None)
+        lines = (json.dumps({"path": path, "body": body}, ensure_ascii=False) for path, body in documents.items())
         with stream:
-            stream.write(json.dumps({"path": path, "body": body}, ensure_ascii=False).encode())
-        system.move(draft, f"{shard}/{name}.json")
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+        if draft != file:
+            system.move(draft, file)
 
-    def shards(self, prefix: str) -> Iterable[str]:
-        system, base = self._mount
-        entries = system.get_file_info(fs.FileSelector(base, allow_not_found=True))
-        return [entry.path for entry in entries if entry.type == fs.FileType.Directory]
 
-    def scan(self, shard: str) -> Iterator[tuple[str, str]]:
-        system, _ = self._mount
-        for entry in system.get_file_info(fs.FileSelector(shard)):
-            if entry.path.endswith(".json"):
-                with system.open_input_file(entry.path) as stream:
-                    document = json.loads(stream.read())
-                if document["body"] is not None:
-                    yield document["path"], document["body"]
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 class RestTransport(Transport):
@@ -116,6 +171,7 @@ class RestTransport(Transport):
     """
 
     _BUSY = (408, 429, 500, 502, 503, 504)
+    _PAGE_DOCUMENTS = 500
 
     def __init__(self, url: str, secret: str, timeout_seconds: float = 30, http: Any = None) -> None:
         self._url = url.rstrip("/")
@@ -134,14 +190,31 @@ class RestTransport(Transport):
         return [prefix + child for child in self._children(prefix.removesuffix("/"))]
 
     def scan(self, shard: str) -> Iterator[tuple[str, str]]:
-        """The documents below one name; a stray value outside any document counts as one."""
-        nodes = [(shard, json.loads(self._request("GET", shard)))]
-        while nodes:
-            path, node = nodes.pop()
-            if isinstance(node, dict) and not _is_document(path):
-                nodes += [(f"{path}/{key}", child) for key, child in node.items()]
-            elif node is not None:
-                yield path, json.dumps(node, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+        """The documents below one name, hourly ones a page at a time."""
+        for parent, keys in self._documents(shard):
+            # The store sorts keys that are whole numbers first, so only labels are asked for by range.
+            labels = sorted(key for key in keys if re.search(TIME_OF_DAY, key))
+            for page in batched(labels, self._PAGE_DOCUMENTS):
+                bounds = {"orderBy": '"$key"', "startAt": json.dumps(page[0]), "endAt": json.dumps(page[-1])}
+                nodes = json.loads(self._request("GET", parent, **bounds)) or {}
+                yield from ((f"{parent}/{key}", _compact(nodes[key])) for key in page if key in nodes)
+            for path in (f"{parent}/{key}".removeprefix("/") for key in {*keys} - {*labels}):
+                if (node := json.loads(self._request("GET", path))) is not None:
+                    yield path, _compact(node)
+
+    def paths(self, shard: str) -> Iterator[str]:
+        return (f"{parent}/{key}".removeprefix("/") for parent, keys in self._documents(shard) for key in keys)
+
+    def _documents(self, path: str) -> Iterator[tuple[str, list[str]]]:
+        """Nodes with the keys of the documents in them; a stray value outside any document counts as one."""
+        parent, _, key = path.rpartition("/")
+        if _is_document(path) or not (children := self._children(path)):
+            yield parent, [key]
+        elif key == HOURLY_NODE:
+            yield path, children
+        else:
+            for child in children:
+                yield from self._documents(f"{path}/{child}")
 
     def _children(self, path: str) -> list[str]:
         node = json.loads(self._request("GET", path, shallow="true"))
@@ -174,6 +247,10 @@ class RestTransport(Transport):
         raise failure
 
 
+def _compact(node: Any) -> str:
+    return json.dumps(node, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+
+
 def _is_document(path: str) -> bool:
     *parents, leaf = path.split("/")
     return leaf == LIVE_NODE or parents[-1:] == [HOURLY_NODE]
@@ -185,14 +262,18 @@ class RefusingTransport(Transport):
     def __init__(self, inner: Transport, one_in: int = 10) -> None:
         self._inner = inner
         self._one_in = one_in
-        self._just_refused: str | None = None
+        self._refused: set[str] = set()
 
     def put(self, path: str, body: str | None) -> None:
-        if path != self._just_refused and zlib.crc32(path.encode()) % self._one_in == 0:
-            self._just_refused = path
+        if path not in self._refused and zlib.crc32(path.encode()) % self._one_in == 0:
+            self._refused.add(path)
             raise StoreBusy(f"PUT {path!r} was refused")
+        self._refused.discard(path)
         self._inner.put(path, body)
 
+    def bundle(self, path: str) -> AbstractContextManager[None]:
+        return self._inner.bundle(path)
+
     def shards(self, prefix: str) -> Iterable[str]:
         return self._inner.shards(prefix)
 

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.config import CLOCK_SHIFT_HOURS, SOIL_RANGES
+from tilth.config import CLOCK_SHIFT_HOURS, DECIMALS, FALLBACK_VALUE, SOIL_RANGES
 from tilth.files import Location
 from tilth.functions.clock import wall_clock
+from tilth.operators.joins import splittable_join
 
 SCHEMAS = {
     "devices": "deviceid bigint, devicename string",
@@ -32,6 +33,8 @@ SCHEMAS = {
     "stored_tree": "nodename string, body string",
     "stored_documents": "path string, body string",
 }
+# Later, complete versions of two tables.
+SCHEMAS |= {f"{table}_next": SCHEMAS[table] for table in ("devices", "range_rules")}
 
 
 class SchemaMismatch(ValueError):
@@ -77,21 +80,25 @@ def default_range_rules(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fleet:
-    """What gives readings their meaning: devices, sensors, valid ranges and the clock shift."""
+    """What gives readings their meaning: devices, sensors, valid ranges and the installation's conventions."""
 
     devices: DataFrame
     sensors: DataFrame
     range_rules: DataFrame
     shift_hours: int = CLOCK_SHIFT_HOURS
+    fallback: float = FALLBACK_VALUE
+    decimals: int = DECIMALS
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> Fleet:
-        """Read the fleet; a folder without ``range_rules`` gets the default soil ranges."""
-        has_rules = has_table(spark, data_dir, "range_rules")
+    def from_parquet(
+        cls, spark: SparkSession, data_dir: str, default_rules: bool = False, **conventions: float
+    ) -> Fleet:
+        """Read the fleet. A missing ``range_rules`` table fails, unless the default soil ranges are asked for."""
         return cls(
             read_table(spark, data_dir, "devices"),
             read_table(spark, data_dir, "sensors"),
-            read_table(spark, data_dir, "range_rules") if has_rules else default_range_rules(spark),
+            default_range_rules(spark) if default_rules else read_table(spark, data_dir, "range_rules"),
+            **conventions,
         )
 
     @property
@@ -108,7 +115,11 @@ class Fleet:
 
     def of_named_devices(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``deviceid`` is registered and has a name."""
-        return rows.join(self.named_devices, "deviceid", "left_semi")
+        return splittable_join(rows, self.named_devices, ["deviceid"], "left_semi")
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """`of_named_devices`, with their ``devicename``."""
+        return splittable_join(rows, self.named_devices, ["deviceid"])
 
 
 @dataclass(frozen=True)
@@ -120,9 +131,9 @@ class Telemetry:
     sensordata: DataFrame
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> Telemetry:
+    def from_parquet(cls, spark: SparkSession, data_dir: str, **fleet_options: float) -> Telemetry:
         return cls(
-            Fleet.from_parquet(spark, data_dir),
+            Fleet.from_parquet(spark, data_dir, **fleet_options),
             read_table(spark, data_dir, "devicedata"),
             read_table(spark, data_dir, "sensordata"),
         )

@@ -7,19 +7,27 @@ Spark reads it in parallel. Bodies come from outside and may be anything; nothin
 from __future__ import annotations
 
 import logging
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.config import CLOCK_SHIFT_HOURS
+from tilth.config import CLOCK_SHIFT_HOURS, DOCUMENT_ROOT, HOURLY_NODE
 from tilth.files import Location
 from tilth.functions.clock import label_start, shift_time
 from tilth.functions.json_text import object_members, tag_strings, untag, untag_strings
+from tilth.scratch import materialize_measured
 from tilth.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+_SKIPPED = (
+    "count_if(hour_key IS NULL) AS bodies",
+    "count(hour_key) FILTER (WHERE hour_start IS NULL) AS keys",
+    "max(coalesce(hour_key, nodename)) FILTER (WHERE hour_start IS NULL) AS example",
+)
+
 
 def write_tree(nodes: DataFrame, path: str) -> None:
     nodes.select("nodename", "body").write.mode("overwrite").json(path)
@@ -35,18 +43,29 @@ def read_tree(spark: SparkSession, path: str) -> DataFrame:
 def read_tree_dumps(spark: SparkSession, path: str) -> DataFrame:
     """The nodes of JSON files that each hold an object from name to node, as a store dumps them.
 
-    Each file is parsed whole by one task, so a large tree should come as many files.
+    Each file is parsed whole by one task, so a large tree should come as many files. A file that is
+    cut off, or is no object, gives one node without a body, named after the file.
     """
     if not Location(spark, path).exists():
         return spark.createDataFrame([], SCHEMAS["stored_tree"])
-    nodes = F.explode(object_members(tag_strings(F.col("value"))))
+    unreadable = F.create_map(F.concat(F.lit("s"), "_metadata.file_name"), F.lit(None).cast("string"))
+    nodes = F.explode(F.coalesce(object_members(tag_strings(F.col("value"))), "unreadable"))
     return (
         spark.read.text(path, wholetext=True)
+        .select("value", unreadable.alias("unreadable"))
         .select(nodes.alias("name", "node"))
         .select(untag(F.col("name")).alias("nodename"), untag_strings(F.col("node")).alias("body"))
     )
 
 
+def stored_keys(paths: DataFrame, root: str = DOCUMENT_ROOT) -> DataFrame:
+    """`tree_keys`, without payloads, for the hourly documents among a store's paths. Names may hold slashes."""
+    pattern = rf"(?s)\A{re.escape(root)}/(.*)/{HOURLY_NODE}/([^/]*)\z"
+    name, key = (F.regexp_extract("path", pattern, group) for group in (1, 2))
+    keys = paths.where(F.col("path").rlike(pattern)).select(name.alias("nodename"), key.alias("hour_key"))
+    return keys.withColumn("hour_start", label_start(F.col("hour_key")))
+
+
 def tree_keys(nodes: DataFrame) -> DataFrame:
     """One row per node and key: ``hour_key``, ``hour_start`` and the tagged ``payload``.
 
@@ -94,16 +113,21 @@ def cursor_summary(keys: DataFrame, shift_hours: int = CLOCK_SHIFT_HOURS) -> Dat
     )
 
 
-def find_cursor(nodes: DataFrame) -> datetime | None:
-    """The greatest hour start in the tree, if there is one. What had to be skipped is logged."""
-    skipped = "FILTER (WHERE hour_start IS NULL)"
-    found = tree_keys(nodes).selectExpr(
-        "max(hour_start)",
-        "count_if(hour_key IS NULL)",
-        f"count(hour_key) {skipped}",
-        f"max(hour_key) {skipped}",
-    )
-    cursor, bodies, keys, example = found.first()
+def find_cursor(keys: DataFrame) -> datetime | None:
+    """The greatest hour start among the keys, if there is one. What had to be skipped is logged."""
+    cursor, *skipped = keys.selectExpr("max(hour_start)", *_SKIPPED).first()
+    _report(*skipped)
+    return cursor
+
+
+def cursors_by_name(keys: DataFrame) -> DataFrame:
+    """`find_cursor` for each ``nodename``, as its ``latest_start``."""
+    names = keys.groupBy("nodename").agg(*map(F.expr, ("max(hour_start) AS latest_start", *_SKIPPED)))
+    names, skipped = materialize_measured(names, bodies="sum(bodies)", keys="sum(keys)", example="max(example)")
+    _report(**skipped)
+    return names.select("nodename", "latest_start")
+
+
+def _report(bodies: int | None, keys: int | None, example: str | None) -> None:
     if bodies or keys:
         log.warning("skipped %d malformed bodies and %d keys, such as %r", bodies, keys, example)
-    return cursor

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tilth.functions.clock import epoch_micros, floor_hour
-from tilth.operators.joins import with_keys_of
-from tilth.operators.readings import IS_VALID, READING_KEY, SERIES, first_readings, usable_feed, with_rules
+from tilth.operators.readings import (
+    HAS_VALUE,
+    INSTANT,
+    IS_VALID,
+    READING_KEY,
+    SERIES,
+    first_readings,
+    on_report_clock,
+    with_rules,
+)
 from tilth.operators.wide import HOUR
-from tilth.scratch import new_path
-from tilth.sinks.logs import Log, RisingLog
-from tilth.sinks.tables import DAY, Table, with_day
+from tilth.scratch import materialize, new_path, scratch_scope
+from tilth.sinks.logs import PART, Log
+from tilth.sinks.state import StateTable
 from tilth.sources.tables import SCHEMAS, Fleet
-from tilth.streaming.jobs import BatchwiseJob, StreamJob
+from tilth.streaming.jobs import SET_ASIDE_SCHEMA, FleetJob, FleetSource, StreamJob, current, screened
 from tilth.streaming.replay import replay_feed
 
 LATENESS = timedelta(hours=2)
@@ -30,40 +40,35 @@ def off_schedule(lateness: timedelta) -> Column:
     return (F.abs(F.expr("devicetimestamp - receivedat")) > F.lit(lateness)).eqNullSafe(True)
 
 
-class HourlyMeans(BatchwiseJob):
+class HourlyMeans(FleetJob):
     """Keeps the table ``means`` current, open hours included; off-schedule rows go to ``set_aside``.
 
     Each batch recomputes the hours it touches from their readings, so a repeat that should have won
     an instant still does. The lateness allowance bounds how far back that reaches.
     """
 
-    def __init__(self, fleet: Fleet, folder: str, lateness: timedelta = LATENESS) -> None:
-        super().__init__(fleet.spark, folder)
-        self.fleet = fleet
+    def __init__(self, fleet: FleetSource, folder: str, lateness: timedelta = LATENESS) -> None:
+        super().__init__(fleet, folder)
         self.lateness = lateness
         reading = f"{_SERIES_HOUR}, clock bigint, seq bigint, devicetimestamp timestamp_ntz, value double"
         self.set_aside = Log(self.spark, f"{folder}/set_aside", SCHEMAS["reading_feed"])
-        self.readings = RisingLog(self.spark, f"{folder}/readings", reading, position="clock")
-        self.means = Table(self.spark, f"{folder}/means", f"{_SERIES_HOUR}, {_MEAN}, {DAY} date", (DAY,))
+        self.readings = StateTable(self.spark, f"{folder}/readings", reading, "clock")
+        self.means = StateTable(self.spark, f"{folder}/means", f"{_SERIES_HOUR}, {_MEAN}", "deviceid", (*SERIES, HOUR))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         late = off_schedule(self.lateness)
         self.set_aside.part(batch_id).replace(batch.where(late))
-        usable = usable_feed(batch.where(~late).distinct(), self.fleet)
+        usable, fleet = self.admit(batch.where(~late), batch_id)
         usable = usable.withColumn(HOUR, floor_hour(F.col("devicetimestamp")))
-        earliest = self.readings.append(batch_id, usable.withColumn("clock", epoch_micros(F.col(HOUR))))
-        if earliest is None:
-            return
+        self.readings.save(batch_id, usable.withColumn("clock", epoch_micros(F.col(HOUR))))
 
-        key = [*SERIES, HOUR]
-        recent = self.readings.since(earliest, through=batch_id)
-        firsts = first_readings(with_keys_of(recent, self.readings.part(batch_id).read(), key))
-        valid = with_rules(firsts, self.fleet).withColumn("value", F.expr(f"IF({IS_VALID}, value, NULL)"))
-        self.means.upsert(with_day(_hourly_means(valid), HOUR), key)
+        touched = self.readings.lookup(batch_id + 1, self.readings.changes(batch_id), ["clock", *SERIES])
+        valid = with_rules(first_readings(touched), fleet).withColumn("value", F.expr(f"IF({IS_VALID}, value, NULL)"))
+        self.means.save(batch_id, _hourly_means(valid))
 
     def result(self) -> DataFrame:
         """The means; an hour whose readings were all rejected is stored with a count of 0."""
-        return self.means.read().where("readings > 0").drop(DAY)
+        return self.means.read().where("readings > 0")
 
 
 class ClosedHours(StreamJob):
@@ -72,28 +77,47 @@ class ClosedHours(StreamJob):
     This suits consumers that can't take revisions, and Spark drops an hour's state as it closes. One
     device may run ahead by the whole allowance while another lags by it, so the watermark trails the
     newest reading by twice the allowance. Rows must arrive in order of ``receivedat``.
+
+    A second query writes off-schedule and unknown rows to ``set_aside``. Devices are looked up when an
+    hour closes; sensors and rules are read when the job starts.
     """
 
-    def __init__(self, fleet: Fleet, folder: str, lateness: timedelta = LATENESS) -> None:
-        super().__init__(fleet.spark, folder)
+    def __init__(self, fleet: FleetSource, folder: str, lateness: timedelta = LATENESS) -> None:
+        super().__init__(current(fleet).spark, folder)
         self.fleet = fleet
         self.lateness = lateness
-        self.closed = Table(self.spark, f"{folder}/closed", f"{_SERIES_HOUR}, {_MEAN}")
+        self.closed = Log(self.spark, f"{folder}/closed", f"{_SERIES_HOUR}, {_MEAN}")
+        self.set_aside = Log(self.spark, f"{folder}/set_aside", SET_ASIDE_SCHEMA)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        delay = 2 * self.lateness + timedelta(seconds=1)
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        delay, fleet = 2 * self.lateness + timedelta(seconds=1), current(self.fleet)
+        timely = stream.where(~off_schedule(self.lateness)).where(HAS_VALUE).dropna(subset=INSTANT)
         firsts = (
-            with_rules(usable_feed(stream.where(~off_schedule(self.lateness)), self.fleet), self.fleet)
+            with_rules(on_report_clock(timely, fleet).join(fleet.described_sensors, "sensorid"), fleet)
             .withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("devicetimestamp"))))
             .withWatermark("event_time", f"{delay // timedelta(seconds=1)} seconds")
             .groupBy(F.window("event_time", "1 hour"), *READING_KEY)
             .agg(F.expr(f"min_by(IF({IS_VALID}, value, NULL), seq) AS value"))
         )
         means = _hourly_means(firsts, "window").where("readings > 0").drop("window")
-        return means.writeStream.format("parquet").option("path", self.closed.path)
+        set_aside = partial(self._set_aside, fleet.sensors)
+        return {
+            "checkpoint": means.writeStream.foreachBatch(self._close),
+            "set_aside_checkpoint": stream.writeStream.foreachBatch(set_aside),
+        }
 
     def result(self) -> DataFrame:
-        return self.closed.read()
+        return self.closed.read().drop(PART)
+
+    @scratch_scope()
+    def _close(self, means: DataFrame, batch_id: int) -> None:
+        self.closed.part(batch_id).replace(current(self.fleet).of_named_devices(materialize(means)))
+
+    @scratch_scope()
+    def _set_aside(self, sensors: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        reason = F.when(off_schedule(self.lateness), "off_schedule").otherwise(F.col("reason"))
+        rows = screened(batch, replace(current(self.fleet), sensors=sensors)).withColumn("reason", reason)
+        self.set_aside.part(batch_id).replace(rows.where("reason IS NOT NULL"))
 
 
 def _hourly_means(readings: DataFrame, *keys: str) -> DataFrame:
@@ -106,7 +130,7 @@ def stream_hourly_mean(
     spark: SparkSession, data_dir: str, output: str | None = None, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Tumbling one-hour means of the feed's valid readings, replayed in order of arrival."""
-    fleet = Fleet.from_parquet(spark, data_dir)
+    fleet = partial(Fleet.from_parquet, spark, data_dir)
     job = HourlyMeans(fleet, output or new_path(spark, "hourly-means"), lateness)
     return replay_feed(job, data_dir, epoch_micros(F.col("receivedat")))
 
@@ -115,6 +139,6 @@ def stream_closed_hours(
     spark: SparkSession, data_dir: str, output: str | None = None, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """The feed's hourly means that are final, each appended once as the watermark passes it."""
-    fleet = Fleet.from_parquet(spark, data_dir)
+    fleet = partial(Fleet.from_parquet, spark, data_dir)
     job = ClosedHours(fleet, output or new_path(spark, "closed-hours"), lateness)
     return replay_feed(job, data_dir, epoch_micros(F.col("receivedat")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,37 +11,43 @@ from pyspark.sql import functions as F
 from tilth.functions.numbers import nan_to_null
 from tilth.operators.readings import on_report_clock
 from tilth.scratch import materialize, new_path
-from tilth.sinks.logs import PART, Log, RisingLog
+from tilth.sinks.logs import PART, Log
+from tilth.sinks.state import GONE, StateTable
 from tilth.sources.tables import SCHEMAS, Fleet, read_table
-from tilth.streaming.jobs import BatchState, BatchwiseJob, first_deliveries, read_stream
+from tilth.streaming.jobs import (
+    SET_ASIDE_SCHEMA,
+    BatchwiseJob,
+    FleetSource,
+    current,
+    delivered_table,
+    first_deliveries,
+    read_stream,
+    screened,
+)
 from tilth.streaming.replay import deliveries, new_inbox, replay_feed
 
 
 class Ingest(BatchwiseJob):
     """Appends each feed row once to ``readings``, with names attached, or to ``set_aside``."""
 
-    def __init__(self, fleet: Fleet, folder: str) -> None:
-        super().__init__(fleet.spark, folder)
+    def __init__(self, fleet: FleetSource, folder: str) -> None:
+        super().__init__(current(fleet).spark, folder)
         self.fleet = fleet
         landed = (
             "seq bigint, deviceid bigint, devicename string, sensordescription string, "
             "value double, devicetimestamp timestamp_ntz, receivedat timestamp_ntz"
         )
-        unknown = f"{SCHEMAS['reading_feed']}, reason string"
-        self.readings = RisingLog(self.spark, f"{folder}/readings", landed, position="seq")
-        self.set_aside = RisingLog(self.spark, f"{folder}/set_aside", unknown, position="seq")
+        self.readings = Log(self.spark, f"{folder}/readings", landed)
+        self.set_aside = Log(self.spark, f"{folder}/set_aside", SET_ASIDE_SCHEMA)
+        self.delivered = delivered_table(self.spark, f"{folder}/delivered")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reason = "CASE WHEN has_sensor IS NULL THEN 'no_sensor' WHEN has_device IS NULL THEN 'no_device' END"
-        screened = materialize(
-            first_deliveries(batch, batch_id, self.readings, self.set_aside)
-            .join(self.fleet.sensors.selectExpr("*", "true AS has_sensor"), "sensorid", "left")
-            .join(self.fleet.devices.selectExpr("*", "true AS has_device"), "deviceid", "left")
-            .withColumn("reason", F.expr(reason))
-        )
-        known = screened.where("reason IS NULL").withColumn("value", nan_to_null(F.col("value")))
-        self.readings.append(batch_id, on_report_clock(known, self.fleet))
-        self.set_aside.append(batch_id, screened.where("reason IS NOT NULL"))
+        fleet = current(self.fleet)
+        rows = materialize(screened(first_deliveries(batch, batch_id, self.delivered), fleet))
+        known = rows.where("reason IS NULL").withColumn("value", nan_to_null(F.col("value")))
+        self.readings.part(batch_id).replace(on_report_clock(known, fleet))
+        self.set_aside.part(batch_id).replace(rows.where("reason IS NOT NULL"))
+        self.delivered.save(batch_id, rows)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop(PART)
@@ -50,7 +57,8 @@ class MessageJoin(BatchwiseJob):
     """Appends each reading to ``matches`` once its message is there, however far apart they arrive.
 
     With no bound on that distance, a stream-stream join would hold every reading in its state for
-    good. A reading has only one message, so here only those still waiting are carried along.
+    good. A reading has only one message, so here only those still waiting are kept, and are looked
+    up when messages arrive.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -60,8 +68,8 @@ class MessageJoin(BatchwiseJob):
             "devicetimestamp timestamp_ntz"
         )
         self.matches = Log(spark, f"{folder}/matches", matched)
-        self.messages = RisingLog(spark, f"{folder}/messages", SCHEMAS["devicedata"], position="dataid")
-        self.waiting = BatchState(spark, f"{folder}/waiting", SCHEMAS["sensordata"])
+        self.messages = StateTable(spark, f"{folder}/messages", SCHEMAS["devicedata"], "dataid")
+        self.waiting = StateTable(spark, f"{folder}/waiting", SCHEMAS["sensordata"], "dataid", ("seq",))
 
     @staticmethod
     def interleave(readings: DataFrame, messages: DataFrame) -> DataFrame:
@@ -69,16 +77,16 @@ class MessageJoin(BatchwiseJob):
         return readings.unionByName(messages, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.messages.append(batch_id, batch.where("seq IS NULL"))
-        waiting = self.waiting.before(batch_id)
-        arrived = batch.dropna(subset=["seq", "dataid"]).select(*waiting.columns)
-        # Waiting readings have met the earlier messages already.
-        (lowest,) = arrived.agg(F.min("dataid")).first()
-        messages = self.messages.part(batch_id).read().union(self.messages.since(lowest, batch_id - 1))
-        joined = arrived.union(waiting).join(messages.selectExpr("*", "true AS found"), "dataid", "left")
+        self.messages.save(batch_id, batch.where("seq IS NULL AND dataid IS NOT NULL"))
+        sent = self.messages.changes(batch_id)
+        woken = self.waiting.lookup(batch_id, sent, ["dataid"])
+        arrived = batch.dropna(subset=["seq", "dataid"]).select(*woken.columns)
+        messages = sent.union(self.messages.near(batch_id, arrived).select(*sent.columns))
+        readings = arrived.withColumn(GONE, F.lit(False)).union(woken.withColumn(GONE, F.lit(True)))
+        joined = readings.join(messages.selectExpr("*", "true AS found"), "dataid", "left")
         joined = materialize(joined.withColumn("value", nan_to_null(F.col("value"))))
         self.matches.part(batch_id).replace(joined.where("found"))
-        self.waiting.after(batch_id).replace(joined.where("found IS NULL"))
+        self.waiting.save(batch_id, joined.where(f"{GONE} OR found IS NULL"))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop(PART)
@@ -86,7 +94,7 @@ class MessageJoin(BatchwiseJob):
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the delivery feed exactly once, with names attached, across restarts."""
-    job = Ingest(Fleet.from_parquet(spark, data_dir), output or new_path(spark, "ingest"))
+    job = Ingest(partial(Fleet.from_parquet, spark, data_dir), output or new_path(spark, "ingest"))
     return replay_feed(job, data_dir)
 
 
@@ -100,5 +108,5 @@ def stream_join_messages(spark: SparkSession, data_dir: str, output: str | None
         for inbox, delivery in zip(inboxes.values(), pair):
             if delivery is not None:
                 delivery.write.mode("append").parquet(inbox)
-        job.catch_up(job.interleave(*(read_stream(spark, inboxes[t], t) for t in arrival)))
+        job.catch_up(job.interleave(*(read_stream(spark, inboxes[t], t, batch_bytes=None) for t in arrival)))
     return job.result()

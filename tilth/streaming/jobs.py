@@ -3,46 +3,76 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tilth.operators.joins import splittable_join
+from tilth.operators.readings import usable_feed
 from tilth.scratch import scratch_scope
-from tilth.sinks.logs import RisingLog
-from tilth.sinks.tables import Table
-from tilth.sources.tables import SCHEMAS
+from tilth.sinks.logs import Log
+from tilth.sinks.state import StateTable
+from tilth.sources.tables import SCHEMAS, Fleet
 
+BATCH_BYTES = 32 << 30
+SET_ASIDE_SCHEMA = f"{SCHEMAS['reading_feed']}, reason string"
 
-def read_stream(spark: SparkSession, inbox: str, table: str = "reading_feed") -> DataFrame:
-    """The Parquet files that appear in ``inbox``, as a stream with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox)
+# A fixed fleet, or a function that reads it afresh and is called for every batch.
+FleetSource = Fleet | Callable[[], Fleet]
+
+
+def read_stream(
+    spark: SparkSession, inbox: str, table: str = "reading_feed", batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear in ``inbox``, as a stream with the table's declared schema.
+
+    A batch takes the oldest files up to ``batch_bytes``, if that is given; the others wait for the next.
+    """
+    bound = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**bound).parquet(inbox)
+
+
+def current(fleet: FleetSource) -> Fleet:
+    return fleet() if callable(fleet) else fleet
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint, state and output in ``folder``."""
+    """A job that keeps its checkpoints, state and output in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's work and sink."""
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's queries, by the name of their checkpoint folder."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The output so far, as read back."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job with the given trigger, such as ``processingTime="1 minute"``."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        return [
+            writer.option("checkpointLocation", f"{self.folder}/{name}").trigger(**trigger).start()
+            for name, writer in self.writers(stream).items()
+        ]
+
+    def run(self, stream: DataFrame, **trigger: str | bool) -> None:
+        """`start`, and wait until all queries have ended; if one fails, the others are stopped."""
+        running = self.start(stream, **trigger)
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in running:
+                query.stop()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.run(stream, availableNow=True)
 
 
 class BatchwiseJob(StreamJob):
@@ -56,33 +86,38 @@ class BatchwiseJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. After a failure the last one comes again, and must not count twice."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(scratch_scope()(self.process))
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"checkpoint": stream.writeStream.foreachBatch(scratch_scope()(self.process))}
 
 
-@dataclass(frozen=True)
-class BatchState:
-    """Rows handed from each batch to the next.
+class FleetJob(BatchwiseJob):
+    """A job on the readings of a fleet. Rows of sensors and devices that it lacks go to ``unknown``."""
+
+    def __init__(self, fleet: FleetSource, folder: str) -> None:
+        super().__init__(current(fleet).spark, folder)
+        self.fleet = fleet
+        self.unknown = Log(self.spark, f"{folder}/unknown", SET_ASIDE_SCHEMA)
+
+    def admit(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Fleet]:
+        """Set the unknown rows aside; give the usable ones, once each, and the fleet as it is now."""
+        fleet = current(self.fleet)
+        self.unknown.part(batch_id).replace(screened(batch, fleet).where("reason IS NOT NULL"))
+        return usable_feed(batch.distinct(), fleet), fleet
 
-    Batches write two slots in turn. A batch thus never overwrites what it reads, a replay finds the
-    same input again, and old versions don't pile up.
-    """
 
-    spark: SparkSession
-    path: str
-    schema: str
+def screened(feed: DataFrame, fleet: Fleet) -> DataFrame:
+    """Feed rows with their names, and a ``reason`` if their sensor or device is not registered."""
+    sensed = splittable_join(feed, fleet.sensors.selectExpr("*", "true AS has_sensor"), ["sensorid"], "left")
+    named = splittable_join(sensed, fleet.devices.selectExpr("*", "true AS has_device"), ["deviceid"], "left")
+    reason = "CASE WHEN has_sensor IS NULL THEN 'no_sensor' WHEN has_device IS NULL THEN 'no_device' END"
+    return named.withColumn("reason", F.expr(reason))
 
-    def before(self, batch_id: int) -> DataFrame:
-        return self.after(batch_id - 1).read()
 
-    def after(self, batch_id: int) -> Table:
-        return Table(self.spark, f"{self.path}/slot-{batch_id % 2}", self.schema)
+def delivered_table(spark: SparkSession, path: str) -> StateTable:
+    """Every ``seq`` that was delivered."""
+    return StateTable(spark, path, "seq bigint", "seq")
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, *logs: RisingLog) -> DataFrame:
-    """The batch's rows once each, without those whose ``seq`` an earlier batch put into a log."""
-    (lowest,) = batch.agg(F.min("seq")).first()
-    rows = batch.dropDuplicates(["seq"])
-    for log in logs:
-        rows = rows.join(log.since(lowest, through=batch_id - 1), "seq", "left_anti")
-    return rows
+def first_deliveries(batch: DataFrame, batch_id: int, delivered: StateTable) -> DataFrame:
+    """The batch's rows once each, without those that an earlier batch saved as ``delivered``."""
+    return batch.dropDuplicates(["seq"]).join(delivered.near(batch_id, batch), "seq", "left_anti")

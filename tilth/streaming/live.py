@@ -2,82 +2,85 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.config import DOCUMENT_ROOT, FALLBACK_VALUE
+from tilth.config import DOCUMENT_ROOT
+from tilth.functions.clock import epoch_micros
 from tilth.functions.numbers import sql_double
-from tilth.operators.readings import IN_RANGE, SERIES, first_readings, usable_feed, with_rules
+from tilth.operators.readings import IN_RANGE, SERIES, first_readings, with_rules
 from tilth.plans.history import History, offer_feed
 from tilth.scratch import materialize, new_path
+from tilth.sinks.state import StateTable
 from tilth.sinks.store import DocumentStore
-from tilth.sinks.tables import BUCKET, Table, with_bucket
 from tilth.sources.tables import Fleet
-from tilth.streaming.jobs import BatchState, BatchwiseJob
+from tilth.streaming.jobs import BatchwiseJob, FleetJob, FleetSource, current
 from tilth.streaming.replay import replay_feed
 
 
-class LatestReadings(BatchwiseJob):
+class LatestReadings(FleetJob):
     """Upserts the devices that each batch touches into the table ``live``.
 
-    The state is each series' latest valid reading and the rejected ones after it. Those are needed
-    so that a later repeat of a rejected instant can't pass for a new reading.
+    A row also holds its series' latest valid reading, from which the next batch goes on. Rejected
+    readings are logged and looked up, so that a repeat of their instant can't pass for a new reading.
     """
 
-    def __init__(self, fleet: Fleet, folder: str) -> None:
-        super().__init__(fleet.spark, folder)
-        self.fleet = fleet
+    def __init__(self, fleet: FleetSource, folder: str) -> None:
+        super().__init__(fleet, folder)
         reading = "sensordescription string, devicetimestamp timestamp_ntz, value double"
-        named = f"deviceid bigint, devicename string, {reading}, {BUCKET} int"
-        self.state = BatchState(self.spark, f"{folder}/state", f"seq bigint, deviceid bigint, {reading}")
-        self.live = Table(self.spark, f"{folder}/live", named, (BUCKET,))
+        last_valid = "valid struct<devicetimestamp: timestamp_ntz, seq: bigint, value: double>"
+        live = f"deviceid bigint, devicename string, {reading}, {last_valid}"
+        rejected = f"clock bigint, seq bigint, deviceid bigint, {reading}"
+        self.live = StateTable(self.spark, f"{folder}/live", live, "deviceid", ("deviceid",))
+        self.rejected = StateTable(self.spark, f"{folder}/rejected", rejected, "clock")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = usable_feed(batch.distinct(), self.fleet)
-        known = first_readings(arrived.unionByName(self.state.before(batch_id)))
-        known = materialize(with_rules(known, self.fleet))
-        series = known.groupBy(*SERIES).agg(
-            F.expr("count(lo) > 0 AS ruled"),
-            F.expr("max(devicetimestamp) AS last_at"),
-            F.expr(f"max(devicetimestamp) FILTER (WHERE {IN_RANGE}) AS valid_at"),
-            F.expr(f"max_by(value, devicetimestamp) FILTER (WHERE {IN_RANGE}) AS last_valid"),
+        usable, fleet = self.admit(batch, batch_id)
+        arrived = materialize(first_readings(usable).withColumn("clock", epoch_micros(F.col("devicetimestamp"))))
+        stored = self.live.lookup(batch_id, arrived, ["deviceid"])
+        repeated = self.rejected.lookup(batch_id, arrived, ["clock", *SERIES])
+        valid_before = stored.where("valid IS NOT NULL").select(*SERIES, "valid.*")
+        known = first_readings(arrived.unionByName(repeated).unionByName(valid_before, allowMissingColumns=True))
+        candidates = with_rules(known, fleet).selectExpr(
+            *SERIES, "devicetimestamp", f"IF({IN_RANGE}, struct(devicetimestamp, seq, value), NULL) AS valid"
         )
-        self.state.after(batch_id).replace(
-            known.join(series.select(*SERIES, "valid_at"), list(SERIES)).where(
-                "valid_at IS NULL OR devicetimestamp >= valid_at"
-            )
+        series = (
+            candidates.union(stored.select(*candidates.columns))
+            .groupBy(*SERIES)
+            .agg(F.expr("max(devicetimestamp) AS last_at"), F.expr("max(valid) AS valid"))
+            .withColumn("devicetimestamp", F.expr("max(last_at) OVER (PARTITION BY deviceid)"))
         )
         value = f"""CASE
-            WHEN ruled THEN coalesce(last_valid, {sql_double(FALLBACK_VALUE)})
-            WHEN last_at = devicetimestamp THEN last_valid
+            WHEN lo IS NOT NULL THEN coalesce(valid.value, {sql_double(fleet.fallback)})
+            WHEN valid.devicetimestamp = devicetimestamp THEN valid.value
         END"""
-        touched = (
-            series.join(batch.select("deviceid").distinct(), "deviceid", "left_semi")
-            .join(self.fleet.named_devices, "deviceid")
-            .withColumn("devicetimestamp", F.expr("max(last_at) OVER (PARTITION BY deviceid)"))
-            .withColumn("value", F.expr(value))
-        )
-        self.live.upsert(with_bucket(touched), SERIES)
+        self.live.save(batch_id, with_rules(fleet.with_names(series), fleet).withColumn("value", F.expr(value)))
+        self.rejected.save(batch_id, with_rules(arrived, fleet).where(f"NOT {IN_RANGE}"))
 
     def result(self) -> DataFrame:
-        return self.live.read().drop(BUCKET)
+        return self.live.read().drop("valid")
 
 
 class Refresh(BatchwiseJob):
-    """Upserts the hourly and live documents that each batch affects, however late its rows are."""
+    """Upserts the hourly and live documents that each batch affects, however late its rows are.
+
+    Each batch also follows changes in the fleet. Rows of a device or sensor that is not registered
+    wait in the history, and are published once it is.
+    """
 
-    def __init__(
-        self, fleet: Fleet, folder: str, store: DocumentStore, root: str = DOCUMENT_ROOT
-    ) -> None:
-        super().__init__(fleet.spark, folder)
-        self.history = History(fleet, f"{folder}/history")
+    def __init__(self, fleet: FleetSource, folder: str, store: DocumentStore, root: str = DOCUMENT_ROOT) -> None:
+        super().__init__(store.spark, folder)
+        self.fleet = fleet
         self.store = store
         self.root = root
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if revision := self.history.revise(offer_feed(batch, self.history.fleet)):
+        history = History(current(self.fleet), f"{self.folder}/history")
+        if revision := history.revise(offer_feed(batch, history.fleet)):
             self.store.upsert(revision.documents(self.root))
-            self.history.commit(revision)
+            history.commit(revision)
 
     def result(self) -> DataFrame:
         return self.store.read(self.root)
@@ -85,7 +88,7 @@ class Refresh(BatchwiseJob):
 
 def stream_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each device's live readings from the feed; late rows never move them backwards."""
-    job = LatestReadings(Fleet.from_parquet(spark, data_dir), output or new_path(spark, "latest"))
+    job = LatestReadings(partial(Fleet.from_parquet, spark, data_dir), output or new_path(spark, "latest"))
     return replay_feed(job, data_dir)
 
 
@@ -93,4 +96,4 @@ def stream_refresh(spark: SparkSession, data_dir: str, output: str | None = None
     """The whole job on a stream: hourly and live documents of the feed, in a folder store."""
     output = output or new_path(spark, "stream-refresh")
     store = DocumentStore.in_folder(spark, f"{output}/store")
-    return replay_feed(Refresh(Fleet.from_parquet(spark, data_dir), output, store), data_dir)
+    return replay_feed(Refresh(partial(Fleet.from_parquet, spark, data_dir), output, store), data_dir)

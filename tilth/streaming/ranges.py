@@ -1,45 +1,46 @@
 """Range rules on a stream that arrives in order of ``seq``.
 
 A series accepts a reading only if it is later than all that came before, so late rows and repeats
-change nothing. The state is the few accepted readings per series that the future depends on. They
-are put in front of the next batch and scanned along with it.
+change nothing. The state is the few accepted readings per series that the future depends on. Those
+of the series that a batch touches are put in front of it, and scanned along with it.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.config import FALLBACK_VALUE
 from tilth.functions.numbers import sql_double
-from tilth.operators.readings import IN_RANGE, SERIES, usable_feed, with_rules
+from tilth.operators.readings import IN_RANGE, SERIES, with_rules
 from tilth.operators.timeline import Timeline, following, max_before, previous
 from tilth.scratch import materialize, materialize_measured, new_path
 from tilth.sinks.logs import PART, Log
+from tilth.sinks.state import StateTable
 from tilth.sources.tables import Fleet
-from tilth.streaming.jobs import BatchState, BatchwiseJob
+from tilth.streaming.jobs import FleetJob, FleetSource
 from tilth.streaming.replay import replay_feed
 
 _READING = "seq bigint, deviceid bigint, sensordescription string, devicetimestamp timestamp_ntz"
 
 
-class _InOrderJob(BatchwiseJob):
-    def __init__(self, fleet: Fleet, folder: str) -> None:
-        super().__init__(fleet.spark, folder)
-        self.fleet = fleet
-        self.state = BatchState(self.spark, f"{folder}/state", f"{_READING}, value double")
+class _InOrderJob(FleetJob):
+    def __init__(self, fleet: FleetSource, folder: str) -> None:
+        super().__init__(fleet, folder)
+        self.state = StateTable(self.spark, f"{folder}/state", f"{_READING}, value double", "deviceid", SERIES)
 
-    def _accepted(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _accepted(self, usable: DataFrame, fleet: Fleet, batch_id: int) -> DataFrame:
         """The ``carried`` and the newly accepted readings, each with what lies around it.
 
         That is the ``last_valid`` value before it, and the times ``next_at`` and ``next_valid_at``.
         """
-        carried = self.state.before(batch_id)
-        arrived = usable_feed(batch.distinct(), self.fleet).select(*carried.columns)
+        carried = self.state.lookup(batch_id, usable, SERIES)
+        arrived = usable.select(*carried.columns)
         rows = carried.selectExpr("*", "true AS carried", f"seq - {2**64}BD AS turn").union(
             arrived.selectExpr("*", "false AS carried", "seq AS turn")
         )
-        rows = with_rules(rows, self.fleet).selectExpr(*rows.columns, f"{IN_RANGE} AS valid")
+        rows = with_rules(rows, fleet).selectExpr(*rows.columns, f"{IN_RANGE} AS valid")
         rows, size = materialize_measured(rows, row_count="count(*)")
         accepted = "(newest IS NULL OR devicetimestamp > newest)"
         scanned = Timeline.fit(rows, SERIES, "turn", **size).scan(
@@ -57,25 +58,26 @@ class _InOrderJob(BatchwiseJob):
 class RangeRepair(_InOrderJob):
     """Appends accepted readings to ``repaired``, an out-of-range value replaced by the last valid one."""
 
-    def __init__(self, fleet: Fleet, folder: str) -> None:
+    def __init__(self, fleet: FleetSource, folder: str) -> None:
         super().__init__(fleet, folder)
         schema = f"{_READING}, raw_value double, value double, repaired boolean"
         self.repaired = Log(self.spark, f"{folder}/repaired", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = self._accepted(batch, batch_id)
+        usable, fleet = self.admit(batch, batch_id)
+        accepted = self._accepted(usable, fleet, batch_id)
         self.repaired.part(batch_id).replace(
             accepted.where("NOT carried").selectExpr(
                 "seq",
                 *SERIES,
                 "devicetimestamp",
                 "value AS raw_value",
-                f"IF(valid, value, coalesce(last_valid, {sql_double(FALLBACK_VALUE)})) AS value",
+                f"IF(valid, value, coalesce(last_valid, {sql_double(fleet.fallback)})) AS value",
                 "NOT valid AS repaired",
             )
         )
         still_needed = "next_at IS NULL OR valid AND next_valid_at IS NULL"
-        self.state.after(batch_id).replace(accepted.where(still_needed))
+        self.state.save(batch_id, accepted.where(still_needed))
 
     def result(self) -> DataFrame:
         return self.repaired.read().drop(PART)
@@ -84,7 +86,7 @@ class RangeRepair(_InOrderJob):
 class RangeAlerts(_InOrderJob):
     """Appends to ``alerts`` in the batch that raises an alert, and again in the one that clears it."""
 
-    def __init__(self, fleet: Fleet, folder: str, strikes: int = 3) -> None:
+    def __init__(self, fleet: FleetSource, folder: str, strikes: int = 3) -> None:
         super().__init__(fleet, folder)
         self.strikes = strikes
         schema = (
@@ -94,7 +96,8 @@ class RangeAlerts(_InOrderJob):
         self.alerts = Log(self.spark, f"{folder}/alerts", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = self._accepted(batch, batch_id).withColumnRenamed("next_valid_at", "cleared_at")
+        accepted = self._accepted(*self.admit(batch, batch_id), batch_id)
+        accepted = accepted.withColumnRenamed("next_valid_at", "cleared_at")
         episode = (*SERIES, "cleared_at")
         strike = F.row_number().over(Window.partitionBy(*episode).orderBy("devicetimestamp"))
         strikes = accepted.where("NOT valid").withColumn("strike", strike)
@@ -111,7 +114,7 @@ class RangeAlerts(_InOrderJob):
             .where(f"strikes = {self.strikes:d} AND (NOT reported OR cleared_at IS NOT NULL)")
         )
         open_strikes = strikes.where("cleared_at IS NULL AND next_at IS NOT NULL")
-        self.state.after(batch_id).replace(open_strikes.union(accepted.where("next_at IS NULL")))
+        self.state.save(batch_id, open_strikes.union(accepted.where("next_at IS NULL")))
 
     def result(self) -> DataFrame:
         """One row per alert; ``cleared_at`` is null while it is open."""
@@ -121,11 +124,11 @@ class RangeAlerts(_InOrderJob):
 
 def stream_repair_range(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the feed's out-of-range values with the last valid one, carried across batches."""
-    job = RangeRepair(Fleet.from_parquet(spark, data_dir), output or new_path(spark, "repair"))
+    job = RangeRepair(partial(Fleet.from_parquet, spark, data_dir), output or new_path(spark, "repair"))
     return replay_feed(job, data_dir)
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert when a sensor is out of range three times in a row; close it on recovery."""
-    job = RangeAlerts(Fleet.from_parquet(spark, data_dir), output or new_path(spark, "alerts"))
+    job = RangeAlerts(partial(Fleet.from_parquet, spark, data_dir), output or new_path(spark, "alerts"))
     return replay_feed(job, data_dir)

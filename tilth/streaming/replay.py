@@ -33,11 +33,12 @@ def new_inbox(job: StreamJob) -> str:
 def replay_feed(job: StreamJob, data_dir: str, position: Column | None = None) -> DataFrame:
     """Deliver ``reading_feed`` part by part, in order of ``seq`` by default, and give the result.
 
-    The job is stopped after each part and restarted from its checkpoint for the next.
+    The job is stopped after each part and restarted from its checkpoint for the next. The files of a
+    part are in no order, so each part is one batch.
     """
     inbox = new_inbox(job)
     feed = read_table(job.spark, data_dir, "reading_feed")
     for delivery in deliveries(feed, F.col("seq") if position is None else position):
         delivery.write.mode("append").parquet(inbox)
-        job.catch_up(read_stream(job.spark, inbox))
+        job.catch_up(read_stream(job.spark, inbox, batch_bytes=None))
     return job.result()

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilth.config import CLOCK_SHIFT_HOURS
 from tilth.functions.clock import epoch_micros, shift_time
 from tilth.operators.readings import INSTANT
-from tilth.scratch import new_path
-from tilth.sinks.logs import RisingLog
-from tilth.sinks.tables import BUCKET, Table, with_bucket
-from tilth.streaming.jobs import BatchwiseJob, first_deliveries
+from tilth.scratch import materialize, materialize_measured, new_path
+from tilth.sinks.state import GONE, StateTable
+from tilth.streaming.jobs import BatchwiseJob, delivered_table, first_deliveries
 from tilth.streaming.replay import replay_feed
 
 SESSION_GAP = timedelta(minutes=45)
 
+_MOST_RANGES = 32
+
 
 def bursts(rows: DataFrame, gap: timedelta) -> DataFrame:
     """Rows reduced to one span per device and slot of the length ``gap``, which no session splits."""
@@ -51,41 +55,65 @@ def merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 class DeviceSessions(BatchwiseJob):
-    """Keeps the table ``sessions``, replacing all rows of each device that a batch touches.
-
-    Rows carry the batch that wrote them, so a replayed batch is not counted twice.
-    """
+    """Keeps the table ``sessions``. A batch replaces only the sessions that its rows extend or join."""
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP, shift_hours: int = CLOCK_SHIFT_HOURS
+    ) -> None:
         super().__init__(spark, folder)
         self.gap = gap
+        self.shift_hours = shift_hours
         session = (
-            "deviceid bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-            f"readings bigint, batch_id bigint, {BUCKET} int"
+            "deviceid bigint, session_start timestamp_ntz, session_end timestamp_ntz, readings bigint, "
+            "first_day int, last_day int"
         )
-        counted = "seq bigint, deviceid bigint, devicetimestamp timestamp_ntz"
-        self.counted = RisingLog(spark, f"{folder}/counted", counted, position="seq")
-        self.sessions = Table(spark, f"{folder}/sessions", session, (BUCKET,))
+        self.delivered = delivered_table(spark, f"{folder}/delivered")
+        self.sessions = StateTable(spark, f"{folder}/sessions", session, "last_day", ("deviceid", "session_start"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.sessions.read_for_update()
-        if not stored.where(F.col("batch_id") == batch_id).isEmpty():
-            return
-        shifted = shift_time(F.col("devicetimestamp")).alias("devicetimestamp")
+        shifted = shift_time(F.col("devicetimestamp"), self.shift_hours).alias("devicetimestamp")
         timed = batch.dropna(subset=INSTANT).select("seq", "deviceid", shifted)
-        self.counted.append(batch_id, first_deliveries(timed, batch_id, self.counted))
-
-        added = bursts(self.counted.part(batch_id).read(), self.gap)
-        earlier = stored.join(added, "deviceid", "left_semi").select(*added.columns)
-        merged = merge_spans(added.union(earlier), self.gap)
-        self.sessions.upsert(
-            with_bucket(merged.selectExpr("*", f"{batch_id:d}L AS batch_id")), ["deviceid"]
-        )
+        timed = materialize(first_deliveries(timed, batch_id, self.delivered))
+        self.delivered.save(batch_id, timed)
+
+        added = bursts(timed, self.gap)
+        gap = F.lit(self.gap)
+        reach = added.select("deviceid", F.col("session_start") - gap, F.col("session_end") + gap)
+        days = F.explode(F.sequence(_day("since"), _day("until")))
+        reach = reach.toDF("sender", "since", "until").withColumn("day", days)
+        reach, seen = materialize_measured(reach, days="collect_set(day)")
+        touching = F.expr("deviceid = sender AND session_end >= since AND session_start <= until")
+        stored = self.sessions.versions(batch_id).where(_overlapping(seen["days"])).join(reach, touching, "left_semi")
+        earlier = materialize(self.sessions.current(stored, batch_id).select(*added.columns))
+
+        merged = materialize(merge_spans(added.union(earlier), self.gap))
+        absorbed = earlier.join(merged, list(self.sessions.key), "left_anti").withColumn(GONE, F.lit(True))
+        changes = merged.unionByName(absorbed, allowMissingColumns=True)
+        extent = {"first_day": _day("session_start"), "last_day": _day("session_end")}
+        self.sessions.save(batch_id, changes.withColumns(extent))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("batch_id", BUCKET)
+        return self.sessions.read().drop("first_day", "last_day")
+
+
+def _day(time: str) -> Column:
+    return F.unix_date(F.col(time).cast("date"))
+
+
+def _overlapping(days: Iterable[int]) -> str:
+    """SQL condition, for Parquet to skip by: a session reaches into a run of the days, or between far-flung ones."""
+    runs = [[day for _, day in run] for _, run in groupby(enumerate(sorted(days)), lambda pair: pair[1] - pair[0])]
+    if len(runs) > _MOST_RANGES:
+        runs[:-_MOST_RANGES] = [[runs[0][0], runs[-_MOST_RANGES - 1][-1]]]
+    return " OR ".join(["false", *(f"last_day >= {run[0]} AND first_day <= {run[-1]}" for run in runs)])
 
 
-def stream_device_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_device_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    gap: timedelta = SESSION_GAP,
+    shift_hours: int = CLOCK_SHIFT_HOURS,
+) -> DataFrame:
     """Each device's online sessions from the feed, merged when late rows close a gap."""
-    return replay_feed(DeviceSessions(spark, output or new_path(spark, "sessions")), data_dir)
+    return replay_feed(DeviceSessions(spark, output or new_path(spark, "sessions"), gap, shift_hours), data_dir)

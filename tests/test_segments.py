@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.samples import PH, RULES, SENSORS, at
 from tests.support import as_pandas, as_tuples, defined, write_tables
-from tilth.analytics.kernels import retained_points, segment_starts, thinned_points
+from tilth.analytics.kernels import retained_points, segment_starts
 from tilth.analytics.segments import compress_series, level_shift_segments
 from tilth.operators.timeline import BLOCK_ROWS_SETTING
 
@@ -49,17 +49,6 @@ def test_kernels_equal_their_recursive_definitions(steps):
     assert list(segment_starts(values, 2.0001, 3)) == cut_recursively(values, 2.0001, 3)
 
 
-@pytest.mark.parametrize("noise, spikes", [(0, 0), (0.05, 0), (0.1, 0.01), (1, 0)])
-@pytest.mark.parametrize("swing", [0, 20])
-def test_thinning_in_pieces_holds_the_bound_with_few_extra_points(noise, spikes, swing):
-    chance, times = np.random.default_rng(1), np.arange(40_961)
-    values = swing * np.sin(times / 5_000) + chance.normal(0, noise, times.size)
-    values += 30 * (chance.random(times.size) < spikes)
-    kept, _ = thinned_points(times, values, np.zeros_like(times), 1.0)
-    assert np.abs(np.interp(times, times[kept], values[kept]) - values).max() <= 1 + 1e-9
-    assert len(kept) <= 1.5 * len(retained_points(times, values, 1.0))
-
-
 def assert_thinned_well(thinned, data_dir):
     kept = as_pandas(thinned).sort_values("devicetimestamp").groupby(SERIES)
     readings = defined("ruled_readings", data_dir).to_pandas().query("valid").sort_values("devicetimestamp")
@@ -96,6 +85,37 @@ def test_cutting_a_smooth_series_into_blocks_adds_no_points(spark, tmp_path):
     assert_thinned_well(compress_series(session, data_dir), data_dir)
 
 
+def test_long_series_keep_the_same_readings_however_they_are_cut(spark, tmp_path):
+    chance, minutes = np.random.default_rng(1), np.arange(6_000)
+    flat = [np.resize([7.0, 7.1, 7.0, 6.9], length) for length in (4_101, 10_001)]
+    noisy = [
+        chance.normal(7, noise, 6_000) + swing * np.sin(minutes / 700) + 3 * (chance.random(6_000) < spikes)
+        for noise, spikes in [(0, 0), (0.007, 0), (0.014, 0.01), (0.14, 0)]
+        for swing in (0, 2.8)
+    ]
+    series = dict(enumerate([*flat, *noisy, noisy[-1].round(1), noisy[-1][:500]]))
+    rows = [(device, minute, value) for device, values in series.items() for minute, value in enumerate(values)]
+    data_dir = write_tables(
+        tmp_path,
+        devices=[(device, "Tank") for device in series],
+        sensors=SENSORS,
+        range_rules=RULES,
+        devicedata=[(n, device, at("00:00") + timedelta(minutes=minute)) for n, (device, minute, _) in enumerate(rows)],
+        sensordata=[(n, n, PH, value) for n, (*_, value) in enumerate(rows)],
+    )
+    whole = [
+        (device, "Soil - PH", at("08:00") + timedelta(minutes=int(minute)), values[minute])
+        for device, values in series.items()
+        for minute in retained_points(np.arange(len(values)), values, 0.14)
+    ]
+    assert [row[0] for row in whole[:5]] == [0, 0, 1, 1, 2]
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, "2000")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    assert as_tuples(compress_series(spark, data_dir)) == whole
+    assert as_tuples(compress_series(session, data_dir, chunk_rows=1_000)) == whole
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_level_shifts_equal_the_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -2,62 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from tilth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PIECE = 4_096
 _TIE_TOLERANCE = 1e-9
 
 
-def retained_points(times: np.ndarray, values: np.ndarray, tolerance: float | np.ndarray) -> np.ndarray:
+def retained_points(
+    times: np.ndarray,
+    values: np.ndarray,
+    tolerance: float | np.ndarray,
+    starts: Sequence[int] | np.ndarray = (0,),
+    stops: np.ndarray | None = None,
+) -> np.ndarray:
     """Positions to keep so that lines between them pass within ``tolerance`` of every value.
 
-    This is Douglas and Peucker's method with vertical distances: a span that misses the bound is split
-    at its farthest point, the earliest on ties. All open spans are split in one sweep. A point with a
-    negative tolerance is always kept.
+    This is Douglas and Peucker's method with vertical distances, for the series that begin at
+    ``starts``: a span that misses the bound is split at its farthest point, the earliest on ties. All
+    open spans are split in one sweep. After a split where ``stops`` is true, neither half is looked at.
     """
     tolerance = np.broadcast_to(tolerance, values.shape)
-    kept = tolerance < 0
-    kept[:1] = kept[-1:] = True
+    kept = np.isin(np.arange(len(times)), starts)
+    kept |= np.roll(kept, -1)
     pending, left, right = _skipped(np.flatnonzero(kept), len(times))
     while pending.size:
-        miss = np.nan_to_num(_distances(times, values, pending, left, right) - tolerance[pending], nan=np.inf)
+        miss = np.nan_to_num(_distances(times, values, pending, left, right), nan=np.inf)
         opens_span = np.diff(left, prepend=-1) > 0
-        starts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
-        worst = np.maximum.reduceat(miss, starts)[span]
-        split = np.minimum.reduceat(np.where(miss == worst, pending, len(times)), starts)[span]
-        too_far = worst > 0
+        firsts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
+        worst = np.maximum.reduceat(miss, firsts)[span]
+        split = np.minimum.reduceat(np.where(miss == worst, pending, len(times)), firsts)[span]
+        too_far = worst > tolerance[pending]
         kept[split[too_far]] = True
         left, right = np.where(pending > split, split, left), np.where(pending < split, split, right)
-        still_open = too_far & (pending != split)
+        still_open = too_far & (pending != split) & (True if stops is None else ~stops[split])
         pending, left, right = pending[still_open], left[still_open], right[still_open]
     return np.flatnonzero(kept)
 
 
-def thinned_points(
-    times: np.ndarray, values: np.ndarray, series: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """`retained_points` for many series, numbered in ascending order, and each kept point's slack.
-
-    Splitting is quadratic on jagged data, so a long series is thinned piece by piece, and the ends of
-    the pieces are thinned in turn. The slack is the tolerance with which a caller can do the same to
-    the ends of whole series. It is negative for their inner neighbours and NaN for all other points.
-    """
-    offsets = np.arange(len(series)) - np.searchsorted(series, series)
-    series_ends, piece_ends = (opens | np.roll(opens, -1) for opens in (offsets == 0, offsets % _PIECE == 0))
-    kept = retained_points(times, values, np.where(piece_ends, -1, tolerance))
-    seams = piece_ends[kept] & ~series_ends[kept]
-    slack = np.where(seams, tolerance - _span_errors(times, values, kept), -1)
-    kept = kept[retained_points(times[kept], values[kept], slack)]
-
-    ends = series_ends[kept]
-    inner = np.where(np.roll(ends, 1) | np.roll(ends, -1), -1, np.nan)
-    return kept, np.where(ends, tolerance - _span_errors(times, values, kept), inner)
-
-
 def _skipped(kept: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The positions that aren't kept, and for each the kept ones to its left and right."""
     skipped = np.delete(np.arange(size), kept)
@@ -72,16 +58,6 @@ def _distances(
     return np.abs(values[points] - (values[left] + (values[right] - values[left]) * progress))
 
 
-def _span_errors(times: np.ndarray, values: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """For each kept point, the greatest distance from the lines that meet in it."""
-    skipped, left, right = _skipped(kept, len(times))
-    distances = _distances(times, values, skipped, left, right)
-    errors = np.zeros(len(times))
-    for end in (left, right):
-        np.maximum.at(errors, end, distances)
-    return errors[kept]
-
-
 def paired_moments(x: np.ndarray, others: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     """Moments of ``x`` with each row of ``others``, over the positions where neither is NaN.
 

@@ -2,64 +2,129 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.analytics.kernels import retained_points, segment_starts, thinned_points
+from tilth.analytics.kernels import retained_points, segment_starts
 from tilth.operators.catalogue import ruled_sensors
 from tilth.operators.groups import map_sorted_groups
+from tilth.operators.joins import splittable_join
 from tilth.operators.readings import INSTANT, SERIES
-from tilth.operators.timeline import BLOCK
-from tilth.operators.wide import DEVICE_HOUR, HOUR, device_instants, device_timeline
-from tilth.scratch import materialize
+from tilth.operators.timeline import Timeline, sum_before
+from tilth.operators.wide import DEVICE_HOUR, HOUR, Wide, device_instants
+from tilth.scratch import materialize, materialize_measured
 from tilth.sources.tables import Telemetry
 
-_POINT = (
-    "deviceid bigint, sensordescription string, devicetimestamp timestamp_ntz, value double, slack double"
-)
+_POINT = "deviceid bigint, sensordescription string, devicetimestamp timestamp_ntz, value double"
 
 
-def compress_series(spark: SparkSession, data_dir: str, range_divisor: float = 100) -> DataFrame:
+def compress_series(
+    spark: SparkSession, data_dir: str, range_divisor: float = 100, chunk_rows: int = 16_384
+) -> DataFrame:
     """Thin each ruled series for charts and archives.
 
-    Lines between the retained readings stay within the valid range divided by ``range_divisor`` of
-    every valid reading. A long series is thinned block by block. The ends of its blocks are then
-    thinned in turn, so that cutting a smooth series doesn't add points to it.
+    A series is split at the reading farthest from the line between its ends, again and again, until
+    no valid reading is further off than the valid range divided by ``range_divisor``. Devices with
+    more than ``chunk_rows`` messages are spread over many tasks, which gives the very same readings.
     """
     telemetry = Telemetry.from_parquet(spark, data_dir)
-    instants = device_instants(telemetry, ruled_sensors(telemetry.fleet))
-    series = [(str(s), s.description, s.span / range_divisor) for s in instants.sensors]
-
-    def axes(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return points["devicetimestamp"].cast(pa.int64()).to_numpy(), points["value"].to_numpy()
-
-    def thin_blocks(blocks: pa.Table, starts: np.ndarray) -> pa.Table:
-        numbers = np.searchsorted(starts, np.arange(blocks.num_rows), side="right")
+    raw = device_instants(telemetry, ruled_sensors(telemetry.fleet))
+    accepted = raw.with_rows(raw.rows.selectExpr(*INSTANT, *raw.each("{s.accepted} AS {s}")))
+    tolerances = {sensor.description: sensor.span / range_divisor for sensor in raw.sensors}
+    senders = telemetry.devicedata.dropna(subset=INSTANT).groupBy("deviceid").count()
+    busy, found = materialize_measured(senders.where(F.col("count") > chunk_rows), devices="count(*)")
+    if not found["devices"]:
+        return _thin_whole(accepted, tolerances)
+    rows = materialize(accepted.rows)
+    short, long = (raw.with_rows(splittable_join(rows, busy, ["deviceid"], how)) for how in ("anti", "semi"))
+    return reduce(DataFrame.union, _thin_in_rounds(long, tolerances, chunk_rows), _thin_whole(short, tolerances))
+
+
+def _thin_whole(instants: Wide, tolerances: Mapping[str, float]) -> DataFrame:
+    series = [(str(sensor), sensor.description) for sensor in instants.sensors]
+
+    def thin(devices: pa.Table, starts: np.ndarray) -> pa.Table:
         thinned = []
-        for column, description, tolerance in series:
-            present = blocks[column].is_valid().to_numpy()
-            points = blocks.select([*INSTANT, column]).rename_columns([*INSTANT, "value"]).filter(present)
-            kept, slack = thinned_points(*axes(points), numbers[present], tolerance)
-            points = points.take(kept).add_column(1, "sensordescription", pa.repeat(description, len(kept)))
-            thinned.append(points.append_column("slack", [slack]))
+        for column, description in series:
+            present = np.flatnonzero(devices[column].is_valid())
+            points = devices.select([*INSTANT, column]).rename_columns([*INSTANT, "value"]).take(present)
+            times, values = points["devicetimestamp"].cast(pa.int64()).to_numpy(), points["value"].to_numpy()
+            kept = retained_points(times, values, tolerances[description], np.searchsorted(present, starts))
+            thinned.append(points.take(kept).add_column(1, "sensordescription", pa.repeat(description, len(kept))))
         return pa.concat_tables(thinned)
 
-    def thin_seams(seams: pa.Table) -> pa.Table:
-        seams = seams.sort_by("devicetimestamp")
-        return seams.take(retained_points(*axes(seams), seams["slack"].to_numpy()))
-
-    timeline = device_timeline(telemetry)
-    accepted = instants.rows.selectExpr(*INSTANT, *instants.each("{s.accepted} AS {s}"))
-    blocks = timeline.with_block(accepted)
-    points = map_sorted_groups(blocks, ["deviceid", BLOCK], "devicetimestamp", thin_blocks, _POINT)
-    if timeline.cuts:
-        points = materialize(points)
-        at_seam = F.col("deviceid").isin({device for device, _ in timeline.cuts}) & ~F.isnan("slack")
-        joined = points.where(at_seam).groupBy(*SERIES).applyInArrow(thin_seams, _POINT)
-        points = points.where(~at_seam).union(joined)
-    return points.drop("slack")
+    return map_sorted_groups(instants.rows, ["deviceid"], "devicetimestamp", thin, _POINT)
+
+
+def _thin_in_rounds(instants: Wide, tolerances: Mapping[str, float], chunk_rows: int) -> Iterator[DataFrame]:
+    """The retained readings of long series: their ends, and then the splits of each round.
+
+    A task gets the two chunks in which an open span ends, and only the outline of those between. That
+    is enough to go on splitting until a split falls between them. Its halves are the next open spans.
+    """
+
+    def split(points: pa.Table, starts: np.ndarray) -> pa.Table:
+        limits = [tolerances[description] for description in points["sensordescription"].take(starts).to_pylist()]
+        times, values = points["devicetimestamp"].cast(pa.int64()).to_numpy(), points["value"].to_numpy()
+        tolerance = np.repeat(limits, np.diff(starts, append=len(times)))
+        return points.take(retained_points(times, values, tolerance, starts, points["outlined"].to_numpy()))
+
+    reading = (*SERIES, "devicetimestamp", "value")
+    points = _chunked_points(instants, chunk_rows)
+    spans = materialize(points.groupBy(*SERIES).agg(F.min("point").alias("first"), F.max("point").alias("last")))
+    ends = spans.selectExpr(*SERIES, "inline(array_distinct(array(first, last)))")
+    yield ends.select(*reading)
+    spans = spans.selectExpr(*SERIES, "first.place AS first", "last.place AS last")
+    schema = f"{_POINT}, first bigint, place bigint, outlined boolean"
+    within_span = "OVER (PARTITION BY deviceid, sensordescription, first ORDER BY place)"
+    while True:
+        candidates = _candidates(points, spans, chunk_rows).select(*reading, "first", "place", "outlined")
+        kept = map_sorted_groups(candidates, [*SERIES, "first"], "place", split, schema)
+        kept = kept.selectExpr("*", f"lag(place) {within_span} AS before", f"lead(place) {within_span} AS after")
+        splits, found = materialize_measured(kept.dropna(subset=["before", "after"]), open="count_if(outlined)")
+        yield splits.select(*reading)
+        if not found["open"]:
+            return
+        spans = splits.where("outlined").selectExpr(*SERIES, "stack(2, before, place, place, after) AS (first, last)")
+
+
+def _chunked_points(instants: Wide, chunk_rows: int) -> DataFrame:
+    """Each reading as a ``point`` with its ``chunk``, and whether it belongs to the chunk's ``outline``.
+
+    Whatever a line's slope, the reading farthest from it is higher or lower than all on one side of it.
+    """
+    timeline = Timeline.fit(instants.rows, ["deviceid"], "devicetimestamp")
+    numbered = instants.with_rows(timeline.scan(instants.rows, {"place": sum_before("1")}))
+    sides = [
+        f"OVER (PARTITION BY deviceid, sensordescription, chunk ORDER BY place {direction} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        for direction in ("ASC", "DESC")
+    ]
+    enclosed = " AND ".join(f"value >= min(value) {side} AND value <= max(value) {side}" for side in sides)
+    points = numbered.readings([*INSTANT, "place"]).selectExpr("*", f"place DIV {chunk_rows:d} AS chunk")
+    point = "struct(place, devicetimestamp, value) AS point"
+    return materialize(points.selectExpr(*SERIES, "chunk", point, f"({enclosed}) IS NOT TRUE AS outline"))
+
+
+def _candidates(points: DataFrame, spans: DataFrame, chunk_rows: int) -> DataFrame:
+    """Per span: the readings of its end chunks, and of the outline between them each value's first and last."""
+    first, last = f"first DIV {chunk_rows:d}", f"last DIV {chunk_rows:d}"
+    chunks = spans.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk")
+    inner = F.expr(f"chunk > {first} AND chunk < {last}")
+    ends = points.join(chunks.where(~inner), [*SERIES, "chunk"]).where("point.place BETWEEN first AND last")
+    between = (
+        points.where("outline")
+        .join(chunks.where(inner), [*SERIES, "chunk"])
+        .groupBy(*SERIES, "first", F.col("point.value").alias("level"))
+        .agg(F.expr("array_distinct(array(min(point), max(point))) AS extremes"))
+        .selectExpr(*SERIES, "first", "true AS outlined", "inline(extremes)")
+    )
+    return between.union(ends.selectExpr(*SERIES, "first", "false", "point.*"))
 
 
 def level_shift_segments(

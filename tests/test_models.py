@@ -183,6 +183,25 @@ def test_learned_estimates_beat_copies_on_held_out_readings(spark, medium_dir):
     assert (errors.learned < errors.copied).all()
 
 
+def test_learned_weights_beat_plain_bridges_across_held_out_outages(spark, medium_dir):
+    readings = defined("usable_readings", medium_dir).to_pandas()
+    stretches = readings.groupby(["deviceid", "sensordescription", readings.devicetimestamp.dt.floor("9h")]).ngroup()
+    hidden = readings[(np.random.default_rng(2).random(stretches.max() + 1) < 0.1)[stretches]]
+    telemetry = Telemetry.from_parquet(spark, medium_dir)
+    withheld = frame(spark, [(seq,) for seq in hidden.seq], "seq bigint")
+    instants = gap_fill.surroundings(replace(telemetry, sensordata=telemetry.sensordata.join(withheld, "seq", "anti")))
+    truth = defined("valid_readings", medium_dir).to_pandas().merge(hidden[["seq"]]).dropna(subset="lo")
+
+    def errors(model: gap_fill.GapModel):
+        filled = gap_fill.fill_cells(instants, model).where("state = 'missing' AND basis = 'device'")
+        scored = truth.merge(as_pandas(filled.select(*CELL, F.col("value").alias("estimate"))), on=CELL)
+        return (scored.estimate - scored.value).abs().groupby(scored.sensordescription).mean()
+
+    model = gap_fill.fit_gap_model(instants)
+    ratios = errors(model) / errors(replace(model, weights=np.zeros_like(model.weights).tolist()))
+    assert ratios["Soil - Temperature"] < 0.6 and ratios.mean() < 0.95 and ratios.max() < 1.05, ratios.to_dict()
+
+
 def test_gap_fill_keeps_readings_and_gives_every_other_cell_a_valid_value(harsh_spark, awkward_dir, tmp_path):
     cells = indexed(gap_fill.learned_gap_fill(harsh_spark, awkward_dir, str(tmp_path)), CELL)
     raw = defined("first_readings", awkward_dir).to_pandas().set_index(CELL)

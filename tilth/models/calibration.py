@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tilth.functions.numbers import sql_double
 from tilth.operators.catalogue import Sensor
 from tilth.operators.wide import HOUR, Wide, device_instants
-from tilth.scratch import materialize, materialize_measured
+from tilth.scratch import materialize, materialize_only
 from tilth.sources.tables import Telemetry
 
 _SUMS = {
@@ -74,11 +75,13 @@ def fit_biases(instants: Wide, tolerance: float = 1e-3, max_steps: int = 1_000)
         if not moving:
             biases = means.with_rows(state).unpivot(["deviceid"], hours="{s}_hours", bias="{s}_bias")
             return biases.where("hours > 0")
-        probed, sums = _probe(Wide(means.rows, moving), state)
+        sums = Observation()
+        probed = materialize_only(_probe, Wide(means.rows, moving), state, sums)
+        found = sums.get
         updates = [
             column
             for s in moving
-            for column in descents[s].step(s, **{name: sums[f"{s}_{name}"] for name in _SUMS})
+            for column in descents[s].step(s, **{name: found[f"{s}_{name}"] for name in _SUMS})
         ]
         resting = Wide(state, [s for s in means.sensors if s not in moving])
         state = probed.selectExpr(
@@ -93,8 +96,8 @@ def _beside_levels(means: Wide, cells: Wide) -> Wide:
     return means.with_rows(means.rows.join(levels, HOUR))
 
 
-def _probe(means: Wide, state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Add a ``{s}_trial`` direction and ``A`` times it, its ``{s}_response``; also give their sums."""
+def _probe(means: Wide, state: DataFrame, sums: Observation) -> DataFrame:
+    """Add a ``{s}_trial`` direction and ``A`` times it, its ``{s}_response``; observe their ``sums``."""
     trials = means.with_rows(state).derive(trial="{s}_residual / ({s}_hours + 1)").rows
     spread = means.rows.join(trials, "deviceid").selectExpr(
         HOUR, *means.each("IF({s} IS NULL, NULL, {s}_trial) AS {s}")
@@ -105,8 +108,8 @@ def _probe(means: Wide, state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     probed = means.with_rows(trials.join(absorbed.rows, "deviceid")).derive(
         response="({s}_hours + 1) * {s}_trial - {s}_absorbed"
     )
-    sums = {f"{s}_{name}": sql.format(s=s) for s in means.sensors for name, sql in _SUMS.items()}
-    return materialize_measured(probed.rows, **sums)
+    measures = means.each(*(f"{sql} AS {{s}}_{name}" for name, sql in _SUMS.items()))
+    return probed.rows.observe(sums, *map(F.expr, measures))
 
 
 def calibration_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

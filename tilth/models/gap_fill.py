@@ -8,7 +8,9 @@ on the whole fleet, then corrects the bridge from three kinds of evidence:
 * the time of day: how much of the daily cycle that all devices share the straight line misses;
 * the other sensors: how far each of them lies from its own bridge at this instant.
 
-A bridge never uses the cell itself, so every trusted reading is a fair training example.
+A bridge never uses the cell itself, so every trusted reading is a fair training example for a short
+gap. For outages, which get weights of their own, whole stretches of readings are hidden and bridged.
+A quarter of the device-days is held out, and a correction is kept only where it helps on those.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tilth.files import Location
 from tilth.functions.clock import MICROS_PER_HOUR, epoch_micros
-from tilth.models.regression import robust_weights
+from tilth.models.regression import absolute_errors, robust_weights
 from tilth.operators.readings import INSTANT
 from tilth.operators.timeline import following, previous
 from tilth.operators.wide import Wide, device_instants, device_timeline
@@ -37,19 +39,24 @@ ship_with_tasks(__name__)
 _TRUSTED_DEVIATIONS = 3
 # At this distance from the nearest reading, the device's usual value has half its full weight.
 _HALF_WEIGHT_HOURS = 6
+# A bridge longer than this spans an outage. Training hides every third stretch, so several may adjoin.
+_OUTAGE_HOURS = 2
+_HIDDEN_STRETCH_HOURS = 5
+# A correction must lower the held-out error by this share to be kept.
+_LEAST_GAIN = 0.01
 # A cell's inputs are these, followed by the surprise of each sensor.
 _OWN_INPUTS = ("sin 24h", "cos 24h", "sin 12h", "cos 12h", "history")
 
 
 @dataclass(frozen=True)
 class GapModel:
-    """Per sensor: the fleet's mean level, the bounds of an estimate and one weight per input."""
+    """Per sensor: the fleet's mean level, the bounds of an estimate, and weights for gaps and outages."""
 
     sensors: list[str]
     inputs: list[str]
     levels: list[float]
     bounds: list[tuple[float, float] | None]
-    weights: list[list[float]]
+    weights: list[list[list[float]]]
 
 
 def surroundings(telemetry: Telemetry) -> Wide:
@@ -60,15 +67,18 @@ def surroundings(telemetry: Telemetry) -> Wide:
     instants = raw.with_rows(raw.rows.join(materialize(devices.rows), "deviceid").withColumn("hour", hour))
 
     trusted = f"abs({{s.valid}} - {{s}}_usual) <= {_TRUSTED_DEVIATIONS} * {{s}}_spread + 1e-9"
-    anchor = f"IF({trusted}, struct(hour, {{s}} AS value), NULL)"
-    scanned = instants.scan(device_timeline(telemetry), before=previous(anchor), after=following(anchor))
+    visible = f"pmod(hash(deviceid, floor(hour / {_HIDDEN_STRETCH_HOURS}), '{{s}}'), 3) > 0"
+    near = f"IF({trusted}, struct(hour, {{s}} AS value), NULL)"
+    far = f"IF({visible}, {near}, NULL)"
+    sides = {"before": previous(near), "after": following(near)}
+    sides |= {"far_before": previous(far), "far_after": following(far)}
     arrays = {"trusted": f"IF({trusted}, {{s}}, NULL)", "usual": "{s}_usual"} | {
-        f"{side}_{field}": f"{{s}}_{side}.{field}"
-        for side in ("before", "after")
-        for field in ("hour", "value")
+        f"{side}_{field}": f"{{s}}_{side}.{field}" for side in sides for field in ("hour", "value")
     }
     packed = [f"array({', '.join(raw.each(cell))}) AS {name}" for name, cell in arrays.items()]
-    return raw.with_rows(materialize(scanned.rows.selectExpr(*INSTANT, *raw.each("{s}"), "hour", *packed)))
+    held_out = "pmod(hash(deviceid, floor(hour / 24)), 4) = 0 AS held_out"
+    scanned = instants.scan(device_timeline(telemetry), **sides).rows
+    return raw.with_rows(materialize(scanned.selectExpr(*INSTANT, *raw.each("{s}"), "hour", held_out, *packed)))
 
 
 def _daily_waves(hours: np.ndarray) -> np.ndarray:
@@ -77,9 +87,12 @@ def _daily_waves(hours: np.ndarray) -> np.ndarray:
 
 
 class _Evidence:
-    """A batch of `surroundings` as matrices with a row per instant and a column per sensor."""
+    """A batch of `surroundings` as matrices with a row per instant and a column per sensor.
 
-    def __init__(self, batch: pa.RecordBatch) -> None:
+    With ``hiding``, bridges pass over the hidden stretches.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, hiding: bool = False) -> None:
         def matrix(name: str) -> np.ndarray:
             return batch[name].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
@@ -88,8 +101,10 @@ class _Evidence:
             return np.where(np.isnan(on_line), np.fmax(before, after), on_line)
 
         self.hour = batch["hour"].to_numpy()[:, None]
-        since, until = matrix("before_hour"), matrix("after_hour")
-        self.bridge = between(matrix("before_value"), matrix("after_value"))
+        sides = ("far_before", "far_after") if hiding else ("before", "after")
+        since, until = (matrix(f"{side}_hour") for side in sides)
+        self.bridge = between(*(matrix(f"{side}_value") for side in sides))
+        self.outage = ~(until - since <= _OUTAGE_HOURS)
         self.surprise = matrix("trusted") - self.bridge
         reach = np.fmin(self.hour - since, until - self.hour)
         history = (matrix("usual") - self.bridge) * reach / (reach + _HALF_WEIGHT_HOURS)
@@ -102,31 +117,40 @@ class _Evidence:
         inputs[:, len(self._own) + sensor] = 0
         return inputs
 
-    def examples(self) -> Iterator[np.ndarray]:
-        for sensor, labels in enumerate(self.surprise.T):
-            yield np.column_stack([self.inputs(sensor), labels])[~np.isnan(labels)]
+    def examples(self, sensor: int, outage: bool) -> np.ndarray:
+        labels = self.surprise[:, sensor]
+        return np.column_stack([self.inputs(sensor), labels])[~np.isnan(labels) & (self.outage[:, sensor] == outage)]
 
     def estimates(self, model: GapModel) -> Iterator[np.ndarray]:
         """Per sensor, the corrected bridge; without a bridge, the fleet's level at that time of day."""
         waves = _daily_waves(self.hour[:, 0]).T
         for sensor, (level, bounds, weights) in enumerate(zip(model.levels, model.bounds, model.weights)):
-            corrected = self.bridge[:, sensor] + self.inputs(sensor) @ weights
-            typical = level + waves @ weights[: waves.shape[1]]
+            in_gap, in_outage = np.array(weights) @ self.inputs(sensor).T
+            corrected = self.bridge[:, sensor] + np.where(self.outage[:, sensor], in_outage, in_gap)
+            typical = level + waves @ weights[1][: waves.shape[1]]
             yield np.clip(np.where(np.isnan(corrected), typical, corrected), *(bounds or (-np.inf, np.inf)))
 
 
+def _examples(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """For each sensor in turn, its examples of short gaps and of outages."""
+    single, hidden = _Evidence(batch), _Evidence(batch, hiding=True)
+    for sensor in range(single.bridge.shape[1]):
+        yield single.examples(sensor, outage=False)
+        yield hidden.examples(sensor, outage=True)
+
+
 def fit_gap_model(instants: Wide) -> GapModel:
     """Learn from `surroundings` how each sensor's evidence predicts its distance from the bridge."""
     descriptions = [sensor.description for sensor in instants.sensors]
     inputs = [*_OWN_INPUTS, *descriptions]
     summary = "struct(avg(usual[{0}]) AS level, avg(abs(trusted[{0}] - before_value[{0}])) / 2 AS noise)"
     fleet = instants.rows.selectExpr(*map(summary.format, range(len(descriptions)))).first()
-    weights = robust_weights(
-        instants.rows.drop(*instants.each("{s}")),
-        lambda batch: _Evidence(batch).examples(),
-        len(inputs),
-        [sensor.noise or 1.0 for sensor in fleet],
-    )
+    rows = instants.rows.drop(*instants.each("{s}"))
+    noise = np.repeat([sensor.noise or 1.0 for sensor in fleet], 2)
+    weights = robust_weights(rows.where("NOT held_out"), _examples, len(inputs), noise)
+    corrected, plain = absolute_errors(rows.where("held_out"), _examples, weights)
+    weights[corrected >= (1 - _LEAST_GAIN) * plain] = 0
+    weights = weights.reshape(len(descriptions), 2, -1)
     bounds = [(sensor.lo, sensor.hi) if sensor.ruled else None for sensor in instants.sensors]
     return GapModel(descriptions, inputs, [sensor.level or 0.0 for sensor in fleet], bounds, weights.tolist())
 

@@ -32,25 +32,43 @@ def robust_weights(rows: DataFrame, examples: Examples, inputs: int, noise: Sequ
     return weights
 
 
+def absolute_errors(rows: DataFrame, examples: Examples, weights: np.ndarray) -> np.ndarray:
+    """Two rows with each regression's total absolute error: with its weights, and with none."""
+
+    def errors(regression: int, design: np.ndarray) -> np.ndarray:
+        return np.abs([design[:, :-1] @ weights[regression] - design[:, -1], design[:, -1]]).sum(axis=1)
+
+    return _summed(rows, examples, errors, (len(weights), 2)).T
+
+
 def _cross_products(
     rows: DataFrame, examples: Examples, weights: np.ndarray, noise: Sequence[float]
 ) -> np.ndarray:
+    def products(regression: int, design: np.ndarray) -> np.ndarray:
+        errors = np.abs(design[:, :-1] @ weights[regression] - design[:, -1])
+        return design.T / np.maximum(errors, noise[regression]) @ design
+
     regressions, inputs = weights.shape
-    shape = (regressions, inputs + 1, inputs + 1)
+    return _summed(rows, examples, products, (regressions, inputs + 1, inputs + 1))
+
+
+def _summed(
+    rows: DataFrame, examples: Examples, statistic: Callable[[int, np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Each regression's ``statistic`` of its examples, added up over all batches."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in batches:
-            for i, design in enumerate(examples(batch)):
-                errors = np.abs(design[:, :-1] @ weights[i] - design[:, -1])
-                totals[i] += design.T / np.maximum(errors, noise[i]) @ design
+            for regression, design in enumerate(examples(batch)):
+                totals[regression] += statistic(regression, design)
         yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})
 
-    products = np.zeros(shape)
+    sums = np.zeros(shape)
     partial = rows.mapInArrow(sum_partition, "entry bigint, total double")
     for entry, total in partial.groupBy("entry").sum("total").collect():
-        products.flat[entry] = total
-    return products
+        sums.flat[entry] = total
+    return sums
 
 
 def _solve(products: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ so not even a digest collision can merge different texts.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
@@ -87,9 +88,10 @@ class DedupStream:
     def arrivals(self) -> DataFrame:
         """Every row so far, with ``first_id`` from the state, and its text if that differs from the first's."""
         log = f"{self._folder}/arrivals"
-        batches = [f"{log}/{name}" for name in Location(self._spark, log).children()]
-        finished = [batch for batch in batches if Location(self._spark, f"{batch}/_SUCCESS").exists()]
-        return self._spark.read.schema(_LOG_SCHEMA).parquet(*finished)
+        attempts = sorted(Location(self._spark, log).children())
+        finished = (name for name in attempts if Location(self._spark, f"{log}/{name}/_SUCCESS").exists())
+        one_per_batch = {name.partition("-")[0]: f"{log}/{name}" for name in finished}
+        return self._spark.read.schema(_LOG_SCHEMA).parquet(*one_per_batch.values())
 
     def decisions(self) -> DataFrame:
         """Per row so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
@@ -112,7 +114,7 @@ class DedupStream:
         return files.select("doc_id", _locator(), self._digest(normalised_text()).cast("string").alias("digest"))
 
     def _record(self, entries: DataFrame, batch_id: int) -> None:
-        """Log the batch's rows against their entries. A replayed batch overwrites its own part of the log."""
+        """Log the batch's rows against their entries. A replay logs the same rows, and only one attempt is read."""
         # The stream's own session lacks adaptive execution, which the joins need to split a hot digest.
         spark = self._spark
         with scratch_scope():
@@ -124,7 +126,7 @@ class DedupStream:
             logged = arrived.join(collisions, "locator", "left").select(
                 "doc_id", "locator", "digest", F.col("first.doc_id").alias("first_id"), "colliding_text"
             )
-            logged.write.mode("overwrite").parquet(f"{self._folder}/arrivals/{batch_id}")
+            logged.write.parquet(f"{self._folder}/arrivals/{batch_id}-{uuid.uuid4().hex}")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

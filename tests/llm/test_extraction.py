@@ -62,6 +62,12 @@ def test_blocks_know_their_ancestors():
     assert {"in:article", "theme:comments", "tag:p", "parent:div", "linked:4"} <= set(block.features)
 
 
+def test_a_wrapper_around_the_whole_page_is_no_sign_of_furniture():
+    html = '<form><div class="with-sidebar"><h1>a</h1><p>b c d</p><div id="sidebar">e</div></div></form>'
+    signs = [{"in:form", "theme:sidebar"} & set(block.features) for block in leaf_blocks(html)]
+    assert signs == [set(), set(), {"theme:sidebar"}]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_likelihood_gradient_and_decoding_equal_enumeration(seed):
     chains, weights = Chains(pa.Table.from_pylist([CHAIN]), 2), np.random.default_rng(seed).normal(size=10)

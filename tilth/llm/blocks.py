@@ -40,6 +40,8 @@ _THEME_WORDS = {
     "extras": "author byline meta share sharing social tags",
 }
 _THEMES = {word: theme for theme, words in _THEME_WORDS.items() for word in words.split()}
+_FURNITURE = frozenset({"in:form", *(f"theme:{theme}" for theme in _THEME_WORDS if theme != "content")})
+_NESTED = ":nested"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SENTENCE_ENDS = tuple(".!?。！？")
@@ -94,7 +96,8 @@ class _Leaves(HTMLParser):
         parent, named = self._open[-1], {name: value or "" for name, value in attrs}
         names = " ".join(named[name] for name in ("class", "id", "role", "itemprop") if name in named)
         words = [tag, *map(str.lower, _NAME_WORD.findall(names))]
-        ancestry = parent.ancestry | {f"in:{tag}", *(f"theme:{_THEMES[word]}" for word in words if word in _THEMES)}
+        own = {f"in:{tag}", *(f"theme:{_THEMES[word]}" for word in words if word in _THEMES)}
+        ancestry = parent.ancestry.union(own, (f"{name}{_NESTED}" for name in own & parent.ancestry & _FURNITURE))
         unread = tag in _UNREAD_TAGS or "hidden" in named or bool(_INVISIBLE.search(named.get("style", "")))
         element = _Element(tag, self._box(), ancestry, parent.unread or unread)
         if tag in _BLOCK_TAGS:
@@ -156,12 +159,14 @@ def leaf_blocks(html: str) -> list[Block]:
     densest = max(held, key=held.get, default=None)
     headline = next((element for _, linked, element, _ in page.leaves if element.tag == "h1" and not linked), None)
     landmarks = {"in:article", "in:main"} & {name for *_, ancestry in page.leaves for name in ancestry}
+    # A form, or a "with-sidebar" class, around both headline and prose marks the layout and not a part of it.
+    layout = _FURNITURE & headline.ancestry & densest.ancestry if headline else frozenset()
     blocks, before, side = [], (), "before" if headline else "none"
     for text, linked, element, ancestry in page.leaves:
         line = (element, element.box, element.box.box)
         side = "after" if element is headline else side
         features = [
-            *ancestry,
+            *{name.removesuffix(_NESTED) for name in ancestry - layout},
             *(f"outside:{name}" for name in landmarks - ancestry),
             f"tag:{element.tag}",
             f"parent:{element.box.tag}",

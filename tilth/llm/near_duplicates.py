@@ -76,8 +76,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, unchanged: that with the least id and, if it repeats, the least text."""
-    verdicts = group_near_duplicates(documents, similarity).dropna().groupBy("doc_id", "kept").count()
-    affected = materialize(verdicts.where("NOT kept OR count > 1"))
+    decisions = group_near_duplicates(documents, similarity).dropna().groupBy("doc_id", "kept").count()
+    affected = materialize(decisions.where("NOT kept OR count > 1"))
     repeated = materialize(affected.where("kept").select("doc_id"))
     rank = unused_name(documents, "rank")
     firsts = (

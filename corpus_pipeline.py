@@ -8,6 +8,8 @@ the second stage, further columns are carried along, and an empty table stays em
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.llm.corpus import read_table
@@ -17,6 +19,7 @@ from tilth.llm.near_duplicates import drop_near_duplicates
 from tilth.llm.sharding import ShardMaps, assign_shards
 from tilth.llm.toxicity import drop_toxic, fit_toxicity, training_labels
 from tilth.scratch import materialize_only
+from tilth.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_only(stage, spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, mix and shard a corpus.")
+    parser.add_argument("source", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets one folder per shard")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

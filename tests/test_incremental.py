@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.fakes import WatchedFolder
 from tests.samples import HUMIDITY, PH, RULES, SENSORS, TEMPERATURE, at
-from tests.support import assert_same_rows, defined, defined_documents, file_versions, stored, write_tables
+from tests.support import assert_same_rows, defined, defined_documents, file_versions, frame, stored, write_tables
 from tilth.plans.history import History, offer_feed, offer_stored
 from tilth.plans.incremental import hourly_table, refresh_incrementally, upsert_hourly_means
+from tilth.sinks import state as state_tables
 from tilth.sinks.state import StateTable
 from tilth.sinks.store import DocumentStore
 from tilth.sinks.tables import DAY
-from tilth.sources.tables import Telemetry, read_table
+from tilth.sources.tables import SCHEMAS, Telemetry, read_table
 
 # Tank A reports once a day. Its pH is rejected on days 3 and 4, and its humidity stops after day 6.
 DAYS = range(1, 9)
@@ -64,6 +66,8 @@ def test_a_second_run_puts_only_what_changes_and_survives_a_stop(spark, store, t
     before = file_versions(state)
     assert not refresh_incrementally(telemetry, store, str(state), feed)
     assert (store.transport.take_puts(), file_versions(state)) == ([], before)
+    with pytest.raises(ValueError, match="shifted by 8 hours"):
+        refresh_incrementally(Telemetry.from_parquet(spark, data_dir, shift_hours=1), store, str(state))
 
 
 def test_old_readings_count_once_their_message_device_or_sensor_arrives(spark, store, tmp_path):
@@ -128,6 +132,27 @@ def test_an_increment_reads_no_more_rows_when_the_history_is_ten_times_as_long(s
     assert rows_read[1] <= 1.1 * rows_read[0]
 
 
+def test_scattered_late_readings_in_long_sparse_histories(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_tables, "_FAN_IN", 2)
+    chance, feed = random.Random(3), []
+    seqs = iter(chance.sample(range(10_000), 10_000))
+
+    def reading() -> tuple:
+        time = datetime(1969, 11, 1) + timedelta(days=5 * chance.randrange(24), minutes=40 * chance.randrange(3))
+        value = chance.choice([99.0, chance.randrange(56) / 4])
+        return next(seqs), chance.randrange(60), chance.choice([PH, TEMPERATURE, HUMIDITY]), value, time, time
+
+    for run, count in enumerate([4_000, 150, 150, 150]):
+        arrived = [reading() for _ in range(count)]
+        devices = [(device, f"Tank {(device + run * (device % 10 == run)) % 50}") for device in range(run, 56 + run)]
+        feed += arrived
+        tables = {"devices": devices, "sensors": SENSORS, "range_rules": RULES, "reading_feed": feed}
+        data_dir = write_tables(tmp_path / str(run), **tables)
+        increment = frame(spark, arrived, SCHEMAS["reading_feed"])
+        refresh_incrementally(Telemetry.from_parquet(spark, data_dir), store, str(tmp_path / "state"), increment)
+        assert stored(store) == defined_documents("incremental_refresh", data_dir)
+
+
 def test_the_feed_may_be_split_and_ordered_in_any_way(spark, store, awkward_dir, tmp_path):
     telemetry = Telemetry.from_parquet(spark, awkward_dir)
     feed = read_table(spark, awkward_dir, "reading_feed")

@@ -86,6 +86,7 @@ class Commit:
     shown: list[str] = field(default_factory=list)
     last_seq: int | None = None
     last_dataid: int | None = None
+    shift_hours: int | None = None
 
 
 @dataclass(frozen=True)
@@ -153,6 +154,8 @@ class History:
         empty cells too, so there any description counts.
         """
         last = self.last_commit()
+        if last.shift_hours not in (None, self.fleet.shift_hours):
+            raise ValueError(f"the history in {self.path} keeps its times shifted by {last.shift_hours} hours")
         run = last.run + 1
         arrived, seen = self._unseen(offered, run)
         renamed = self._renamed(run) if run else None
@@ -173,7 +176,7 @@ class History:
                 work = self._redo_all(run, sensors)
 
         marks = {name: _greatest(seen[name], getattr(last, name)) for name in ("last_seq", "last_dataid")}
-        commit = Commit(run, meanings, [sensor.description for sensor in shown], **marks)
+        commit = Commit(run, meanings, [s.description for s in shown], **marks, shift_hours=self.fleet.shift_hours)
         hours = self._hours(work.instants)
         named = work.summaries.with_rows(self.fleet.with_names(work.summaries.rows.where("affected")))
         hourly, live = (Wide(w.rows, shown or w.sensors) for w in (_hourly_means(work.instants, named), _live(named)))

@@ -47,7 +47,7 @@ class LatestReadings(FleetJob):
             *SERIES, "devicetimestamp", f"IF({IN_RANGE}, struct(devicetimestamp, seq, value), NULL) AS valid"
         )
         series = (
-            candidates.union(stored.select(*candidates.columns))
+            candidates.union(stored.selectExpr(*SERIES, "devicetimestamp", "NULL"))
             .groupBy(*SERIES)
             .agg(F.expr("max(devicetimestamp) AS last_at"), F.expr("max(valid) AS valid"))
             .withColumn("devicetimestamp", F.expr("max(last_at) OVER (PARTITION BY deviceid)"))

@@ -99,9 +99,7 @@ def unsplit_joins(rows) -> list[str]:
         if name == "AdaptiveSparkPlan":
             yield from walk(node.executedPlan(), None)
         elif name.endswith("QueryStage"):
-            # What a single task wrote was small enough for one task, and cannot be split.
-            spread = join and node.shuffle().numMappers() > 1
-            sizes = list(node.mapStats().get().bytesByPartitionId()) if spread else [0]
+            sizes = list(node.mapStats().get().bytesByPartitionId()) if join else [0]
             if max(sizes) > max(50_000, sum(sizes) / 6) and "skew=true" not in join:
                 yield join
             yield from walk(node.plan(), None)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import shift_time
+from tilth.operators.joins import splittable_join
 from tilth.scratch import materialize
 from tilth.sources.tables import Fleet, Telemetry
 
@@ -76,7 +77,7 @@ def first_readings(usable: DataFrame) -> DataFrame:
 
 def with_rules(readings: DataFrame, fleet: Fleet) -> DataFrame:
     """Add the bounds ``lo`` and ``hi``, which are null for descriptions without a rule."""
-    return readings.join(fleet.range_rules, "sensordescription", "left")
+    return splittable_join(readings, fleet.range_rules, ["sensordescription"], "left")
 
 
 def screened_readings(telemetry: Telemetry) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import corpus, prose, sentences
 from tests.support import as_tuples
-from tilth.llm.repeated_spans import Spans, remove_repeated_spans, split_sentences
+from tilth.llm.repeated_spans import Spans, remove_repeated_spans, split_sentences, strip_repeated_spans
 
 
 @given(st.text("ab.!\n 。\"'"))
@@ -56,5 +56,34 @@ def test_passages_go_and_chance_repeats_and_odd_rows_stay(spark):
     assert as_tuples(cleaned.select("doc_id", "text")) == [(doc_id, text) for doc_id, _, text in cases]
 
 
+@given(st.text("abc. \t\x1c\xa0", max_size=200))
+@settings(deadline=None)
+def test_pieces_join_up_to_the_text_and_are_short(text):
+    pieces, words = Spans(max_words=8).split(text)
+    assert "".join(pieces) == text
+    assert all(len(own) <= 8 for own in words)
+
+
+def test_a_passage_without_sentence_ends_is_found_wherever_it_stands(spark):
+    passages = [prose(seed, 51) for seed in range(100)]
+    rows = [(at, f"{prose(1000 + at, at % 37)} {passages[at % 100]} {prose(2000 + at, at % 23)}") for at in range(200)]
+    cleaned = as_tuples(remove_repeated_spans(corpus(spark, rows)).select("doc_id", "text"))
+    assert cleaned[:100] == rows[:100]
+    for (at, text), (_, left) in zip(rows[100:], cleaned[100:]):
+        assert 25 <= len(text.split()) - len(left.split()) <= 51
+        assert left.startswith(prose(1000 + at, at % 37)) and left.endswith(prose(2000 + at, at % 23))
+
+
+def test_stripping_changes_only_the_text(spark):
+    passage, own = sentences(1, 6), sentences(2, 2)
+    rows = [("web", None, passage), ("books", 2, own + passage), ("books", 2, own + passage), (None, 3, None)]
+    documents = corpus(spark, rows, "firsts string, doc_id bigint, text string")
+    stripped = strip_repeated_spans(documents)
+    assert stripped.columns == documents.columns
+    assert as_tuples(stripped.drop("text")) == as_tuples(documents.drop("text"))
+    assert as_tuples(stripped.select("doc_id", "text")) == [(None, passage), (2, own), (2, own), (3, "")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(corpus(spark, [])).count() == 0
+    assert strip_repeated_spans(corpus(spark, [])).collect() == []

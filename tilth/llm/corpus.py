@@ -55,3 +55,12 @@ def map_batches(rows: DataFrame, convert: Callable[..., Sequence], schema: str)
                 yield pa.record_batch(list(convert(*columns)), schema=arrow_schema)
 
     return rows.mapInArrow(convert_all, spark_schema)
+
+
+def rewrite_texts(documents: DataFrame, rewrite: Callable[..., str], *arguments: Column) -> DataFrame:
+    """Replace each text by ``rewrite(text, *arguments)``, null as empty. Other columns never reach Python."""
+
+    def rewrite_all(*columns: pa.Array) -> pa.Array:
+        return pa.array([rewrite(*(cell.as_py() for cell in row)) for row in zip(*columns)], pa.string())
+
+    return documents.withColumn("text", F.arrow_udf(rewrite_all, "string")(text_or_empty(), *arguments))

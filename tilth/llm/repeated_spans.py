@@ -10,18 +10,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tilth.llm.corpus import document_key, map_batches, read_table, text_or_empty
+from tilth.llm.corpus import document_key, map_batches, read_table, rewrite_texts, text_or_empty, unused_name
 from tilth.scratch import materialize
 
 # A sentence ends at a line break, or at a closing mark, and owns the white space that follows.
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[\n。！？])|["')\]”’]*\s)\s*""")
+_WORD = re.compile(r"(\S+)\s*")
 
 
 @dataclass(frozen=True)
@@ -31,11 +33,26 @@ class Spans:
     A run is ``sentences`` consecutive sentences. So that long sentences cannot hide a repeat, fewer
     also form a run once they have ``long_words`` words. Short sentences coincide by chance, so a
     stretch of repeated sentences is only removed if it has ``min_words`` words.
+
+    Transcripts and keyword lists have no sentence ends. A sentence of more than ``max_words`` words is
+    therefore cut into pieces, so short that any ``max_words`` words of it hold a whole run.
     """
 
     sentences: int = 3
     long_words: int = 30
     min_words: int = 20
+    max_words: int = 50
+
+    def split(self, text: str) -> tuple[list[str], list[list[str]]]:
+        """The sentences and pieces that join up to ``text``, and the words of each."""
+        sentences = split_sentences(text)
+        words = [sentence.split() for sentence in sentences]
+        if max(map(len, words), default=0) <= self.max_words:
+            return sentences, words
+        longest, pieces = max(1, self.max_words // (self.sentences + 1)), []
+        for sentence, own in zip(sentences, words):
+            pieces += split_run_on(sentence, longest) if len(own) > self.max_words else [sentence]
+        return pieces, [piece.split() for piece in pieces]
 
     def runs(self, sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
         """The start and end of every run among sentences with these numbers of words."""
@@ -51,19 +68,19 @@ class Spans:
 
     def hashes(self, text: str) -> np.ndarray:
         """A 128-bit hash of each run, as two columns."""
-        words = [sentence.split() for sentence in split_sentences(text)]
+        _, words = self.split(text)
         sentences = [" ".join(sentence).encode() for sentence in words]
         runs = self.runs([len(sentence) for sentence in words])
         digests = b"".join([xxh3_128_digest(b" ".join(sentences[start:end])) for start, end in runs])
         return np.frombuffer(digests, np.int64).reshape(-1, 2)
 
-    def without_repeats(self, text: str, firsts: set[int]) -> tuple[str, int, int]:
+    def without_repeats(self, text: str, firsts: Sequence[int] | None) -> tuple[str, int, int]:
         """The text without the runs that are not among ``firsts``; its sentences before, and those removed."""
-        sentences = split_sentences(text)
-        sizes = [len(sentence.split()) for sentence in sentences]
+        sentences, words = self.split(text)
+        sizes, original = [len(own) for own in words], set(firsts or ())
         covered = [False] * len(sentences)
         for number, (start, end) in enumerate(self.runs(sizes)):
-            if number not in firsts:
+            if number not in original:
                 covered[start:end] = [True] * (end - start)
         kept: list[int] = []
         for repeated, members in groupby(range(len(sentences)), covered.__getitem__):
@@ -75,8 +92,18 @@ class Spans:
 
 def split_sentences(text: str) -> list[str]:
     """Sentences that join up to ``text`` exactly."""
-    cuts = [0, *(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]
-    return [text[start:end] for start, end in zip(cuts, cuts[1:]) if start < end]
+    return _cut(text, [match.end() for match in _SENTENCE_END.finditer(text)])
+
+
+def split_run_on(sentence: str, longest: int) -> list[str]:
+    """Cut after the word with the least hash among every ``longest`` in a row (winnowing; Schleimer et al., 2003).
+
+    A cut depends on nearby words alone, so a passage is cut alike wherever it stands.
+    """
+    words = list(_WORD.finditer(sentence))
+    hashes = np.fromiter((xxh3_64_intdigest(word[1].encode()) for word in words), np.uint64)
+    least = sliding_window_view(hashes, longest).argmin(axis=1)
+    return _cut(sentence, [words[start + offset].end() for start, offset in enumerate(least.tolist())])
 
 
 def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataFrame:
@@ -87,17 +114,42 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
     get the same result. Null text counts as empty, a text without repeats comes back unchanged, and
     an empty table stays empty.
     """
+
+    def remove(ids: list[int], contents: list[str], firsts: list[list[int] | None]) -> tuple[Sequence, ...]:
+        return ids, *zip(*map(spans.without_repeats, contents, firsts))
+
     corpus = documents.select(document_key().alias("document"), text_or_empty().alias("text"))
+    marked = corpus.join(_first_runs(documents, spans), "document", "left").select("document.doc_id", "text", "firsts")
+    return map_batches(marked, remove, "doc_id long, text string, n_sentences long, n_removed long")
+
+
+def strip_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataFrame:
+    """The rows with the ``text`` that `remove_repeated_spans` leaves, and their other columns unchanged."""
+    key, firsts = unused_name(documents, "document"), unused_name(documents, "firsts")
+    marked = documents.join(_first_runs(documents, spans).toDF(key, firsts), document_key() == F.col(key), "left")
+    return rewrite_texts(marked, lambda text, own: spans.without_repeats(text, own)[0], F.col(firsts)).drop(key, firsts)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one, or an earlier part of it, already has."""
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("changed", F.col("n_removed") > 0)
+
+
+def _cut(text: str, places: Sequence[int]) -> list[str]:
+    return [text[start:end] for start, end in pairwise([0, *places, len(text)]) if start < end]
+
+
+def _first_runs(documents: DataFrame, spans: Spans) -> DataFrame:
+    """Per ``document`` that has any, the numbers of its runs that are ``firsts`` in the corpus."""
 
     def hash_runs(ids: list[int], variants: list[int], contents: list[str]) -> tuple[list, ...]:
         hashes = [spans.hashes(text).T.copy() for text in contents]
         return ids, variants, [high for high, _ in hashes], [low for _, low in hashes]
 
-    def remove(ids: list[int], contents: list[str], firsts: list[list[int] | None]) -> tuple[Sequence, ...]:
-        return ids, *zip(*(spans.without_repeats(text, set(own or ())) for text, own in zip(contents, firsts)))
-
+    corpus = documents.select(document_key().alias("document"), text_or_empty().alias("text"))
     schema = "doc_id long, variant long, highs array<long>, lows array<long>"
-    firsts = (
+    return materialize(
         map_batches(corpus.select("document.*", "text"), hash_runs, schema)
         .select("doc_id", "variant", "lows", F.posexplode("highs").alias("run", "high"))
         .groupBy("high", F.col("lows")[F.col("run")])
@@ -106,11 +158,3 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
         .agg(F.collect_list("first.run").alias("firsts"))
         .select(F.struct("doc_id", "variant").alias("document"), "firsts")
     )
-    marked = corpus.join(materialize(firsts), "document", "left").select("document.doc_id", "text", "firsts")
-    return map_batches(marked, remove, "doc_id long, text string, n_sentences long, n_removed long")
-
-
-def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one, or an earlier part of it, already has."""
-    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
-    return cleaned.withColumn("changed", F.col("n_removed") > 0)

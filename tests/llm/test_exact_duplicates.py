@@ -59,6 +59,17 @@ def test_colliding_digests_and_a_replayed_batch_merge_nothing_wrongly(spark, tmp
     assert as_tuples(groups) == [(1, 1, 2), (2, 2, 2), (3, 1, 2), (4, 2, 2), (5, 5, 1)]
 
 
+def test_survivors_are_the_kept_rows_as_they_were_delivered(spark, tmp_path):
+    inbox = tmp_path / "in box [1]"
+    deliver(inbox / "0.parquet", [(5, "a b"), (6, None), (8, "twice"), (8, "twice")])
+    deliver(inbox / "1.parquet", [(2, "a\t b"), (7, ""), (None, "nameless")])
+    stream = DedupStream(spark, str(inbox), str(tmp_path / "state"))
+    stream.catch_up()
+    deliver(inbox / "2.parquet", [(9, "twice"), (10, "waiting")])
+    kept = [(None, "nameless"), (2, "a\t b"), (6, None), (8, "twice")]
+    assert as_tuples(stream.survivors()) == [(*row, "extra", "extra") for row in kept]
+
+
 def test_an_empty_table_has_no_groups(spark, tmp_path):
     deliver(tmp_path / "documents.parquet", [])
     assert exact_duplicate_groups(spark, str(tmp_path)).count() == 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.files import Location
-from tilth.llm.corpus import SPACES, text_or_empty
+from tilth.llm.corpus import SPACES, text_or_empty, unused_name
 from tilth.scratch import materialize, new_path, scratch_scope
 from tilth.session import settings
 
@@ -99,6 +99,23 @@ class DedupStream:
         Of equal texts, the row with the least id is kept, whenever it arrived. A null id loses to any
         other, and of repeated rows only the first in the files is kept. No rows give an empty result.
         """
+        return self._decisions().drop("locator")
+
+    def survivors(self) -> DataFrame:
+        """The rows that `decisions` keeps, as their files have them. Files that still wait are left out."""
+        decisions = materialize(self._decisions().select("locator", "kept"))
+        rows = self._spark.read.parquet(_literal(self._source))
+        own, other = unused_name(rows, "locator"), unused_name(rows, "logged")
+        processed = materialize(decisions.select(F.col("locator.file").alias(other)).distinct())
+        dropped = materialize(decisions.where("NOT kept").select(F.col("locator").alias(other)))
+        return (
+            rows.withColumn(own, _locator())
+            .join(processed, F.col(own)["file"] == F.col(other), "left_semi")
+            .join(dropped, F.col(own) == F.col(other), "left_anti")
+            .drop(own)
+        )
+
+    def _decisions(self) -> DataFrame:
         arrivals = self.arrivals().withColumn("content", F.struct("digest", "first_id", "colliding_text"))
         keeper = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "locator")).alias("keeper")
         groups = arrivals.groupBy("content").agg(keeper, F.count("*").alias("size")).where("size > 1")
@@ -108,6 +125,7 @@ class DedupStream:
             "coalesce(size, 1) AS group_size",
             "coalesce(locator = keeper.locator, true) AS kept",
             "digest",
+            "locator",
         )
 
     def _digests(self, files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.support import corpus, prose, run_sql
 from tests.support import as_tuples, assert_same_rows, frame
 from tilth.llm.components import connected_components
 from tilth.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
-from tilth.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, near_duplicate_groups
+from tilth.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates, near_duplicate_groups
 from tilth.llm.sketch import EMPTY_BIN, fast_sketch
 
 
@@ -85,3 +85,11 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (150, 100), (999, 999)]
     found = connected_components(frame(spark, links, "one bigint, other bigint"), tasks=2)
     assert as_tuples(found) == [*((node, 0) for node in range(40)), *((node, 100) for node in range(100, 151))]
+
+
+def test_bands_are_chosen_for_any_threshold():
+    assert Similarity.at(75) == Similarity()
+    for chosen in map(Similarity.at, range(1, 101)):
+        assert (1 - (chosen.percent / 100) ** chosen.band_size) ** chosen.bands <= 6e-6
+    with pytest.raises(ValueError, match="percent"):
+        Similarity.at(0)

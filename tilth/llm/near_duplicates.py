@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 
 import numpy as np
@@ -26,6 +27,7 @@ from tilth.scratch import materialize, materialize_measured
 # Spark picks a bucket's first rows before the shuffle as long as they are at most 1,000.
 _FIRST_PIVOTS, _MOST_PIVOTS = 8, 512
 _SHINGLES_PER_TASK = 8_000_000
+_LONGEST_BAND = 16
 _DIVIDED = "min(component) != max(component) AS divided"
 
 
@@ -33,7 +35,8 @@ _DIVIDED = "min(component) != max(component) AS divided"
 class Similarity:
     """Documents are linked if their sets of ``width``-word shingles overlap by ``percent`` of the union.
 
-    With the default bands, a pair at exactly 75% shares none about five times in a million.
+    With the default bands, a pair at exactly 75% shares none about five times in a million. For another
+    threshold, `at` chooses bands that are as safe.
     """
 
     percent: int = 75
@@ -41,6 +44,24 @@ class Similarity:
     bands: int = 32
     band_size: int = 4
 
+    def __post_init__(self) -> None:
+        if not (0 < self.percent <= 100 and min(self.width, self.bands, self.band_size) > 0):
+            raise ValueError("percent must be from 1 to 100, and width, bands and band_size positive")
+
+    @classmethod
+    def at(cls, percent: int, miss_rate: float = 6e-6, max_bands: int = 40) -> Similarity:
+        """The longest bands of which ``max_bands`` keep misses at ``percent`` below ``miss_rate``.
+
+        If none do, there are as many bands of one bin as it takes.
+        """
+        similarity = cls(percent)
+        for band_size in range(_LONGEST_BAND, 0, -1):
+            shared = (percent / 100) ** band_size
+            bands = math.ceil(math.log(miss_rate) / math.log1p(-shared)) if shared < 1 else 1
+            if bands <= max_bands:
+                break
+        return replace(similarity, bands=bands, band_size=band_size)
+
     def reached(self, common: Column | int, union: Column | int) -> Column | bool:
         return 100 * common >= self.percent * union
 

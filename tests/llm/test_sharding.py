@@ -3,10 +3,20 @@ from __future__ import annotations
 import zlib
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import assert_native, corpus, prose
-from tilth.llm.sharding import ShardMaps, assign_shards, balance, shard_layout, write_shards
+from tests.llm.support import assert_native, corpus, physical_plan, prose
+from tests.support import as_tuples
+from tilth.llm.sharding import (
+    ShardMaps,
+    assign_shards,
+    balance,
+    place_in_files,
+    shard_layout,
+    with_virtual_slots,
+    write_shards,
+)
 
 ROWS = [(doc_id, prose(doc_id, 5 + doc_id % 90)) for doc_id in range(600)]
 SIZES = [Random(slot).randrange(1, 1_000) for slot in range(2_000)]
@@ -70,3 +80,18 @@ def test_the_query_fills_sixteen_shards(spark, medium_dir):
     sizes = placed.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(16)) and sizes.max() <= 1.01 * sizes.min()
     assert_gapless(placed, "slot")
+
+
+def test_texts_are_shuffled_once_into_files_of_bounded_size(spark, tmp_path):
+    documents = corpus(spark, [(doc_id, "x" * 99) for doc_id in range(600)] + [(None, None)])
+    maps = ShardMaps(spark, str(tmp_path / "maps"), slots=128)
+    write_shards(documents, maps, str(tmp_path / "shards"), shards=3, file_bytes=6_000)
+    for shard in range(3):
+        files = [pq.read_table(file) for file in sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))]
+        positions = [position for file in files for position in file["position"].to_pylist()]
+        assert len(files) == 4 and positions == list(range(len(positions)))
+        assert all(sum(file["size"].to_pylist()) <= 6_000 for file in files)
+    assigned = assign_shards(documents, maps, 3)
+    assert as_tuples(spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns)) == as_tuples(assigned)
+    placed = place_in_files(with_virtual_slots(documents, maps.slots), maps.load(1), 6_000)
+    assert physical_plan(placed).count("Exchange") == 1

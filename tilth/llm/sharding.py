@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.files import Location
-from tilth.llm.corpus import read_table, text_or_empty
+from tilth.llm.corpus import read_table, text_or_empty, unused_name
 from tilth.scratch import materialize, new_path
 
 SHARDS = 16
@@ -41,6 +41,16 @@ class ShardMap:
             filled[owner] += rows
         return firsts
 
+    def files(self, file_bytes: int) -> list[int]:
+        """A file number for each slot. Neighbours in a shard share one, up to ``file_bytes``."""
+        numbers, number, filled, shard = [0] * len(self.owners), -1, 0, None
+        for owner, slot in sorted(zip(self.owners, range(len(self.owners)))):
+            if owner != shard or (filled and filled + self.sizes[slot] > file_bytes):
+                number, filled, shard = number + 1, 0, owner
+            numbers[slot] = number
+            filled += self.sizes[slot]
+        return numbers
+
     def moved_since(self, earlier: ShardMap) -> list[int]:
         """The slots whose records must be copied to another shard."""
         return [slot for slot, (old, new) in enumerate(zip(earlier.owners, self.owners)) if old != new]
@@ -135,13 +145,14 @@ def with_virtual_slots(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
     return sized.withColumn("virtual_slot", F.pmod(record, F.lit(slots)).cast("int"))
 
 
-def place(records: DataFrame, shard_map: ShardMap) -> DataFrame:
+def place(records: DataFrame, shard_map: ShardMap, *spread_by: str) -> DataFrame:
     """Add ``shard`` and ``position``, gapless from 0 within it, to the records that the map was made for.
 
-    Rows are numbered within their slot and offset by the map, so no task sorts a whole shard.
+    Rows are numbered within their slot and offset by the map, so no task sorts a whole shard. Records
+    that are ``spread_by`` columns which keep each slot together need no further shuffle.
     """
     slot = F.col("virtual_slot")
-    number = F.row_number().over(Window.partitionBy(slot).orderBy("doc_id", "text_crc32", "size")) - 1
+    number = F.row_number().over(Window.partitionBy(*spread_by, slot).orderBy("doc_id", "text_crc32", "size")) - 1
     shard, first = _lookup(shard_map.owners, slot), _lookup(shard_map.first_positions(), slot)
     return records.withColumns({"shard": shard.cast("int"), "position": first + number})
 
@@ -157,9 +168,22 @@ def assign_shards(documents: DataFrame, maps: ShardMaps, shards: int = SHARDS) -
     return place(records, maps.rebalance(records, shards))
 
 
-def write_shards(documents: DataFrame, maps: ShardMaps, output: str, shards: int = SHARDS) -> None:
-    """Write one folder per shard into the new folder ``output``; each file is in order of position."""
-    placed = assign_shards(documents, maps, shards).repartitionByRange("shard", "position")
+def place_in_files(records: DataFrame, shard_map: ShardMap, file_bytes: int) -> DataFrame:
+    """`place`, with one partition per file. The map knows every slot's size, so one shuffle does, unsampled."""
+    files, file = shard_map.files(file_bytes), unused_name(records, "file")
+    numbered = records.withColumn(file, _lookup(files, F.col("virtual_slot")).cast("int"))
+    return place(numbered.repartitionById(max(files) + 1, file), shard_map, file).drop(file)
+
+
+def write_shards(
+    documents: DataFrame, maps: ShardMaps, output: str, shards: int = SHARDS, file_bytes: int = 256 << 20
+) -> None:
+    """Write what `assign_shards` gives into the new folder ``output``, with one folder per shard.
+
+    A file holds whole slots, with about ``file_bytes`` of text, in order of position.
+    """
+    records = with_virtual_slots(documents, maps.slots)
+    placed = place_in_files(records, maps.rebalance(records, shards), file_bytes)
     placed.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(output)
 
 

@@ -33,7 +33,7 @@ from tilth.operators.timeline import Timeline, following, previous
 from tilth.operators.wide import DEVICE_HOUR, HOUR, RuledOnly, Wide, pivot_first
 from tilth.plans.calendars import calendar_table, days_in_reach, revised_calendar
 from tilth.scratch import materialize_measured
-from tilth.session import compilable_code
+from tilth.session import compilable_code, side_by_side
 from tilth.sinks.state import BATCH, GONE, StateTable
 from tilth.sinks.tables import DAY, values_of, with_day
 from tilth.sources.tables import SCHEMAS, Fleet, Telemetry
@@ -157,9 +157,13 @@ class History:
         if last.shift_hours not in (None, self.fleet.shift_hours):
             raise ValueError(f"the history in {self.path} keeps its times shifted by {last.shift_hours} hours")
         run = last.run + 1
-        arrived, seen = self._unseen(offered, run)
-        renamed = self._renamed(run) if run else None
-        sensors, meanings = self._sensors({*seen["sensor_ids"], *map(int, last.meanings)})
+        (arrived, seen), renamed, catalogue = side_by_side(
+            self.fleet.spark,
+            lambda: self._unseen(offered, run),
+            lambda: self._renamed(run) if run else None,
+            lambda: load_catalogue(self.fleet),
+        )
+        sensors, meanings = self._sensors(catalogue, {*seen["sensor_ids"], *map(int, last.meanings)})
         redefined = any(meanings[sensor_id] != meaning for sensor_id, meaning in last.meanings.items())
         if not (seen["readings"] or redefined or renamed is not None):
             return None
@@ -218,9 +222,9 @@ class History:
         changed, found = materialize_measured(changed.withColumn(GONE, F.isnull("devicename")), devices="count(*)")
         return changed if found["devices"] else None
 
-    def _sensors(self, sensor_ids: set[int]) -> tuple[list[Sensor], dict[str, list | None]]:
+    def _sensors(self, catalogue: list[Sensor], sensor_ids: set[int]) -> tuple[list[Sensor], dict[str, list | None]]:
         """The catalogue's sensors with any of these ids, and all that decides how each id is published."""
-        sensors = [sensor for sensor in load_catalogue(self.fleet) if sensor_ids & {*sensor.ids}]
+        sensors = [sensor for sensor in catalogue if sensor_ids & {*sensor.ids}]
         known = {i: [s.description, s.lo, s.hi, s.fallback, self.fleet.decimals] for s in sensors for i in s.ids}
         return sensors, {str(sensor_id): known.get(sensor_id) for sensor_id in sensor_ids}
 
@@ -244,19 +248,13 @@ class History:
     def _redo(
         self, run: int, sensors: Sequence[Sensor], arrived: DataFrame, seen: dict[str, Any], renamed: DataFrame | None
     ) -> _Recomputation:
-        instants = _counted(self._instants_of(_with_hour(arrived), seen["arrival_days"], run, sensors))
-        devices, rebuilt = instants.rows.select("deviceid"), None
-        if renamed is not None:
-            vacated = renamed.selectExpr("former AS devicename")
-            uncovered = self.fleet.named_devices.join(vacated, "devicename", "left_semi")
-            rebuilt = renamed.select("deviceid").union(uncovered.select("deviceid"))
-            devices = devices.union(rebuilt)
-        calendar = self._calendar.lookup(run, devices, ["deviceid"])
-        described = splittable_join(arrived, self.fleet.described_sensors, ["sensorid"])
-        reach, reached = materialize_measured(days_in_reach(calendar, described, rebuilt), days=values_of(DAY))
-
+        instants, (calendar, reach, days) = side_by_side(
+            self.fleet.spark,
+            lambda: _counted(self._instants_of(_with_hour(arrived), seen["arrival_days"], run, sensors)),
+            lambda: self._reach(run, arrived, renamed),
+        )
         fresh = edges(instants, DEVICE_HOUR).rows.withColumn(BATCH, F.lit(run))
-        stored = self._hours(instants).versions(run, reached["days"]).drop(*_FLAGS, GONE)
+        stored = self._hours(instants).versions(run, days).drop(*_FLAGS, GONE)
         versions = with_day(fresh.unionByName(stored, allowMissingColumns=True), HOUR)
         hours = (
             versions.join(reach, ["deviceid", DAY])
@@ -271,6 +269,19 @@ class History:
         further = self._instants_of(work.summaries.rows.where("affected AND NOT touched"), further_days, run, sensors)
         return _Recomputation(_counted(further.with_rows(instants.rows.union(further.rows))), work.summaries, work.days)
 
+    def _reach(self, run: int, arrived: DataFrame, renamed: DataFrame | None) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The calendar of the devices concerned, the device-days that can change, and those days."""
+        devices, rebuilt = arrived.select("deviceid"), None
+        if renamed is not None:
+            vacated = renamed.selectExpr("former AS devicename")
+            uncovered = self.fleet.named_devices.join(vacated, "devicename", "left_semi")
+            rebuilt = renamed.select("deviceid").union(uncovered.select("deviceid"))
+            devices = devices.union(rebuilt)
+        calendar = self._calendar.lookup(run, devices, ["deviceid"])
+        described = splittable_join(arrived, self.fleet.described_sensors, ["sensorid"])
+        reach, reached = materialize_measured(days_in_reach(calendar, described, rebuilt), days=values_of(DAY))
+        return calendar, reach, reached["days"]
+
     def _summarise(
         self, run: int, instants: Wide, hours: DataFrame, calendar: DataFrame | None
     ) -> tuple[_Recomputation, list[str]]:

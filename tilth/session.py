@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -53,6 +56,17 @@ def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {_METHOD_LIMIT: "8000"})
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once because a small job alone leaves the cluster idle.
+
+    They share the caller's job group and scratch scope. A failure is raised only when all have ended, so
+    nothing is still writing when the caller cleans up or tries again.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -110,7 +110,7 @@ class Timeline:
     ) -> Timeline:
         """Choose cuts from ``rows``, or from any cheaper table whose keys are spread like them.
 
-        Only a series, or a chain, that fills at least two blocks is cut.
+        Only a series, or a chain, that fills at least two blocks is cut, and then into equal ones.
         """
         total = rows.count() if row_count is None else row_count
         size = block_rows(rows.sparkSession, total, chained)
@@ -124,7 +124,8 @@ class Timeline:
             keys = sorted(map(tuple, sample.collect()))
             for _, run in groupby(keys, lambda key: () if chained else key[:-1]):
                 run = list(run)
-                cuts += run[step : len(run) - step + 1 : step]
+                blocks = -(-len(run) // step) if len(run) >= 2 * step else 1
+                cuts += [run[len(run) * number // blocks] for number in range(1, blocks)]
         return cls(tuple(series), time, chained, tuple(dict.fromkeys(cuts)))
 
     def scan(self, rows: DataFrame, *steps: Mapping[str, Scan]) -> DataFrame:

@@ -74,6 +74,24 @@ def test_a_passage_without_sentence_ends_is_found_wherever_it_stands(spark):
         assert left.startswith(prose(1000 + at, at % 37)) and left.endswith(prose(2000 + at, at % 23))
 
 
+def test_a_passage_that_begins_and_ends_inside_sentences_is_found(spark):
+    shapes = [(25, 26), (14, 23, 14), (13, 8, 16, 14), (18, 5, 5, 5, 18), (12, 27, 12), (1, 49, 1)] * 20
+    passages = [". ".join(prose(10 * at + n, size) for n, size in enumerate(shape)) for at, shape in enumerate(shapes)]
+    frames = [(prose(5000 + at, 1 + at % 17), f"{prose(6000 + at, 1 + at % 13)}.") for at in range(240)]
+    rows = [(at, f"{before} {passages[at % 120]} {after}") for at, (before, after) in enumerate(frames)]
+    cleaned = as_tuples(remove_repeated_spans(corpus(spark, rows)).select("doc_id", "text"))
+    assert cleaned[:120] == rows[:120]
+    for (_, text), (_, left), (before, after) in zip(rows[120:], cleaned[120:], frames[120:], strict=True):
+        assert 27 <= len(text.split()) - len(left.split()) <= 51
+        assert left.startswith(before) and left.endswith(after)
+
+
+def test_the_counts_are_of_sentences_however_they_are_cut(spark):
+    passage, own = sentences(1, 2, words=60), sentences(2, 3, words=25)
+    cleaned = remove_repeated_spans(corpus(spark, [(1, passage), (2, own + passage)]))
+    assert as_tuples(cleaned) == [(1, passage, 2, 0), (2, own, 5, 2)]
+
+
 def test_stripping_changes_only_the_text(spark):
     passage, own = sentences(1, 6), sentences(2, 2)
     rows = [("web", None, passage), ("books", 2, own + passage), ("books", 2, own + passage), (None, 3, None)]

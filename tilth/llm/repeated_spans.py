@@ -8,9 +8,10 @@ Occurrences are reduced before the shuffle and never paired, so a passage may re
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -23,7 +24,7 @@ from tilth.scratch import materialize
 
 # A sentence ends at a line break, or at a closing mark, and owns the white space that follows.
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[\n。！？])|["')\]”’]*\s)\s*""")
-_WORD = re.compile(r"(\S+)\s*")
+_WORD = re.compile(r"\S+\s*")
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,9 @@ class Spans:
     also form a run once they have ``long_words`` words. Short sentences coincide by chance, so a
     stretch of repeated sentences is only removed if it has ``min_words`` words.
 
-    Transcripts and keyword lists have no sentence ends. A sentence of more than ``max_words`` words is
-    therefore cut into pieces, so short that any ``max_words`` words of it hold a whole run.
+    A repeat may begin and end inside sentences, and transcripts have no sentence ends at all. Every
+    sentence of more than `piece_words` words is therefore cut into pieces, which stand for sentences in
+    a run. A repeat of more than ``max_words`` words then goes, but for at most one piece at either end.
     """
 
     sentences: int = 3
@@ -43,15 +45,18 @@ class Spans:
     min_words: int = 20
     max_words: int = 50
 
+    @property
+    def piece_words(self) -> int:
+        """The most words in a piece: without its two end pieces, a repeat must hold a run and ``min_words``."""
+        return max(1, min(self.max_words // (self.sentences + 1), (self.max_words - self.min_words) // 2))
+
     def split(self, text: str) -> tuple[list[str], list[list[str]]]:
         """The sentences and pieces that join up to ``text``, and the words of each."""
         sentences = split_sentences(text)
-        words = [sentence.split() for sentence in sentences]
-        if max(map(len, words), default=0) <= self.max_words:
-            return sentences, words
-        longest, pieces = max(1, self.max_words // (self.sentences + 1)), []
-        for sentence, own in zip(sentences, words):
-            pieces += split_run_on(sentence, longest) if len(own) > self.max_words else [sentence]
+        bounds = piece_bounds([sentence.split() for sentence in sentences], self.piece_words)
+        places = [0, *accumulate(map(len, sentences))]
+        word_ends = [word.end() for start, end in pairwise(places) for word in _WORD.finditer(text, start, end)]
+        pieces = _cut(text, sorted(places + [word_ends[bound - 1] for bound in bounds if bound]))
         return pieces, [piece.split() for piece in pieces]
 
     def runs(self, sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
@@ -68,26 +73,32 @@ class Spans:
 
     def hashes(self, text: str) -> np.ndarray:
         """A 128-bit hash of each run, as two columns."""
-        _, words = self.split(text)
-        sentences = [" ".join(sentence).encode() for sentence in words]
-        runs = self.runs([len(sentence) for sentence in words])
-        digests = b"".join([xxh3_128_digest(b" ".join(sentences[start:end])) for start, end in runs])
+        sentences = [sentence.split() for sentence in split_sentences(text)]
+        words, bounds = list(chain.from_iterable(sentences)), piece_bounds(sentences, self.piece_words)
+        pieces = [" ".join(words[start:end]).encode() for start, end in pairwise(bounds)]
+        runs = self.runs([end - start for start, end in pairwise(bounds)])
+        digests = b"".join([xxh3_128_digest(b" ".join(pieces[start:end])) for start, end in runs])
         return np.frombuffer(digests, np.int64).reshape(-1, 2)
 
     def without_repeats(self, text: str, firsts: Sequence[int] | None) -> tuple[str, int, int]:
-        """The text without the runs that are not among ``firsts``; its sentences before, and those removed."""
-        sentences, words = self.split(text)
-        sizes, original = [len(own) for own in words], set(firsts or ())
-        covered = [False] * len(sentences)
+        """The text without the runs that are not among ``firsts``; its sentences before, and those that lost text."""
+        sentences = [sentence.split() for sentence in split_sentences(text)]
+        bounds = piece_bounds(sentences, self.piece_words)
+        sizes, original = [end - start for start, end in pairwise(bounds)], set(firsts or ())
+        covered = [False] * len(sizes)
         for number, (start, end) in enumerate(self.runs(sizes)):
             if number not in original:
                 covered[start:end] = [True] * (end - start)
-        kept: list[int] = []
-        for repeated, members in groupby(range(len(sentences)), covered.__getitem__):
+        removed: set[int] = set()
+        for repeated, members in groupby(range(len(sizes)), covered.__getitem__):
             stretch = list(members)
-            if not repeated or sum(sizes[at] for at in stretch) < self.min_words:
-                kept += stretch
-        return "".join([sentences[at] for at in kept]), len(sentences), len(sentences) - len(kept)
+            if repeated and sum(sizes[at] for at in stretch) >= self.min_words:
+                removed.update(stretch)
+        if not removed:
+            return text, len(sentences), 0
+        kept = [piece for at, piece in enumerate(self.split(text)[0]) if at not in removed]
+        sentence_ends = list(accumulate(map(len, sentences)))
+        return "".join(kept), len(sentences), len({bisect_left(sentence_ends, bounds[at + 1]) for at in removed})
 
 
 def split_sentences(text: str) -> list[str]:
@@ -95,19 +106,28 @@ def split_sentences(text: str) -> list[str]:
     return _cut(text, [match.end() for match in _SENTENCE_END.finditer(text)])
 
 
-def split_run_on(sentence: str, longest: int) -> list[str]:
-    """Cut after the word with the least hash among every ``longest`` in a row (winnowing; Schleimer et al., 2003).
+def piece_bounds(sentences: Sequence[Sequence[str]], longest: int) -> list[int]:
+    """0, and the number of words up to the end of each piece, given the words of each sentence.
 
-    A cut depends on nearby words alone, so a passage is cut alike wherever it stands.
+    A sentence of more than ``longest`` words is cut after the word with the least hash among every
+    ``longest`` in a row (winnowing; Schleimer et al., 2003). A cut depends on nearby words alone, so a
+    passage is cut alike wherever it stands.
     """
-    words = list(_WORD.finditer(sentence))
-    hashes = np.fromiter((xxh3_64_intdigest(word[1].encode()) for word in words), np.uint64)
+    sizes = np.fromiter(map(len, sentences), np.int64)
+    ends = sizes.cumsum()
+    if sizes.max(initial=0) <= longest:
+        return [0, *ends.tolist()]
+    hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, chain.from_iterable(sentences))), np.uint64)
     least = sliding_window_view(hashes, longest).argmin(axis=1)
-    return _cut(sentence, [words[start + offset].end() for start, offset in enumerate(least.tolist())])
+    starts = np.arange(len(least))
+    in_long_sentence = starts + longest <= np.where(sizes > longest, ends, 0).repeat(sizes)[: len(least)]
+    is_end = np.zeros(len(hashes) + 1, bool)
+    is_end[ends] = is_end[(starts + least + 1)[in_long_sentence]] = True
+    return [0, *np.flatnonzero(is_end).tolist()]
 
 
 def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataFrame:
-    """Per row: ``doc_id``, the remaining ``text``, ``n_sentences`` before, and ``n_removed``.
+    """Per row: ``doc_id``, the remaining ``text``, ``n_sentences`` before, and ``n_removed`` wholly or in part.
 
     The first occurrence is the earliest one in the document with the least id; a null id is less than
     any other. Different texts under one id are ordered by a hash. Identical rows are one document and

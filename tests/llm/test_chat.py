@@ -66,6 +66,24 @@ def test_a_long_conversation_continues_in_parts(harsh_spark):
     assert [text for row in parts for _, text in messages(row)] == [text for *_, text in rows]
 
 
+def test_later_parts_open_with_the_earlier_system_messages(harsh_spark):
+    orders = {0: "Be brief.", 1: "Be kind.", 5: "Use French.", 9: "Be brief."}
+    talk = [(turn, "system" if turn in orders else "ab"[turn % 2], orders.get(turn, str(turn))) for turn in range(14)]
+    rows = [(conv_id, *turn) for conv_id in (7, None) for turn in talk]
+    examples = rotate_perspectives(corpus(harsh_spark, [*rows, (8, 0, "system", "Other.")], TURNS), 4).collect()
+    for conv_id in (7, None):
+        own = sorted(row for row in examples if row.conv_id == conv_id)
+        assert [[text for _, text in messages(row)] for row in own if row.speaker == "a"] == [
+            ["Be brief.", "Be kind.", "2", "3"],
+            ["Be brief.", "Be kind.", "4", "Use French.", "6", "7"],
+            ["Be brief.", "Be kind.", "Use French.", "8", "Be brief.", "10", "11"],
+            ["Be kind.", "Use French.", "Be brief.", "12", "13"],
+        ]
+        assert all(messages(row)[0][0] == "system" and row.n_turns == len(messages(row)) for row in own)
+        spoken = sorted((role, text) for _, role, text in talk if role != "system")
+        assert sorted((row.speaker, text) for row in own for text in trained(row)) == spoken
+
+
 def test_the_query_trains_on_every_spoken_turn_once(spark, medium_dir):
     examples = chat_perspectives(spark, medium_dir)
     assert_native(examples)

@@ -27,7 +27,8 @@ def rotate_perspectives(conversations: DataFrame, max_turns: int = 512) -> DataF
     with the end exclusive. System messages keep their role and have no perspective of their own.
 
     A conversation of more than ``max_turns`` turns continues in further parts, each with the speakers
-    that it holds, so no turn is lost and no task gathers more than that many.
+    that it holds, so no turn is lost. A later part opens with the system messages that came before it,
+    equal ones once. They count in ``n_turns``, on top of the part's own turns, and are never trained on.
 
     Messages are ordered by turn, null last, and ties by a hash of speaker and text. Identical rows
     count once. Rows without a conv_id form one conversation, a null role is the speaker "unknown",
@@ -48,9 +49,11 @@ def rotate_perspectives(conversations: DataFrame, max_turns: int = 512) -> DataF
         "text",
     )
     message = F.struct("place", "speaker", _defused(F.col("text")).alias("text"))
+    later = _later_parts(turns, max_turns)
+    placed = turns.join(later, ["thread", "place"], "left").withColumn("part", F.coalesce("part", F.lit(0)))
     dialogues = (
-        turns.join(_later_parts(turns, max_turns), ["thread", "place"], "left")
-        .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
+        placed.unionByName(_earlier_system_messages(placed, later))
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(message)).alias("messages"))
     )
     speakers = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
@@ -80,6 +83,14 @@ def _later_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     return materialize(numbered.selectExpr("thread", "place", f"earlier DIV {max_turns} AS part").where("part > 0"))
 
 
+def _earlier_system_messages(placed: DataFrame, later: DataFrame) -> DataFrame:
+    """For each later part, the system messages before it. Each keeps its latest place, so they sort first."""
+    key, latest = ["conv_id", "thread", "speaker", "text"], F.max("place").alias("place")
+    given = placed.where(F.col("speaker") == SYSTEM).groupBy(*key, F.col("part").alias("given_in")).agg(latest)
+    parts = later.select("thread", "part").distinct()
+    return given.join(parts, "thread").where("given_in < part").groupBy(*key, "part").agg(latest)
+
+
 def _defused(text: Column) -> Column:
     return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
 

@@ -89,6 +89,26 @@ def test_items_with_few_words_or_no_spaces_are_found():
     assert BenchmarkIndex(items, Matching()).matches(texts) == {(0, 1): 2, (1, 2): 1}
 
 
+def test_unedited_copies_of_short_items_are_found_and_counted_apart(spark):
+    # The questions and their altered copies are made up for the test.
+    question = "世界上最高的山峰叫做什么名字？"
+    items = [*ITEMS, (50, question), (51, "What is 17 + 4?"), (None, "what is 17 + 4?"), (52, " \n")]
+    rows = [
+        (1, f"口口{question}口{question}"),
+        (2, "So WHAT is\n17  + 4? Think."),
+        (3, f"What is 17 + 5? {question.replace('高', '大')}"),
+        (4, f"{question} {ITEMS[5][1][1:]}"),
+    ]
+    documents, benchmark = corpus(spark, rows), frame(spark, items, BENCHMARK)
+    assert as_tuples(drop_contaminated(documents, benchmark).select("doc_id")) == [(3,)]
+    assert as_tuples(flag_contaminated(documents, benchmark, report_short=True)) == [
+        (1, True, 1, 50, 0, 1),
+        (2, True, 2, None, 0, 2),
+        (3, False, 0, None, None, 0),
+        (4, True, 2, 5, 1, 1),
+    ]
+
+
 def test_odd_rows(spark):
     item = ITEMS[5][1]
     shouted = item.upper().replace(" ", " \n")

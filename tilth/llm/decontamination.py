@@ -7,7 +7,7 @@ decides. The corpus is scanned where it lies, once per block of the benchmark, a
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,10 +32,10 @@ class Matching:
     """What counts as contamination, and how hard it is searched for.
 
     A text contains an item if, ignoring case and spacing, some part of it is at most ``edit_rate``
-    times the item's length in edits away from it. Items of fewer than ``min_chars`` characters occur
-    by chance and match nothing. Hashing is repeated until it finds ``recall`` of the hardest trials:
-    copies of the shortest items with their full allowance of random edits. Unedited copies are
-    always found.
+    times the item's length in edits away from it. Items of fewer than ``min_chars`` characters are
+    short: near copies of them occur by chance, so they are allowed no edits, and are reported apart.
+    Hashing is repeated until it finds ``recall`` of the hardest trials: copies of the shortest hashed
+    items with their full allowance of random edits. Unedited copies are always found.
     """
 
     edit_rate: float = 0.1
@@ -77,6 +77,7 @@ class BenchmarkIndex:
 
     Items with too few words for hashing to reach the recall are searched for exactly instead: within
     k edits, one of k + 1 pieces stays intact, and every occurrence of a piece nominates a window.
+    Short items are searched for whole.
     """
 
     def __init__(self, rows: Sequence[tuple[int | None, str]], matching: Matching) -> None:
@@ -96,13 +97,16 @@ class BenchmarkIndex:
             for offset, piece in pieces(item.text, item.allowance + 1):
                 owners[piece].append((item, offset))
         self._owners = list(owners.values())
-        self._pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(owners):
-            self._pieces.add_word(piece, number)
-        self._pieces.make_automaton()
+        self._pieces = _automaton(owners)
+        short = defaultdict(list)
+        for item_id, text in folded:
+            if 0 < len(text) < matching.min_chars:
+                short[text].append(item_id)
+        self._short_ids = list(short.values())
+        self._short = _automaton(short)
 
     def matches(self, texts: Sequence[str]) -> dict[tuple[int, int | None], int]:
-        """The fewest edits, by position in ``texts`` and item id."""
+        """The fewest edits, by position in ``texts`` and id of an item that is not short."""
         texts = [fold(text) for text in texts]
         found: dict[tuple[int, int | None], int] = {}
         for row, item, start in self._windows(texts):
@@ -111,6 +115,15 @@ class BenchmarkIndex:
                 found[row, item.item_id] = min(best, edits)
         return found
 
+    def short_matches(self, texts: Sequence[str]) -> set[tuple[int, int | None]]:
+        """The position in ``texts`` and the item id of every unedited copy of a short item."""
+        return {
+            (row, item_id)
+            for row, text in enumerate(texts if self._short_ids else ())
+            for _, number in self._short.iter(fold(text))
+            for item_id in self._short_ids[number]
+        }
+
     def _windows(self, texts: Sequence[str]) -> Iterator[tuple[int, _Item, int]]:
         for row, item, start in candidate_windows(Passages(texts), self.tables):
             yield row, self._hashed[item], start
@@ -120,6 +133,15 @@ class BenchmarkIndex:
                     yield row, item, end - len(item.text) // (item.allowance + 1) - offset
 
 
+def _automaton(patterns: Iterable[str]) -> ahocorasick.Automaton:
+    """A search for all patterns at once, which reports each by its number."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, pattern in enumerate(patterns):
+        automaton.add_word(pattern, number)
+    automaton.make_automaton()
+    return automaton
+
+
 def _repeat_until_recall(items: Sequence[_Item], matching: Matching) -> tuple[list[WalkTable], float]:
     """Independent hash tables, as many as the recall needs, and the share of trials that they find."""
     if not items:
@@ -140,7 +162,7 @@ def _repeat_until_recall(items: Sequence[_Item], matching: Matching) -> tuple[li
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_chars: int = 4_000_000
 ) -> DataFrame:
-    """One row per document and item (item_id, text) in it: ``document`` (its key), ``item_id``, ``edits``.
+    """One row per document and item (item_id, text) in it: ``document`` (its key), ``item_id``, ``edits``, ``short``.
 
     The benchmark reaches the tasks in blocks of at most ``block_chars`` characters plus one item.
     Null and empty texts match nothing on either side, and neither does an empty table. Null ids are
@@ -152,11 +174,18 @@ def find_contamination(
     return reduce(DataFrame.union, map(materialize, searches))
 
 
-def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per row of ``documents``: whether it holds items, how many, and the closest (then lowest) one."""
-    closest = F.min(F.struct("edits", "item_id")).alias("closest")
+def flag_contaminated(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), report_short: bool = False
+) -> DataFrame:
+    """Per row of ``documents``: whether it holds items, how many, and the closest (then lowest) one.
+
+    A short item counts like any other, but may be there by chance, so it is named only if there is no
+    other. ``report_short`` adds ``n_short_items``, the number of short ones among ``n_items``.
+    """
+    closest = F.min(F.struct("short", "edits", "item_id")).alias("closest")
     count = F.count_distinct(F.struct("item_id")).alias("n_items")
-    found = find_contamination(documents, benchmark, matching).groupBy("document").agg(count, closest)
+    short = F.count_distinct(F.when(F.col("short"), F.struct("item_id"))).alias("n_short_items")
+    found = find_contamination(documents, benchmark, matching).groupBy("document").agg(count, short, closest)
     return (
         documents.select(document_key().alias("document"))
         .join(materialize(found), "document", "left")
@@ -166,12 +195,13 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
             "coalesce(n_items, 0) AS n_items",
             "closest.item_id",
             "closest.edits",
+            *(["coalesce(n_short_items, 0) AS n_short_items"] if report_short else []),
         )
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows, unchanged, that hold no benchmark item."""
+    """The rows, unchanged, that hold no benchmark item, however short: an item "yes" drops every text with it."""
     name = unused_name(documents, "contaminated")
     found = find_contamination(documents, benchmark, matching).select(F.col("document").alias(name))
     return documents.join(materialize(found.distinct()), document_key() == F.col(name), "left_anti")
@@ -179,7 +209,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every document against every benchmark item."""
-    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(documents, benchmark, report_short=True)
 
 
 def _blocks(items: DataFrame, block_chars: int) -> list[DataFrame]:
@@ -194,7 +225,10 @@ def _blocks(items: DataFrame, block_chars: int) -> list[DataFrame]:
 
 def _search(corpus: DataFrame, index: BenchmarkIndex) -> DataFrame:
     def search(keys: list[dict], texts: list[str]) -> tuple[list, ...]:
-        found = index.matches(texts)
-        return [keys[row] for row, _ in found], [item_id for _, item_id in found], list(found.values())
+        longer = index.matches(texts)
+        found = dict.fromkeys(index.short_matches(texts), 0) | longer
+        short = [hit not in longer for hit in found]
+        return [keys[row] for row, _ in found], [item_id for _, item_id in found], list(found.values()), short
 
-    return map_batches(corpus, search, f"document {dict(corpus.dtypes)['document']}, item_id long, edits int")
+    schema = f"document {dict(corpus.dtypes)['document']}, item_id long, edits int, short boolean"
+    return map_batches(corpus, search, schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.samples import RULES
+from tests.samples import PH, RULES, SENSORS
 from tests.support import as_pandas, defined, frame, write_tables
 from tilth.config import SOIL_RANGES, SOIL_SENSORS
 from tilth.models import gap_fill
@@ -213,3 +213,24 @@ def test_gap_fill_keeps_readings_and_gives_every_other_cell_a_valid_value(harsh_
         assert cells.xs(description, level="sensordescription").value.between(*bounds).all()
     assert set(cells.query("deviceid == 10 and sensordescription == 'Soil - PH'").basis) == {"fleet"}
     assert set(SOIL_SENSORS) < set(json.loads((tmp_path / "model.json").read_text())["sensors"])
+
+
+def test_bridges_cross_chunks_without_storing_the_neighbours_of_every_cell(spark, harsh_spark, tmp_path):
+    minutes, start = np.arange(700), datetime(2024, 3, 1)
+    heard = (minutes % 7 > 1) & ((minutes < 150) | (minutes > 500))
+    values = {device: 7 + np.sin(device * minutes / 40) for device in (1, 2)}
+    keys = [(1_000 * device + minute, device, minute) for device in values for minute in minutes.tolist()]
+    data_dir = write_tables(
+        tmp_path,
+        devices=[(1, "A"), (2, "B")],
+        sensors=SENSORS,
+        range_rules=RULES,
+        devicedata=[(key, device, start + timedelta(minutes=minute)) for key, device, minute in keys],
+        sensordata=[(key, key, PH, values[device][minute] if heard[minute] else 99.0) for key, device, minute in keys],
+    )
+    plain = gap_fill.GapModel(["Soil - PH"], [], [7.0], [(0.0, 14.0)], np.zeros((1, 2, 6)).tolist())
+    lines = np.concatenate([np.interp(minutes, minutes[heard], series[heard]) for series in values.values()])
+    for session in (harsh_spark, spark):
+        instants = gap_fill.surroundings(Telemetry.from_parquet(session, data_dir))
+        np.testing.assert_allclose(indexed(gap_fill.fill_cells(instants, plain), CELL).value, lines)
+    assert instants.rows.count() < len(keys) / 50

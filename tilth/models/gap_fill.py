@@ -11,13 +11,19 @@ on the whole fleet, then corrects the bridge from three kinds of evidence:
 A bridge never uses the cell itself, so every trusted reading is a fair training example for a short
 gap. For outages, which get weights of their own, whole stretches of readings are hidden and bridged.
 A quarter of the device-days is held out, and a correction is kept only where it helps on those.
+
+The neighbours of all cells would be ten times as large as the readings, so they are never stored.
+Instants travel in short chunks instead. Windows over the chunks find the nearest trusted readings
+outside each one, and the tasks find those inside.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +32,12 @@ from pyspark.sql import functions as F
 
 from tilth.files import Location
 from tilth.functions.clock import MICROS_PER_HOUR, epoch_micros
-from tilth.models.regression import absolute_errors, robust_weights
+from tilth.models.regression import absolute_errors, means, robust_weights
+from tilth.operators.joins import splittable_join
 from tilth.operators.readings import INSTANT
-from tilth.operators.timeline import following, previous
-from tilth.operators.wide import Wide, device_instants, device_timeline
-from tilth.scratch import materialize, new_path
+from tilth.operators.timeline import Timeline, following, previous
+from tilth.operators.wide import Wide, device_instants
+from tilth.scratch import materialize, materialize_only, new_path
 from tilth.session import ship_with_tasks
 from tilth.sources.tables import Telemetry
 
@@ -47,6 +54,17 @@ _LEAST_GAIN = 0.01
 # A cell's inputs are these, followed by the surprise of each sensor.
 _OWN_INPUTS = ("sin 24h", "cos 24h", "sin 12h", "cos 12h", "history")
 
+_CHUNK_INSTANTS = 128
+# So many instants are unpacked at once, which keeps their matrices in the processor's cache.
+_WORKING_INSTANTS = 2_048
+_SIDES = ("before", "after", "far_before", "far_after")
+_CHUNK_SCHEMA = "deviceid bigint, devicetimestamp timestamp_ntz, size bigint, instants binary"
+_CELL_SCHEMA = (
+    "deviceid bigint, devicetimestamp timestamp_ntz, sensordescription string, value double, state string, basis string"
+)
+
+Bounds = Sequence[tuple[float, float] | None]
+
 
 @dataclass(frozen=True)
 class GapModel:
@@ -60,25 +78,63 @@ class GapModel:
 
 
 def surroundings(telemetry: Telemetry) -> Wide:
-    """Per instant: the raw columns, and arrays over the sensors that describe each cell's neighbours."""
+    """Per chunk of a device's consecutive instants: their cells, and the nearest trusted readings around it."""
     raw = device_instants(telemetry).settled("{s.valid}")
+    return raw.with_rows(materialize_only(_surrounded_chunks, raw))
+
+
+def _surrounded_chunks(raw: Wide) -> DataFrame:
     devices = raw.valid().aggregate(["deviceid"], "avg({s}) AS {s}_usual", "stddev_pop({s}) AS {s}_spread")
+    habits = [f"array({', '.join(raw.each(f'{{s}}_{name}'))}) AS {name}" for name in ("usual", "spread")]
+    chunks = splittable_join(_chunks(raw), materialize(devices.rows.selectExpr("deviceid", *habits)), ["deviceid"])
+    bounds, names = _bounds(raw), {side: raw.each(f"{{s}}_{side}_hour", f"{{s}}_{side}") for side in _SIDES}
+
+    def add_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offers = np.hstack([np.vstack([*map(cells.offer, _SIDES)]) for cells in _unpacked(batch, bounds)])
+            yield pa.record_batch([*batch.columns, pa.array(list(offers.T))], [*batch.schema.names, "offers"])
+
+    schema = f"{_CHUNK_SCHEMA}, usual array<double>, spread array<double>, offers array<double>"
+    offering = materialize(chunks.mapInArrow(add_offers, schema))
+    nearest = [(name, previous if side.endswith("before") else following) for side in _SIDES for name in names[side]]
+    scans = {name: scan(f"nanvl(offers[{slot}], NULL)") for slot, (name, scan) in enumerate(nearest)}
+    scanned = Timeline.fit(offering, ["deviceid"], "devicetimestamp").scan(offering, scans)
+    return scanned.selectExpr(*chunks.columns, *(f"array({', '.join(names[side])}) AS {side}" for side in _SIDES))
+
+
+def _bounds(instants: Wide) -> list[tuple[float, float] | None]:
+    return [(sensor.lo, sensor.hi) if sensor.ruled else None for sensor in instants.sensors]
+
+
+def _instant_type(sensors: int) -> np.dtype:
+    cells = [("raw", "<f8", (sensors,)), ("visible", "?", (sensors,))]
+    return np.dtype([("devicetimestamp", "<M8[us]"), ("hour", "<f8"), *cells, ("held_out", "?")])
+
+
+def _chunks(raw: Wide) -> DataFrame:
+    """Pack runs of one device's instants. Ranges split a busy device, and any cuts give the same estimates."""
+    columns = {name: [name] for name in ("devicetimestamp", "hour", "held_out")}
+    columns |= {"raw": raw.each("{s}"), "visible": raw.each("{s}_visible")}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            instants = np.empty(batch.num_rows, _instant_type(len(columns["raw"])))
+            for field, names in columns.items():
+                values = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in names])
+                instants[field] = values.reshape(instants[field].shape)
+            devices = batch["deviceid"].to_numpy()
+            opens = np.append(True, devices[1:] != devices[:-1])
+            opens[::_CHUNK_INSTANTS] = True
+            starts = np.flatnonzero(opens)
+            runs = np.split(instants, starts[1:])
+            chunks = batch.select(INSTANT).take(starts).append_column("size", pa.array(map(len, runs)))
+            yield chunks.append_column("instants", pa.array(run.tobytes() for run in runs))
+
     hour = epoch_micros(F.col("devicetimestamp")) / MICROS_PER_HOUR
-    instants = raw.with_rows(raw.rows.join(materialize(devices.rows), "deviceid").withColumn("hour", hour))
-
-    trusted = f"abs({{s.valid}} - {{s}}_usual) <= {_TRUSTED_DEVIATIONS} * {{s}}_spread + 1e-9"
-    visible = f"pmod(hash(deviceid, floor(hour / {_HIDDEN_STRETCH_HOURS}), '{{s}}'), 3) > 0"
-    near = f"IF({trusted}, struct(hour, {{s}} AS value), NULL)"
-    far = f"IF({visible}, {near}, NULL)"
-    sides = {"before": previous(near), "after": following(near)}
-    sides |= {"far_before": previous(far), "far_after": following(far)}
-    arrays = {"trusted": f"IF({trusted}, {{s}}, NULL)", "usual": "{s}_usual"} | {
-        f"{side}_{field}": f"{{s}}_{side}.{field}" for side in sides for field in ("hour", "value")
-    }
-    packed = [f"array({', '.join(raw.each(cell))}) AS {name}" for name, cell in arrays.items()]
+    ordered = raw.rows.repartitionByRange(*INSTANT).sortWithinPartitions(*INSTANT).withColumn("hour", hour)
+    visible = f"pmod(hash(deviceid, floor(hour / {_HIDDEN_STRETCH_HOURS}), '{{s}}'), 3) > 0 AS {{s}}_visible"
     held_out = "pmod(hash(deviceid, floor(hour / 24)), 4) = 0 AS held_out"
-    scanned = instants.scan(device_timeline(telemetry), **sides).rows
-    return raw.with_rows(materialize(scanned.selectExpr(*INSTANT, *raw.each("{s}"), "hour", held_out, *packed)))
+    return ordered.selectExpr(*INSTANT, "hour", held_out, *raw.each("{s}", visible)).mapInArrow(pack, _CHUNK_SCHEMA)
 
 
 def _daily_waves(hours: np.ndarray) -> np.ndarray:
@@ -86,73 +142,134 @@ def _daily_waves(hours: np.ndarray) -> np.ndarray:
     return np.array([wave(cycles * angle) for cycles in (1, 2) for wave in (np.sin, np.cos)])
 
 
+class _Cells:
+    """Some chunks as matrices with a row per sensor and a column per instant; NaN stands for no value."""
+
+    def __init__(self, chunks: pa.RecordBatch, bounds: Bounds) -> None:
+        self._chunks = chunks
+        sizes = chunks["size"].to_numpy()
+        self._ends = np.cumsum(sizes)
+        self._starts = self._ends - sizes
+        self._chunk = np.repeat(np.arange(len(sizes)), sizes)
+        instants = np.frombuffer(b"".join(chunks["instants"].to_pylist()), _instant_type(len(bounds)))
+        self.device = chunks["deviceid"].to_numpy()[self._chunk]
+        self.time, self.hour, self.raw, self._visible, self.held_out = (
+            np.ascontiguousarray(instants[field].T) for field in instants.dtype.names
+        )
+        lo, hi = np.array([rule or (-np.inf, np.inf) for rule in bounds]).T[:, :, None]
+        self.valid = np.isfinite(self.raw) & (self.raw >= lo) & ~(self.raw > hi)
+        self.usual, spread = (self._per_chunk(name).take(self._chunk, axis=1) for name in ("usual", "spread"))
+        far_out = np.abs(self.raw - self.usual) > _TRUSTED_DEVIATIONS * spread + 1e-9
+        self.trusted = np.where(self.valid & ~far_out, self.raw, np.nan)
+
+    def offer(self, side: str) -> np.ndarray:
+        """Hours, then values, of the readings that each chunk shows to chunks that have it on that side."""
+        found = self._nearest(side)[:, self._ends - 1 if side.endswith("before") else self._starts]
+        inside = (found >= self._starts) & (found < self._ends)
+        found = np.where(inside, found, 0)
+        return np.vstack(np.where(inside, [self.hour[found], np.take_along_axis(self.trusted, found, 1)], np.nan))
+
+    def neighbours(self, side: str, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hour, value and daily waves of the nearest trusted readings on one side of the wanted instants."""
+        (sensors, size), chunk = self.raw.shape, self._chunk[wanted]
+        beside = wanted + (-1 if side.endswith("before") else 1)
+        found = self._nearest(side).take(beside, axis=1, mode="clip")
+        inside = (found >= self._starts[chunk]) & (found < self._ends[chunk]) & (found != wanted)
+        outer_hours, outer_values = np.vsplit(self._per_chunk(side), 2)
+        hours, values = np.append(outer_hours, self.hour), np.append(outer_values, self.trusted)
+        sensor = np.arange(sensors)[:, None]
+        inner, outer = found + outer_hours.size, sensor * len(self._starts) + chunk
+        at_hour, at_value = np.where(inside, inner, outer), np.where(inside, inner + sensor * size, outer)
+        return hours[at_hour], values[at_value], _daily_waves(hours).take(at_hour, axis=1)
+
+    def _nearest(self, side: str) -> np.ndarray:
+        """The position of the trusted reading at each cell or next on that side, in whichever chunk."""
+        known, size = ~np.isnan(self.trusted), len(self.hour)
+        if side.startswith("far"):
+            known &= self._visible
+        if side.endswith("before"):
+            return np.maximum.accumulate(np.where(known, np.arange(size), -1), axis=1)
+        return np.minimum.accumulate(np.where(known, np.arange(size), size)[:, ::-1], axis=1)[:, ::-1]
+
+    def _per_chunk(self, name: str) -> np.ndarray:
+        return self._chunks[name].flatten().to_numpy(zero_copy_only=False).reshape(len(self._starts), -1).T
+
+
+def _unpacked(batch: pa.RecordBatch, bounds: Bounds) -> Iterator[_Cells]:
+    portion = np.cumsum(batch["size"].to_numpy()) // _WORKING_INSTANTS
+    for start, end in pairwise([*np.unique(portion, return_index=True)[1], batch.num_rows]):
+        yield _Cells(batch.slice(start, end - start), bounds)
+
+
 class _Evidence:
-    """A batch of `surroundings` as matrices with a row per instant and a column per sensor.
+    """What is known about the wanted instants, with a row per sensor and a column per instant.
 
     With ``hiding``, bridges pass over the hidden stretches.
     """
 
-    def __init__(self, batch: pa.RecordBatch, hiding: bool = False) -> None:
-        def matrix(name: str) -> np.ndarray:
-            return batch[name].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-
+    def __init__(self, cells: _Cells, wanted: np.ndarray, hiding: bool = False) -> None:
         def between(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-            on_line = before + (after - before) * (self.hour - since) / np.maximum(until - since, 1e-9)
-            return np.where(np.isnan(on_line), np.fmax(before, after), on_line)
+            on_line = before + (after - before) * elapsed / length
+            return np.fmax(before, after, out=on_line, where=np.isnan(on_line))
 
-        self.hour = batch["hour"].to_numpy()[:, None]
+        self.hour = cells.hour[wanted]
         sides = ("far_before", "far_after") if hiding else ("before", "after")
-        since, until = (matrix(f"{side}_hour") for side in sides)
-        self.bridge = between(*(matrix(f"{side}_value") for side in sides))
+        (since, until), values, waves = zip(*(cells.neighbours(side, wanted) for side in sides))
+        elapsed, length = self.hour - since, np.maximum(until - since, 1e-9)
+        self.bridge = between(*values)
         self.outage = ~(until - since <= _OUTAGE_HOURS)
-        self.surprise = matrix("trusted") - self.bridge
-        reach = np.fmin(self.hour - since, until - self.hour)
-        history = (matrix("usual") - self.bridge) * reach / (reach + _HALF_WEIGHT_HOURS)
-        missed_waves = _daily_waves(self.hour) - between(_daily_waves(since), _daily_waves(until))
+        self.surprise = cells.trusted.take(wanted, axis=1) - self.bridge
+        reach = np.fmin(elapsed, until - self.hour)
+        history = (cells.usual.take(wanted, axis=1) - self.bridge) * reach / (reach + _HALF_WEIGHT_HOURS)
+        missed_waves = _daily_waves(self.hour)[:, None] - between(*waves)
         self._own = np.array([*missed_waves, history])
         self._others = np.nan_to_num(self.surprise)
 
-    def inputs(self, sensor: int) -> np.ndarray:
-        inputs = np.hstack([self._own[:, :, sensor].T, self._others])
-        inputs[:, len(self._own) + sensor] = 0
-        return inputs
-
     def examples(self, sensor: int, outage: bool) -> np.ndarray:
-        labels = self.surprise[:, sensor]
-        return np.column_stack([self.inputs(sensor), labels])[~np.isnan(labels) & (self.outage[:, sensor] == outage)]
+        fitting = ~np.isnan(self.surprise[sensor]) & (self.outage[sensor] == outage)
+        return self._labelled_inputs(sensor).compress(fitting, axis=1).T
 
     def estimates(self, model: GapModel) -> Iterator[np.ndarray]:
         """Per sensor, the corrected bridge; without a bridge, the fleet's level at that time of day."""
-        waves = _daily_waves(self.hour[:, 0]).T
+        waves = _daily_waves(self.hour).T
         for sensor, (level, bounds, weights) in enumerate(zip(model.levels, model.bounds, model.weights)):
-            in_gap, in_outage = np.array(weights) @ self.inputs(sensor).T
-            corrected = self.bridge[:, sensor] + np.where(self.outage[:, sensor], in_outage, in_gap)
+            in_gap, in_outage = np.array(weights) @ self._labelled_inputs(sensor)[:-1]
+            corrected = self.bridge[sensor] + np.where(self.outage[sensor], in_outage, in_gap)
             typical = level + waves @ weights[1][: waves.shape[1]]
             yield np.clip(np.where(np.isnan(corrected), typical, corrected), *(bounds or (-np.inf, np.inf)))
 
+    def _labelled_inputs(self, sensor: int) -> np.ndarray:
+        inputs = np.vstack([self._own[:, sensor], self._others, self.surprise[sensor]])
+        inputs[len(self._own) + sensor] = 0
+        return inputs
+
+
+def _examples(batch: pa.RecordBatch, bounds: Bounds, held_out: bool) -> Iterator[Iterator[np.ndarray]]:
+    """Per portion of the batch: for each sensor in turn, its examples of short gaps and of outages."""
+    for cells in _unpacked(batch, bounds):
+        wanted = np.flatnonzero(cells.held_out == held_out)
+        evidence = {outage: _Evidence(cells, wanted, hiding=outage) for outage in (False, True)}
+        yield (evidence[outage].examples(sensor, outage) for sensor in range(len(bounds)) for outage in evidence)
 
-def _examples(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """For each sensor in turn, its examples of short gaps and of outages."""
-    single, hidden = _Evidence(batch), _Evidence(batch, hiding=True)
-    for sensor in range(single.bridge.shape[1]):
-        yield single.examples(sensor, outage=False)
-        yield hidden.examples(sensor, outage=True)
+
+def _levels_and_steps(batch: pa.RecordBatch, bounds: Bounds) -> Iterator[list[np.ndarray]]:
+    """Per portion of the batch: each sensor's usual values, then its steps from one trusted reading to the next."""
+    for cells in _unpacked(batch, bounds):
+        _, before, _ = cells.neighbours("before", np.arange(len(cells.hour)))
+        yield [*cells.usual, *np.abs(cells.trusted - before)]
 
 
 def fit_gap_model(instants: Wide) -> GapModel:
     """Learn from `surroundings` how each sensor's evidence predicts its distance from the bridge."""
-    descriptions = [sensor.description for sensor in instants.sensors]
+    descriptions, bounds = [sensor.description for sensor in instants.sensors], _bounds(instants)
     inputs = [*_OWN_INPUTS, *descriptions]
-    summary = "struct(avg(usual[{0}]) AS level, avg(abs(trusted[{0}] - before_value[{0}])) / 2 AS noise)"
-    fleet = instants.rows.selectExpr(*map(summary.format, range(len(descriptions)))).first()
-    rows = instants.rows.drop(*instants.each("{s}"))
-    noise = np.repeat([sensor.noise or 1.0 for sensor in fleet], 2)
-    weights = robust_weights(rows.where("NOT held_out"), _examples, len(inputs), noise)
-    corrected, plain = absolute_errors(rows.where("held_out"), _examples, weights)
+    levels, steps = means(instants.rows, partial(_levels_and_steps, bounds=bounds), 2 * len(bounds)).reshape(2, -1)
+    noise = np.repeat([step / 2 or 1.0 for step in steps], 2)
+    training, held_out = (partial(_examples, bounds=bounds, held_out=held) for held in (False, True))
+    weights = robust_weights(instants.rows, training, len(inputs), noise)
+    corrected, plain = absolute_errors(instants.rows, held_out, weights)
     weights[corrected >= (1 - _LEAST_GAIN) * plain] = 0
-    weights = weights.reshape(len(descriptions), 2, -1)
-    bounds = [(sensor.lo, sensor.hi) if sensor.ruled else None for sensor in instants.sensors]
-    return GapModel(descriptions, inputs, [sensor.level or 0.0 for sensor in fleet], bounds, weights.tolist())
+    return GapModel(descriptions, inputs, levels.tolist(), bounds, weights.reshape(len(bounds), 2, -1).tolist())
 
 
 def fill_cells(instants: Wide, model: GapModel) -> DataFrame:
@@ -161,24 +278,29 @@ def fill_cells(instants: Wide, model: GapModel) -> DataFrame:
     ``state`` is measured, missing or rejected. ``basis`` is ``reading`` for a measured cell, ``device``
     for a corrected bridge, and ``fleet`` where the device has no valid reading of that sensor at all.
     """
-    columns = instants.each("{s}")
-
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            evidence, result = _Evidence(batch), batch.select([*INSTANT, *columns])
-            for column, values, bridge in zip(columns, evidence.estimates(model), evidence.bridge.T):
-                result = result.append_column(f"{column}_estimate", values)
-                result = result.append_column(f"{column}_bridged", ~np.isnan(bridge))
-            yield result
-
-    cells = instants.each("{s} double", "{s}_estimate double, {s}_bridged boolean")
-    schema = ", ".join(["deviceid bigint, devicetimestamp timestamp_ntz", *cells])
-    return instants.with_rows(instants.rows.mapInArrow(estimate, schema)).unpivot(
-        INSTANT,
-        value="coalesce({s.valid}, {s}_estimate)",
-        state="IF({s.valid} IS NOT NULL, 'measured', IF({s} IS NULL, 'missing', 'rejected'))",
-        basis="IF({s.valid} IS NOT NULL, 'reading', IF({s}_bridged, 'device', 'fleet'))",
-    )
+    descriptions, bounds = [sensor.description for sensor in instants.sensors], _bounds(instants)
+
+    def filled(cells: _Cells) -> pa.RecordBatch:
+        def label(measured: str, condition: np.ndarray, met: str, otherwise: str) -> pa.Array:
+            return pa.array([otherwise, met, measured]).take(np.where(cells.valid, 2, condition).ravel())
+
+        sensors, size = cells.raw.shape
+        evidence = _Evidence(cells, np.arange(size))
+        return pa.record_batch(
+            {
+                "deviceid": np.tile(cells.device, sensors),
+                "devicetimestamp": np.tile(cells.time, sensors),
+                "sensordescription": pa.array(descriptions).take(np.repeat(np.arange(sensors), size)),
+                "value": np.where(cells.valid, cells.raw, [*evidence.estimates(model)]).ravel(),
+                "state": label("measured", np.isnan(cells.raw), "missing", "rejected"),
+                "basis": label("reading", np.isnan(evidence.bridge), "fleet", "device"),
+            }
+        )
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (filled(cells) for batch in batches for cells in _unpacked(batch, bounds))
+
+    return instants.rows.mapInArrow(fill, _CELL_SCHEMA)
 
 
 def learned_gap_fill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,13 +7,14 @@ regression at once, and only those sums are solved outside the cluster.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Turns a batch of rows into one matrix per regression: an example per row, with the label last.
-Examples = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
+# Turns a batch of rows into portions, each with one matrix per regression: an example per row, with the label last.
+Examples = Callable[[pa.RecordBatch], Iterable[Iterable[np.ndarray]]]
 
 # The penalty on each weight, as a share of its input's sum of squares.
 _RIDGE = 0.01
@@ -41,6 +42,16 @@ def absolute_errors(rows: DataFrame, examples: Examples, weights: np.ndarray) ->
     return _summed(rows, examples, errors, (len(weights), 2)).T
 
 
+def means(rows: DataFrame, samples: Examples, quantities: int) -> np.ndarray:
+    """The mean of each quantity, from one vector of it per portion. NaN is left out, and no value gives 0."""
+
+    def total_and_count(_: int, values: np.ndarray) -> np.ndarray:
+        return np.array([np.nansum(values), np.count_nonzero(~np.isnan(values))])
+
+    totals, counts = _summed(rows, samples, total_and_count, (quantities, 2)).T
+    return totals / np.maximum(counts, 1)
+
+
 def _cross_products(
     rows: DataFrame, examples: Examples, weights: np.ndarray, noise: Sequence[float]
 ) -> np.ndarray:
@@ -59,8 +70,8 @@ def _summed(
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for batch in batches:
-            for regression, design in enumerate(examples(batch)):
+        for portion in chain.from_iterable(map(examples, batches)):
+            for regression, design in enumerate(portion):
                 totals[regression] += statistic(regression, design)
         yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})
 

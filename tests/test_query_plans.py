@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import RULES, SENSORS, at
-from tests.support import frame
+from tests.support import frame, write_tables
 from tilth.files import OwnFolder
 from tilth.jobs import JOBS
 from tilth.operators.catalogue import named_sensors
 from tilth.operators.wide import device_instants
+from tilth.quality import source_audits
 from tilth.scratch import new_path
 from tilth.sources.tables import SCHEMAS, Fleet, Telemetry, read_table
 from tilth.streaming.live import LatestReadings
@@ -90,6 +91,27 @@ def test_joins_split_a_hot_device_and_a_hot_message_when_nothing_is_broadcast(pl
     assert set(re.findall(r"SortMergeJoin\(skew=true\) (\w+)", plan)) == {"Inner", "LeftSemi"}
 
 
+def test_conflicts_are_counted_in_as_many_tasks_as_the_readings_need(spark, hot_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(source_audits, "_READINGS_PER_TASK", 5_000)
+    conflicts = source_audits.conflicting_readings(spark, hot_dir)
+    assert re.search(r"hashpartitioning\(deviceid.*value.*, 24\)", plan_of(conflicts))
+    assert [(row.readings, row.distinct_values) for row in conflicts.collect()] == [(30_001, 30_001)]
+
+
+def test_zeros_of_either_sign_do_not_conflict(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(source_audits, "_READINGS_PER_TASK", 4)
+    values = [(message, value) for message in range(20) for value in (0.0, -0.0)] + [(0, 1.0)]
+    data_dir = write_tables(
+        tmp_path,
+        devices=[(1, "A")],
+        sensors=SENSORS,
+        devicedata=[(message, 1, at(f"01:{message:02d}")) for message in range(20)],
+        sensordata=[(seq, message, 1, value) for seq, (message, value) in enumerate(values)],
+    )
+    conflicts = source_audits.conflicting_readings(spark, data_dir)
+    assert [(row.readings, row.distinct_values) for row in conflicts.collect()] == [(3, 2)]
+
+
 def unsplit_joins(rows) -> list[str]:
     """Compute ``rows``, and give the joins that read a very uneven shuffle without splitting it."""
     rows.toArrow()

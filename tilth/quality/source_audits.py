@@ -11,6 +11,8 @@ from tilth.operators.readings import INSTANT, READING_KEY, classified_readings,
 from tilth.operators.timeline import Timeline, max_before
 from tilth.sources.tables import Telemetry, read_table
 
+_READINGS_PER_TASK = 250_000
+
 
 def dropped_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every source reading: how many are used or dropped, per sensor and reason."""
@@ -22,9 +24,16 @@ def dropped_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instants at which a device gave several values for one sensor, so that the order matters."""
+    """Instants at which a device gave several values for one sensor, so that the order matters.
+
+    Nearly every reading is a group of its own, so a task's hash table is as large as its input. The
+    readings are therefore dealt out by their number first, the values of one busy instant included.
+    """
+    telemetry = Telemetry.from_parquet(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-telemetry.sensordata.count() // _READINGS_PER_TASK))
     return (
-        usable_readings(Telemetry.from_parquet(spark, data_dir))
+        usable_readings(telemetry)
+        .repartition(tasks, *READING_KEY, "value")
         .groupBy(*READING_KEY, "value")
         .agg(F.expr("count(*) AS copies"), F.expr("min(seq) AS seq"))
         .groupBy(*READING_KEY)

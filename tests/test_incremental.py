@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import json
 import random
+import shutil
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -178,3 +180,38 @@ def test_the_hourly_upsert_rewrites_only_days_with_changed_means(spark, tmp_path
     written = {file.parent.name for file, _ in file_versions(folder).items() - before.items()}
     assert written - {""} == {f"{DAY}=2024-01-0{day}" for day in AFFECTED_DAYS}
     assert_same_rows(table.read().drop(DAY), defined("hourly_table_upsert", data_dir))
+
+
+@pytest.mark.parametrize("lowest, highest", [(0, 5), (-(2**63), 2**63 - 1)])
+def test_plain_sequence_numbers_rank_stored_readings_before_the_feed(spark, store, tmp_path, lowest, highest):
+    tables = TABLES | {
+        "sensordata": [(highest, 1, PH, 6.0)],
+        "reading_feed": [
+            (lowest, 1, PH, 7.0, at("01:00"), at("09:00")),
+            (highest, 1, TEMPERATURE, 20.0, at("01:00"), at("09:00")),
+        ],
+    }
+    data_dir, state = write_tables(tmp_path / "tables", **tables), tmp_path / "state"
+    for feed in (None, read_table(spark, data_dir, "reading_feed")):
+        refresh_incrementally(Telemetry.from_parquet(spark, data_dir), store, str(state), feed)
+    assert json.loads(stored(store)["Tanks/A/LiveData"]) == {"Soil - PH": 6.0, "Soil - Temperature": 20.0}
+    schemas = map(pq.read_schema, state.rglob("*.parquet"))
+    assert {str(schema.field("seq").type) for schema in schemas if "seq" in schema.names} == {"int64"}
+
+
+def test_a_history_with_decimal_ranks_is_carried_on(spark, store, tmp_path):
+    data_dir, state, earlier = write_tables(tmp_path / "tables", **TABLES), tmp_path / "state", tmp_path / "earlier"
+    telemetry, feed = Telemetry.from_parquet(spark, data_dir), read_table(spark, data_dir, "reading_feed")
+    for increment in (None, feed.where("seq = 1")):
+        refresh_incrementally(telemetry, store, str(state), increment)
+    shutil.copytree(state, earlier, ignore=shutil.ignore_patterns("arrivals"))
+    readings = History(telemetry.fleet, str(state))._readings
+    schema = readings.schema.replace("seq bigint", "seq decimal(21,0)")
+    rank = F.expr(f"CAST(seq + IF(dataid IS NULL, {2**64}BD, 0) AS decimal(21,0))")
+    ranked = replace(readings, path=f"{earlier}/readings", schema=schema)
+    for run in range(2):
+        ranked.save(run, readings.changes(run).withColumn("seq", rank))
+
+    assert not refresh_incrementally(telemetry, store, str(earlier), feed.where("seq = 1"))
+    assert refresh_incrementally(telemetry, store, str(earlier), feed)
+    assert stored(store) == defined_documents("incremental_refresh", data_dir)

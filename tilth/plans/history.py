@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tilth.config import DOCUMENT_ROOT
 from tilth.files import Location
-from tilth.functions.clock import floor_hour
 from tilth.operators.catalogue import Sensor, load_catalogue
 from tilth.operators.cleaning import NAMED_DEVICE, edges, resolve
 from tilth.operators.documents import STALE, as_documents, document_path
@@ -38,17 +37,18 @@ from tilth.sinks.state import BATCH, GONE, StateTable
 from tilth.sinks.tables import DAY, values_of, with_day
 from tilth.sources.tables import SCHEMAS, Fleet, Telemetry
 
+# Rows of the feed have no ``dataid``, and a ``seq`` of their own that a stored reading may have too.
 _READING_SCHEMA = (
-    "seq decimal(21,0), dataid bigint, deviceid bigint, devicetimestamp timestamp_ntz, "
-    "sensorid bigint, value double"
+    "seq bigint, dataid bigint, deviceid bigint, devicetimestamp timestamp_ntz, sensorid bigint, value double"
 )
-_ARRIVALS = {
+_FROM_FEED = "dataid IS NULL"
+_MARKS = {
     "readings": "count(*)",
-    "arrival_days": values_of("date(devicetimestamp)"),
     "sensor_ids": "collect_set(sensorid)",
-    "last_seq": "bigint(max(IF(dataid IS NULL, NULL, seq)))",
+    "last_seq": f"max(IF({_FROM_FEED}, NULL, seq))",
     "last_dataid": "max(dataid)",
 }
+_ARRIVALS = _MARKS | {"arrival_days": values_of("date(devicetimestamp)")}
 
 # The columns of an hour's summary.
 _EDGES = ("{s}", "{s}_first", RuledOnly("{s}_last_valid"))
@@ -58,19 +58,18 @@ _FLAGS = ("touched", "affected", "latest")
 
 def offer_stored(telemetry: Telemetry) -> DataFrame:
     """The ``sensordata`` rows that have a message, in the form that `History.revise` takes."""
-    return _ranked(telemetry.sensordata.join(telemetry.devicedata, "dataid"), telemetry.fleet, 0)
+    messages = on_report_clock(telemetry.devicedata.dropna(subset=INSTANT), telemetry.fleet)
+    return _offered(telemetry.sensordata.join(messages, "dataid"))
 
 
 def offer_feed(feed: DataFrame, fleet: Fleet) -> DataFrame:
     """Feed rows in the form that `History.revise` takes; ``sensordata`` wins over them."""
-    return _ranked(feed.selectExpr("*", "bigint(NULL) AS dataid"), fleet, 2**64).distinct()
+    timed = on_report_clock(feed.dropna(subset=INSTANT), fleet)
+    return _offered(timed.selectExpr("*", "bigint(NULL) AS dataid")).distinct()
 
 
-def _ranked(rows: DataFrame, fleet: Fleet, offset: int) -> DataFrame:
-    """Give each source its own range of ``seq``, so that one number orders all readings."""
-    rank = f"CAST({offset}BD + seq AS decimal(21,0)) AS seq"
-    usable = rows.dropna(subset=[*INSTANT, "sensorid"]).where(HAS_VALUE)
-    return on_report_clock(usable, fleet).selectExpr(rank, "dataid", *INSTANT, "sensorid", "value")
+def _offered(rows: DataFrame) -> DataFrame:
+    return rows.where(f"sensorid IS NOT NULL AND {HAS_VALUE}").select("seq", "dataid", *INSTANT, "sensorid", "value")
 
 
 @dataclass(frozen=True)
@@ -113,8 +112,9 @@ class Revision:
         documents = as_documents(self.hourly.with_rows(visible), root, self.decimals)
         if self.former is None:
             return documents
-        paths = self.former.select(document_path(root, F.col("devicename"), F.col(HOUR)).alias("path"))
-        return documents.join(paths.distinct(), "path", "full").fillna({"kind": STALE})
+        unclaimed = self.former.join(owners, F.expr(f"devicename = name AND {HOUR} <=> hour"), "left_anti")
+        paths = unclaimed.select(document_path(root, F.col("devicename"), F.col(HOUR)).alias("path"))
+        return documents.unionByName(paths.distinct().withColumn("kind", F.lit(STALE)), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ class History:
     def __init__(self, fleet: Fleet, path: str) -> None:
         self.fleet = fleet
         self.path = path
-        self._readings = StateTable(fleet.spark, f"{path}/readings", _READING_SCHEMA, "seq", time="devicetimestamp")
+        self._readings = StateTable(fleet.spark, f"{path}/arrivals", _READING_SCHEMA, "seq", time="devicetimestamp")
         self._names = StateTable(fleet.spark, f"{path}/names", SCHEMAS["devices"], "deviceid", ("deviceid",))
         self._calendar = calendar_table(fleet.spark, f"{path}/calendar")
 
@@ -157,6 +157,8 @@ class History:
         if last.shift_hours not in (None, self.fleet.shift_hours):
             raise ValueError(f"the history in {self.path} keeps its times shifted by {last.shift_hours} hours")
         run = last.run + 1
+        if self._readings.batches() < run:
+            self._adopt_ranked_readings(run)
         (arrived, seen), renamed, catalogue = side_by_side(
             self.fleet.spark,
             lambda: self._unseen(offered, run),
@@ -197,6 +199,15 @@ class History:
         """Runs write two files in turn, so a torn write leaves the commit before it."""
         return Location(self.fleet.spark, f"{self.path}/commit-{run % 2}")
 
+    def _adopt_ranked_readings(self, run: int) -> None:
+        """Carry on from a history in the earlier layout, whose decimal ``seq`` was 2**64 higher for the feed."""
+        schema = _READING_SCHEMA.replace("seq bigint", "seq decimal(21,0)")
+        ranked = replace(self._readings, path=f"{self.path}/readings", schema=schema).before(run)
+        for earlier in range(run - 1):
+            self._readings.save(earlier, None)
+        seq = F.expr(f"bigint(seq - IF({_FROM_FEED}, {2**64}BD, 0))")
+        self._readings.save(run - 1, ranked.withColumn("seq", seq), complete=True)
+
     def _hours(self, instants: Wide) -> StateTable:
         keys = f"deviceid bigint, {HOUR} timestamp_ntz, devicetimestamp timestamp_ntz"
         cells = (f"{cell} double" for cell in instants.each(*_EDGES, *_INHERITED))
@@ -206,14 +217,20 @@ class History:
     def _unseen(self, offered: DataFrame, run: int) -> tuple[DataFrame, dict[str, Any]]:
         """The readings that no earlier run has, and `_ARRIVALS` of them. The first run saves them at once."""
         if not run:
-            seen = self._readings.save(run, offered, **_ARRIVALS)
+            seen = self._readings.save(run, offered, **_MARKS)
             return self._readings.changes(run), seen
         ranges = self._readings.ranges(run)
         offered, seen = materialize_measured(offered, **_ARRIVALS, **ranges)
         if all(seen[name] is None for name in ranges):
             return offered, seen
         known = self._readings.within(run, seen, seen["arrival_days"])
-        return materialize_measured(offered.join(known, "seq", "left_anti"), **_ARRIVALS)
+        if seen["last_dataid"] is None:
+            known = known.where(_FROM_FEED)
+        if known.isEmpty():
+            return offered, seen
+        known = known.selectExpr("seq AS known_seq", f"{_FROM_FEED} AS known_from_feed")
+        same = F.expr(f"seq = known_seq AND ({_FROM_FEED}) = known_from_feed")
+        return materialize_measured(offered.join(known, same, "left_anti"), **_ARRIVALS)
 
     def _renamed(self, run: int) -> DataFrame | None:
         """The devices whose name is not the ``former`` one that they were published under, if there are any."""
@@ -239,7 +256,7 @@ class History:
         return hours.versions(run, days).select(*DEVICE_HOUR).union(devices)
 
     def _redo_all(self, run: int, sensors: Sequence[Sensor]) -> _Recomputation:
-        instants = _counted(pivot_first(self._readings.before(run + 1), sensors).with_hour())
+        instants = _counted(self._pivot(self._readings.before(run + 1), run, sensors))
         fresh = edges(instants, DEVICE_HOUR).derive(later="double(NULL)", earlier=RuledOnly("double(NULL)")).rows
         flags = {"touched": True, "stretch": 0, "final": True, "rebuilt": True}
         hours = fresh.withColumns({name: F.lit(value) for name, value in flags.items()})
@@ -250,7 +267,7 @@ class History:
     ) -> _Recomputation:
         instants, (calendar, reach, days) = side_by_side(
             self.fleet.spark,
-            lambda: _counted(self._instants_of(_with_hour(arrived), seen["arrival_days"], run, sensors)),
+            lambda: _counted(self._instants_of(arrived, seen["arrival_days"], run, sensors)),
             lambda: self._reach(run, arrived, renamed),
         )
         fresh = edges(instants, DEVICE_HOUR).rows.withColumn(BATCH, F.lit(run))
@@ -302,18 +319,29 @@ class History:
         return _Recomputation(instants, summaries, seen["affected_days"]), seen["further_days"]
 
     def _instants_of(self, hours: DataFrame, days: Sequence[str], run: int, sensors: Sequence[Sensor]) -> Wide:
-        """All instants of the given device-hours, from the partitions of their days alone."""
-        readings = _with_hour(self._readings.before(run + 1, days))
-        return pivot_first(with_keys_of(readings, hours, DEVICE_HOUR), sensors).with_hour()
+        """All instants of the device-hours that the given rows lie in, from the partitions of their days alone."""
+        readings, hours = map(_with_clock_hour, (self._readings.before(run + 1, days), hours))
+        return self._pivot(with_keys_of(readings, hours, ("deviceid", "clock_hour")), run, sensors)
+
+    def _pivot(self, readings: DataFrame, run: int, sensors: Sequence[Sensor]) -> Wide:
+        """Instants in which the feed ranks behind all stored readings, by a slow decimal only where it must."""
+        lowest, highest = self._readings.extent(run + 1)
+        offset = highest - lowest + 1
+        suffix = "L" if max(offset, highest + offset) < 2**63 else "BD"
+        rank = F.expr(f"IF({_FROM_FEED}, seq + {offset}{suffix}, seq)")
+        return pivot_first(readings.withColumn("seq", rank), sensors).with_hour()
 
 
 def _counted(instants: Wide) -> Wide:
-    rows, size = materialize_measured(instants.rows, row_count="count(*)")
+    """Materialize each hour's instants together, so that they reduce to one row before any later shuffle."""
+    together = instants.rows.hint("rebalance", *DEVICE_HOUR).sortWithinPartitions(*INSTANT)
+    rows, size = materialize_measured(together, row_count="count(*)")
     return Wide(rows, instants.sensors, **size)
 
 
-def _with_hour(readings: DataFrame) -> DataFrame:
-    return readings.withColumn(HOUR, floor_hour(F.col("devicetimestamp")))
+def _with_clock_hour(rows: DataFrame) -> DataFrame:
+    """Add the hour as a number, which is much cheaper for every stored reading than building its time."""
+    return rows.withColumn("clock_hour", F.expr("24L * unix_date(date(devicetimestamp)) + hour(devicetimestamp)"))
 
 
 def _greatest(*marks: int | None) -> int | None:
@@ -361,13 +389,12 @@ def _revised_summaries(hours: Wide) -> DataFrame:
 
 def _hourly_means(instants: Wide, summaries: Wide) -> Wide:
     """Clean each hour on its own, with what it inherits standing in for the rest of the history."""
-    within_hour = instants.scan(
-        Timeline.fit(instants.rows, DEVICE_HOUR, "devicetimestamp", row_count=instants.row_count),
-        ahead=following("{s}"),
-        behind=previous(RuledOnly("{s.accepted}")),
-    )
+    timeline = Timeline.fit(instants.rows, DEVICE_HOUR, "devicetimestamp", row_count=instants.row_count)
+    rows = instants.scan(timeline, ahead=following("{s}"), behind=previous(RuledOnly("{s.accepted}"))).rows
     inherited = summaries.rows.selectExpr("devicename", *DEVICE_HOUR, *summaries.each(*_INHERITED))
-    neighbours = instants.with_rows(splittable_join(within_hour.rows, inherited, DEVICE_HOUR)).derive(
+    # Without cuts no hour is large, and the join can take the rows as the scan has placed and sorted them.
+    joined = splittable_join(rows, inherited, DEVICE_HOUR) if timeline.cuts else rows.join(inherited, [*DEVICE_HOUR])
+    neighbours = instants.with_rows(joined).derive(
         next="coalesce({s}_ahead, {s}_later)", previous=RuledOnly("coalesce({s}_behind, {s}_earlier)")
     )
     return resolve(neighbours).hourly_means(NAMED_DEVICE)

@@ -90,6 +90,11 @@ class StateTable:
         latest = self._latest(versions) if len(self._parts(batch)) > 1 else versions
         return latest.where(f"NOT {GONE}").drop(BATCH, GONE)
 
+    def extent(self, batch: int) -> tuple[int, int]:
+        """The least and greatest position that the batch finds; zeros if there are no rows."""
+        parts = self._parts(batch)
+        return min((part.lowest for part in parts), default=0), max((part.highest for part in parts), default=0)
+
     def ranges(self, batch: int) -> dict[str, str]:
         """SQL aggregates over wanted rows: for each part, the least and greatest position within its own."""
         measures = {}

@@ -29,7 +29,7 @@ def spread_by_day(rows: DataFrame, time: str) -> DataFrame:
 
 def values_of(partition: str) -> str:
     """SQL aggregate: the distinct values of a partition column, as text for `among`."""
-    return f"collect_set(string({partition}))"
+    return f"CAST(collect_set({partition}) AS array<string>)"
 
 
 def among(partition: str, values: Sequence[str]) -> Column:

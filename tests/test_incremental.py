@@ -215,3 +215,14 @@ def test_a_history_with_decimal_ranks_is_carried_on(spark, store, tmp_path):
     assert not refresh_incrementally(telemetry, store, str(earlier), feed.where("seq = 1"))
     assert refresh_incrementally(telemetry, store, str(earlier), feed)
     assert stored(store) == defined_documents("incremental_refresh", data_dir)
+
+
+def test_the_hourly_upsert_compares_only_the_revised_hours(spark, tmp_path, monkeypatch, capsys):
+    data_dir = write_tables(tmp_path / "tables", **TABLES)
+    telemetry = Telemetry.from_parquet(spark, data_dir)
+    history, table = History(telemetry.fleet, str(tmp_path / "history")), hourly_table(spark, str(tmp_path / "hourly"))
+    upsert_hourly_means(history, offer_stored(telemetry), table)
+    monkeypatch.setattr(type(table), "upsert", lambda _, changes, key: changes.explain())
+    upsert_hourly_means(history, offer_feed(read_table(spark, data_dir, "reading_feed"), telemetry.fleet), table)
+    _, comparison = capsys.readouterr().out.split("LeftOuter")
+    assert "LeftSemi" in comparison and "Window" not in comparison

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tilth.config import DOCUMENT_ROOT
 from tilth.functions.numbers import means_differ
+from tilth.operators.joins import with_keys_of
 from tilth.operators.wide import DEVICE_HOUR, HOUR
 from tilth.plans.history import Commit, History, offer_feed, offer_stored
 from tilth.scratch import materialize, materialize_measured, new_path, scratch_scope
 from tilth.sinks.store import DocumentStore
-from tilth.sinks.tables import DAY, Table, among, spread_by_day
+from tilth.sinks.tables import DAY, Table, among, spread_by_day, with_day
 from tilth.sources.tables import Telemetry, read_table
 
 _HOURLY_KEY = (*DEVICE_HOUR, "sensordescription")
@@ -100,16 +101,20 @@ def upsert_hourly_means(history: History, offered: DataFrame, table: Table) -> N
     revision = history.revise(offered, dense=True)
     if revision is None:
         return
-    by_day = revision.hourly.with_rows(spread_by_day(revision.hourly.rows, HOUR))
-    means = by_day.unpivot([*DEVICE_HOUR, DAY], mean_value="{s}")
+
+    def means(hours: DataFrame) -> DataFrame:
+        return revision.hourly.with_rows(hours).unpivot([*DEVICE_HOUR, DAY], mean_value="{s}")
+
     if revision.commit.run == 0:
-        first = means.selectExpr("*", "mean_value AS old_mean", "'unchanged' AS change")
-        table.replace(first, rebalance=False)
+        first = means(spread_by_day(revision.hourly.rows, HOUR))
+        table.replace(first.selectExpr("*", "mean_value AS old_mean", "'unchanged' AS change"), rebalance=False)
     else:
-        stored = table.read_for_update().where(among(DAY, revision.days))
+        revised = materialize(with_day(revision.hourly.rows, HOUR))
+        stored = with_keys_of(table.read_for_update().where(among(DAY, revision.days)), revised, DEVICE_HOUR)
         stored = stored.selectExpr(*_HOURLY_KEY, "mean_value AS old_mean", "true AS stored")
         changes = (
-            means.join(stored, list(_HOURLY_KEY), "left")
+            means(revised)
+            .join(stored, list(_HOURLY_KEY), "left")
             .where(f"stored IS NULL OR {means_differ('mean_value', 'old_mean')}")
             .selectExpr("*", "IF(stored, 'updated', 'inserted') AS change")
         )

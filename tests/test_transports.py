@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import traceback
 
 import pytest
@@ -89,3 +90,16 @@ def test_passing_failures_are_retried_and_others_are_not():
     with pytest.raises(StoreBusy) as failure:
         put_with_retries(rest(TreeService(failures=[None] * 4)), "a", "1", 4, 0)
     assert STORE_SECRET not in "".join(traceback.format_exception(failure.value))
+
+
+def test_a_day_of_documents_is_parsed_at_once_whatever_its_text(tmp_path, monkeypatch):
+    transport, name = FolderTransport(str(tmp_path)), 'a "é" \\ \n\r\u2028 🌱 },{'
+    paths = [f"Tanks/{name}/HourlyData/2024-01-01T{hour:02d}:00:00 - {hour + 1:02d}:00:00" for hour in range(23)]
+    documents = {path: json.dumps({name: hour}) for hour, path in enumerate(paths)}
+    with transport.bundle(paths[0]):
+        for path, body in documents.items():
+            transport.put(path, body)
+    parsed, parse = [], json.loads
+    monkeypatch.setattr(json, "loads", lambda text: parsed.append(text) or parse(text))
+    assert {path: body for shard in transport.shards("") for path, body in transport.scan(shard)} == documents
+    assert len(parsed) == 1

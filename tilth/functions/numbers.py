@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,15 +46,20 @@ def fixed_point(value: Column, decimals: int = DECIMALS) -> Column:
 
     Ties go to the even digit, going by the exact binary value: 0.25 gives 0.2, 0.35 gives 0.3 and
     0.45 gives 0.5. ``round`` and ``bround`` go by the decimal rendering instead and would differ.
-    ``format_number`` is right too, except at the tie next to zero and beyond about 15 digits.
+    ``format_number`` is right too, except at the tie next to zero and beyond about 15 digits, but slow.
+    Scaling a value never carries it across a tie, so one that doesn't land on a tie is rounded as a whole number.
     """
     if not 0 <= decimals <= _MOST_DECIMALS:
         raise ValueError(f"decimals must be from 0 to {_MOST_DECIMALS}")
     half = 0.5 / 10**decimals
     zero, above, below = (f"{number:z.{decimals}f}" for number in (0.0, half, -half))
     size, exact = F.abs(value), F.reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), value)
+    scaled = value * 10.0**decimals
+    plain = (size < 10.0 ** (9 - decimals)) & (F.abs(scaled - F.rint(scaled)) < 0.5)
+    units = F.rint(scaled).cast("int").cast("decimal(10,0)")
     return (
-        F.when(size < half, zero)
+        F.when(plain, (units * F.lit(Decimal(1).scaleb(-decimals))).cast("string"))
+        .when(size < half, zero)
         .when(size == half, F.when(value > 0, above).otherwise(below))
         .when(size < 10.0 ** (15 - decimals), F.call_function("format_number", value, F.lit(zero)))
         .when(size < 2.0**53, F.bround(exact.cast("decimal(38,22)"), decimals).cast("string"))

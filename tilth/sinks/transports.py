@@ -133,9 +133,10 @@ class FolderTransport(Transport):
     def _read(self, file: str) -> dict[str, str]:
         try:
             with self._mount[0].open_input_file(file) as stream:
-                return {line["path"]: line["body"] for line in map(json.loads, stream.read().splitlines())}
+                lines = stream.read().splitlines()
         except FileNotFoundError:
             return {}
+        return {line["path"]: line["body"] for line in json.loads(b"[%b]" % b",".join(lines))}
 
     def _revise(self, name: str, changes: dict[str, str | None]) -> None:
         system, digest = self._mount[0], _digest(name)
@@ -152,9 +153,10 @@ class FolderTransport(Transport):
         except FileNotFoundError:
             system.create_dir(shard)
             stream = system.open_output_stream(draft, compression=None)
-        lines = (json.dumps({"path": path, "body": body}, ensure_ascii=False) for path, body in documents.items())
+        string = json.JSONEncoder(ensure_ascii=False).encode
+        lines = (f'{{"path": {string(path)}, "body": {string(body)}}}\n' for path, body in documents.items())
         with stream:
-            stream.write("".join(f"{line}\n" for line in lines).encode())
+            stream.write("".join(lines).encode())
         if draft != file:
             system.move(draft, file)
 

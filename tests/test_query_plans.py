@@ -98,6 +98,13 @@ def test_conflicts_are_counted_in_as_many_tasks_as_the_readings_need(spark, hot_
     assert [(row.readings, row.distinct_values) for row in conflicts.collect()] == [(30_001, 30_001)]
 
 
+def test_conflicts_are_joined_and_merged_in_as_many_tasks_too(spark, hot_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(source_audits, "_READINGS_PER_TASK", 5_000)
+    plan = re.sub(r"#\d+L?", "", plan_of(source_audits.conflicting_readings(spark, hot_dir)))
+    assert "hashpartitioning(dataid, 24)" in plan
+    assert "hashpartitioning(deviceid, devicetimestamp, sensordescription, 24)" in plan
+
+
 def test_zeros_of_either_sign_do_not_conflict(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(source_audits, "_READINGS_PER_TASK", 4)
     values = [(message, value) for message in range(20) for value in (0.0, -0.0)] + [(0, 1.0)]

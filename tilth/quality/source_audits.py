@@ -12,6 +12,7 @@ from tilth.operators.timeline import Timeline, max_before
 from tilth.sources.tables import Telemetry, read_table
 
 _READINGS_PER_TASK = 250_000
+_SAMPLES_PER_TASK = 100
 
 
 def dropped_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,28 +27,55 @@ def dropped_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instants at which a device gave several values for one sensor, so that the order matters.
 
-    Nearly every reading is a group of its own, so a task's hash table is as large as its input. The
-    readings are therefore dealt out by their number first, the values of one busy instant included.
+    Nearly every reading is a group of its own, so a task's sort or hash table is as large as its input. Each
+    step therefore gets as many tasks as the readings need, and the values of one busy instant are shared out.
     """
     telemetry = Telemetry.from_parquet(spark, data_dir)
     tasks = max(spark.sparkContext.defaultParallelism, -(-telemetry.sensordata.count() // _READINGS_PER_TASK))
     return (
-        usable_readings(telemetry)
-        .repartition(tasks, *READING_KEY, "value")
-        .groupBy(*READING_KEY, "value")
+        _usable_in_tasks(telemetry, tasks)
+        .withColumn("value_share", F.pmod(F.hash("value"), F.lit(tasks)))
+        .repartition(tasks, *READING_KEY, "value_share")
+        .groupBy(*READING_KEY, "value_share", "value")
         .agg(F.expr("count(*) AS copies"), F.expr("min(seq) AS seq"))
-        .groupBy(*READING_KEY)
+        .groupBy(*READING_KEY, "value_share")
         .agg(
             F.expr("sum(copies) AS readings"),
             F.expr("count(*) AS distinct_values"),
+            F.expr("min(seq) AS first_seq"),
             F.expr("min_by(value, seq) AS winning_value"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
         )
+        .repartition(tasks, *READING_KEY)
+        .groupBy(*READING_KEY)
+        .agg(
+            F.expr("sum(readings) AS readings"),
+            F.expr("sum(distinct_values) AS distinct_values"),
+            F.expr("min_by(winning_value, first_seq) AS winning_value"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+        )
         .where("distinct_values > 1")
     )
 
 
+def _usable_in_tasks(telemetry: Telemetry, tasks: int) -> DataFrame:
+    """`usable_readings`, joined in so many tasks. Messages that would fill one are left for Spark to split.
+
+    Those are found in a sample, which only balances the work: any choice gives the same rows.
+    """
+    hits = min(_SAMPLES_PER_TASK, _READINGS_PER_TASK)
+    sampled = telemetry.sensordata.select("dataid").dropna().sample(hits / _READINGS_PER_TASK, seed=0)
+    busy = [row.dataid for row in sampled.groupBy("dataid").count().where(F.col("count") >= hits).collect()]
+    tables, is_busy = (telemetry.devicedata, telemetry.sensordata), F.col("dataid").isin(busy)
+    dealt = (table.where(~is_busy).repartition(tasks, "dataid") for table in tables)
+    apart = (table.where(is_busy) for table in tables)
+    return usable_readings(Telemetry(telemetry.fleet, *dealt)).union(
+        usable_readings(Telemetry(telemetry.fleet, *apart))
+    )
+
+
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each device's messages arrive out of time order.
 
